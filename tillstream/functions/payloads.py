@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import is_finite
 from tillstream.schema import EVENT_FIELDS, Field
 
 # Lenient JSON is standard JSON plus bare NaN and Infinity, which Python producers write.
 _LENIENT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-# Numbers are read as variants, because a double column would also accept the string "NaN".
-_READ_AS = {"string": "string", "integer": "int", "number": "variant"}
+_READ_AS = {"string": "string", "integer": "int", "number": "double"}
 
 # The JSON type behind each type that Spark reports for a parsed variant.
 _JSON_TYPES = {
@@ -46,10 +46,16 @@ def parse_fields(text: Column, fields: Sequence[Field] = EVENT_FIELDS) -> Column
     return F.from_json(text, schema, _LENIENT)
 
 
-def field_value(parsed: Column, field: Field) -> Column:
+def field_value(text: Column, parsed: Column, field: Field) -> Column:
     """One typed field. A mistyped number is null; a mistyped string becomes its JSON text."""
     value = parsed[field.name]
-    return json_number(value) if field.json_type == "number" else value
+    if field.json_type != "number":
+        return value
+    # Spark also reads the strings "NaN" and "Infinity" as doubles, so those rare values alone
+    # are parsed again to see whether they were quoted.
+    as_sent = F.from_json(text, f"`{field.name}` variant", _LENIENT)[field.name]
+    quoted = value.isNotNull() & ~is_finite(value) & (F.schema_of_variant(as_sent) == "STRING")
+    return F.when(quoted, None).otherwise(value)
 
 
 def is_json_object(text: Column) -> Column:

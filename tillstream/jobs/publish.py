@@ -2,18 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.publishing import offer_drafts, run_verdicts
 from tillstream.operators.skew import join_lookup
+from tillstream.operators.validation import only_if_valid
 from tillstream.scratch import materialize
 from tillstream.settings import Settings
 from tillstream.sources.topics import Topic, open_topic
 
 log = logging.getLogger(__name__)
 
-_MESSAGE = ("run_id", "sequence_no", "msg_key", "msg_value")
+_OFFER = ("run_id", "sequence_no", "msg_key", "msg_value", "is_valid", "violations")
 
 
 def publish_drafts(
@@ -31,26 +32,16 @@ def publish_drafts(
 def publish_until_invalid(offers: DataFrame, topic: Topic) -> DataFrame:
     """Publish each run up to, but not including, its first invalid offer.
 
-    The stopping points are found by aggregation, so even one very long run is published in
-    parallel. Returns each stopped run with the offending offer and its violations.
+    Returns each stopped run with the offending offer and its violations.
     """
-    stops = materialize(run_verdicts(offers.where(~F.col("is_valid"))).drop("offered"))
-    placed = join_lookup(
-        offers.select(*_MESSAGE), stops.select("run_id", "first_bad_id"), ["run_id"], "left"
-    )
     stop = F.col("first_bad_id")
-    topic.write(placed.where(stop.isNull() | (F.col("sequence_no") < stop)))
-    _warn(stops, "runs stopped at an invalid event")
-    return stops
+    verdicts = _publish_by_verdict(offers, topic, stop.isNull() | (F.col("sequence_no") < stop))
+    return verdicts.where(stop.isNotNull())
 
 
 def publish_whole_runs(offers: DataFrame, topic: Topic) -> DataFrame:
     """Publish only the runs in which every offer is valid. Returns the verdict on every run."""
-    verdicts = materialize(run_verdicts(offers))
-    refused = verdicts.where(F.col("bad") > 0).select("run_id")
-    topic.write(join_lookup(offers.select(*_MESSAGE), refused, ["run_id"], "left_anti"))
-    _warn(refused, "runs were refused")
-    return verdicts
+    return _publish_by_verdict(offers, topic, F.isnull("first_bad_id"))
 
 
 def publish_valid(offers: DataFrame, topic: Topic) -> DataFrame:
@@ -59,6 +50,16 @@ def publish_valid(offers: DataFrame, topic: Topic) -> DataFrame:
     return offers.where(~F.col("is_valid")).drop("is_valid", "msg_key", "msg_value")
 
 
-def _warn(runs: DataFrame, what: str) -> None:
-    if count := runs.count():
-        log.warning("%d %s", count, what)
+def _publish_by_verdict(offers: DataFrame, topic: Topic, wanted: Column) -> DataFrame:
+    """Judge all runs before sending anything, then send the ``wanted`` offers.
+
+    Runs are judged by aggregation, so even one very long run is handled in parallel. Offers are
+    checked again on their way out, in case their source changed between the two passes.
+    """
+    verdicts = materialize(run_verdicts(offers))
+    if faulty := verdicts.where(F.col("bad") > 0).count():
+        log.warning("%d runs hold an invalid event and are not published in full", faulty)
+    stops = verdicts.select("run_id", "offered", "first_bad_id")
+    placed = join_lookup(offers.select(*_OFFER), stops, ["run_id"], load="offered")
+    topic.write(placed.where(wanted).withColumn("msg_value", only_if_valid(F.col("msg_value"))))
+    return verdicts

@@ -7,7 +7,7 @@ the days before it. Nothing from its own day or later is used, so no outcome can
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +25,12 @@ def score_carts(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     The model learns from the carts whose outcome was settled before ``start``.
     """
     carts = materialize(describe_carts(events).where(F.col("cart_ts") < instant(end)))
-    carts = carts.withColumn("features", array_to_vector("features"))
     settled = carts.where(F.col("cart_ts") < instant(start - CART_LIFETIME))
     later = carts.where(F.col("cart_ts") >= instant(start))
 
     total, converted = settled.agg(F.count("*"), F.count_if("converted")).first()
     if 0 < converted < total:
-        examples = settled.withColumn("label", F.col("converted").cast("double"))
-        later = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples).transform(later)
-        probability = vector_to_array("probability")[1]
+        probability = _fit(settled)
     else:
         # With one outcome or none there is nothing to fit, so the rule of succession applies.
         probability = F.lit((converted + 1) / (total + 2))
@@ -46,13 +43,26 @@ def describe_carts(events: DataFrame) -> DataFrame:
     amount = F.col("amount")
     features = [F.log1p(F.when(is_finite(amount) & (amount > 0), amount).otherwise(0.0))]
     for key in SHOPPER:
-        carts = join_lookup(carts, materialize(_earlier_days(events, key)), [key, "day"])
+        days = materialize(_earlier_days(events, key))
+        carts = join_lookup(carts, days, [key, "day"], load="carts").drop("carts")
         features += _track_record(F.col(f"{key}_carts"), F.col(f"{key}_purchases"))
     return carts.select(*SHOPPER, "cart_ts", "converted", F.array(*features).alias("features"))
 
 
+def _fit(carts: DataFrame) -> Column:
+    """Train on carts, and return the model as an expression that scores in generated code."""
+    examples = carts.select(
+        array_to_vector("features").alias("features"),
+        F.col("converted").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[i] * weight for i, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _earlier_days(events: DataFrame, key: str) -> DataFrame:
-    """For each day on which a key has a cart: its carts and purchases on all earlier days."""
+    """For each day on which a key has ``carts``: its carts and purchases on all earlier days."""
     is_cart = F.col("event_type") == ADD_TO_CART
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     totals = {
@@ -65,7 +75,7 @@ def _earlier_days(events: DataFrame, key: str) -> DataFrame:
         .agg(F.count_if(is_cart).alias("carts"), F.count_if(is_purchase()).alias("purchases"))
         .withColumns(totals)
         .where(F.col("carts") > 0)
-        .select(key, "day", *totals)
+        .select(key, "day", "carts", *totals)
     )
 
 

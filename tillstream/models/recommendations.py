@@ -22,7 +22,7 @@ def recommend_products(events: DataFrame, count: int = RECOMMENDATIONS) -> DataF
     history = materialize(placed.groupBy(*SHOPPER).agg(F.count("*").alias("events")))
     users = materialize(taste_groups(history))
 
-    members = join_lookup(history, users.select("user_id", "taste"), ["user_id"])
+    members = join_lookup(history, users, ["user_id"], load="touched")
     by_taste = materialize(_best_untouched(users, _chart(members), history, count))
 
     # Users whose group has too little to offer are also served as one group of everybody.
@@ -50,7 +50,7 @@ def taste_groups(history: DataFrame, passes: int = 1) -> DataFrame:
 
 
 def _vote(history: DataFrame, labels: DataFrame, voter: str, receiver: str) -> DataFrame:
-    votes = join_lookup(history, materialize(labels.select(voter, "taste")), [voter])
+    votes = join_lookup(history, materialize(labels), [voter], load="touched")
     return (
         votes.groupBy(receiver, "taste")
         .count()

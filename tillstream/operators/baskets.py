@@ -29,7 +29,7 @@ class Baskets:
         self._users = materialize(bought.groupBy("user_id").agg(F.count("*").alias("basket")))
         # One number both identifies a buyer and orders buyers by the size of their basket.
         buyer = F.shiftleft("basket", 32) + F.col("user_id")
-        self._bought = join_lookup(bought, self._users, ["user_id"]).select(
+        self._bought = join_lookup(bought, self._users, ["user_id"], load="basket").select(
             F.col("product_id").alias("product"), buyer.alias("buyer"), "basket"
         )
         self._products = materialize(
@@ -74,7 +74,7 @@ class Baskets:
         )
         members = connected_components(self._products.select(F.col("product").alias("node")), links)
         sizes = materialize(members.groupBy("component").agg(F.count("*").alias("group_size")))
-        return join_lookup(members, sizes, ["component"]).select(
+        return join_lookup(members, sizes, ["component"], load="group_size").select(
             F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size"
         )
 
@@ -82,7 +82,7 @@ class Baskets:
         """Pairs with a common buyer who is the busiest of neither, and the ``count`` of those."""
         tiles = F.ceil(F.col("basket") / TILE_PRODUCTS)
         items = (
-            join_lookup(self._bought, self._products, ["product"])
+            join_lookup(self._bought, self._products, ["product"], load="buyers")
             .where(F.col("buyer") != F.col("busiest"))
             .withColumn("own_tile", F.pmod(F.xxhash64("product"), tiles))
             .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

@@ -5,24 +5,21 @@ row per join key first, so the work stays linear even for a very busy user and p
 """
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import is_purchase
 from tillstream.functions.times import DAY, HOUR, MINUTE, micros, micros_between, slot_number
 from tillstream.operators.ordered import BLOCK, with_preceding
 from tillstream.operators.skew import join_lookup
-from tillstream.schema import ADD_TO_CART, CLICK, PURCHASE, VIEW
+from tillstream.schema import ADD_TO_CART, CLICK, EVENT_TYPES, PURCHASE, VIEW
 from tillstream.scratch import materialize
 
 SHOPPER = ["user_id", "product_id"]
 CART_LIFETIME = DAY
 MATCH_WINDOW = HOUR
 
-# The funnel's steps in order, with the column that counts the users who reach each.
-FUNNEL = {VIEW: "viewed", CLICK: "clicked", ADD_TO_CART: "carted", PURCHASE: "purchased"}
-
 
 def product_events(events: DataFrame, *types: str) -> DataFrame:
     """Events of the given types that name both a product and a time."""
@@ -31,18 +28,46 @@ def product_events(events: DataFrame, *types: str) -> DataFrame:
 
 
 def funnel_by_product(events: DataFrame) -> DataFrame:
-    """Per viewed product, the users who took each step strictly after the one before."""
-    reached, steps = None, []
-    for event_type in FUNNEL:
-        candidates = product_events(events, event_type).select(*SHOPPER, "event_ts")
-        if reached is not None:
-            candidates = join_lookup(candidates.distinct(), reached, SHOPPER).where(
-                F.col("event_ts") > F.col("reached_at")
-            )
-        reached = materialize(candidates.groupBy(SHOPPER).agg(F.min("event_ts").alias("reached_at")))
-        steps.append(reached.select("product_id", F.lit(event_type).alias("step")))
-    users = (F.count_if(F.col("step") == step).alias(name) for step, name in FUNNEL.items())
-    return reduce(DataFrame.unionByName, steps).groupBy("product_id").agg(*users)
+    """Per viewed product, the users who viewed, clicked, carted and purchased strictly in turn.
+
+    The chain is closed from both ends. One pass finds each shopper's first view and last
+    purchase. A second finds the first click after the one and the last cart before the other.
+    """
+    moment = F.col("event_ts")
+    ends = materialize(
+        product_events(events, *EVENT_TYPES)
+        .groupBy(SHOPPER)
+        .agg(
+            F.min(_time_of(VIEW)).alias("first_view"),
+            F.max(_time_of(PURCHASE)).alias("last_purchase"),
+            F.count_if(F.col("event_type").isin(CLICK, ADD_TO_CART)).alias("middle_steps"),
+        )
+    )
+    middle_steps = product_events(events, CLICK, ADD_TO_CART).select(*SHOPPER, "event_type", moment)
+    click = F.min(F.when(moment > F.col("first_view"), _time_of(CLICK)))
+    cart = F.max(F.when(moment < F.col("last_purchase"), _time_of(ADD_TO_CART)))
+    with_middle = ends.where(F.col("middle_steps") > 0)
+    later_steps = (
+        join_lookup(middle_steps.distinct(), with_middle, SHOPPER, load="middle_steps")
+        .groupBy(SHOPPER)
+        .agg(
+            click.isNotNull().alias("clicked"),
+            (click < F.max(_time_of(ADD_TO_CART))).alias("carted"),
+            (click < cart).alias("purchased"),
+        )
+    )
+    steps = ("viewed", "clicked", "carted", "purchased")
+    return (
+        ends.select("product_id", F.isnotnull("first_view").alias("viewed"))
+        .unionByName(later_steps, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(*(F.count_if(step).alias(step) for step in steps))
+        .where(F.col("viewed") > 0)
+    )
+
+
+def _time_of(event_type: str) -> Column:
+    return F.when(F.col("event_type") == event_type, F.col("event_ts"))
 
 
 def cart_outcomes(events: DataFrame, lifetime: timedelta = CART_LIFETIME) -> DataFrame:
@@ -58,19 +83,21 @@ def cart_outcomes(events: DataFrame, lifetime: timedelta = CART_LIFETIME) -> Dat
         .withColumn("slot", slot_number("cart_ts", lifetime))
     )
     back = F.col("slots_back")
-    purchases = materialize(
-        product_events(events, PURCHASE)
-        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+    slots = materialize(
+        product_events(events, ADD_TO_CART, PURCHASE)
+        .withColumn("slots_back", F.explode(F.sequence(F.lit(0), is_purchase().cast("int"))))
         .groupBy(*SHOPPER, (slot_number("event_ts", lifetime) - back).alias("slot"))
         .agg(
-            F.max(F.when(back == 0, F.col("event_ts"))).alias("last_in_slot"),
-            F.min(F.when(back == 1, F.col("event_ts"))).alias("first_in_next"),
+            F.count(_time_of(ADD_TO_CART)).alias("carts"),
+            F.max(F.when(back == 0, _time_of(PURCHASE))).alias("last_in_slot"),
+            F.min(F.when(back == 1, _time_of(PURCHASE))).alias("first_in_next"),
         )
+        .where(F.col("carts") > 0)
     )
     converted = (F.col("last_in_slot") >= F.col("cart_ts")) | (
         micros_between("cart_ts", "first_in_next") <= micros(lifetime)
     )
-    return join_lookup(carts, purchases, [*SHOPPER, "slot"], "left").select(
+    return join_lookup(carts, slots, [*SHOPPER, "slot"], load="carts").select(
         *SHOPPER, "cart_ts", "amount", converted.eqNullSafe(True).alias("converted")
     )
 
@@ -99,18 +126,17 @@ def changed_matches(
     steps = known.withColumn("is_new", F.lit(False)).unionByName(
         arrived.withColumn("is_new", F.lit(True))
     )
-    is_purchase = F.col("event_type") == PURCHASE
     matched = with_preceding(
         steps.withColumn(BLOCK, slot_number("event_ts", MINUTE)),
         "cart",
         F.max,
-        F.when(~is_purchase, F.struct("event_ts", "is_new")),
+        F.when(~is_purchase(), F.struct("event_ts", "is_new")),
         keys=SHOPPER,
-        order=["event_ts", is_purchase],
+        order=["event_ts", is_purchase()],
     )
     wait = micros_between("cart.event_ts", "event_ts")
     return (
-        matched.where(is_purchase & (wait <= micros(window)))
+        matched.where(is_purchase() & (wait <= micros(window)))
         .where(F.col("is_new") | F.col("cart.is_new"))
         .select(
             *SHOPPER,

@@ -40,11 +40,11 @@ def ingest_rules(fields: Sequence[Field] = EVENT_FIELDS) -> dict[str, Column]:
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
-    """Add the payload's declared fields to every message, and ``kept``: whether ingest takes it."""
-    parsed = parse_fields(payload_text(F.col("msg_value")), fields)
+    """Add each payload's declared fields, and ``kept``: whether ingest takes the message."""
+    text = payload_text(F.col("msg_value"))
     return (
-        messages.withColumn("_parsed", evaluate_once(parsed))
-        .withColumns({field.name: field_value(F.col("_parsed"), field) for field in fields})
+        messages.withColumn("_parsed", evaluate_once(parse_fields(text, fields)))
+        .withColumns({field.name: field_value(text, F.col("_parsed"), field) for field in fields})
         .withColumn("kept", reduce(operator.and_, ingest_rules(fields).values()))
         .drop("_parsed")
     )

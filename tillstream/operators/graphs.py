@@ -16,7 +16,7 @@ _STEPS = 8
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each node's ``score``, for links with a ``weight``. Errors sum to less than ``tolerance``.
 
@@ -26,22 +26,12 @@ def page_rank(
     times fewer passes over the links than stepping alone.
     """
     with workspace(nodes.sparkSession, "page-rank") as scratch:
-        outflow = materialize(links.groupBy("source").agg(F.sum("weight").alias("total")), scratch)
-        share = damping * F.col("weight") / F.col("total")
-        # A node's link to itself without a share carries its earlier iterates along.
-        flows = materialize(
-            join_lookup(links, outflow, ["source"])
-            .select("source", "target", share.alias("share"))
-            .unionByName(
-                nodes.select(F.col("node").alias("source"), F.col("node").alias("target")),
-                allowMissingColumns=True,
-            ),
-            scratch,
-        )
+        flows = materialize(_flows(nodes, links, damping), scratch)
+        few_nodes = fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS))))
         estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("x0"))
         previous_change, extrapolating = float("inf"), True
         while True:
-            iterates = materialize(_walk(estimate, flows), scratch)
+            iterates = materialize(_walk(estimate, flows, few_nodes), scratch)
             total, last_change, weights = _assess(iterates)
             if 2 * last_change * damping / (1 - damping) <= tolerance * total:
                 score = F.try_divide(F.col(f"x{_STEPS}"), F.lit(total))
@@ -54,35 +44,47 @@ def page_rank(
             estimate = iterates.select("node", best.alias("x0"))
 
 
-def _walk(estimate: DataFrame, flows: DataFrame) -> DataFrame:
-    """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step."""
+def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Each link's ``share`` of its source's score, plus a shareless link from each node to itself.
+
+    The latter keep unlinked nodes in the walk and carry a node's earlier iterates along.
+    """
+    outflow = materialize(
+        links.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    )
+    shares = join_lookup(links, outflow, ["source"], load="degree").select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    return shares.unionByName(loops, allowMissingColumns=True)
+
+
+def _walk(estimate: DataFrame, flows: DataFrame, few_nodes: bool) -> DataFrame:
+    """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step.
+
+    Unless the scores fit a broadcast, the links are shuffled once for all the steps, and
+    adaptive execution splits the partitions of hubs.
+    """
     for step in range(_STEPS):
-        earlier = [f"x{number}" for number in range(step + 1)]
-        inflow = F.coalesce(F.sum(F.col("share") * F.col(f"x{step}")), F.lit(0.0))
+        scores = estimate.withColumnRenamed("node", "source")
+        carried = (f"max(x{i}) FILTER (WHERE share IS NULL) AS x{i}" for i in range(step + 1))
+        stepped = f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"
         estimate = (
-            flows.join(estimate.withColumnRenamed("node", "source"), "source")
+            flows.join(F.broadcast(scores) if few_nodes else scores, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier),
-                (1 + inflow).alias(f"x{step + 1}"),
-            )
+            .agg(*map(F.expr, (*carried, stepped)))
         )
     return estimate
 
 
 def _assess(iterates: DataFrame) -> tuple[float, float, list[float]]:
     """The last iterate's sum, the size of its change, and the blend that changes least."""
-    changes = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(_STEPS)]
+    changes = [f"(x{step + 1} - x{step})" for step in range(_STEPS)]
     upper = np.triu_indices(_STEPS)
-    total, last_change, *products = (
-        iterates.agg(
-            F.sum(f"x{_STEPS}"),
-            F.sum(F.abs(changes[-1])),
-            *(F.sum(changes[row] * changes[column]) for row, column in zip(*upper)),
-        )
-        .fillna(0.0)
-        .first()
-    )
+    terms = [f"x{_STEPS}", f"abs({changes[-1]})"]
+    terms += [f"{changes[row]} * {changes[column]}" for row, column in zip(*upper)]
+    sums = iterates.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms))
+    total, last_change, *products = sums.first()
     gram = np.zeros((_STEPS, _STEPS))
     gram[upper] = gram.T[upper] = products
     sizes = np.sqrt(np.diag(gram))

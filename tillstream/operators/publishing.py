@@ -43,8 +43,10 @@ def offer_drafts(drafts: DataFrame) -> DataFrame:
 
 def offer_payloads(payloads: DataFrame) -> DataFrame:
     """The text is sent as it is."""
-    judged = validate_payloads(payloads, F.col("payload"), expose=["user_id"])
-    return _offer(judged, F.col("payload"), F.col("payload_id"))
+    text = F.col("payload")
+    user_id = F.get_json_object(text, "$.user_id").try_cast("double")
+    judged = validate_payloads(payloads, text).withColumn("user_id", evaluate_once(user_id))
+    return _offer(judged, text, F.col("payload_id"))
 
 
 def offer_stored_events(events: DataFrame, run_id: int = 0) -> DataFrame:

@@ -54,26 +54,28 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: Literal["inner", "left"] = "inner",
+    *,
+    load: str | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a lookup with one row per key.
 
     A lookup that is measured to be small is broadcast. Otherwise the busiest keys are salted,
-    and only their lookup rows are repeated. The lookup is read twice, so store it first.
+    and only their lookup rows are repeated. Finding those keys takes a pass over ``rows``, unless
+    the lookup has every key and its column ``load`` tells about how many rows each has. The
+    lookup is read more than once, so store it first.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+        return rows.join(F.broadcast(lookup), keys, how)
 
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    counts = lookup.withColumn("count", F.col(load)) if load else rows.groupBy(keys).count()
     # With n tasks, a key outside the n busiest holds less than one task's share of the rows.
-    # That also bounds the broadcast below at n rows.
+    # That also bounds this broadcast at n rows.
     tasks = shuffle_partitions(rows.sparkSession)
     pieces = F.least(F.ceil(F.col("count") / PIECE_ROWS), F.lit(4 * tasks))
     busiest = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
+        counts.where(F.col("count") > PIECE_ROWS)
         .orderBy(F.desc("count"), *keys)
         .limit(tasks)
         .select(*keys, pieces.alias("_salts"))

@@ -5,7 +5,8 @@ Each broken rule has a code: ``not_object``, ``extra_field``, or one of ``requir
 same rules can be applied to JSON text or, more cheaply, to typed columns about to be encoded.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ from tillstream.functions.times import parse_rfc3339
 from tillstream.operators.cleaning import NOT_OBJECT
 from tillstream.schema import EVENT_FIELDS, Field
 
+# Regular expressions for the plainest way to write a JSON value of each type.
+_PLAIN_VALUES = {
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "integer": r"(?:0|[1-9][0-9]{0,17})",
+    "number": r"(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,20})?",
+}
+_ANY_TEXT = '[^"]*+'
+_NOTHING = "(?!)"
+
 
 def validate_payloads(
     rows: DataFrame,
@@ -23,27 +33,33 @@ def validate_payloads(
     *,
     fields: Sequence[Field] = EVENT_FIELDS,
     check_formats: bool = False,
-    expose: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``violations``, the sorted codes of all rules that a JSON text breaks, and ``is_valid``.
+    """Add ``is_valid`` and ``violations``, the sorted codes of all rules that a JSON text breaks.
 
-    Date-time formats are declared but only enforced on request. The fields named in ``expose``
-    are added as columns too (numbers as doubles), which spares the caller another parse.
+    Date-time formats are declared but only enforced on request. Most payloads are valid and laid
+    out in the usual way. One regular expression clears those, and only the rest are parsed.
     """
     members = F.col("_members")
     values, broken = {}, {}
     for field in fields:
-        member = members[field.name]
-        read = json_string if field.json_type == "string" else json_number
-        values[f"_{field.name}"] = read(member)
-        broken |= _broken_rules(field, member.isNotNull(), F.col(f"_{field.name}"), check_formats)
+        member, column = members[field.name], f"_{field.name}"
+        values[column] = json_string(member) if field.json_type == "string" else json_number(member)
+        broken |= _broken_rules(field, member.isNotNull(), F.col(column), check_formats)
     declared = sum(members[field.name].isNotNull().cast("int") for field in fields)
     broken["extra_field"] = F.size(members) > declared
-    violations = F.when(members.isNull(), F.array(F.lit(NOT_OBJECT))).otherwise(_codes(broken))
 
-    unpacked = rows.withColumn("_members", evaluate_once(json_members(text))).withColumns(values)
-    exposed = [F.col(f"_{name}").alias(name) for name in expose]
-    return _judge(unpacked, violations).select(*rows.columns, *exposed, "is_valid", "violations")
+    cleared = F.lit(False) if check_formats else text.rlike(_plainly_valid(fields)).eqNullSafe(True)
+    violations = (
+        F.when(F.col("_cleared"), F.array())
+        .when(members.isNull(), F.array(F.lit(NOT_OBJECT)))
+        .otherwise(_codes(broken))
+    )
+    unpacked = (
+        rows.withColumn("_cleared", cleared)
+        .withColumn("_members", evaluate_once(F.when(~F.col("_cleared"), json_members(text))))
+        .withColumns(values)
+    )
+    return _judge(unpacked, violations).select(*rows.columns, "is_valid", "violations")
 
 
 def validate_records(
@@ -62,11 +78,14 @@ def validate_records(
     return _judge(records, _codes(broken))
 
 
-def require_valid(judged: DataFrame) -> DataFrame:
-    """Pass judged rows through, failing the job as soon as an invalid one is read."""
+def only_if_valid(value: Column) -> Column:
+    """``value`` for a row that was judged valid. Any other row fails the job.
+
+    Guarding the value, and not the row, keeps the optimiser from moving the check in front of a
+    join or a filter that was meant to remove the invalid rows.
+    """
     message = F.concat(F.lit("invalid event: "), F.array_join("violations", ", "))
-    # The assertion sits in a filter because an unused column would be optimised away.
-    return judged.where(F.assert_true("is_valid", message).isNull())
+    return F.when(F.col("is_valid"), value).otherwise(F.raise_error(message))
 
 
 def check_datetimes(rows: DataFrame, text: Column, field: str = "timestamp") -> DataFrame:
@@ -92,8 +111,7 @@ def _broken_rules(
         mistyped |= value % 1 != 0
     broken = {"required": ~present, "type": present & mistyped}
     if field.pattern is not None:
-        # With (?d), "$" lets a final line feed pass but no other line break.
-        broken["pattern"] = ~value.rlike(f"(?d){field.pattern}")
+        broken["pattern"] = ~value.rlike(rf"^(?:{field.pattern})\n?\z")
     if field.allowed is not None:
         broken["enum"] = present & (value.isNull() | ~value.isin(*field.allowed))
     if field.minimum is not None:
@@ -103,6 +121,28 @@ def _broken_rules(
     return {f"{rule}:{field.name}": condition for rule, condition in broken.items()}
 
 
+def _plainly_valid(fields: Sequence[Field]) -> str:
+    """A pattern that only valid payloads match: declared order, no escapes and no exponents."""
+
+    def object_of(values: Iterable[str]) -> str:
+        members = (f'"{re.escape(field.name)}": ?{value}' for field, value in zip(fields, values))
+        return r"\{" + ", ?".join(members) + r"\}\z"
+
+    # Once the layout has fixed every quote, a field's own pattern cannot run past its string.
+    layout = object_of(_PLAIN_VALUES[field.json_type] for field in fields)
+    return f"^(?={layout}){object_of(map(_plainly_allowed, fields))}"
+
+
+def _plainly_allowed(field: Field) -> str:
+    if field.json_type == "string":
+        choices = "|".join(map(re.escape, field.allowed or ()))
+        is_allowed = "" if field.allowed is None else f'(?=(?:{choices})")'
+        return f'"{is_allowed}(?:{field.pattern or _ANY_TEXT})"'
+    if field.minimum is None or field.minimum <= 0:
+        return "[0-9.]++"
+    return "[1-9][0-9.]*+" if field.minimum <= 1 else _NOTHING
+
+
 def _codes(broken: Mapping[str, Column]) -> Column:
     # Joining and splitting text stays in generated code, which filtering an array does not.
     joined = F.concat_ws("\n", *(F.when(broken[code], code) for code in sorted(broken)))

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import instant, utc_date
 from tillstream.operators import cleaning
 from tillstream.operators.consuming import PARTITION, end_positions
-from tillstream.operators.ordered import BLOCK, with_blocks
 from tillstream.operators.skew import join_lookup
 from tillstream.schema import DEFAULT_TOPIC, EVENT_IDENTITY, POSITION_COLUMNS
 from tillstream.scratch import materialize, workspace
 from tillstream.settings import DEFAULT_RETENTION_HOURS, DEFAULT_TRIGGER
 from tillstream.sources.datasets import load, recorded_topic, table_path
-from tillstream.sources.replay import INSTALMENTS, Replay
+from tillstream.sources.replay import INSTALMENTS, Replay, equal_stretches
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import read_events
 from tillstream.sources.topics import FileTopic, Start
@@ -112,11 +111,11 @@ def stream_start_latest(
     The later messages arrive in two lots while the job is stopped, and none of them is skipped.
     """
     messages = recorded_topic(spark, data_dir).read()
-    backlog_end = materialize(end_positions(messages.where(F.col("msg_ts") < instant(first_start))))
-    thirds = with_blocks(messages, F.unix_micros("msg_ts"), INSTALMENTS)
-    in_backlog = F.col("msg_offset") < F.col("next_offset")
-    instalment = F.when(in_backlog, 0).otherwise(F.greatest(BLOCK, F.lit(1)))
-    placed = join_lookup(thirds, backlog_end, PARTITION, "left")
+    before_start = F.col("msg_ts") < instant(first_start)
+    backlog_end = materialize(end_positions(messages.where(before_start)))
+    later_lot = 1 + equal_stretches(messages.where(~before_start), "msg_ts", INSTALMENTS - 1)
+    instalment = F.when(F.col("msg_offset") < F.col("next_offset"), 0).otherwise(later_lot)
+    placed = join_lookup(messages, backlog_end, PARTITION, "left")
     with Replay(placed, instalment, INSTALMENTS, messages.columns) as replay:
         run = IngestRun(spark, replay.inbox)
         for _ in replay:

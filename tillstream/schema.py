@@ -26,7 +26,8 @@ class Field:
     """One field of a JSON payload and the rules it must follow.
 
     Producers enforce every rule. Ingest enforces only the one named by ``ingest_rule``, and
-    stores the field as it comes (or as null) when none is named.
+    stores the field as it comes (or as null) when none is named. ``pattern`` is a regular
+    expression for the whole value, except that one final line feed passes.
     """
 
     name: str
@@ -39,10 +40,10 @@ class Field:
 
 
 EVENT_FIELDS = (
-    Field("event_id", "string", pattern=f"^{EVENT_ID_PREFIX}[0-9]+$", ingest_rule="present"),
+    Field("event_id", "string", pattern=f"{EVENT_ID_PREFIX}[0-9]+", ingest_rule="present"),
     Field("user_id", "integer", minimum=1, ingest_rule="present"),
     Field("event_type", "string", allowed=EVENT_TYPES, ingest_rule="allowed"),
-    Field("product_id", "string", pattern=f"^{PRODUCT_ID_PREFIX}[0-9]+$"),
+    Field("product_id", "string", pattern=f"{PRODUCT_ID_PREFIX}[0-9]+"),
     Field("amount", "number", minimum=0, ingest_rule="minimum"),
     Field("timestamp", "string", is_datetime=True),
 )

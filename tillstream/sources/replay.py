@@ -5,13 +5,23 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import BLOCK, with_blocks
 from tillstream.scratch import workspace
 from tillstream.sources.folders import empty_frame, stream_files
 from tillstream.storage import Storage
 
 INSTALMENTS = 3
 
+# An instalment may be written by few tasks. Small row groups let every core read a part of it.
+ROW_GROUP_ROWS = 50_000
+
+
+def equal_stretches(rows: DataFrame, moment: str, count: int) -> Column:
+    """Number rows from 0 to ``count - 1`` by their time, with about as many in each stretch."""
+    shares = [step / count for step in range(1, count + 1)]
+    time = F.unix_micros(moment)
+    ends = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+    return sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
+
 
 class Replay:
     """All of a table's rows, unchanged, arriving in an inbox folder one instalment at a time.
@@ -28,8 +38,12 @@ class Replay:
         self._storage = Storage(self._spark, self._folder.path)
         self._pending = list(range(count))
         self.inbox = self._folder / "inbox"
-        staged = rows.select(*columns, instalment.cast("int").alias("instalment"))
-        staged.write.partitionBy("instalment").parquet(self._folder / "staged")
+        (
+            rows.select(*columns, instalment.cast("int").alias("instalment"))
+            .write.partitionBy("instalment")
+            .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+            .parquet(self._folder / "staged")
+        )
         self._storage.make_folder(self.inbox)
 
     @classmethod
@@ -37,8 +51,7 @@ class Replay:
         cls, rows: DataFrame, moment: str, count: int = INSTALMENTS, columns: Sequence[str] = ()
     ) -> "Replay":
         """Instalments of about equal size, in the order of a non-null time column."""
-        blocked = with_blocks(rows, F.unix_micros(moment), count)
-        return cls(blocked, F.col(BLOCK), count, columns or rows.columns)
+        return cls(rows, equal_stretches(rows, moment, count), count, columns or rows.columns)
 
     def __enter__(self) -> "Replay":
         return self

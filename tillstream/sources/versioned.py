@@ -204,7 +204,7 @@ class VersionedTable:
         self, old: Sequence[Segment], rows: DataFrame, target_bytes: int
     ) -> Snapshot | None:
         """Swap segments for ``rows``, which were read from them along with ``added_in``."""
-        segment = self._write(rows.repartition(_files_needed(old, target_bytes)))
+        segment = self._write(_merge_splits(rows, _files_needed(old, target_bytes)))
         return self._commit("compact", rows.drop(ADDED_IN).schema, segment, rewritten=old)
 
     def _commit(
@@ -278,3 +278,15 @@ def _widen(columns: list[dict], incoming: StructType) -> list[dict]:
 
 def _files_needed(segments: Sequence[Segment], target_bytes: int) -> int:
     return math.ceil(sum(segment.size_bytes for segment in segments) / target_bytes)
+
+
+def _merge_splits(rows: DataFrame, files: int) -> DataFrame:
+    """Give each output file as many of the scan's splits as fit it.
+
+    That takes no shuffle and keeps rows near their neighbours in time, so that time filters
+    still skip most of a file. Only splits that are themselves too large must be shuffled.
+    """
+    splits = rows.rdd.getNumPartitions()
+    if splits < files:
+        return rows.repartition(files)
+    return rows.coalesce(math.ceil(splits / (splits // files)))

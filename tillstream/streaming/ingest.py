@@ -87,7 +87,12 @@ def start_ingest(
         if after_batch:
             after_batch(batch)
 
-    stream = kept_events(parsed, keep) if quarantine is None else parsed
+    if quarantine is None:
+        stream = kept_events(parsed, keep)
+    else:
+        # Micro-batches are cached for the two outputs, and only the quarantine needs the bytes.
+        raw = [name for name in ("msg_key", "msg_value") if name not in keep]
+        stream = parsed.withColumns({name: F.when(~F.col("kept"), F.col(name)) for name in raw})
     return start_batches(stream, write, checkpoint, trigger)
 
 
