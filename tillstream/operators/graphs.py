@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import fits_broadcast, join_lookup
 from tillstream.scratch import materialize, workspace
 
 # Walk steps between two extrapolations.
