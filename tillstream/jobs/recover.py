@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from tillstream.operators.cleaning import clean_events
 from tillstream.operators.duplicates import missing_deliveries
 from tillstream.operators.periods import Periods
-from tillstream.sources.snapshots import Snapshot
+from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
-from tillstream.sources.versioned import VersionedTable
 
 
-def merge_replay(topic: Topic, table: VersionedTable) -> Snapshot | None:
-    """Insert, as one version, the topic's events that the table lacks; None if it lacks none.
+def merge_replay(topic: Topic, table: Table) -> None:
+    """Insert, as one version, the topic's events that the table lacks, if there are any.
 
     Only the part of the table that overlaps the topic in message time is compared. Run this
     while ingest is stopped, or a message could be inserted by both.
@@ -19,4 +18,4 @@ def merge_replay(topic: Topic, table: VersionedTable) -> Snapshot | None:
     messages = topic.read()
     overlapping = table.read().where(Periods.covering(messages, "msg_ts").overlap("kafka_ts"))
     missing = missing_deliveries(clean_events(messages), overlapping)
-    return table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
+    table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)

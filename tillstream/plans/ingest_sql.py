@@ -6,6 +6,15 @@ CLEAN_EVENTS = f"SELECT partition_id, msg_offset, {DELIVERY} FROM {PARSED_MESSAG
 
 DISTINCT_EVENTS = f"SELECT DISTINCT {IDENTITY} FROM {PARSED_MESSAGES} WHERE kept"
 
+EVENTS_AFTER_BACKLOG = f"""
+WITH backlog AS (
+    SELECT topic, partition_id, max(msg_offset) AS last_offset FROM topic_messages
+    WHERE msg_ts < TIMESTAMPTZ '2025-04-06 17:00:00+00' GROUP BY ALL
+)
+SELECT {DELIVERY} FROM {PARSED_MESSAGES} LEFT JOIN backlog USING (topic, partition_id)
+WHERE kept AND (msg_offset <= last_offset) IS NOT TRUE
+"""
+
 _REASONS = f"""CASE WHEN lenient_doc IS NULL THEN ['not_object'] ELSE [reason FOR reason IN [
     CASE WHEN event_id IS NULL THEN 'event_id' END,
     CASE WHEN user_id IS NULL THEN 'user_id' END,

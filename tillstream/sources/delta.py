@@ -28,7 +28,11 @@ class DeltaTable:
     def history(self, limit: int = 10) -> DataFrame:
         return self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT {int(limit)}")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, *, skip_empty: bool = False
+    ) -> None:
+        if skip_empty and rows.isEmpty():
+            return
         options = {"txnAppId": batch.writer, "txnVersion": batch.number} if batch else {}
         rows.write.save(self.path, format="delta", mode="append", mergeSchema=True, **options)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.snapshots import Batch
+from tillstream.sources.tables import Table
 from tillstream.sources.versioned import VersionedTable
 
 # In place of a trigger interval: work through what has arrived so far, then stop.
@@ -43,8 +44,9 @@ def start_batches(
     return query
 
 
-def routine_upkeep(table: VersionedTable, batch: Batch, every: int, retention: timedelta) -> None:
+def routine_upkeep(table: Table, batch: Batch, every: int, retention: timedelta) -> None:
     """Every so many micro-batches, compact the table and remove this run's replaced files."""
     if (batch.number + 1) % every == 0:
         table.compact()
-        table.remove_replaced(datetime.now(UTC) - retention)
+        if isinstance(table, VersionedTable):
+            table.remove_replaced(datetime.now(UTC) - retention)

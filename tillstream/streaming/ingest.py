@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tillstream.settings import DEFAULT_TRIGGER, Settings
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table, open_table
 from tillstream.sources.topics import Start, Topic, open_topic
-from tillstream.streaming.batches import start_batches
+from tillstream.streaming.batches import routine_upkeep, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -32,22 +34,39 @@ def ingest(
     checkpoint_path: str | None = None,
     *,
     trigger: str | None = None,
+    table_format: str | None = None,
     start: Start = "latest",
+    batch_limit: int | None = None,
+    quarantine_path: str | None = None,
+    drop_redeliveries: bool = False,
+    upkeep_every: int | None = None,
 ) -> StreamingQuery:
-    """Start ingest, taking whatever is not given from the environment (see ``Settings``)."""
+    """Start ingest, taking whatever is not given from the environment (see ``Settings``).
+
+    Every ``upkeep_every`` micro-batches, the job compacts the table and removes the files that it
+    wrote and replaced, once they are past retention. See ``start_ingest`` for the other options.
+    """
     settings = Settings.resolve(
         source=source,
         topic=topic,
         table_path=table_path,
         checkpoint_path=checkpoint_path,
         trigger=trigger,
+        table_format=table_format,
     )
+    table = open_table(spark, settings.require("table_path"), settings.table_format)
+    quarantine = quarantine_path and open_table(spark, quarantine_path, settings.table_format)
+    retention = timedelta(hours=settings.retention_hours)
+    upkeep = partial(routine_upkeep, table, every=upkeep_every, retention=retention)
     return start_ingest(
-        open_topic(spark, settings.source, settings.topic),
-        open_table(spark, settings.require("table_path"), settings.table_format),
+        open_topic(spark, settings.source, settings.topic, batch_limit=batch_limit),
+        table,
         settings.require("checkpoint_path"),
         trigger=settings.trigger,
         start=start,
+        quarantine=quarantine or None,
+        drop_redeliveries=drop_redeliveries,
+        after_batch=upkeep if upkeep_every else None,
     )
 
 

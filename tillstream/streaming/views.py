@@ -1,18 +1,19 @@
 """Live views: stored results that a stream keeps current without rereading earlier input.
 
 A view lives in one folder, with its table in ``result`` and its checkpoint in ``checkpoint``.
-Any other process can read the table at any time with ``open_table``.
+Any other process can read the table at any time with ``read_view``.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.snapshots import Batch
+from tillstream.sources.tables import open_table
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.batches import routine_upkeep, start_batches
 
@@ -49,6 +50,11 @@ class LiveView:
             query.stop()
 
 
+def read_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The result of the view in ``folder``, as of its last finished micro-batch."""
+    return open_table(spark, f"{folder}/result").read()
+
+
 def start_view(
     stream: DataFrame,
     tables: Sequence[VersionedTable],
