@@ -5,14 +5,17 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from tests.support import NOON, frame, message, records
+from tests.support import NOON, frame, message, records, write_rows
 from tillstream.scratch import materialize, shared_folder
+from tillstream.session import TUNING
 from tillstream.settings import MissingSetting, Settings
 from tillstream.sources.delta import DeltaTable
+from tillstream.sources.folders import stream_files
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import open_table
 from tillstream.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tillstream.storage import OwnedFolder
+from tillstream.streaming.batches import AVAILABLE_NOW, start_batches
 
 
 def test_arguments_win_over_the_environment_and_that_over_defaults():
@@ -23,6 +26,20 @@ def test_arguments_win_over_the_environment_and_that_over_defaults():
         settings.require("checkpoint_path")
 
 
+def test_a_stream_is_tuned_without_changing_the_session_that_starts_it(spark, tmp_path):
+    chosen, *others = TUNING
+    session, seen = spark.newSession(), {}
+    session.conf.set(chosen, "INT96")
+
+    def note_settings(rows, batch):
+        seen.update({key: rows.sparkSession.conf.get(key) for key in TUNING})
+
+    rows = stream_files(session, write_rows(tmp_path / "a.parquet", [(1,)], "id int"), "id int")
+    start_batches(rows, note_settings, str(tmp_path / "state"), AVAILABLE_NOW).awaitTermination()
+    assert seen == TUNING | {chosen: "INT96"}
+    assert not any(session.conf.get(key, None) for key in others)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -76,16 +76,26 @@ def test_a_crash_between_the_two_outputs_loses_and_doubles_nothing(spark, run):
     assert held["msg_value"] == payload(amount=-1).encode()
 
 
-def test_redeliveries_are_recognised_after_restarts_and_compaction(run):
-    texts = [payload(), payload(amount=NAN), payload(timestamp=ABSENT, product_id=None)]
+@pytest.mark.parametrize("memory", [True, "1 day"])
+def test_redeliveries_are_recognised_after_restarts_crashes_and_compaction(spark, run, memory):
+    def crash(batch):
+        raise RuntimeError("the micro-batch is written, but not recorded as done")
+
+    quarantine = VersionedTable(spark, run.folder / "quarantine")
+    options = {"drop_redeliveries": memory, "quarantine": quarantine}
+    texts = [payload(), payload(amount=NAN), payload(timestamp=ABSENT, product_id=None), "{}"]
     send(run, *(message(offset, text) for offset, text in enumerate(texts * 2)))
-    run.catch_up(drop_redeliveries=True)
+    run.catch_up(**options)
     send(run, message(10, payload(user_id=6)))
-    run.catch_up(drop_redeliveries=True)
+    with pytest.raises(StreamingQueryException, match="not recorded as done"):
+        run.catch_up(after_batch=crash, **options)
     assert run.table.compact()
+
+    texts.append(payload(user_id=6))
     send(run, *(message(20 + n, text, msg_ts=at(days=400)) for n, text in enumerate(texts)))
-    run.catch_up(drop_redeliveries=True)
+    run.catch_up(**options)
     assert stored_ids(run.table) == ["evt-7"] * 4
+    assert sorted(values(quarantine.read(), "msg_offset")) == [3, 7, 23]
 
 
 def test_a_new_checkpoint_never_overwrites_or_hides_rows(run):

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import stored_events
 from tests.support import assert_same_rows, at, event, records, run_sql, values, write_rows
 from tillstream.plans import behaviour_sql, dashboard_sql, live_sql
+from tillstream.plans.live import stream_live_kpis
 from tillstream.schema import STORED_SCHEMA
 from tillstream.sources.folders import stream_files
 from tillstream.streaming import journeys, live, views
@@ -64,8 +66,7 @@ def after_rough_runs(spark, tmp_path_factory):
         return feed.send(*rows[2::3]).read().toArrow()
 
     feeds = [Feed(spark, tmp_path_factory.mktemp("view"), start) for start in STATEMENTS]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(views, "routine_upkeep", compact_and_crash)
+    with patch.object(views, "routine_upkeep", compact_and_crash), ThreadPoolExecutor(4) as pool:
         return {feed.start: pool.submit(run, feed) for feed in feeds}
 
 
@@ -74,6 +75,14 @@ def test_order_crashes_and_compaction_do_not_change_a_view(after_rough_runs, dat
     assert_same_rows(after_rough_runs[start].result(), run_sql(data_dirs["odd"], STATEMENTS[start]))
 
 
+def test_a_table_of_several_files_is_backfilled_without_a_copy(spark, data_dirs, tmp_path):
+    for part in range(4):
+        write_rows(tmp_path / "stored_events.parquet" / f"{part}.parquet", stored_events()[part::4])
+    with patch("tillstream.plans.live.Replay", None):
+        figures = stream_live_kpis(spark, str(tmp_path))
+    assert_same_rows(figures, run_sql(data_dirs["odd"], dashboard_sql.KPIS))
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, journeys.live_sessions)
     assert feed.send(event(event_ts=at()), event(event_ts=at(hours=1))).read().count() == 2

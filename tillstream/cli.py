@@ -191,7 +191,14 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("ingest", run_ingest, topic, table, stream)
     option("--checkpoint", dest="checkpoint_path")
     option("--quarantine", help="keep dropped messages in a table at this path")
-    option("--drop-redeliveries", action="store_true", help="store each event only once")
+    option(
+        "--drop-redeliveries",
+        nargs="?",
+        const=True,
+        default=False,
+        metavar="WITHIN",
+        help="store each event only once, ever or within an interval such as '7 days'",
+    )
     option("--upkeep-every", type=int, metavar="N", help="compact and vacuum every N micro-batches")
 
     option = command("live", run_live, topic, stream)

@@ -1,5 +1,6 @@
 """Reading and writing JSON payloads. Bad input gives null, never an error."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,10 @@ from tillstream.schema import EVENT_FIELDS, Field
 # Lenient JSON is standard JSON plus bare NaN and Infinity, which Python producers write.
 _LENIENT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# Spark's parser ignores what follows the first JSON value. So a text is parsed in an array, before
+# a number that no sender can know, and is whole only if that number comes second.
+_SEAL = secrets.randbits(62)
+
 _READ_AS = {"string": "string", "integer": "int", "number": "double"}
 
 # The JSON type behind each type that Spark reports for a parsed variant.
@@ -73,11 +78,11 @@ def json_members(text: Column) -> Column:
     """The members of a standard JSON object as ``map<string,variant>``, else null.
 
     Unlike a typed parse, this shows undeclared keys, keeps each value's JSON type and tells a
-    null value from an absent key. Spark's parser ignores what follows the first value, so the
-    text is parsed inside a wrapper, where stray text after the object is an error.
+    null value from an absent key.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"payload":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].payload", "map<string,variant>")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
+    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == _SEAL)
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "map<string,variant>")
 
 
 def json_type(value: Column) -> Column:

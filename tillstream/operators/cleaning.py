@@ -57,26 +57,16 @@ def kept_events(
 
     ``clock`` replaces the processing time that is stamped on them.
     """
-    times = {
-        "kafka_ts": F.col("msg_ts"),
-        "event_ts": parse_event_time(F.col("timestamp")),
-        "ingested_at": F.current_timestamp() if clock is None else clock,
-    }
-    return parsed.where("kept").withColumns(times).select(*keep, *STORED_COLUMNS)
+    return parsed.where("kept").withColumns(_stored_times(clock)).select(*keep, *STORED_COLUMNS)
 
 
-def dropped_messages(parsed: DataFrame) -> DataFrame:
-    """The other rows of ``parse_messages``: position, time, original bytes and ``reasons``.
+def events_or_rejections(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every row of ``parse_messages``: the columns of ``kept_events``, and ``rejected``.
 
-    The reasons are the failing fields in declared order, or just ``not_object``.
+    That is null for a kept message, and otherwise holds the columns of ``rejected_messages``.
     """
-    failing = [F.when(~passes, name) for name, passes in ingest_rules().items()]
-    reasons = F.when(
-        is_json_object(payload_text(F.col("msg_value"))), F.array_compact(F.array(*failing))
-    ).otherwise(F.array(F.lit(NOT_OBJECT)))
-    return parsed.where(~F.col("kept")).select(
-        *POSITION_COLUMNS, "msg_ts", "msg_key", "msg_value", reasons.alias("reasons")
-    )
+    rejected = F.when(~F.col("kept"), F.struct(*_rejection())).alias("rejected")
+    return parsed.withColumns(_stored_times()).select(*keep, *STORED_COLUMNS, rejected)
 
 
 def clean_events(
@@ -87,5 +77,24 @@ def clean_events(
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Exactly the messages that ``clean_events`` drops, with the reasons."""
-    return dropped_messages(parse_messages(messages))
+    """Exactly the messages that ``clean_events`` drops: position, time, bytes and ``reasons``.
+
+    The reasons are the failing fields in declared order, or just ``not_object``.
+    """
+    return parse_messages(messages).where(~F.col("kept")).select(*_rejection())
+
+
+def _stored_times(clock: Column | None = None) -> dict[str, Column]:
+    return {
+        "kafka_ts": F.col("msg_ts"),
+        "event_ts": parse_event_time(F.col("timestamp")),
+        "ingested_at": F.current_timestamp() if clock is None else clock,
+    }
+
+
+def _rejection() -> list[Column | str]:
+    failing = [F.when(~passes, name) for name, passes in ingest_rules().items()]
+    reasons = F.when(
+        is_json_object(payload_text(F.col("msg_value"))), F.array_compact(F.array(*failing))
+    ).otherwise(F.array(F.lit(NOT_OBJECT)))
+    return [*POSITION_COLUMNS, "msg_ts", "msg_key", "msg_value", reasons.alias("reasons")]

@@ -25,12 +25,6 @@ def first_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The events that have no copy in ``seen``."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in EVENT_IDENTITY]
-    return events.alias("new").join(seen.alias("seen"), same, "left_anti")
-
-
 def id_collisions(events: DataFrame) -> DataFrame:
     """Event ids that different events share. Redeliveries of one event do not count."""
     return (

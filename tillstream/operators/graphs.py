@@ -4,12 +4,14 @@
 passes by tables in the shared folder, so losing an executor costs one pass at most.
 """
 
+from contextlib import ExitStack
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import fits_broadcast, join_lookup
-from tillstream.scratch import materialize, workspace
+from tillstream.scratch import cached, materialize, workspace
 
 # Walk steps between two extrapolations.
 _STEPS = 8
@@ -25,9 +27,12 @@ def page_rank(
     combined to cancel their slowest errors (reduced rank extrapolation), which takes several
     times fewer passes over the links than stepping alone.
     """
-    with workspace(nodes.sparkSession, "page-rank") as scratch:
+    few_nodes = fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS))))
+    with workspace(nodes.sparkSession, "page-rank") as scratch, ExitStack() as cleanup:
         flows = materialize(_flows(nodes, links, damping), scratch)
-        few_nodes = fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS))))
+        if few_nodes:
+            # No node has more links than there are nodes, so a hub cannot swamp its task.
+            flows = cleanup.enter_context(cached(flows.repartition("target")))
         estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("x0"))
         previous_change, extrapolating = float("inf"), True
         while True:
@@ -62,8 +67,8 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
 def _walk(estimate: DataFrame, flows: DataFrame, few_nodes: bool) -> DataFrame:
     """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step.
 
-    Unless the scores fit a broadcast, the links are shuffled once for all the steps, and
-    adaptive execution splits the partitions of hubs.
+    If the scores fit a broadcast, no step shuffles. Otherwise the links are shuffled once for all
+    the steps, and adaptive execution splits the partitions of hubs.
     """
     for step in range(_STEPS):
         scores = estimate.withColumnRenamed("node", "source")

@@ -75,7 +75,7 @@ def validate_records(
         number = column.cast("double")
         value = column if field.json_type == "string" else F.when(is_finite(number), number)
         broken |= _broken_rules(field, column.isNotNull(), value, check_formats)
-    return _judge(records, _codes(broken))
+    return _judge(records, _codes(broken)).select(*records.columns, "is_valid", "violations")
 
 
 def only_if_valid(value: Column) -> Column:

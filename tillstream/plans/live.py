@@ -1,7 +1,7 @@
 """Live views, backfilled from the event table.
 
-The table arrives in instalments in the order of message time. The view is stopped after each
-and resumes from its checkpoint for the next.
+A table of several files is streamed where it lies. Any other arrives in instalments in the order
+of message time; the view is stopped after each and resumes from its checkpoint for the next.
 """
 
 from collections.abc import Callable
@@ -10,19 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schema import DISPLAY_COLUMNS, STORED_COLUMNS
 from tillstream.scratch import workspace
-from tillstream.sources.datasets import stored_events
-from tillstream.sources.replay import Replay
+from tillstream.sources.datasets import stored_events, table_path
+from tillstream.sources.folders import stream_files
+from tillstream.sources.replay import INSTALMENTS, Replay
 from tillstream.streaming import journeys, live
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.views import LiveView
 
+StartView = Callable[[DataFrame, str, str], LiveView]
+
 _ACTIVITY = ("user_id", "event_type", "amount", "event_ts")
 
 
-def _backfill(
-    start: Callable[[DataFrame, str, str], LiveView], events: DataFrame, *columns: str
-) -> DataFrame:
-    """Run a view over all the events, staging only the columns that it reads."""
+def _backfill(start: StartView, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Run a view that takes events in any order over all of them, in several micro-batches."""
+    events = stored_events(spark, data_dir)
+    files_per_batch = len(events.inputFiles()) // INSTALMENTS
+    if not files_per_batch:
+        return _backfill_in_order(start, events, *columns)
+    path = table_path(data_dir, "stored_events")
+    arrivals = stream_files(spark, path, events.schema, files_per_batch)
+    return start(arrivals, workspace(spark, "view").path, AVAILABLE_NOW).wait().read()
+
+
+def _backfill_in_order(start: StartView, events: DataFrame, *columns: str) -> DataFrame:
+    """Replay the events to a view by message time, staging only the columns that it reads."""
     folder = workspace(events.sparkSession, "view")
     with Replay.in_order_of(events, "kafka_ts", columns=columns) as replay:
         for _ in replay:
@@ -32,58 +44,57 @@ def _backfill(
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, kept current as events arrive."""
-    events = stored_events(spark, data_dir)
-    return _backfill(live.live_kpis, events, "user_id", "event_type", "amount", "ingested_at")
+    columns = ("user_id", "event_type", "amount", "ingested_at")
+    return _backfill(live.live_kpis, spark, data_dir, *columns)
 
 
 def stream_live_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and shares of event types, kept current as events arrive."""
-    return _backfill(live.live_type_counts, stored_events(spark, data_dir), "event_type")
+    return _backfill(live.live_type_counts, spark, data_dir, "event_type")
 
 
 def stream_live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline, with old minutes corrected as late events arrive."""
-    events = stored_events(spark, data_dir)
-    return _backfill(live.live_minute_counts, events, "event_type", "event_ts")
+    return _backfill(live.live_minute_counts, spark, data_dir, "event_type", "event_ts")
 
 
 def stream_live_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase histogram, with its edges moved as new extremes arrive."""
-    return _backfill(live.live_histogram, stored_events(spark, data_dir), "event_type", "amount")
+    return _backfill(live.live_histogram, spark, data_dir, "event_type", "amount")
 
 
 def stream_live_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest events, kept current as events arrive."""
-    return _backfill(live.live_latest, stored_events(spark, data_dir), *DISPLAY_COLUMNS)
+    return _backfill(live.live_latest, spark, data_dir, *DISPLAY_COLUMNS)
 
 
 def stream_on_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline of on-time events, from a job that closes old minutes and can run forever."""
-    return _backfill(live.live_on_time_counts, stored_events(spark, data_dir), *STORED_COLUMNS)
+    events = stored_events(spark, data_dir)
+    return _backfill_in_order(live.live_on_time_counts, events, *STORED_COLUMNS)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue over an hour, in steps of five minutes."""
-    events = stored_events(spark, data_dir)
-    return _backfill(live.live_sliding_revenue, events, "event_type", "amount", "event_ts")
+    return _backfill(live.live_sliding_revenue, spark, data_dir, "event_type", "amount", "event_ts")
 
 
 def stream_user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of one current row of totals per user, upserted from the stream."""
-    return _backfill(live.live_user_totals, stored_events(spark, data_dir), *_ACTIVITY)
+    return _backfill(live.live_user_totals, spark, data_dir, *_ACTIVITY)
 
 
 def stream_approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per hour, from state that does not grow with their number."""
-    return _backfill(live.live_hourly_users, stored_events(spark, data_dir), "user_id", "event_ts")
+    return _backfill(live.live_hourly_users, spark, data_dir, "user_id", "event_ts")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' sessions, extended and joined as events arrive."""
-    return _backfill(journeys.live_sessions, stored_events(spark, data_dir), *_ACTIVITY)
+    return _backfill(journeys.live_sessions, spark, data_dir, *_ACTIVITY)
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases matched, as they arrive, to the cart addition that led to them."""
     columns = ("user_id", "product_id", "event_type", "event_ts")
-    return _backfill(journeys.live_cart_matches, stored_events(spark, data_dir), *columns)
+    return _backfill(journeys.live_cart_matches, spark, data_dir, *columns)

@@ -68,5 +68,20 @@ STORED_COLUMNS = tuple(STORED_TYPES)
 STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STORED_TYPES.items())
 DISPLAY_COLUMNS = tuple(name for name in STORED_COLUMNS if name != "kafka_ts")
 
+# Columns with so many different values that a Parquet dictionary costs more than it saves.
+MOSTLY_DISTINCT = (
+    "msg_key",
+    "msg_value",
+    "msg_offset",
+    "msg_ts",
+    "payload",
+    "event_id",
+    "user_id",
+    "amount",
+    "kafka_ts",
+    "event_ts",
+    "ingested_at",
+)
+
 # Event ids are random and collide, so only all of these together identify an event.
 EVENT_IDENTITY = ("event_id", "user_id", "event_type", "product_id", "amount", "event_ts")

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.storage import OwnedFolder
+from tillstream.storage import OwnedFolder, parquet_writer
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

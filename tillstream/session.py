@@ -3,25 +3,28 @@
 Results never depend on these settings, the time zone included, so any session will do.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 TUNING = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are cached for moments only, so compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Keep streaming state off the heap and upload only what each micro-batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_TUNING_LOCK = threading.Lock()
+
 # What Delta Lake needs switched on. Its package must be on the class path as well.
 DELTA_SUPPORT = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -35,13 +38,30 @@ def build_session(
     overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Settings given to ``spark-submit`` win over the tuning."""
-    conf = SparkConf().setAppName(app_name)
-    for key, value in TUNING.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((overrides or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = builder.master(master) if master else builder
+    spark = builder.config(map=dict(overrides or {})).getOrCreate()
+    _set_missing(spark, TUNING | {"spark.sql.session.timeZone": "UTC"})
+    return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Lend any session the tuning it lacks. A stream started meanwhile keeps its own copy."""
+    with _TUNING_LOCK:
+        lent = _set_missing(spark, TUNING)
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

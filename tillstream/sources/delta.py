@@ -1,8 +1,11 @@
 """The event table as a Delta Lake table, for clusters that have that connector."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
+from tillstream.scratch import cached
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.snapshots import Batch
 from tillstream.storage import Storage
@@ -17,6 +20,7 @@ class DeltaTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._name = "delta.`{}`".format(self.path.replace("`", "``"))
+        self._writers: set[str] = set()
 
     def exists(self) -> bool:
         return Storage(self.spark, self.path).exists(f"{self.path}/_delta_log")
@@ -34,7 +38,13 @@ class DeltaTable:
         if skip_empty and rows.isEmpty():
             return
         options = {"txnAppId": batch.writer, "txnVersion": batch.number} if batch else {}
-        rows.write.save(self.path, format="delta", mode="append", mergeSchema=True, **options)
+        with ExitStack() as cleanup:
+            if batch and batch.writer not in self._writers:
+                # A writer's first batch may be a repeat, which Delta skips without computing it.
+                # A stream with state needs every batch computed.
+                cleanup.enter_context(cached(rows)).count()
+                self._writers.add(batch.writer)
+            rows.write.save(self.path, format="delta", mode="append", mergeSchema=True, **options)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         self.spark.conf.set(_TARGET_SIZE_SETTING, str(target_bytes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.scratch import workspace
 from tillstream.sources.folders import empty_frame, stream_files
-from tillstream.storage import Storage
+from tillstream.storage import Storage, parquet_writer
 
 INSTALMENTS = 3
 
@@ -38,12 +38,10 @@ class Replay:
         self._storage = Storage(self._spark, self._folder.path)
         self._pending = list(range(count))
         self.inbox = self._folder / "inbox"
-        (
-            rows.select(*columns, instalment.cast("int").alias("instalment"))
-            .write.partitionBy("instalment")
-            .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-            .parquet(self._folder / "staged")
-        )
+        numbered = rows.select(*columns, instalment.cast("int").alias("instalment"))
+        writer = parquet_writer(numbered, ROW_GROUP_ROWS).partitionBy("instalment")
+        # Each file is read once and whole, so statistics would go unused.
+        writer.option("parquet.column.statistics.enabled", False).parquet(self._folder / "staged")
         self._storage.make_folder(self.inbox)
 
     @classmethod

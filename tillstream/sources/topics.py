@@ -15,7 +15,7 @@ from tillstream.schema import DEFAULT_TOPIC, MESSAGE_SCHEMA
 from tillstream.settings import DEFAULT_PARTITIONS
 from tillstream.sources.folders import stream_files
 from tillstream.sources.versioned import VersionedTable
-from tillstream.storage import Storage
+from tillstream.storage import Storage, parquet_writer
 
 Start = Literal["earliest", "latest"]
 
@@ -62,7 +62,7 @@ class FileTopic:
 
     def write(self, outgoing: DataFrame) -> None:
         """Append messages. With no broker to assign offsets, ``sequence_no`` serves as one."""
-        outgoing.select(
+        messages = outgoing.select(
             "msg_key",
             "msg_value",
             F.lit(self.name).alias("topic"),
@@ -71,7 +71,8 @@ class FileTopic:
             F.current_timestamp().alias("msg_ts"),
             F.lit(0).alias("ts_type"),
             F.col("run_id").cast("bigint"),
-        ).write.mode("append").parquet(self.path)
+        )
+        parquet_writer(messages).mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from tillstream.scratch import materialize
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.folders import empty_frame
 from tillstream.sources.snapshots import Batch, Segment, Snapshot, SnapshotFolder
-from tillstream.storage import OwnedFolder, Storage
+from tillstream.storage import OwnedFolder, Storage, parquet_writer
 
 ADDED_IN = "added_in"
 _SEGMENT = "segment"
@@ -192,7 +192,7 @@ class VersionedTable:
         """Write rows to a new folder that no version names yet; None if there are none."""
         folder = OwnedFolder(self.spark, self._data, f"{_SEGMENT}=")
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path)
+        parquet_writer(rows.observe(written, F.count("*").alias("rows"))).parquet(folder.path)
         row_count = written.get.get("rows", 0)
         if not row_count:
             folder.remove()

@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on any file system Spark can reach.
+"""Writing Parquet, and the few file operations that DataFrames lack, on any file system.
 
 The only things this library ever removes are the ones it made in the same run: an
 ``OwnedFolder``, and the draft of a file that lost a race.
@@ -7,12 +7,23 @@ The only things this library ever removes are the ones it made in the same run:
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillstream.schema import MOSTLY_DISTINCT
+
+# Several row groups per file let tasks share a large file and let filters skip parts of it.
+ROW_GROUP_ROWS = 500_000
 
 # A local disk lets a rename replace its target, so writers in one process take turns.
 _RENAME_LOCK = threading.Lock()
 
 
+def parquet_writer(rows: DataFrame, row_group_rows: int = ROW_GROUP_ROWS) -> DataFrameWriter:
+    """``rows.write``, with the Parquet options that suit events and messages."""
+    plain = {f"parquet.enable.dictionary#{c}": False for c in rows.columns if c in MOSTLY_DISTINCT}
+    return rows.write.options(**plain).option("parquet.block.row.count.limit", row_group_rows)
+
+
 class Storage:
     """The Hadoop file system that holds ``path``."""
 

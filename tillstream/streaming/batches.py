@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.session import tuned
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.versioned import VersionedTable
@@ -33,13 +34,14 @@ def start_batches(
         write(rows, Batch(query_id.result(), number))
 
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**timing)
         .foreachBatch(write_identified)
-        .start()
     )
+    with tuned(stream.sparkSession):
+        query = writer.start()
     query_id.set_result(str(query.id))
     return query
 

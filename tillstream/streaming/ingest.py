@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.cleaning import dropped_messages, kept_events, parse_messages
-from tillstream.operators.duplicates import first_copies, unseen_events
-from tillstream.operators.periods import Periods
-from tillstream.operators.skew import narrow_to
+from tillstream.operators.cleaning import events_or_rejections, kept_events, parse_messages
 from tillstream.scratch import cached
 from tillstream.settings import DEFAULT_TRIGGER, Settings
 from tillstream.sources.snapshots import Batch
@@ -38,7 +35,7 @@ def ingest(
     start: Start = "latest",
     batch_limit: int | None = None,
     quarantine_path: str | None = None,
-    drop_redeliveries: bool = False,
+    drop_redeliveries: bool | str = False,
     upkeep_every: int | None = None,
 ) -> StreamingQuery:
     """Start ingest, taking whatever is not given from the environment (see ``Settings``).
@@ -79,40 +76,37 @@ def start_ingest(
     start: Start = "latest",
     keep: Sequence[str] = (),
     quarantine: Table | None = None,
-    drop_redeliveries: bool = False,
+    drop_redeliveries: bool | str = False,
     after_batch: Callable[[Batch], object] | None = None,
 ) -> StreamingQuery:
     """Append the topic's clean events to the table, one version per micro-batch.
 
     ``start`` says whether the very first run reads the backlog or skips it. ``keep`` names
     message columns to store as well. ``quarantine`` receives the dropped messages with their
-    reasons. ``drop_redeliveries`` stores each event only once. ``after_batch`` is called once a
-    micro-batch is in the table, and again if that micro-batch is repeated.
+    reasons. ``drop_redeliveries`` stores each event only once, either ever or within an interval
+    such as ``"7 days"``. ``after_batch`` is called once a micro-batch is in the table, and again
+    if that micro-batch is repeated.
     """
     if keep and drop_redeliveries:
         raise ValueError("an event that is stored once has no single message to keep columns of")
-    append = _append_unseen if drop_redeliveries else _append
     counts = (F.count("*").alias("received"), F.count_if(~F.col("kept")).alias("dropped"))
     parsed = parse_messages(topic.stream(checkpoint, start)).observe(METRICS, *counts)
+    stream = kept_events(parsed, keep) if quarantine is None else events_or_rejections(parsed, keep)
+    if drop_redeliveries:
+        stream = first_deliveries(stream, None if drop_redeliveries is True else drop_redeliveries)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         if quarantine is None:
-            append(table, rows, batch)
+            table.append(rows, batch)
         else:
             with cached(rows):
-                append(table, kept_events(rows, keep), batch)
-                quarantine.append(dropped_messages(rows), batch)
+                table.append(rows.where(F.isnull("rejected")).drop("rejected"), batch)
+                quarantine.append(rows.where(F.isnotnull("rejected")).select("rejected.*"), batch)
         log.info("micro-batch %d of %s is in %s", batch.number, topic.name, table.path)
         if after_batch:
             after_batch(batch)
 
-    if quarantine is None:
-        stream = kept_events(parsed, keep)
-    else:
-        # Micro-batches are cached for the two outputs, and only the quarantine needs the bytes.
-        raw = [name for name in ("msg_key", "msg_value") if name not in keep]
-        stream = parsed.withColumns({name: F.when(~F.col("kept"), F.col(name)) for name in raw})
-    return start_batches(stream, write, checkpoint, trigger)
+    return start_batches(stream, write, checkpoint, trigger, "update")
 
 
 def start_append(
@@ -122,19 +116,25 @@ def start_append(
     return start_batches(rows, table.append, checkpoint, trigger)
 
 
-def _append(table: Table, events: DataFrame, batch: Batch) -> None:
-    table.append(events, batch)
+def first_deliveries(events: DataFrame, within: str | None = None) -> DataFrame:
+    """Keep one copy of each event in a stream that is written in update mode.
 
-
-def _append_unseen(table: Table, events: DataFrame, batch: Batch) -> None:
-    """Append the events that the table lacks.
-
-    The table itself is the memory, so copies are recognised however far apart they arrive and
-    no state grows with the stream. Copies share their event time, so only the stretches of the
-    table around this micro-batch's event times are read.
+    Copies differ only in message time and processing time. Each costs one lookup in the stream's
+    state, however large the table is. That state grows with the stream, unless ``within`` says
+    after how much processing time an event may be forgotten. No event is ever too late.
     """
-    with cached(first_copies(events).drop("copies")) as fresh:
-        if table.exists():
-            nearby = table.read().where(Periods.covering(fresh, "event_ts").overlap("event_ts"))
-            fresh = unseen_events(fresh, narrow_to(nearby, fresh.select("event_id", "user_id")))
-        table.append(fresh, batch)
+    identity = [name for name in events.columns if name not in ("kafka_ts", "ingested_at")]
+    if within:
+        return events.withWatermark("ingested_at", within).dropDuplicatesWithinWatermark(identity)
+    # Unlike dropDuplicates, an aggregate folds a flood of copies before it is shuffled. It emits
+    # the events that a micro-batch touched, and the new ones have only one processing time.
+    return (
+        events.groupBy(identity)
+        .agg(
+            F.min("kafka_ts").alias("kafka_ts"),
+            F.min("ingested_at").alias("ingested_at"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+        .where(F.col("ingested_at") == F.col("last_seen"))
+        .select(*events.columns)
+    )
