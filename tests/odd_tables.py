@@ -19,6 +19,7 @@ USERS = [777] * 6 + [-(2**31), -1, 0, 1, 2, 3, 63, 64, 65, 128, 4000, 2**31 - 1]
 PRODUCTS = ["prod-1"] * 4 + ["prod-2", "prod-10", "PROD-1", " prod-1", "", "ｐ", "😀", None]
 AMOUNTS = [0.0, 0.004, 1.0, 19.99, 19.99, 250.0, 1234.5, NAN]
 PAUSES = [timedelta(minutes=m) + t * TICK for m in (0, 1, 10, 30, 60, 1440) for t in (-1, 0, 1)]
+KEYS = [None, b"", b"5", b"777", (5).to_bytes(4), (777).to_bytes(4)]
 FIRST_OFFSETS = (0, 2**16 - 20, 2**32 - 20)
 
 
@@ -48,10 +49,10 @@ def stored_events(seed=1, visits=150):
 
 
 def imported_events():
-    random = Random(2)
+    random, times = Random(2), ("event_ts", "ingested_at")
     return [
         row
-        | {name: row[name] and row[name].replace(tzinfo=None) for name in ("event_ts", "ingested_at")}
+        | {name: row[name] and row[name].replace(tzinfo=None) for name in times}
         | {"channel": random.choice([None, "", "web", "Web", "店"])}
         for row in stored_events(visits=10) + stored_events(seed=2, visits=10)
     ]
@@ -76,7 +77,7 @@ def topic_messages():
             message(
                 offsets[partition],
                 value,
-                msg_key=random.choice([None, b"", b"5", b"777", (5).to_bytes(4), (777).to_bytes(4)]),
+                msg_key=random.choice(KEYS),
                 topic=DEFAULT_TOPIC if random.random() < 0.95 else "audit",
                 partition_id=partition,
                 msg_ts=moment if moment and partition == 0 else usual_time,
@@ -91,9 +92,11 @@ def group_offsets():
     held = topic_messages()
     rows = [(next(commit_ids), "archive", "unknown", 0, 5, MARCH)]
     for group, partitions in ((DEFAULT_GROUP, (0, 2)), ("billing", (0, 1, 2, 7)), ("idle", (1,))):
-        for sent in random.choices([row for row in held if row["partition_id"] in partitions], k=30):
-            position = sent["msg_offset"] + random.choice([-1, 0, 1])
-            rows.append((next(commit_ids), group, sent["topic"], sent["partition_id"], position, MARCH))
+        readable = [row for row in held if row["partition_id"] in partitions]
+        for sent in random.choices(readable, k=30):
+            offset = sent["msg_offset"] + random.choice([-1, 0, 1])
+            position = (sent["topic"], sent["partition_id"], offset)
+            rows.append((next(commit_ids), group, *position, MARCH))
     rows.append((next(commit_ids), "idle", DEFAULT_TOPIC, 1, 3, MARCH))
     rows.append((next(commit_ids), "billing", DEFAULT_TOPIC, 7, 10, MARCH))
     return rows
@@ -133,12 +136,12 @@ def _file_path(number):
 
 
 def commit_files():
-    random = Random(6)
+    random, versions = Random(6), [*range(26), 40]
     sizes = [-1, 0, 1, 5_000, 2**25, 2**26 - 1, 2**26, 2**26 + 1, 2**27 - 1, 2**27]
     return [
         (version, _file_path(n), turn % 2 == 0, random.choice(sizes), random.choice([None, 0, 70]))
         for n in range(150)
-        for turn, version in enumerate(sorted(random.sample([*range(26), 40], random.randint(1, 3))))
+        for turn, version in enumerate(sorted(random.sample(versions, random.randint(1, 3))))
     ]
 
 

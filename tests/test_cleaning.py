@@ -87,5 +87,5 @@ def test_any_encoding_of_an_event_is_read_back_exactly(spark, examples):
         return json.dumps(fields | {"timestamp": sent["event_ts"].isoformat()}, **layout)
 
     messages = messages_frame(spark, [message(0, encode(*example)) for example in examples])
-    expected = frame(spark, [sent for sent, _ in examples])
-    assert_same_rows(clean_events(messages).select(*EVENT_IDENTITY), expected.select(*EVENT_IDENTITY))
+    expected = frame(spark, [sent for sent, _ in examples]).select(*EVENT_IDENTITY)
+    assert_same_rows(clean_events(messages).select(*EVENT_IDENTITY), expected)

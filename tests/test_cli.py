@@ -27,14 +27,15 @@ def test_from_payloads_to_panels(spark, tmp_path, monkeypatch, result_of):
     monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", str(tmp_path / "topic"))
     monkeypatch.setenv("DELTA_OUTPUT_PATH", str(tmp_path / "events"))
     monkeypatch.setenv("SPARK_TRIGGER_INTERVAL", "available-now")
-    for run, texts in enumerate([[payload(), payload(user_id=0)], [payload(event_type="purchase")]]):
+    runs = [[payload(), payload(user_id=0)], [payload(event_type="purchase")]]
+    for run, texts in enumerate(runs):
         offered = [(10 * run + number, run, text) for number, text in enumerate(texts)]
         outbox = write_rows(tmp_path / f"outbox-{run}.parquet", offered, SCHEMAS["outbox_payloads"])
         assert result_of("publish", "payloads", outbox).count() == 1 - run
         main(["ingest", "--checkpoint", str(tmp_path / "checkpoint"), "--start", "earliest"], spark)
 
     assert values(result_of("inspect"), "status") == ["json", "json"]
-    assert result_of("consume", tmp_path / "unread", "--positions", tmp_path / "groups").count() == 2
+    assert result_of("consume", tmp_path / "new", "--positions", tmp_path / "groups").count() == 2
     assert values(result_of("compact"), "files_removed") == [2]
     assert values(result_of("recover"), "op_name") == ["compact"]
     assert result_of("history").count() == 3

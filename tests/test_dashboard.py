@@ -94,7 +94,8 @@ def test_a_folder_scan_reads_only_top_level_parquet_files(spark, tmp_path):
         write_rows(tmp_path / name, [event()])
     (tmp_path / "empty").mkdir()
 
-    assert_same_rows(scan_folder(spark, str(tmp_path)), frame(spark, [event(), event(kafka_ts=None)]))
+    expected = frame(spark, [event(), event(kafka_ts=None)])
+    assert_same_rows(scan_folder(spark, str(tmp_path)), expected)
     assert all(scan_folder(spark, str(tmp_path / name)).isEmpty() for name in ("empty", "absent"))
 
 

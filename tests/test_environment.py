@@ -1,5 +1,6 @@
 """Settings, the shared folder, and what is handed to the Kafka and Delta connectors."""
 
+import json
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -74,6 +75,14 @@ def test_a_source_names_either_brokers_or_files(spark):
     assert expected.items() <= topic.read_options("latest").items()
 
 
+def test_kafka_is_read_from_the_saved_offsets_and_elsewhere_from_the_start(spark):
+    session = MagicMock()
+    saved = frame(spark, [(1, 2**40)], "partition_id int, next_offset bigint")
+    KafkaTopic(session, "one:9092", "shop").read_from(saved)
+    start = json.loads(session.read.load.call_args.kwargs["startingOffsets"])
+    assert start == {"shop": {"0": -2, "1": 2**40, "2": -2}}
+
+
 def test_kafka_records_are_translated_both_ways(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, "
@@ -102,9 +111,8 @@ def test_delta_gets_idempotent_appends_versions_and_upkeep():
     table.compact()
     table.vacuum()
 
-    rows.write.save.assert_called_once_with(
-        "/lake/events", format="delta", mode="append", mergeSchema=True, txnAppId="job", txnVersion=4
-    )
+    options = {"mode": "append", "mergeSchema": True, "txnAppId": "job", "txnVersion": 4}
+    rows.write.save.assert_called_once_with("/lake/events", format="delta", **options)
     session.read.load.assert_called_once_with("/lake/events", format="delta", versionAsOf=0)
     assert [call.args[0] for call in session.sql.call_args_list] == [
         "DESCRIBE HISTORY delta.`/lake/events` LIMIT 3",

@@ -21,7 +21,11 @@ from tillstream.plans.estimates import CUTOFF
 @pytest.mark.parametrize(
     ("query", "exact_sql", "keys"),
     [
-        (estimates.approx_unique_users, estimates_sql.EXACT_USERS_BY_PERIOD, ["grain", "period_start"]),
+        (
+            estimates.approx_unique_users,
+            estimates_sql.EXACT_USERS_BY_PERIOD,
+            ["grain", "period_start"],
+        ),
         (live.stream_approx_unique_users, live_sql.EXACT_HOURLY_USERS, ["hour_start"]),
     ],
     ids=["stored", "streamed"],

@@ -21,7 +21,8 @@ moments = st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1), timezones=st.
 @given(st.lists(moments, min_size=30))
 def test_time_functions_agree_with_python(spark, examples):
     examples = [*examples, NOON, at(microseconds=-1), times.EPOCH - timedelta(microseconds=1)]
-    rows = frame(spark, [(m, m.replace(tzinfo=None)) for m in examples], "x timestamp, y timestamp_ntz")
+    pairs = [(moment, moment.replace(tzinfo=None)) for moment in examples]
+    rows = frame(spark, pairs, "x timestamp, y timestamp_ntz")
     computed = rows.select(
         times.format_iso_time("x").alias("text"),
         times.parse_event_time(times.format_iso_time("x")).alias("parsed"),
@@ -44,8 +45,9 @@ def test_time_functions_agree_with_python(spark, examples):
 
 
 def test_partial_and_impossible_times_are_null(spark):
-    expected = dict.fromkeys(["2025", "2025-03", "12:00:00", "now", "", "2025-13-01", None])
-    expected |= dict.fromkeys(["2025-03-10T12:00", "2025-03-10T14:00+02", "2025-03-10 11:00-0100"], NOON)
+    unreadable = ["2025", "2025-03", "12:00:00", "now", "", "2025-13-01", None]
+    noon = ["2025-03-10T12:00", "2025-03-10T14:00+02", "2025-03-10 11:00-0100"]
+    expected = dict.fromkeys(unreadable) | dict.fromkeys(noon, NOON)
     assert_maps(spark, times.parse_event_time, "string", expected)
 
 

@@ -39,7 +39,8 @@ def test_product_rank_is_the_limit_of_the_walk(spark, data_dirs, data):
 
 def test_page_rank_with_a_hub_a_cycle_and_dead_ends_and_no_broadcast(spark, no_broadcasts):
     nodes = list(range(40))
-    links = [(spoke, 0, 1) for spoke in range(4, 30)] + [(0, spoke, spoke) for spoke in range(1, 35)]
+    links = [(spoke, 0, 1) for spoke in range(4, 30)]
+    links += [(0, spoke, spoke) for spoke in range(1, 35)]
     links += [(1, 2, 1), (2, 3, 1), (3, 1, 1)]
     scores = page_rank(
         frame(spark, [(node,) for node in nodes], "node int"),

@@ -117,7 +117,8 @@ def test_ingest_can_keep_its_own_table_tidy(spark, run, monkeypatch):
     for offset in range(4):
         send(run, message(offset))
     options = {"trigger": AVAILABLE_NOW, "start": "earliest", "batch_limit": 1, "upkeep_every": 2}
-    ingest(spark, run.topic.path, None, run.table.path, run.checkpoint, **options).awaitTermination()
+    query = ingest(spark, run.topic.path, None, run.table.path, run.checkpoint, **options)
+    query.awaitTermination()
 
     assert values(run.table.history(), "op_name") == ["compact", "append", "append"] * 2
     assert len(list(Path(run.table.path).glob("data/*/*.parquet"))) == 1

@@ -36,14 +36,15 @@ def test_the_topic_filter_reaches_the_scan(plan_of):
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
-        (dashboard.events_by_type, "event_type:string"),
-        (dashboard.purchase_histogram, "event_type:string,amount:double"),
-        (dashboard.kpi_summary, "user_id:int,event_type:string,amount:double,ingested_at:timestamp"),
-        (topics.topic_delivery_report, "topic:string,partition_id:int,msg_offset:bigint,msg_ts:timestamp"),
+        (dashboard.events_by_type, ["event_type"]),
+        (dashboard.purchase_histogram, ["event_type", "amount"]),
+        (dashboard.kpi_summary, ["user_id", "event_type", "amount", "ingested_at"]),
+        (topics.topic_delivery_report, ["topic", "partition_id", "msg_offset", "msg_ts"]),
     ],
 )
 def test_one_scan_reads_only_the_columns_needed(plan_of, query, columns):
-    assert re.findall("ReadSchema: struct<(.*)>", plan_of(query)) == [columns]
+    [scan] = re.findall("ReadSchema: struct<(.*)>", plan_of(query))
+    assert re.findall(r"(\w+):", scan) == columns
 
 
 def test_top_lists_are_cut_before_they_are_gathered(plan_of):

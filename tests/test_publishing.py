@@ -4,9 +4,20 @@ import json
 
 import pytest
 
-from tests.support import NOON, event, frame, message, payload, records, values, write_rows
+from tests.support import (
+    NOON,
+    event,
+    frame,
+    message,
+    messages_frame,
+    payload,
+    records,
+    values,
+    write_rows,
+)
 from tillstream.jobs.consume import ReaderGroup, inspect
 from tillstream.jobs.publish import publish_drafts, publish_valid, publish_whole_runs
+from tillstream.operators.consuming import MAX_FILTERED_POSITIONS, messages_from
 from tillstream.operators.publishing import offer_payloads, offer_stored_events
 from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources.datasets import SCHEMAS
@@ -41,7 +52,8 @@ def test_a_run_stops_at_its_first_invalid_draft_and_others_go_on(spark, topic):
 def test_nothing_of_a_run_with_a_bad_payload_is_published(spark, topic):
     offered = [(1, 1, payload()), (2, 1, payload(user_id=2**32)), (3, 2, payload(user_id=258.0))]
     offers = offer_payloads(frame(spark, offered, SCHEMAS["outbox_payloads"]))
-    verdicts = {row["run_id"]: row["violations"] for row in records(publish_whole_runs(offers, topic))}
+    report = records(publish_whole_runs(offers, topic))
+    verdicts = {row["run_id"]: row["violations"] for row in report}
 
     assert verdicts == {1: ["maximum:user_id"], 2: None}
     [sent] = records(topic.read())
@@ -57,7 +69,8 @@ def test_invalid_stored_events_are_set_aside(spark, topic):
 
 def test_inspection_flags_unreadable_messages_and_carries_on(spark, tmp_path):
     # Made-up values, most of them damaged on purpose.
-    statuses = {None: "no_value", b"\xc3(": "bad_utf8", " NaN ": "json", "null": "json", "[1]": "json"}
+    statuses = {None: "no_value", b"\xc3(": "bad_utf8"}
+    statuses |= dict.fromkeys([" NaN ", "null", "[1]"], "json")
     statuses |= dict.fromkeys(["", " ", "{", "ping", "1, 2"], "bad_json")
     rows = [message(offset, value) for offset, value in enumerate(statuses)]
     path = write_rows(tmp_path / "log.parquet", [*rows, message(0, topic="other")], MESSAGE_SCHEMA)
@@ -74,3 +87,14 @@ def test_a_reader_group_reads_each_message_once(topic, tmp_path):
     assert values(group.consume(str(tmp_path / "third")), "msg_offset") == [6]
     assert values(group.positions().orderBy("partition_id"), "next_offset") == [7, 9]
     assert other.consume(str(tmp_path / "fourth")).count() == 3
+
+
+@pytest.mark.parametrize("saved", [2, MAX_FILTERED_POSITIONS + 1])
+def test_few_and_many_positions_select_the_same_messages(spark, saved):
+    held = [message(offset, partition_id=p) for p in range(saved + 1) for offset in (4, 5)]
+    starts = [("user-events", partition, 5) for partition in range(saved)]
+    unread = messages_from(
+        messages_frame(spark, [*held, message(4, topic="other")]),
+        frame(spark, starts, "topic string, partition_id int, next_offset bigint"),
+    )
+    assert sorted(values(unread, "msg_offset")) == [4, 4] + [5] * (saved + 1)

@@ -77,7 +77,8 @@ def test_percentiles_are_exact(spark):
 
 def test_pairs_are_exact_when_several_accounts_buy_most_of_the_catalogue(spark):
     random, catalogue = Random(0), [f"prod-{n}" for n in range(2 * TILE_PRODUCTS)]
-    sizes = [len(catalogue), TILE_PRODUCTS + 9, TILE_PRODUCTS + 9, *random.choices(range(12), k=200)]
+    sizes = [len(catalogue), TILE_PRODUCTS + 9, TILE_PRODUCTS + 9]
+    sizes += random.choices(range(12), k=200)
     baskets = {user - 2: sorted(random.sample(catalogue, size)) for user, size in enumerate(sizes)}
     rows = [event("purchase", user_id=u, product_id=p) for u in baskets for p in baskets[u]]
 

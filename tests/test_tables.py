@@ -139,8 +139,10 @@ def test_concurrent_appends_and_compactions_lose_and_double_nothing(spark, table
 
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     table, schema = KeyedTable(spark, str(tmp_path)), "key string, total int, is_deleted boolean"
-    table.upsert(frame(spark, [("a", 1, False), ("b", 1, False), (None, 1, False)], schema), ["key"])
-    table.upsert(frame(spark, [("a", 2, False), ("b", 2, True), (None, 2, False)], schema), ["key"])
+    first = [("a", 1, False), ("b", 1, False), (None, 1, False)]
+    second = [("a", 2, False), ("b", 2, True), (None, 2, False)]
+    for rows in (first, second):
+        table.upsert(frame(spark, rows, schema), ["key"])
 
     def totals(version=None):
         rows = open_table(spark, table.path).read(version)
@@ -173,7 +175,8 @@ def test_vacuuming_the_event_table_never_changes_its_figures(spark, data_dirs, d
     [figures] = run_sql(data_dirs[data], KPIS).drop_columns("last_ingested").to_pylist()
     replaced, live = stages["due"]["files_deleted"], int(data == "odd")
     assert bool(replaced) == bool(live)
-    assert {name: (r.pop("files_deleted"), r.pop("files_on_disk")) for name, r in stages.items()} == {
+    files = {name: (r.pop("files_deleted"), r.pop("files_on_disk")) for name, r in stages.items()}
+    assert files == {
         "early": (0, replaced + live),
         "dry_run": (0, replaced + live),
         "due": (replaced, live),

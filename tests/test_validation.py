@@ -46,7 +46,8 @@ def test_text_after_the_object_makes_it_invalid(spark):
 def test_time_format_is_enforced_only_on_request(spark):
     texts = [payload(), payload(timestamp="2025-03-10")]
     assert values(judge(spark, texts), "violations") == [[], []]
-    assert values(judge(spark, texts, check_formats=True), "violations") == [[], ["format:timestamp"]]
+    stricter = judge(spark, texts, check_formats=True)
+    assert values(stricter, "violations") == [[], ["format:timestamp"]]
 
 
 def test_other_declarations_can_be_checked(spark):

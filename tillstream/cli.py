@@ -24,7 +24,7 @@ from tillstream.sources.topics import Topic, open_topic
 from tillstream.sources.versioned import UnknownVersion
 from tillstream.streaming import journeys, live
 from tillstream.streaming.batches import AVAILABLE_NOW
-from tillstream.streaming.ingest import ingest
+from tillstream.streaming.ingest import UPKEEP_EVERY, ingest
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def run_live(spark: SparkSession, settings: Settings, options: Namespace) -> Non
 
 
 def run_publish(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
-    """Validate and publish drafts, JSON payloads or stored events, and report what was held back."""
+    """Validate and publish drafts, JSON payloads or stored events, and report the faults."""
     if options.kind == "drafts":
         drafts = spark.read.schema(SCHEMAS["event_drafts"]).parquet(options.path)
         offers = publishing.offer_drafts(drafts)
@@ -199,7 +199,13 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="WITHIN",
         help="store each event only once, ever or within an interval such as '7 days'",
     )
-    option("--upkeep-every", type=int, metavar="N", help="compact and vacuum every N micro-batches")
+    option(
+        "--upkeep-every",
+        type=int,
+        default=UPKEEP_EVERY,
+        metavar="N",
+        help="compact and vacuum every N micro-batches (default %(default)s; 0 for never)",
+    )
 
     option = command("live", run_live, topic, stream)
     option("view", choices=LIVE_VIEWS)

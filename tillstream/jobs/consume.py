@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.consuming import (
     PARTITION,
+    decode_messages,
     end_positions,
     inspect_messages,
-    messages_from,
 )
 from tillstream.scratch import save
 from tillstream.settings import Settings
@@ -48,7 +48,6 @@ class ReaderGroup:
 
         A crash between the two steps repeats messages on the next run; it never skips any.
         """
-        unread = messages_from(self._topic.read(), self.positions())
-        read = save(inspect_messages(unread), output_path)
+        read = save(decode_messages(self._topic.read_from(self.positions())), output_path)
         self.save_positions(end_positions(read.withColumn("topic", F.lit(self._topic.name))))
         return read

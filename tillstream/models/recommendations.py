@@ -28,7 +28,8 @@ def recommend_products(events: DataFrame, count: int = RECOMMENDATIONS) -> DataF
     # Users whose group has too little to offer are also served as one group of everybody.
     served = by_taste.where(F.col("place") == count)
     wanting = users.join(served, "user_id", "left_anti").withColumn("taste", F.lit(0))
-    overall = _best_untouched(wanting, _chart(history.withColumn("taste", F.lit(0))), history, count)
+    everybody = history.withColumn("taste", F.lit(0))
+    overall = _best_untouched(wanting, _chart(everybody), history, count)
     offers = by_taste.unionByName(overall.withColumn("place", F.col("place") + count))
     return _first_per_user(offers.groupBy(*SHOPPER).agg(F.min("place").alias("rank")), count)
 
@@ -71,7 +72,9 @@ def _chart(members: DataFrame) -> DataFrame:
     return materialize(ranked.select("taste", (F.col("ahead") + 1).alias("rank"), "product_id"))
 
 
-def _best_untouched(users: DataFrame, chart: DataFrame, history: DataFrame, count: int) -> DataFrame:
+def _best_untouched(
+    users: DataFrame, chart: DataFrame, history: DataFrame, count: int
+) -> DataFrame:
     """Exactly each user's best untouched products in the chart of their taste.
 
     Someone who touched ``n`` products finds ``count`` others among the first ``n + count``.

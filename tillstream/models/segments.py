@@ -15,7 +15,8 @@ _SEEDS = range(20)
 
 
 def user_activity(events: DataFrame) -> DataFrame:
-    counts = (F.count_if(F.col("event_type") == kind).alias(name) for name, kind in ACTIVITY.items())
+    event_type = F.col("event_type")
+    counts = (F.count_if(event_type == kind).alias(name) for name, kind in ACTIVITY.items())
     return events.groupBy("user_id").agg(*counts)
 
 

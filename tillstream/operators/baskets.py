@@ -52,7 +52,8 @@ class Baskets:
             self._proposed_pairs()
             .withColumns(probe)
             .join(self._bought, ["buyer", "product"], "left")
-            .select("product_a", "product_b", both_buyers.alias("both_buyers"), "buyers_a", "buyers_b")
+            .withColumn("both_buyers", both_buyers)
+            .select("product_a", "product_b", "both_buyers", "buyers_a", "buyers_b")
             .where(F.col("both_buyers") >= 2)
         )
 

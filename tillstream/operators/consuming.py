@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import is_json_value, payload_text
-from tillstream.operators.skew import broadcast_if_small
+from tillstream.operators.skew import broadcast_if_small, join_lookup
 from tillstream.schema import POSITION_COLUMNS
 from tillstream.scratch import materialize
 
 PARTITION = ["topic", "partition_id"]
+MAX_FILTERED_POSITIONS = 32
 
 # Lag is summed over stretches of 65,536 offsets.
 _STRETCH_BITS = 16
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Each message's position and ``payload``: its value as text, or null if that is not UTF-8."""
+    return messages.select(*POSITION_COLUMNS, payload_text(F.col("msg_value")).alias("payload"))
+
+
 def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Each message's position, decoded ``payload`` and ``status``, with nothing validated."""
+    """Like ``decode_messages``, with a ``status`` that says whether the payload is JSON."""
     status = (
         F.when(F.isnull("msg_value"), "no_value")
         .when(F.isnull("payload"), "bad_utf8")
@@ -39,10 +45,20 @@ def end_positions(messages: DataFrame) -> DataFrame:
 
 
 def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """Messages at or after their partition's ``next_offset``; all of them where it has none."""
-    starts = broadcast_if_small(positions.select(*PARTITION, "next_offset"))
-    unread = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-    return messages.join(starts, PARTITION, "left").where(unread).select(*messages.columns)
+    """Messages at or after their partition's ``next_offset``; all of them where it has none.
+
+    A few positions become a filter, by which Parquet skips what was read. Many are joined.
+    """
+    starts = positions.select(*PARTITION, "next_offset")
+    few = starts.take(MAX_FILTERED_POSITIONS + 1)
+    if len(few) > MAX_FILTERED_POSITIONS:
+        unread = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
+        placed = join_lookup(messages, starts, PARTITION, "left")
+        return placed.where(unread).select(*messages.columns)
+    for topic, partition, next_offset in few:
+        elsewhere = (F.col("topic") != topic) | (F.col("partition_id") != partition)
+        messages = messages.where(elsewhere | (F.col("msg_offset") >= next_offset))
+    return messages
 
 
 def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -51,9 +67,8 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Messages are not paired with groups. They are summed per stretch of offsets once, and each
     group looks at single messages only in the stretch that holds its position.
     """
-    placed = messages.select(
-        *PARTITION, "msg_offset", "msg_ts", F.shiftright("msg_offset", _STRETCH_BITS).alias("stretch")
-    )
+    stretch = F.shiftright("msg_offset", _STRETCH_BITS).alias("stretch")
+    placed = messages.select(*PARTITION, "msg_offset", "msg_ts", stretch)
     stretches = materialize(
         placed.groupBy(*PARTITION, "stretch").agg(
             F.count("*").alias("unread"),
@@ -66,7 +81,7 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     in_own_stretch = (
         placed.join(broadcast_if_small(readers), [*PARTITION, "stretch"])
         .where(F.col("msg_offset") >= F.col("start"))
-        .select(*readers.columns, F.lit(1).alias("unread"), F.col("msg_ts").alias("oldest_unread_ts"))
+        .selectExpr(*readers.columns, "1 AS unread", "msg_ts AS oldest_unread_ts")
     )
     later = (
         Window.partitionBy(*PARTITION)

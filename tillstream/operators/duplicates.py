@@ -17,9 +17,10 @@ DELIVERY = tuple(name for name in STORED_COLUMNS if name != "ingested_at")
 
 def first_copies(events: DataFrame) -> DataFrame:
     """Each event's earliest copy, with the number of its ``copies``."""
+    arrival = F.struct("kafka_ts", "ingested_at")
     return (
         events.groupBy(*EVENT_IDENTITY)
-        .agg(F.min(F.struct("kafka_ts", "ingested_at")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
         .select("*", "first.*")
         .select(*STORED_COLUMNS, "copies")
     )

@@ -26,7 +26,8 @@ class Periods:
     @classmethod
     def covering(cls, rows: DataFrame, moment: str, margin: timedelta = timedelta()) -> "Periods":
         """Cover every value of the column ``moment``, and ``margin`` to either side of it."""
-        found = [row[0] for row in rows.select(slot_number(moment, HOUR)).distinct().take(MAX_HOURS)]
+        hours = rows.select(slot_number(moment, HOUR)).distinct()
+        found = [row[0] for row in hours.take(MAX_HOURS)]
         if len(found) == MAX_HOURS:
             return cls(None, True)
         ranges = [

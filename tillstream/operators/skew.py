@@ -16,12 +16,6 @@ PIECE_ROWS = 10_000
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
-def use_every_core(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy the cluster. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat rows, uncompressed, against the session's broadcast threshold."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -52,8 +52,9 @@ def disorder_by_user(events: DataFrame) -> DataFrame:
     timed = events.where(F.isnotnull("event_ts")).select("user_id", "kafka_ts", "event_ts")
     sent = with_blocks(timed, F.unix_micros("kafka_ts")).groupBy(*timed.columns, BLOCK).count()
     # Rows sent at one instant sort by event time, so none of them can put another behind.
+    order = ["kafka_ts", "event_ts"]
     marked = with_preceding(
-        sent, "high_mark", F.max, F.col("event_ts"), keys=["user_id"], order=["kafka_ts", "event_ts"]
+        sent, "high_mark", F.max, F.col("event_ts"), keys=["user_id"], order=order
     )
     behind = micros_between("event_ts", "high_mark")
     return (

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstream.operators.consuming import PARTITION
 from tillstream.operators.ordered import BLOCK, with_preceding
 
-# Offsets are unique in a partition, so a block of this many bits holds at most a million rows.
-_BLOCK_BITS = 20
+# Offsets are unique in a partition, so a block of this many bits holds at most 65,536 rows.
+_BLOCK_BITS = 16
 
 
 def delivery_report(messages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +15,6 @@ from tillstream.plans.ingest import IngestRun, replay_messages
 from tillstream.scratch import workspace
 from tillstream.sources.datasets import recorded_topic, stored_events, table_path
 
-_REFRESH_LOG = (
-    "refresh_no int, table_version bigint, events_shown bigint, events_appended bigint, "
-    "files_compacted bigint, folders_vacuumed bigint"
-)
-
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline tiles, as values and as display text."""
@@ -104,13 +99,20 @@ def dashboard_reads_during_writes(
             shown = dashboard.refresh()
             ingest.result()
             compacted = compaction.result()
-            merged_files = sum(old.files for old in compacted.removed) if compacted else 0
-            appended = _events_appended(run, shown.table_version)
-            counts = (shown.total_events, appended, merged_files, len(vacuum.result()))
-            log.append((number, shown.table_version, *counts))
+            merged = compacted.removed if compacted else []
+            log.append(
+                {
+                    "refresh_no": number,
+                    "table_version": shown.table_version,
+                    "events_shown": shown.total_events,
+                    "events_appended": _events_appended(run, shown.table_version),
+                    "files_compacted": sum(segment.files for segment in merged),
+                    "folders_vacuumed": len(vacuum.result()),
+                }
+            )
             if not more_arrived:
                 break
-    refreshes = spark.createDataFrame(pd.DataFrame(log), _REFRESH_LOG)
+    refreshes = spark.createDataFrame(pa.Table.from_pylist(log))
     return refreshes.withColumn("consistent", F.col("events_shown") == F.col("events_appended"))
 
 

@@ -1,4 +1,4 @@
-"""The exact figures, in DuckDB SQL, that the results of ``plans.estimates`` are measured against."""
+"""The exact figures, in DuckDB SQL, that ``plans.estimates`` is measured against."""
 
 from tillstream.plans.behaviour_sql import CART_OUTCOMES
 from tillstream.plans.common_sql import utc_day, utc_floor

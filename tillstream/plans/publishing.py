@@ -59,7 +59,7 @@ def republish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_ingest_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payload is refused by its producer, dropped by ingest, or stored, and as what."""
+    """Whether each payload is refused by its producer, dropped by ingest or stored as an event."""
     folder = workspace(spark, "publish")
     run = IngestRun(spark, folder / "topic")
     invalid = publish_valid(offer_payloads(load(spark, data_dir, "outbox_payloads")), run.topic)

@@ -1,5 +1,6 @@
 """The life of an event table: versions, new columns, merges, compaction and vacuum."""
 
+import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -13,7 +14,6 @@ from tillstream.jobs.recover import merge_replay
 from tillstream.jobs.rollup import MinuteRollup
 from tillstream.operators import upkeep
 from tillstream.operators.panels import kpis
-from tillstream.operators.skew import use_every_core
 from tillstream.scratch import materialize, workspace
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.datasets import SCHEMAS, load, recorded_topic, stored_events, table_path
@@ -25,6 +25,10 @@ from tillstream.streaming.ingest import start_append
 # The ingest times at which the event table's second and third versions begin.
 VERSION_STARTS = (datetime(2025, 3, 12, tzinfo=UTC), datetime(2025, 3, 21, tzinfo=UTC))
 
+# The table is loaded in small files, as frequent micro-batches would have left it.
+MIN_SMALL_FILES = 24
+MAX_SMALL_FILE_ROWS = 250_000
+
 # When the folder listing was taken.
 LISTED_AT = datetime(2025, 3, 31, tzinfo=UTC)
 
@@ -32,16 +36,14 @@ LISTED_AT = datetime(2025, 3, 31, tzinfo=UTC)
 def load_in_versions(
     events: DataFrame, starts: Sequence[datetime] = VERSION_STARTS
 ) -> VersionedTable:
-    """Copy events to a new table, one version per stretch of ingest time.
-
-    Every core writes its own files, so a modest table ends up in many small ones.
-    """
+    """Copy events to a new table: one version per stretch of ingest time, in many small files."""
     spark = events.sparkSession
     table = VersionedTable(spark, workspace(spark, "table").path)
+    rows_per_file = min(math.ceil(events.count() / MIN_SMALL_FILES), MAX_SMALL_FILE_ROWS)
     for start, end in pairwise([None, *starts, None]):
         rows = events.where(F.col("ingested_at") >= instant(start)) if start else events
         rows = rows.where(F.col("ingested_at") < instant(end)) if end else rows
-        table.append(use_every_core(rows))
+        table.append(rows, rows_per_file=rows_per_file)
     return table
 
 

@@ -23,6 +23,13 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that cannot change once Spark is running.
+_AT_LAUNCH = {
+    "spark.ui.enabled": "false",
+    # Recording where in Python each column was made slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _TUNING_LOCK = threading.Lock()
 
 # What Delta Lake needs switched on. Its package must be on the class path as well.
@@ -38,7 +45,7 @@ def build_session(
     overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Settings given to ``spark-submit`` win over the tuning."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_LAUNCH)
     builder = builder.master(master) if master else builder
     spark = builder.config(map=dict(overrides or {})).getOrCreate()
     _set_missing(spark, TUNING | {"spark.sql.session.timeZone": "UTC"})

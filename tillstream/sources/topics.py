@@ -4,6 +4,7 @@ Both kinds are read in the columns of ``MESSAGE_SCHEMA``. Both take outgoing mes
 columns ``msg_key``, ``msg_value``, ``run_id`` and ``sequence_no``, the sender's own numbering.
 """
 
+import json
 from dataclasses import dataclass
 from typing import Literal
 
@@ -19,6 +20,9 @@ from tillstream.storage import Storage, parquet_writer
 
 Start = Literal["earliest", "latest"]
 
+# The offset by which the Kafka connector means a partition's first retained message.
+_EARLIEST_OFFSET = -2
+
 # The Kafka connector's name for each message column.
 _KAFKA_NAMES = {
     "msg_key": "key",
@@ -50,6 +54,10 @@ class FileTopic:
         messages = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("topic") == self.name)
 
+    def read_from(self, positions: DataFrame) -> DataFrame:
+        """The messages from each partition's ``next_offset`` on, or from its start without one."""
+        return messages_from(self.read(), positions)
+
     def stream(self, checkpoint: str, start: Start) -> DataFrame:
         """Messages as they arrive. ``start`` matters only while the checkpoint is new."""
         messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, self.batch_limit)
@@ -85,9 +93,10 @@ class KafkaTopic:
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
+    partitions: int = DEFAULT_PARTITIONS
     batch_limit: int | None = None
 
-    def read_options(self, start: Start) -> dict[str, str]:
+    def read_options(self, start: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
@@ -100,8 +109,17 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All retained messages."""
-        reader = self.spark.read.format("kafka").options(**self.read_options("earliest"))
-        return from_kafka(reader.load())
+        return from_kafka(self.spark.read.load(format="kafka", **self.read_options("earliest")))
+
+    def read_from(self, positions: DataFrame) -> DataFrame:
+        """The messages from each partition's ``next_offset`` on, or from its start without one.
+
+        The connector needs every partition named, and fails if ``partitions`` is not their number.
+        """
+        offsets = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
+        offsets.update(positions.select("partition_id", "next_offset").collect())
+        options = self.read_options(json.dumps({self.name: offsets}))
+        return from_kafka(self.spark.read.load(format="kafka", **options))
 
     def stream(self, checkpoint: str, start: Start) -> DataFrame:
         """Messages as they arrive. The connector itself records its start in the checkpoint."""
@@ -146,4 +164,4 @@ def open_topic(
     """``source`` is a path if it holds a slash, else a list of ``host:port`` brokers."""
     if "/" in source:
         return FileTopic(spark, source, name, partitions, batch_limit)
-    return KafkaTopic(spark, source, name, batch_limit)
+    return KafkaTopic(spark, source, name, partitions, batch_limit)

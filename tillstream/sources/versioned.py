@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -106,11 +106,19 @@ class VersionedTable:
         )
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, *, skip_empty: bool = False
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        skip_empty: bool = False,
+        rows_per_file: int | None = None,
     ) -> Snapshot | None:
-        """Add rows as one version. New columns widen the table; older rows read them as null."""
+        """Add rows as one version. New columns widen the table; older rows read them as null.
+
+        A repeated ``batch`` is still computed, as a stream with state requires, and then discarded.
+        """
         _widen(self.snapshot().columns, rows.schema)
-        segment = self._write(rows)
+        segment = self._write(rows, rows_per_file)
         if skip_empty and segment is None:
             return None
         return self._commit("append", rows.schema, segment, batch=batch)
@@ -182,18 +190,19 @@ class VersionedTable:
         if with_added_in:
             # Only rewritten files store the column: an append learns its version after writing.
             # The lookup has one row per folder and is smaller than the note it came from.
-            versions = pd.DataFrame([(s.name, s.last_version) for s in segments])
-            lookup = self.spark.createDataFrame(versions, f"{_SEGMENT} string, _version bigint")
+            versions = [{_SEGMENT: s.name, "_version": s.last_version} for s in segments]
+            lookup = self.spark.createDataFrame(pa.Table.from_pylist(versions))
             rows = rows.join(F.broadcast(lookup), _SEGMENT, "left")
             rows = rows.withColumn(ADDED_IN, F.coalesce(ADDED_IN, "_version"))
         return rows.select(*names)
 
-    def _write(self, rows: DataFrame) -> Segment | None:
+    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> Segment | None:
         """Write rows to a new folder that no version names yet; None if there are none."""
         folder = OwnedFolder(self.spark, self._data, f"{_SEGMENT}=")
-        written = Observation()
-        parquet_writer(rows.observe(written, F.count("*").alias("rows"))).parquet(folder.path)
-        row_count = written.get.get("rows", 0)
+        file_limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        parquet_writer(rows).options(**file_limit).parquet(folder.path)
+        # Only the files' footers are read for this.
+        row_count = self.spark.read.schema(rows.schema).parquet(folder.path).count()
         if not row_count:
             folder.remove()
             return None

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,9 @@ log = logging.getLogger(__name__)
 # The name under which each progress report carries its ``received`` and ``dropped`` counts.
 METRICS = "ingest"
 
+# Hourly, at the default trigger.
+UPKEEP_EVERY = 360
+
 
 def ingest(
     spark: SparkSession,
@@ -36,12 +38,13 @@ def ingest(
     batch_limit: int | None = None,
     quarantine_path: str | None = None,
     drop_redeliveries: bool | str = False,
-    upkeep_every: int | None = None,
+    upkeep_every: int = UPKEEP_EVERY,
 ) -> StreamingQuery:
     """Start ingest, taking whatever is not given from the environment (see ``Settings``).
 
-    Every ``upkeep_every`` micro-batches, the job compacts the table and removes the files that it
-    wrote and replaced, once they are past retention. See ``start_ingest`` for the other options.
+    Every ``upkeep_every`` micro-batches (never, for 0), the job compacts the table and removes the
+    files that it wrote and replaced, once they are past retention. See ``start_ingest`` for the
+    other options.
     """
     settings = Settings.resolve(
         source=source,
@@ -52,16 +55,21 @@ def ingest(
         table_format=table_format,
     )
     table = open_table(spark, settings.require("table_path"), settings.table_format)
-    quarantine = quarantine_path and open_table(spark, quarantine_path, settings.table_format)
-    retention = timedelta(hours=settings.retention_hours)
-    upkeep = partial(routine_upkeep, table, every=upkeep_every, retention=retention)
+    quarantine = None
+    if quarantine_path:
+        quarantine = open_table(spark, quarantine_path, settings.table_format)
+
+    def upkeep(batch: Batch) -> None:
+        for written in filter(None, (table, quarantine)):
+            routine_upkeep(written, batch, upkeep_every, timedelta(hours=settings.retention_hours))
+
     return start_ingest(
         open_topic(spark, settings.source, settings.topic, batch_limit=batch_limit),
         table,
         settings.require("checkpoint_path"),
         trigger=settings.trigger,
         start=start,
-        quarantine=quarantine or None,
+        quarantine=quarantine,
         drop_redeliveries=drop_redeliveries,
         after_batch=upkeep if upkeep_every else None,
     )

@@ -1,6 +1,6 @@
 """Whether ingest keeps up, from the progress reports of its query."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,14 +23,14 @@ def progress_report(
     given, ``backlog_rows`` says how many of the messages known now were unread after each one.
     ``max_offsets_behind`` is the Kafka source's own figure for its slowest partition.
     """
-    reports = pd.DataFrame({"report": [report.json for report in query.recentProgress]}, dtype=str)
+    reports = pa.array([report.json for report in query.recentProgress], pa.string())
     metrics = F.col(f"observedMetrics.{METRICS}")
     duration = F.col("durationMs.triggerExecution")
     later = Window.orderBy("batchId").rowsBetween(1, Window.unboundedFollowing)
     read_later = F.coalesce(F.sum(metrics["received"]).over(later), F.lit(0))
     behind = F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"]
     return (
-        spark.createDataFrame(reports, "report string")
+        spark.createDataFrame(pa.table({"report": reports}))
         .select(F.inline(F.array(F.from_json("report", _REPORT))))
         .where(metrics.isNotNull())
         .select(
