@@ -7,7 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from tests.support import NOON, frame, message, records, write_rows
-from tillstream.scratch import materialize, shared_folder
+from tillstream.scratch import materialize, shared_folder, temporary_workspaces, workspace
 from tillstream.session import TUNING
 from tillstream.settings import MissingSetting, Settings
 from tillstream.sources.delta import DeltaTable
@@ -46,6 +46,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_workspaces_made_inside_a_block_are_removed_after_it(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_workspaces():
+        inside = workspace(spark, "stage")
+        materialize(spark.range(1), inside)
+    assert not Path(inside.path).exists()
+    assert earlier.count() == materialize(earlier).count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

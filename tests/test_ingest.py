@@ -105,9 +105,9 @@ def test_a_new_checkpoint_never_overwrites_or_hides_rows(run):
 
     run.checkpoint = run.folder / "new checkpoint"
     run.catch_up(start="latest")
+    send(run, message(4, msg_ts=at(hours=1)))
     for _ in range(2):
-        merge_replay(run.topic, run.table)
-    send(run, message(4))
+        merge_replay(run.topic, run.table, before=at(hours=1))
     run.catch_up(start="latest")
     assert stored_ids(run.table) == ["evt-1", "evt-1", "evt-2", "evt-4"]
 

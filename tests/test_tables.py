@@ -154,6 +154,17 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert totals(0) == {"a": 1, "b": 1, None: 1}
 
 
+def test_compacting_a_keyed_table_gives_each_file_its_own_stretch_of_time(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path))
+    rows = spark.range(20_000).withColumn("start", F.timestamp_seconds(F.hash("id")))
+    for _ in range(2):
+        table.upsert(rows, ["id", "start"])
+    [segment] = table.compact(target_bytes=200_000).segments
+    files = sorted(tmp_path.glob(f"data/segment={segment.name}/*.parquet"))
+    starts = [start for file in files for start in values(spark.read.parquet(str(file)), "start")]
+    assert len(files) > 1 and len(starts) == 20_000 and starts == sorted(starts)
+
+
 def test_events_are_read_from_any_kind_of_table(spark, tmp_path):
     plain = write_rows(tmp_path / "plain" / "events.parquet", [event()])
     VersionedTable(spark, str(tmp_path / "versioned")).append(frame(spark, [event()]))

@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from tillstream.jobs.recover import merge_replay
 from tillstream.operators import publishing
 from tillstream.operators.cleaning import clean_events
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
+from tillstream.scratch import temporary_workspaces
 from tillstream.session import DELTA_SUPPORT, build_session
 from tillstream.settings import MissingSetting, Settings
 from tillstream.sources.datasets import SCHEMAS
@@ -135,7 +137,7 @@ def run_vacuum(spark: SparkSession, settings: Settings, options: Namespace) -> D
 def run_recover(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Insert the topic's events that the table lacks, and show its last operation."""
     table = _table(spark, settings)
-    merge_replay(_topic(spark, settings), table)
+    merge_replay(_topic(spark, settings), table, options.before)
     return table.history(1)
 
 
@@ -160,6 +162,11 @@ def _table(spark: SparkSession, settings: Settings) -> Table:
     return table
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -235,9 +242,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20)
 
     command("vacuum", run_vacuum, table, result)("--retention-hours", type=float)
-    command("recover", run_recover, topic, table, result)
     command("export", run_export, table)("folder")
 
+    option = command("recover", run_recover, topic, table, result)
+    option("--before", type=_moment, help="replay only messages sent before this ISO 8601 time")
+
     option = command("query", run_query, result)
     option("query", type=_ready_made_query)
     option("data_dir")
@@ -255,11 +264,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         logging.getLogger("tillstream").setLevel(logging.INFO)
         connectors = DELTA_SUPPORT if settings.table_format == "delta" else None
         spark = build_session(settings.app_name, settings.master, connectors)
-    try:
-        result = options.run(spark, settings, options)
-    except (MissingSetting, UnknownVersion) as problem:
-        parser.error(str(problem))
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=False)
+    with temporary_workspaces():
+        try:
+            result = options.run(spark, settings, options)
+        except (MissingSetting, UnknownVersion) as problem:
+            parser.error(str(problem))
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(options.rows, truncate=False)

@@ -1,7 +1,10 @@
 """Recovering from a lost checkpoint by replaying the retained topic."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import instant
 from tillstream.operators.cleaning import clean_events
 from tillstream.operators.duplicates import missing_deliveries
 from tillstream.operators.periods import Periods
@@ -9,13 +12,16 @@ from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
 
 
-def merge_replay(topic: Topic, table: Table) -> None:
+def merge_replay(topic: Topic, table: Table, before: datetime | None = None) -> None:
     """Insert, as one version, the topic's events that the table lacks, if there are any.
 
-    Only the part of the table that overlaps the topic in message time is compared. Run this
-    while ingest is stopped, or a message could be inserted by both.
+    Only the part of the table that overlaps the topic in message time is compared. A message that
+    ingest has yet to read would be stored by both jobs. So restart ingest first, and replay the
+    messages sent ``before`` a moment that it has since passed.
     """
     messages = topic.read()
+    if before:
+        messages = messages.where(F.col("msg_ts") < instant(before))
     overlapping = table.read().where(Periods.covering(messages, "msg_ts").overlap("kafka_ts"))
     missing = missing_deliveries(clean_events(messages), overlapping)
     table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)

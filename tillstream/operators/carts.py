@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_purchase
-from tillstream.functions.times import DAY, HOUR, MINUTE, micros, micros_between, slot_number
+from tillstream.functions.times import DAY, HOUR, SECOND, micros, micros_between, slot_number
 from tillstream.operators.ordered import BLOCK, with_preceding
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import join_lookup, narrow_to
 from tillstream.schema import ADD_TO_CART, CLICK, EVENT_TYPES, PURCHASE, VIEW
 from tillstream.scratch import materialize
 
@@ -30,39 +30,58 @@ def product_events(events: DataFrame, *types: str) -> DataFrame:
 def funnel_by_product(events: DataFrame) -> DataFrame:
     """Per viewed product, the users who viewed, clicked, carted and purchased strictly in turn.
 
-    The chain is closed from both ends. One pass finds each shopper's first view and last
-    purchase. A second finds the first click after the one and the last cart before the other.
+    The first and last time of each type settle this for most shoppers. A second pass looks at the
+    single events of the others: those who clicked before viewing or carted after purchasing.
     """
-    moment = F.col("event_ts")
-    ends = materialize(
+    clicked = F.col("last_click") > F.col("first_view")
+    carted = clicked & (F.col("first_click") < F.col("last_cart"))
+    out_of_turn = (F.col("first_click") <= F.col("first_view")) | (
+        F.col("last_cart") >= F.col("last_purchase")
+    )
+    viewers = materialize(
         product_events(events, *EVENT_TYPES)
         .groupBy(SHOPPER)
         .agg(
             F.min(_time_of(VIEW)).alias("first_view"),
+            F.min(_time_of(CLICK)).alias("first_click"),
+            F.max(_time_of(CLICK)).alias("last_click"),
+            F.max(_time_of(ADD_TO_CART)).alias("last_cart"),
             F.max(_time_of(PURCHASE)).alias("last_purchase"),
-            F.count_if(F.col("event_type").isin(CLICK, ADD_TO_CART)).alias("middle_steps"),
+            F.count("*").alias("steps"),
         )
+        .where(F.isnotnull("first_view"))
+        .withColumn("in_doubt", (carted & out_of_turn).eqNullSafe(True))
     )
-    middle_steps = product_events(events, CLICK, ADD_TO_CART).select(*SHOPPER, "event_type", moment)
+    settled = viewers.where(~F.col("in_doubt")).select(
+        "product_id",
+        clicked.alias("clicked"),
+        carted.alias("carted"),
+        (carted & F.isnotnull("last_purchase")).alias("purchased"),
+    )
+    later_steps = (F.count_if(step).alias(step) for step in ("clicked", "carted", "purchased"))
+    return (
+        settled.unionByName(_settle_funnels(events, viewers.where("in_doubt")))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("viewed"), *later_steps)
+    )
+
+
+def _settle_funnels(events: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Close chains from both ends: first click after the view, last cart before the purchase."""
+    moment = F.col("event_ts")
+    middle = product_events(events, CLICK, ADD_TO_CART).select(*SHOPPER, "event_type", moment)
+    ends = shoppers.select(*SHOPPER, "first_view", "last_purchase", "steps")
     click = F.min(F.when(moment > F.col("first_view"), _time_of(CLICK)))
     cart = F.max(F.when(moment < F.col("last_purchase"), _time_of(ADD_TO_CART)))
-    with_middle = ends.where(F.col("middle_steps") > 0)
-    later_steps = (
-        join_lookup(middle_steps.distinct(), with_middle, SHOPPER, load="middle_steps")
+    return (
+        join_lookup(narrow_to(middle, ends.select(SHOPPER)).distinct(), ends, SHOPPER, load="steps")
         .groupBy(SHOPPER)
         .agg(
             click.isNotNull().alias("clicked"),
             (click < F.max(_time_of(ADD_TO_CART))).alias("carted"),
             (click < cart).alias("purchased"),
         )
-    )
-    steps = ("viewed", "clicked", "carted", "purchased")
-    return (
-        ends.select("product_id", F.isnotnull("first_view").alias("viewed"))
-        .unionByName(later_steps, allowMissingColumns=True)
-        .groupBy("product_id")
-        .agg(*(F.count_if(step).alias(step) for step in steps))
-        .where(F.col("viewed") > 0)
+        .drop("user_id")
     )
 
 
@@ -127,7 +146,7 @@ def changed_matches(
         arrived.withColumn("is_new", F.lit(True))
     )
     matched = with_preceding(
-        steps.withColumn(BLOCK, slot_number("event_ts", MINUTE)),
+        steps.withColumn(BLOCK, slot_number("event_ts", SECOND)),
         "cart",
         F.max,
         F.when(~is_purchase(), F.struct("event_ts", "is_new")),

@@ -9,12 +9,16 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import is_local
 from tillstream.storage import OwnedFolder, parquet_writer
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may go without one."""
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     )
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _local_folder()
 
@@ -37,7 +41,20 @@ def _local_folder() -> str:
 
 def workspace(spark: SparkSession, label: str) -> OwnedFolder:
     """A fresh folder in the shared one, for one run of a job."""
-    return OwnedFolder(spark, shared_folder(spark), f"{label}-")
+    folder = OwnedFolder(spark, shared_folder(spark), f"{label}-")
+    cleanup = _CLEANUP.get()
+    return cleanup.enter_context(folder) if cleanup else folder
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """On leaving, remove the workspaces made inside. Results that read them must be used by then.
+
+    Without this they stay, since nothing else tells when a lazy result is no longer needed.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=_AT_LAUNCH)
     builder = builder.master(master) if master else builder
     spark = builder.config(map=dict(overrides or {})).getOrCreate()
-    _set_missing(spark, TUNING | {"spark.sql.session.timeZone": "UTC"})
+    _set_missing(spark, _tuning_for(spark) | {"spark.sql.session.timeZone": "UTC"})
     return spark
 
 
@@ -56,7 +56,7 @@ def build_session(
 def tuned(spark: SparkSession) -> Iterator[None]:
     """Lend any session the tuning it lacks. A stream started meanwhile keeps its own copy."""
     with _TUNING_LOCK:
-        lent = _set_missing(spark, TUNING)
+        lent = _set_missing(spark, _tuning_for(spark))
         try:
             yield
         finally:
@@ -64,13 +64,24 @@ def tuned(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tuning_for(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return TUNING
+    # Spark's default would give a single machine 200 state stores per stream.
+    return TUNING | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
 from tillstream.sources.snapshots import Batch, Snapshot
-from tillstream.sources.versioned import ADDED_IN, VersionedTable
+from tillstream.sources.versioned import ADDED_IN, VersionedTable, files_needed
 
 DELETED = "is_deleted"
 _KEY_MARK = "is_key"
@@ -51,12 +51,19 @@ class KeyedTable(VersionedTable):
         return rows if with_added_in else rows.drop(ADDED_IN)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot | None:
-        """Merge small files, and drop outdated rows whenever the table has doubled."""
+        """Merge small files, and drop outdated rows whenever the table has doubled.
+
+        The remaining rows are then ordered by their keys, times first, so that a reader of recent
+        times skips most of the table.
+        """
         current = self.snapshot()
         if current.rows < 2 * max((segment.rows for segment in current.segments), default=1):
             return super().compact(target_bytes)
         newest = self._newest(self._scan(current, current.segments, with_added_in=True))
-        return self._rewrite(current.segments, newest, target_bytes)
+        types = dict(newest.dtypes)
+        order = sorted(key_columns(current), key=lambda name: types[name] != "timestamp")
+        in_files = newest.repartitionByRange(files_needed(current.segments, target_bytes), *order)
+        return self._rewrite(current.segments, in_files.sortWithinPartitions(*order))
 
     def _newest(self, written: DataFrame) -> DataFrame:
         # A key has at most one row per version, so no key can be hot here.

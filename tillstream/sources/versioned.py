@@ -135,9 +135,11 @@ class VersionedTable:
         """
         current = self.snapshot()
         small = [s for s in current.segments if s.size_bytes < target_bytes * max(1, s.files / 2)]
-        if sum(segment.files for segment in small) <= _files_needed(small, target_bytes):
+        files = files_needed(small, target_bytes)
+        if sum(segment.files for segment in small) <= files:
             return None
-        return self._rewrite(small, self._scan(current, small, with_added_in=True), target_bytes)
+        rows = self._scan(current, small, with_added_in=True)
+        return self._rewrite(small, _merge_splits(rows, files))
 
     def vacuum(
         self,
@@ -209,12 +211,9 @@ class VersionedTable:
         self._own[folder.token] = folder
         return Segment(folder.token, row_count, *self._storage.usage(folder.path))
 
-    def _rewrite(
-        self, old: Sequence[Segment], rows: DataFrame, target_bytes: int
-    ) -> Snapshot | None:
+    def _rewrite(self, old: Sequence[Segment], rows: DataFrame) -> Snapshot | None:
         """Swap segments for ``rows``, which were read from them along with ``added_in``."""
-        segment = self._write(_merge_splits(rows, _files_needed(old, target_bytes)))
-        return self._commit("compact", rows.drop(ADDED_IN).schema, segment, rewritten=old)
+        return self._commit("compact", rows.drop(ADDED_IN).schema, self._write(rows), rewritten=old)
 
     def _commit(
         self,
@@ -285,7 +284,7 @@ def _widen(columns: list[dict], incoming: StructType) -> list[dict]:
     return list(merged.values())
 
 
-def _files_needed(segments: Sequence[Segment], target_bytes: int) -> int:
+def files_needed(segments: Sequence[Segment], target_bytes: int) -> int:
     return math.ceil(sum(segment.size_bytes for segment in segments) / target_bytes)
 
 

@@ -1,8 +1,8 @@
 """Live views in which a late event can rewrite earlier results.
 
 Spark's session windows and stream-stream joins would need a watermark that drops late events,
-or else keep all history in state. These views keep their history in tables instead, and each
-micro-batch reads only the stretches of time and the users that it concerns.
+or else keep all history in state. These views keep their history in tables instead, in files
+sorted by time, and each micro-batch reads only the stretches of time and the users it concerns.
 """
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ def live_sessions(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER
         with cached(session_pieces(rows)) as pieces:
             stored = sessions_near(pieces) if table.exists() else pieces.limit(0)
             changes = session_changes(stored, pieces).withColumnRenamed("superseded", DELETED)
-            table.upsert(changes, SESSION_KEY, batch)
+            table.upsert(changes.sortWithinPartitions("session_start"), SESSION_KEY, batch)
 
     needed = events.select("user_id", "event_type", "amount", "event_ts")
     return start_view(needed, [table], write, folder, trigger)
@@ -51,7 +51,7 @@ def live_cart_matches(events: DataFrame, folder: str, trigger: str = DEFAULT_TRI
         with cached(checkout_steps(rows)) as steps:
             known = steps_near(steps) if history.exists() else steps.limit(0)
             matches.upsert(changed_matches(known, steps), [*SHOPPER, "purchase_ts"], batch)
-            history.append(steps, batch)
+            history.append(steps.sortWithinPartitions("event_ts"), batch)
 
     needed = events.select(*SHOPPER, "event_type", "event_ts")
     return start_view(needed, [matches, history], write, folder, trigger)
