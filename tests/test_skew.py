@@ -57,6 +57,17 @@ def test_running_totals_carry_over_from_block_to_block(spark):
     assert values(totals.orderBy("position"), "before") == [None, *accumulate(amounts[:-1])]
 
 
+def test_only_a_large_group_is_cut_and_a_burst_is_cut_like_the_rest(spark):
+    number = F.col("id")
+    user = F.when(number % 3 == 0, -1).otherwise(number % 1000)
+    moment = F.when(number < 80_000, number).otherwise(number * 10**6)
+    blocked = ordered.with_blocks(spark.range(90_000).withColumn("user", user), moment, ["user"])
+    blocks = records(blocked.dropna().groupBy("user", ordered.BLOCK).count())
+    assert {block["user"] for block in blocks} == {-1}
+    assert sum(block["count"] for block in blocks) == 30_000
+    assert max(block["count"] for block in blocks) < 6_000
+
+
 def test_percentiles_are_exact(spark):
     random = Random(0)
     groups = {

@@ -18,7 +18,7 @@ def browsing_links(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     """How often (``weight``) a view of ``target`` followed one of ``source`` within the gap."""
     order = ["event_ts", "product_id"]
     views = product_events(events, VIEW).select("user_id", *order)
-    distinct = with_blocks(views, F.unix_micros("event_ts")).distinct()
+    distinct = with_blocks(views, F.unix_micros("event_ts"), ["user_id"]).distinct()
     return (
         with_preceding(distinct, "before", F.max, F.struct(*order), keys=["user_id"], order=order)
         .where(micros_between("before.event_ts", "event_ts") <= micros(gap))

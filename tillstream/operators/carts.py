@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_purchase
-from tillstream.functions.times import DAY, HOUR, SECOND, micros, micros_between, slot_number
-from tillstream.operators.ordered import BLOCK, with_preceding
+from tillstream.functions.times import DAY, HOUR, micros, micros_between, slot_number
+from tillstream.operators.ordered import with_blocks, with_preceding
 from tillstream.operators.skew import join_lookup, narrow_to
 from tillstream.schema import ADD_TO_CART, CLICK, EVENT_TYPES, PURCHASE, VIEW
 from tillstream.scratch import materialize
@@ -146,7 +146,7 @@ def changed_matches(
         arrived.withColumn("is_new", F.lit(True))
     )
     matched = with_preceding(
-        steps.withColumn(BLOCK, slot_number("event_ts", SECOND)),
+        with_blocks(steps, F.unix_micros("event_ts"), SHOPPER),
         "cart",
         F.max,
         F.when(~is_purchase(), F.struct("event_ts", "is_new")),

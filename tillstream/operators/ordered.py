@@ -4,6 +4,7 @@ A plain window sends each group to one task. Here a group is cut into blocks alo
 Blocks are scanned in parallel, and only one summary row per block passes between them.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -17,25 +18,37 @@ from tillstream.session import shuffle_partitions
 
 BLOCK = "block"
 
+_BLOCKS_PER_TASK = 4
+_PROBES_PER_BLOCK = 50
 _CELLS_PER_DOUBLING = 64
 
 
-def with_blocks(rows: DataFrame, position: Column, count: int | None = None) -> DataFrame:
-    """Add ``block``, which rises with ``position`` and cuts the rows into about equal parts.
+def with_blocks(rows: DataFrame, position: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``block``, which cuts each large group along ``position`` and is null in other groups.
 
-    The cuts are quantiles, so a burst is split like any other stretch. They enter the plan as
-    constants, so a retried task makes the same blocks. ``position`` must not be null.
+    As in range partitioning, a fixed number of probed rows shows which groups are large and where
+    to cut, so a burst is split like any other stretch. The cuts only spread the work. They enter
+    the plan as constants, so a retried task makes the same blocks. ``position`` must not be null.
     """
-    count = count or 4 * shuffle_partitions(rows.sparkSession)
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, min(0.01, 0.25 / count))))
+    group = F.xxhash64(*keys) if keys else F.lit(0)
+    placed = rows.withColumns({"_group": group, "_position": position.cast("double")})
+    large_groups, cuts = _choose_cuts(placed.select("_group", "_position"))
     if not cuts:
-        return rows.withColumn(BLOCK, F.lit(0))
+        return rows.withColumn(BLOCK, F.lit(None).cast("int"))
     cutter = Bucketizer(
         splits=[float("-inf"), *cuts, float("inf")], inputCol="_position", outputCol=BLOCK
     )
-    return cutter.transform(placed).select(*rows.columns, F.col(BLOCK).cast("int").alias(BLOCK))
+    block = F.when(F.col("_group").isin(large_groups), F.col(BLOCK).cast("int"))
+    return cutter.transform(placed).select(*rows.columns, block.alias(BLOCK))
+
+
+def _choose_cuts(placed: DataFrame) -> tuple[list[int], list[float]]:
+    wanted = _PROBES_PER_BLOCK * _BLOCKS_PER_TASK * shuffle_partitions(placed.sparkSession)
+    probes = placed.sample(wanted / max(wanted, placed.count()), seed=0).collect()
+    sizes = Counter(group for group, _ in probes)
+    large_groups = {group for group, size in sizes.items() if size > _PROBES_PER_BLOCK}
+    positions = sorted(position for group, position in probes if group in large_groups)
+    return sorted(large_groups), sorted(set(positions[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]))
 
 
 def with_preceding(
@@ -51,7 +64,7 @@ def with_preceding(
 
     ``fold`` is ``F.sum``, ``F.min`` or ``F.max``; a group's first row gets null. The maximum
     of a struct that starts with the order columns is the previous row. ``rows`` must have a
-    ``block`` column that never falls along ``order``.
+    ``block`` column that never falls along ``order``, or is null throughout a small group.
     """
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(*before)
@@ -60,7 +73,8 @@ def with_preceding(
     valued = rows.withColumn(name, value)
     # Each block starts with one extra row that stands for all the blocks before it.
     carried = (
-        valued.groupBy(*keys, BLOCK)
+        valued.where(F.isnotnull(BLOCK))
+        .groupBy(*keys, BLOCK)
         .agg(fold(name).alias(name))
         .withColumns({name: fold(name).over(earlier_blocks), "_real": F.lit(False)})
         .where(F.col(name).isNotNull())
@@ -84,7 +98,7 @@ def with_total_before(
     """
     position = F.pmod(F.xxhash64(tie), F.lit(2**20)) / 2**20 - F.col(largest)
     summed = with_preceding(
-        with_blocks(rows, position), name, F.sum, value, keys=keys, order=[position, tie]
+        with_blocks(rows, position, keys), name, F.sum, value, keys=keys, order=[position, tie]
     )
     return summed.fillna(0, [name]).drop(BLOCK)
 

@@ -50,7 +50,8 @@ def micro_batches(events: DataFrame) -> DataFrame:
 def disorder_by_user(events: DataFrame) -> DataFrame:
     """Users who sent an event after one with a later event time: how often and by how much."""
     timed = events.where(F.isnotnull("event_ts")).select("user_id", "kafka_ts", "event_ts")
-    sent = with_blocks(timed, F.unix_micros("kafka_ts")).groupBy(*timed.columns, BLOCK).count()
+    blocked = with_blocks(timed, F.unix_micros("kafka_ts"), ["user_id"])
+    sent = blocked.groupBy(blocked.columns).count()
     # Rows sent at one instant sort by event time, so none of them can put another behind.
     order = ["kafka_ts", "event_ts"]
     marked = with_preceding(

@@ -40,10 +40,11 @@ def load_in_versions(
     spark = events.sparkSession
     table = VersionedTable(spark, workspace(spark, "table").path)
     rows_per_file = min(math.ceil(events.count() / MIN_SMALL_FILES), MAX_SMALL_FILE_ROWS)
+    stretches = []
     for start, end in pairwise([None, *starts, None]):
         rows = events.where(F.col("ingested_at") >= instant(start)) if start else events
-        rows = rows.where(F.col("ingested_at") < instant(end)) if end else rows
-        table.append(rows, rows_per_file=rows_per_file)
+        stretches.append(rows.where(F.col("ingested_at") < instant(end)) if end else rows)
+    table.append_each(stretches, rows_per_file)
     return table
 
 

@@ -6,10 +6,13 @@ then makes it visible. Nothing is overwritten, so readers never see half-written
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -106,23 +109,29 @@ class VersionedTable:
         )
 
     def append(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        *,
-        skip_empty: bool = False,
-        rows_per_file: int | None = None,
+        self, rows: DataFrame, batch: Batch | None = None, *, skip_empty: bool = False
     ) -> Snapshot | None:
         """Add rows as one version. New columns widen the table; older rows read them as null.
 
         A repeated ``batch`` is still computed, as a stream with state requires, and then discarded.
         """
         _widen(self.snapshot().columns, rows.schema)
-        segment = self._write(rows, rows_per_file)
+        segment = self._write(rows)
         if skip_empty and segment is None:
             return None
         return self._commit("append", rows.schema, segment, batch=batch)
 
+    def append_each(self, parts: Sequence[DataFrame], rows_per_file: int | None = None) -> None:
+        """Add each part as a version of its own, in order. They are written side by side."""
+        reduce(_widen, (part.schema for part in parts), self.snapshot().columns)
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self._write), part, rows_per_file)
+                for part in parts
+            ]
+        for part, write in zip(parts, writes):
+            self._commit("append", part.schema, write.result())
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Make ``rows`` the whole table, as one version."""
         return self._commit("replace", rows.schema, self._write(rows), batch=batch)

@@ -44,12 +44,13 @@ def live_cart_matches(events: DataFrame, folder: str, trigger: str = DEFAULT_TRI
     history = VersionedTable(events.sparkSession, f"{folder}/steps")
 
     def steps_near(steps: DataFrame) -> DataFrame:
+        if not history.exists():
+            return steps.limit(0)
         near = Periods.covering(steps, "event_ts", margin=MATCH_WINDOW).overlap("event_ts")
         return narrow_to(history.read().where(near), steps.select(*SHOPPER))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(checkout_steps(rows)) as steps:
-            known = steps_near(steps) if history.exists() else steps.limit(0)
+        with cached(checkout_steps(rows)) as steps, cached(steps_near(steps)) as known:
             matches.upsert(changed_matches(known, steps), [*SHOPPER, "purchase_ts"], batch)
             history.append(steps.sortWithinPartitions("event_ts"), batch)
 
