@@ -95,6 +95,7 @@ CASES = {
     "array": Case(f"[{payload()}]", NOT_OBJECT, NOT_OBJECT),
     "encoded twice": Case('"{}"'.format(payload().replace('"', r"\"")), NOT_OBJECT, NOT_OBJECT),
     "cut in a string": Case(payload()[:-9], NOT_OBJECT, NOT_OBJECT),
+    "cut in a nested value": Case(payload(timestamp={"day": 10})[:-4], NOT_OBJECT, NOT_OBJECT),
     "without its last brace": Case(payload()[:-1], NOT_OBJECT, NOT_OBJECT),
     "single quotes": Case(payload().replace('"', "'"), NOT_OBJECT, NOT_OBJECT),
     "leading zero": Case(written_as(user_id="05"), NOT_OBJECT, NOT_OBJECT),

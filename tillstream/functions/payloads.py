@@ -16,6 +16,9 @@ _LENIENT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 # a number that no sender can know, and is whole only if that number comes second.
 _SEAL = secrets.randbits(62)
 
+# The field that Spark fills when a payload is broken or one of its fields is mistyped.
+_TROUBLE = "_unparsed_text"
+
 _READ_AS = {"string": "string", "integer": "int", "number": "double"}
 
 # The JSON type behind each type that Spark reports for a parsed variant.
@@ -46,9 +49,15 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_fields(text: Column, fields: Sequence[Field] = EVENT_FIELDS) -> Column:
-    """Parse the declared fields of a lenient JSON object. Pass the result to ``field_value``."""
+    """Parse the declared fields of a lenient JSON object, for ``field_value`` and ``is_intact``."""
     schema = ", ".join(f"`{field.name}` {_READ_AS[field.json_type]}" for field in fields)
-    return F.from_json(text, schema, _LENIENT)
+    options = _LENIENT | {"columnNameOfCorruptRecord": _TROUBLE}
+    return F.from_json(text, f"{schema}, {_TROUBLE} string", options)
+
+
+def is_intact(text: Column, parsed: Column) -> Column:
+    """False if the fields were only salvaged from broken JSON, as Spark does where it can."""
+    return parsed[_TROUBLE].isNull() | is_json_object(text)
 
 
 def field_value(text: Column, parsed: Column, field: Field) -> Column:

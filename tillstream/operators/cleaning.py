@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.payloads import (
     evaluate_once,
     field_value,
+    is_intact,
     is_json_object,
     parse_fields,
     payload_text,
@@ -41,11 +42,12 @@ def ingest_rules(fields: Sequence[Field] = EVENT_FIELDS) -> dict[str, Column]:
 
 def parse_messages(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
     """Add each payload's declared fields, and ``kept``: whether ingest takes the message."""
-    text = payload_text(F.col("msg_value"))
+    text, parsed = payload_text(F.col("msg_value")), F.col("_parsed")
+    passes = reduce(operator.and_, ingest_rules(fields).values())
     return (
         messages.withColumn("_parsed", evaluate_once(parse_fields(text, fields)))
-        .withColumns({field.name: field_value(text, F.col("_parsed"), field) for field in fields})
-        .withColumn("kept", reduce(operator.and_, ingest_rules(fields).values()))
+        .withColumns({field.name: field_value(text, parsed, field) for field in fields})
+        .withColumn("kept", passes & is_intact(text, parsed))
         .drop("_parsed")
     )
 
