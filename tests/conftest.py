@@ -68,3 +68,9 @@ def session_setting(spark):
 def no_broadcasts(session_setting):
     """Make every join take the way that it takes when both sides are large."""
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def hot_keys(no_broadcasts, monkeypatch):
+    """Also make a key with only a few rows count as hot, so that small inputs are salted."""
+    monkeypatch.setattr("tillstream.operators.skew.PIECE_ROWS", 3)

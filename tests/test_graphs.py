@@ -37,7 +37,7 @@ def test_product_rank_is_the_limit_of_the_walk(spark, data_dirs, data):
     assert total_error(product_rank(spark, data_dirs[data]), exact) < 1e-9
 
 
-def test_page_rank_with_a_hub_a_cycle_and_dead_ends_and_no_broadcast(spark, no_broadcasts):
+def test_page_rank_with_a_hub_a_cycle_and_dead_ends_and_no_broadcast(spark, hot_keys):
     nodes = list(range(40))
     links = [(spoke, 0, 1) for spoke in range(4, 30)]
     links += [(0, spoke, spoke) for spoke in range(1, 35)]
@@ -49,7 +49,10 @@ def test_page_rank_with_a_hub_a_cycle_and_dead_ends_and_no_broadcast(spark, no_b
     assert total_error(scores, solved_page_rank(nodes, links)) < 1e-9
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("salted", [False, True])
+def test_components_of_a_long_chain_a_star_and_loners(spark, request, salted):
+    if salted:
+        request.getfixturevalue("hot_keys")
     nodes = Random(0).sample(range(400), 400)
     chain, star, loners = nodes[:300], nodes[300:390], nodes[390:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), (chain[1], chain[0])]

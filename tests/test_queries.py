@@ -131,6 +131,7 @@ SIZE_DEPENDENT = (
     behaviour.purchase_funnel,
     behaviour.abandoned_carts,
     behaviour.products_bought_together,
+    estimates.cart_conversion_model,
 )
 
 
@@ -163,5 +164,5 @@ class TestEveryQuery:
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, data_dirs, no_broadcasts, query):
+def test_result_is_the_same_with_salted_joins_and_no_broadcast(spark, data_dirs, hot_keys, query):
     assert_matches_sql(query(spark, data_dirs["odd"]).toArrow(), query, data_dirs["odd"])

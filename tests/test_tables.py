@@ -1,5 +1,6 @@
 """Versioned and keyed tables: appends, versions, compaction, vacuum and concurrent writers."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import event, frame, records, run_sql, values, write_rows
 from tillstream.plans import tables
 from tillstream.plans.dashboard_sql import KPIS
+from tillstream.plans.tables_sql import EVENTS_WITH_VERSION
 from tillstream.schema import STORED_COLUMNS
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.snapshots import Batch
@@ -180,6 +182,14 @@ def test_compacting_the_event_table_leaves_fewer_files(spark, data_dirs):
     assert before > 3 and after == 1
 
 
+def test_the_history_of_the_event_table_accounts_for_its_rows_and_files(spark, data_dirs):
+    compaction, *appends = records(tables.event_table_history(spark, data_dirs["odd"]))
+    versions = run_sql(data_dirs["odd"], EVENTS_WITH_VERSION)["added_in"].to_pylist()
+    assert {row["table_version"]: row["records_added"] for row in appends} == Counter(versions)
+    assert (compaction["op_name"], compaction["records_added"]) == ("compact", len(versions))
+    assert compaction["files_removed"] == sum(row["files_added"] for row in appends)
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_vacuuming_the_event_table_never_changes_its_figures(spark, data_dirs, data):
     stages = {row.pop("stage"): row for row in records(tables.table_vacuum(spark, data_dirs[data]))}

@@ -89,9 +89,18 @@ def json_members(text: Column) -> Column:
     Unlike a typed parse, this shows undeclared keys, keeps each value's JSON type and tells a
     null value from an absent key.
     """
+    return F.try_variant_get(_parse_sealed(text), "$[0]", "map<string,variant>")
+
+
+def json_member(text: Column, name: str) -> Column:
+    """One of the ``json_members``, without the cost of unpacking the others."""
+    return F.try_variant_get(_parse_sealed(text), f'$[0]["{name}"]', "variant")
+
+
+def _parse_sealed(text: Column) -> Column:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
     whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == _SEAL)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "map<string,variant>")
+    return F.get(whole, 0)
 
 
 def json_type(value: Column) -> Column:

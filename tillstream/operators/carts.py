@@ -47,7 +47,6 @@ def funnel_by_product(events: DataFrame) -> DataFrame:
             F.max(_time_of(CLICK)).alias("last_click"),
             F.max(_time_of(ADD_TO_CART)).alias("last_cart"),
             F.max(_time_of(PURCHASE)).alias("last_purchase"),
-            F.count("*").alias("steps"),
         )
         .where(F.isnotnull("first_view"))
         .withColumn("in_doubt", (carted & out_of_turn).eqNullSafe(True))
@@ -60,21 +59,21 @@ def funnel_by_product(events: DataFrame) -> DataFrame:
     )
     later_steps = (F.count_if(step).alias(step) for step in ("clicked", "carted", "purchased"))
     return (
-        settled.unionByName(_settle_funnels(events, viewers.where("in_doubt")))
+        settled.unionByName(_settle_funnels(events, viewers))
         .groupBy("product_id")
         .agg(F.count("*").alias("viewed"), *later_steps)
     )
 
 
-def _settle_funnels(events: DataFrame, shoppers: DataFrame) -> DataFrame:
+def _settle_funnels(events: DataFrame, viewers: DataFrame) -> DataFrame:
     """Close chains from both ends: first click after the view, last cart before the purchase."""
     moment = F.col("event_ts")
     middle = product_events(events, CLICK, ADD_TO_CART).select(*SHOPPER, "event_type", moment)
-    ends = shoppers.select(*SHOPPER, "first_view", "last_purchase", "steps")
+    ends = viewers.where("in_doubt").select(*SHOPPER, "first_view", "last_purchase")
     click = F.min(F.when(moment > F.col("first_view"), _time_of(CLICK)))
     cart = F.max(F.when(moment < F.col("last_purchase"), _time_of(ADD_TO_CART)))
     return (
-        join_lookup(narrow_to(middle, ends.select(SHOPPER)).distinct(), ends, SHOPPER, load="steps")
+        join_lookup(narrow_to(middle, ends.select(SHOPPER)).distinct(), ends, SHOPPER)
         .groupBy(SHOPPER)
         .agg(
             click.isNotNull().alias("clicked"),

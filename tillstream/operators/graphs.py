@@ -4,14 +4,16 @@
 passes by tables in the shared folder, so losing an executor costs one pass at most.
 """
 
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import fits_broadcast, join_lookup
+from tillstream.operators.skew import busiest_keys, fits_broadcast, join_lookup, salted_join
 from tillstream.scratch import cached, materialize, workspace
+from tillstream.storage import OwnedFolder
 
 # Walk steps between two extrapolations.
 _STEPS = 8
@@ -27,16 +29,14 @@ def page_rank(
     combined to cancel their slowest errors (reduced rank extrapolation), which takes several
     times fewer passes over the links than stepping alone.
     """
-    few_nodes = fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS))))
-    with workspace(nodes.sparkSession, "page-rank") as scratch, ExitStack() as cleanup:
-        flows = materialize(_flows(nodes, links, damping), scratch)
-        if few_nodes:
-            # No node has more links than there are nodes, so a hub cannot swamp its task.
-            flows = cleanup.enter_context(cached(flows.repartition("target")))
+    with (
+        workspace(nodes.sparkSession, "page-rank") as scratch,
+        _joining(nodes, _flows(nodes, links, damping), scratch) as join_flows,
+    ):
         estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("x0"))
         previous_change, extrapolating = float("inf"), True
         while True:
-            iterates = materialize(_walk(estimate, flows, few_nodes), scratch)
+            iterates = materialize(_walk(estimate, join_flows), scratch)
             total, last_change, weights = _assess(iterates)
             if 2 * last_change * damping / (1 - damping) <= tolerance * total:
                 score = F.try_divide(F.col(f"x{_STEPS}"), F.lit(total))
@@ -64,18 +64,29 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _walk(estimate: DataFrame, flows: DataFrame, few_nodes: bool) -> DataFrame:
-    """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step.
+@contextmanager
+def _joining(
+    nodes: DataFrame, flows: DataFrame, scratch: OwnedFolder
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare the flows once, and give a function that joins them to their sources' scores."""
+    if fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS)))):
+        # No step then shuffles. A hub cannot swamp its task: it has at most one link per node.
+        with cached(materialize(flows, scratch).repartition("target")) as by_target:
+            yield lambda scores: by_target.join(F.broadcast(scores), "source")
+    else:
+        stored = materialize(flows, scratch)
+        hubs = materialize(busiest_keys(stored.groupBy("source").count(), ["source"]), scratch)
+        yield lambda scores: salted_join(stored, scores, hubs)
 
-    If the scores fit a broadcast, no step shuffles. Otherwise the links are shuffled once for all
-    the steps, and adaptive execution splits the partitions of hubs.
-    """
+
+def _walk(estimate: DataFrame, join_flows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step."""
     for step in range(_STEPS):
         scores = estimate.withColumnRenamed("node", "source")
         carried = (f"max(x{i}) FILTER (WHERE share IS NULL) AS x{i}" for i in range(step + 1))
         stepped = f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"
         estimate = (
-            flows.join(F.broadcast(scores) if few_nodes else scores, "source")
+            join_flows(scores)
             .groupBy(F.col("target").alias("node"))
             .agg(*map(F.expr, (*carried, stepped)))
         )
@@ -107,7 +118,16 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so that even a long
     chain takes few passes. The number of links never grows.
     """
+    few_nodes = fits_broadcast(nodes.select("node", F.col("node").alias("smallest")))
     with workspace(nodes.sparkSession, "components") as scratch:
+
+        def with_smallest(pairs: DataFrame, end: str) -> DataFrame:
+            """Add the ``smallest`` lesser neighbour of one end of each pair."""
+            found = pairs.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("smallest"))
+            if few_nodes:
+                return pairs.join(F.broadcast(found), end, "left")
+            return join_lookup(pairs, materialize(found, scratch), [end], "left")
+
         pairs = materialize(
             links.where(F.col("source") != F.col("target")).select(
                 F.greatest("source", "target").alias("node"),
@@ -116,33 +136,27 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             scratch,
         )
         while not _are_stars(pairs):
-            pairs = materialize(_small_star(_large_star(pairs)), scratch)
+            pairs = _large_star(with_smallest(pairs, "other"))
+            pairs = materialize(_small_star(with_smallest(pairs, "node")), scratch)
         component = F.coalesce("other", "node").alias("component")
         return materialize(nodes.join(pairs, "node", "left").select("node", component))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.union(pairs.select("other", "node"))
-
-
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest node of its neighbourhood."""
-    smallest = pairs.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest"))
-    relinked = pairs.join(smallest, "other", "left")
-    return relinked.select("node", F.coalesce("smallest", "other").alias("other")).distinct()
+    return pairs.select("node", F.coalesce("smallest", "other").alias("other")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the smallest of them."""
-    smallest = pairs.groupBy("node").agg(F.min("other").alias("smallest"))
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    relinked = pairs.join(smallest, "node")
-    return relinked.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+    return pairs.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
 
 
 def _are_stars(pairs: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(pairs).groupBy("node").agg(
+    both_ways = pairs.union(pairs.select("other", "node"))
+    degrees = both_ways.groupBy("node").agg(
         F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf")
     )
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()

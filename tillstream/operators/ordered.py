@@ -119,7 +119,7 @@ def exact_percentiles(
     )
     cell_keys = [*keys, "cell"]
     targets = broadcast_if_small(materialize(_target_cells(celled, keys, percents)))
-    candidates = (
+    candidates = materialize(
         celled.join(targets, cell_keys)
         .groupBy(*keys, "pct", "group_rows", "rank_in_cell", value)
         .count()

@@ -126,6 +126,18 @@ def newest_events(events: DataFrame, limit: int = LATEST_ROWS) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*newest_first())).alias("place"), "*")
 
 
+def latest_candidates(table: DataFrame, limit: int = LATEST_ROWS) -> DataFrame:
+    """Narrow a stored table to the rows that can be among its ``newest_events``.
+
+    Only the time column is read in full. The resulting filter lets Parquet skip most of the rest.
+    """
+    times = table.select(F.unix_micros("event_ts").alias("time")).dropna()
+    newest = times.orderBy(F.desc("time")).take(limit)
+    if len(newest) < limit:
+        return table
+    return table.where(F.col("event_ts") >= F.timestamp_micros(F.lit(newest[-1].time)))
+
+
 def with_event_text(events: DataFrame) -> DataFrame:
     return events.withColumns(
         {

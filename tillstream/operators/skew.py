@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import floor_divide
 from tillstream.session import shuffle_partitions
 
+JoinType = Literal["inner", "left"]
+
 # A key, or a row's copies, are split into pieces of no fewer rows than this.
 PIECE_ROWS = 10_000
 
@@ -48,32 +50,45 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    how: JoinType = "inner",
     *,
     load: str | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a lookup with one row per key.
 
-    A lookup that is measured to be small is broadcast. Otherwise the busiest keys are salted,
-    and only their lookup rows are repeated. Finding those keys takes a pass over ``rows``, unless
-    the lookup has every key and its column ``load`` tells about how many rows each has. The
-    lookup is read more than once, so store it first.
+    A lookup that is measured to be small is broadcast. Otherwise the busiest keys are salted.
+    Finding them takes a pass over ``rows``, unless the lookup has every key and its column ``load``
+    tells about how many rows each has. The lookup is read more than once, so store it first.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-
     counts = lookup.withColumn("count", F.col(load)) if load else rows.groupBy(keys).count()
-    # With n tasks, a key outside the n busiest holds less than one task's share of the rows.
-    # That also bounds this broadcast at n rows.
-    tasks = shuffle_partitions(rows.sparkSession)
+    return salted_join(rows, lookup, busiest_keys(counts, keys), how)
+
+
+def busiest_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that ``salted_join`` should split, given each key's ``count`` of rows.
+
+    With n tasks, a key outside the n busiest holds less than one task's share of the rows. So
+    there are at most n, which is always few enough to broadcast.
+    """
+    tasks = shuffle_partitions(counts.sparkSession)
     pieces = F.least(F.ceil(F.col("count") / PIECE_ROWS), F.lit(4 * tasks))
-    busiest = F.broadcast(
+    return (
         counts.where(F.col("count") > PIECE_ROWS)
         .orderBy(F.desc("count"), *keys)
         .limit(tasks)
         .select(*keys, pieces.alias("_salts"))
     )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, busiest: DataFrame, how: JoinType = "inner"
+) -> DataFrame:
+    """Spread the rows of the ``busiest_keys`` over tasks, repeating only their lookup rows."""
+    keys = busiest.drop("_salts").columns
+    busiest = F.broadcast(busiest)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(busiest, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.ids import id_bits, id_word
 from tillstream.functions.money import is_finite, is_purchase, purchase_revenue
 from tillstream.functions.times import MINUTE, floor_time
-from tillstream.operators.panels import bin_amounts, fold_kpis, newest_events
+from tillstream.operators.panels import bin_amounts, fold_kpis, latest_candidates, newest_events
 
 _TALLY_KEYS = ["minute_start", "event_type", "user_word", "price"]
 
 
 def summarize(events: DataFrame) -> DataFrame:
+    """The summary of one fixed state of a stored table."""
     keyed = events.withColumns(
         {
             "minute_start": floor_time("event_ts", MINUTE),
@@ -40,7 +41,7 @@ def summarize(events: DataFrame) -> DataFrame:
         purchase_revenue(),
         F.max("ingested_at").alias("last_ingested"),
     )
-    return _with_latest(tallies, events)
+    return _with_latest(tallies, latest_candidates(events))
 
 
 def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_finite
-from tillstream.functions.payloads import evaluate_once, json_members, json_number, json_string
+from tillstream.functions.payloads import (
+    evaluate_once,
+    json_member,
+    json_members,
+    json_number,
+    json_string,
+)
 from tillstream.functions.times import parse_rfc3339
 from tillstream.operators.cleaning import NOT_OBJECT
 from tillstream.schema import EVENT_FIELDS, Field
@@ -94,7 +100,7 @@ def check_datetimes(rows: DataFrame, text: Column, field: str = "timestamp") ->
     Adds ``time_text``, ``is_datetime`` and ``instant``.
     """
     return (
-        rows.withColumn("_member", evaluate_once(json_members(text)[field]))
+        rows.withColumn("_member", evaluate_once(json_member(text, field)))
         .withColumn("time_text", json_string(F.col("_member")))
         .where(F.col("time_text").isNotNull())
         .withColumn("instant", parse_rfc3339(F.col("time_text")))

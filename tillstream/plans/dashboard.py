@@ -43,7 +43,8 @@ def purchase_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest events, with their display text."""
-    return panels.with_event_text(panels.newest_events(stored_events(spark, data_dir)))
+    candidates = panels.latest_candidates(stored_events(spark, data_dir))
+    return panels.with_event_text(panels.newest_events(candidates))
 
 
 def export_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

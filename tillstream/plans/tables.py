@@ -69,6 +69,13 @@ def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table's own record of its three appends and a compaction, newest first."""
+    table = load_in_versions(stored_events(spark, data_dir))
+    table.compact()
+    return table.history()
+
+
 def table_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacuum a compacted table too early, as a dry run, when due and once more.
 
