@@ -21,6 +21,7 @@ from tillstream.plans import dashboard, dashboard_sql
 from tillstream.plans.ingest_sql import CLEAN_EVENTS
 from tillstream.sources.datasets import SCHEMAS
 from tillstream.sources.folders import scan_folder, union_layouts
+from tillstream.sources.tables import read_events
 from tillstream.sources.versioned import VersionedTable
 
 
@@ -87,6 +88,18 @@ def test_exported_files_are_in_order_and_can_be_paged(spark, data_dirs, tmp_path
     assert_same_rows(read_export(spark, str(tmp_path), range(101, 301)), expected.slice(100, 200))
 
 
+def test_an_export_splits_a_flood_of_equal_rows(spark, tmp_path):
+    flood = write_rows(tmp_path / "flood.parquet", [event()] * 4000)
+    export_in_display_order(read_events(spark, flood), str(tmp_path))
+    assert len(list(tmp_path.glob("rows/*.parquet"))) == 8
+    assert sorted(values(read_export(spark, str(tmp_path)), "place")) == list(range(1, 4001))
+
+
+def test_a_table_without_files_can_be_exported(spark, tmp_path):
+    export_in_display_order(read_events(spark, str(tmp_path / "absent")), str(tmp_path))
+    assert read_export(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_folder_scan_reads_only_top_level_parquet_files(spark, tmp_path):
     zoneless = event(event_ts=NOON.replace(tzinfo=None), ingested_at=NOON.replace(tzinfo=None))
     write_rows(tmp_path / "a.parquet", [zoneless], SCHEMAS["imported_events"])

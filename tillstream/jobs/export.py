@@ -5,7 +5,8 @@
 through one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.panels import newest_first
@@ -20,13 +21,10 @@ _INDEX_SCHEMA = "file_name string, first_place bigint, last_place bigint"
 
 
 def export_in_display_order(events: DataFrame, folder: str) -> None:
-    """Write the export to a new folder. ``events`` must be read straight from files."""
+    """Write the export to a new folder."""
     files = min(shuffle_partitions(events.sparkSession), MAX_FILES)
-    # Where a row was stored breaks the last ties, so that a flood of equal rows is split too.
-    stored_at = events.metadataColumn("_metadata")
-    origin = F.xxhash64(stored_at["file_name"], stored_at["row_index"]).alias("origin")
     ordered = (
-        events.select(*DISPLAY_COLUMNS, origin)
+        events.select(*DISPLAY_COLUMNS, _origin(events).alias("origin"))
         .repartitionByRange(files, *newest_first(), "origin")
         .drop("origin")
         .sortWithinPartitions(*newest_first())
@@ -41,6 +39,15 @@ def export_in_display_order(events: DataFrame, folder: str) -> None:
     ).write.parquet(f"{folder}/index")
 
 
+def _origin(events: DataFrame) -> Column:
+    """Where a row is stored, if that is known. It lets even a flood of equal rows be split."""
+    try:
+        stored_at = events.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(0)
+    return F.xxhash64(stored_at["file_name"], stored_at["row_index"])
+
+
 def read_export(spark: SparkSession, folder: str, places: range | None = None) -> DataFrame:
     """The exported rows with their ``place``. For a page, only its own files are opened."""
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")

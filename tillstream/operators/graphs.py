@@ -11,8 +11,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import busiest_keys, fits_broadcast, join_lookup, salted_join
+from tillstream.operators.skew import (
+    PIECE_ROWS,
+    busiest_keys,
+    fits_broadcast,
+    join_lookup,
+    salted_join,
+)
 from tillstream.scratch import cached, materialize, workspace
+from tillstream.session import shuffle_partitions
 from tillstream.storage import OwnedFolder
 
 # Walk steps between two extrapolations.
@@ -69,12 +76,13 @@ def _joining(
     nodes: DataFrame, flows: DataFrame, scratch: OwnedFolder
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare the flows once, and give a function that joins them to their sources' scores."""
+    stored = materialize(flows, scratch)
     if fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS)))):
         # No step then shuffles. A hub cannot swamp its task: it has at most one link per node.
-        with cached(materialize(flows, scratch).repartition("target")) as by_target:
+        tasks = min(shuffle_partitions(nodes.sparkSession), 1 + stored.count() // PIECE_ROWS)
+        with cached(stored.repartition(tasks, "target")) as by_target:
             yield lambda scores: by_target.join(F.broadcast(scores), "source")
     else:
-        stored = materialize(flows, scratch)
         hubs = materialize(busiest_keys(stored.groupBy("source").count(), ["source"]), scratch)
         yield lambda scores: salted_join(stored, scores, hubs)
 
