@@ -13,6 +13,7 @@ from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.ingest import ingest
+from tillstream.streaming.progress import progress_report
 
 
 @pytest.fixture
@@ -137,3 +138,12 @@ def test_progress_accounts_for_every_message(spark, data_dirs):
         unread -= row["input_rows"]
         assert row["backlog_rows"] == unread and row["duration_ms"] > 0
     assert unread == 0
+
+
+def test_a_micro_batch_keeps_up_if_it_fits_the_interval(spark, run):
+    send(run, message(1))
+    options = {"trigger": AVAILABLE_NOW, "start": "earliest"}
+    query = ingest(spark, run.topic.path, None, run.table.path, run.checkpoint, **options)
+    query.awaitTermination()
+    for interval, kept_up in (("1 millisecond", False), ("1 hour", True)):
+        assert values(progress_report(spark, query, interval), "kept_up") == [kept_up]

@@ -8,6 +8,7 @@ from tests.support import at, event, frame
 from tillstream.operators.periods import Periods
 from tillstream.plans import behaviour, dashboard, ingest, integrity, publishing, topics
 from tillstream.sources.datasets import stored_events
+from tillstream.sources.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -71,3 +72,11 @@ def test_the_periods_of_a_batch_reach_the_scan_of_the_table(spark, plan_of):
     periods = Periods.covering(batch, "event_ts")
     plan = plan_of(lambda *source: stored_events(*source).where(periods.overlap("event_ts")))
     assert plan.count("GreaterThanOrEqual(event_ts") == len(periods.ranges) == 2
+
+
+def test_a_version_filter_reaches_the_scan_of_compacted_files(spark, plan_of, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append_each([frame(spark, [event()])] * 3)
+    table.compact()
+    plan = plan_of(lambda *source: table.read(after=1))
+    assert "GreaterThanOrEqual(added_in,2)" in plan and "Join" not in plan

@@ -4,6 +4,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -156,6 +157,21 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert totals(0) == {"a": 1, "b": 1, None: 1}
 
 
+def test_a_keyed_table_follows_a_dictionary_through_random_upserts_and_upkeep(spark, tmp_path):
+    table, schema = KeyedTable(spark, str(tmp_path)), "key int, total int, is_deleted boolean"
+    random, expected = Random(0), {}
+    for total in range(12):
+        keys = random.sample(range(20), random.choice([0, 3, 15]))
+        changes = [(key, total, random.random() < 0.3) for key in keys]
+        table.upsert(frame(spark, changes, schema), ["key"])
+        expected |= {key: None if deleted else total for key, _, deleted in changes}
+        if random.random() < 0.6:
+            table.compact()
+            table.remove_replaced(in_hours(1))
+        live = sorted((key, value) for key, value in expected.items() if value is not None)
+        assert sorted(map(tuple, table.read().collect())) == live
+
+
 def test_compacting_a_keyed_table_gives_each_file_its_own_stretch_of_time(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path))
     rows = spark.range(20_000).withColumn("start", F.timestamp_seconds(F.hash("id")))

@@ -19,6 +19,7 @@ from tillstream.session import shuffle_partitions
 BLOCK = "block"
 
 _BLOCKS_PER_TASK = 4
+_MAX_BLOCKS = 20_000
 _PROBES_PER_BLOCK = 50
 _CELLS_PER_DOUBLING = 64
 
@@ -43,7 +44,8 @@ def with_blocks(rows: DataFrame, position: Column, keys: Sequence[str] = ()) ->
 
 
 def _choose_cuts(placed: DataFrame) -> tuple[list[int], list[float]]:
-    wanted = _PROBES_PER_BLOCK * _BLOCKS_PER_TASK * shuffle_partitions(placed.sparkSession)
+    blocks = min(_BLOCKS_PER_TASK * shuffle_partitions(placed.sparkSession), _MAX_BLOCKS)
+    wanted = blocks * _PROBES_PER_BLOCK
     probes = placed.sample(wanted / max(wanted, placed.count()), seed=0).collect()
     sizes = Counter(group for group, _ in probes)
     large_groups = {group for group, size in sizes.items() if size > _PROBES_PER_BLOCK}

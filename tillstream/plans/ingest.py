@@ -185,4 +185,4 @@ def stream_progress_report(
             await_batches(query, INSTALMENTS)
         finally:
             query.stop()
-    return progress_report(spark, query, unread_now=0)
+    return progress_report(spark, query, trigger, unread_now=0)

@@ -59,7 +59,7 @@ class KeyedTable(VersionedTable):
         current = self.snapshot()
         if current.rows < 2 * max((segment.rows for segment in current.segments), default=1):
             return super().compact(target_bytes)
-        newest = self._newest(self._scan(current, current.segments, with_added_in=True))
+        newest = self._newest(super().read(current.version, with_added_in=True))
         types = dict(newest.dtypes)
         order = sorted(key_columns(current), key=lambda name: types[name] != "timestamp")
         in_files = newest.repartitionByRange(files_needed(current.segments, target_bytes), *order)

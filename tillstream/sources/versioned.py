@@ -73,11 +73,10 @@ class VersionedTable:
             for segment in holder.segments
             if segment.first_version <= version and segment.last_version > after
         ]
-        partial = any(s.first_version <= after or s.last_version > version for s in segments)
-        rows = self._scan(wanted, segments, with_added_in or partial)
-        if partial:
-            rows = rows.where(F.col(ADDED_IN).between(after + 1, version))
-        return rows if with_added_in else rows.drop(ADDED_IN)
+        rows = self._scan(wanted, segments)
+        if any(s.first_version <= after or s.last_version > version for s in segments):
+            rows = rows.where(F.isnull(ADDED_IN) | F.col(ADDED_IN).between(after + 1, version))
+        return _with_added_in(rows, segments) if with_added_in else rows.drop(ADDED_IN, _SEGMENT)
 
     def history(self, limit: int = 10) -> DataFrame:
         """The last operations, newest first, with what each added and removed."""
@@ -147,7 +146,7 @@ class VersionedTable:
         files = files_needed(small, target_bytes)
         if sum(segment.files for segment in small) <= files:
             return None
-        rows = self._scan(current, small, with_added_in=True)
+        rows = _with_added_in(self._scan(current, small), small)
         return self._rewrite(small, _merge_splits(rows, files))
 
     def vacuum(
@@ -188,24 +187,14 @@ class VersionedTable:
             del self._replaced_at[name]
         return due
 
-    def _scan(
-        self, snapshot: Snapshot, segments: Sequence[Segment], with_added_in: bool
-    ) -> DataFrame:
+    def _scan(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame:
+        """Rows with their ``segment`` and, in rewritten files only, their ``added_in``."""
         schema = StructType([StructField.fromJson(column) for column in snapshot.columns])
-        names = [*schema.names, ADDED_IN] if with_added_in else list(schema.names)
         schema.add(ADDED_IN, "long").add(_SEGMENT, "string")
         if not segments:
-            return empty_frame(self.spark, schema).select(*names)
+            return empty_frame(self.spark, schema)
         folders = [f"{self._data}/{_SEGMENT}={segment.name}" for segment in segments]
-        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
-        if with_added_in:
-            # Only rewritten files store the column: an append learns its version after writing.
-            # The lookup has one row per folder and is smaller than the note it came from.
-            versions = [{_SEGMENT: s.name, "_version": s.last_version} for s in segments]
-            lookup = self.spark.createDataFrame(pa.Table.from_pylist(versions))
-            rows = rows.join(F.broadcast(lookup), _SEGMENT, "left")
-            rows = rows.withColumn(ADDED_IN, F.coalesce(ADDED_IN, "_version"))
-        return rows.select(*names)
+        return self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
 
     def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> Segment | None:
         """Write rows to a new folder that no version names yet; None if there are none."""
@@ -249,6 +238,18 @@ class VersionedTable:
         return proposed
 
 
+def _with_added_in(rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+    """Fill in ``added_in`` for appended rows, which were written before their version was known.
+
+    The lookup has one row per folder and is smaller than the note it came from.
+    """
+    names = pa.array([segment.name for segment in segments], pa.string())
+    versions = pa.array([segment.last_version for segment in segments], pa.int64())
+    lookup = rows.sparkSession.createDataFrame(pa.table({_SEGMENT: names, "_version": versions}))
+    joined = rows.join(F.broadcast(lookup), _SEGMENT, "left")
+    return joined.withColumn(ADDED_IN, F.coalesce(ADDED_IN, "_version")).drop(_SEGMENT, "_version")
+
+
 def _next_snapshot(
     current: Snapshot,
     op_name: str,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.settings import DEFAULT_TRIGGER
 from tillstream.streaming.ingest import METRICS
 
 _REPORT = (
@@ -15,10 +16,14 @@ _REPORT = (
 
 
 def progress_report(
-    spark: SparkSession, query: StreamingQuery, unread_now: int | None = None
+    spark: SparkSession,
+    query: StreamingQuery,
+    interval: str = DEFAULT_TRIGGER,
+    unread_now: int | None = None,
 ) -> DataFrame:
     """One row per micro-batch that Spark still remembers (by default, the last hundred).
 
+    A micro-batch ``kept_up`` if it took no longer than the trigger's ``interval``.
     ``unread_now`` is the number of messages that remain unread after the last of them. If it is
     given, ``backlog_rows`` says how many of the messages known now were unread after each one.
     ``max_offsets_behind`` is the Kafka source's own figure for its slowest partition.
@@ -26,6 +31,7 @@ def progress_report(
     reports = pa.array([report.json for report in query.recentProgress], pa.string())
     metrics = F.col(f"observedMetrics.{METRICS}")
     duration = F.col("durationMs.triggerExecution")
+    in_time = duration * F.expr("interval 1 millisecond") <= F.expr(f"interval {interval}")
     later = Window.orderBy("batchId").rowsBetween(1, Window.unboundedFollowing)
     read_later = F.coalesce(F.sum(metrics["received"]).over(later), F.lit(0))
     behind = F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"]
@@ -39,6 +45,7 @@ def progress_report(
             metrics["received"].alias("input_rows"),
             metrics["dropped"].alias("dropped_rows"),
             duration.alias("duration_ms"),
+            in_time.alias("kept_up"),
             F.try_divide(metrics["received"] * 1000, duration).alias("rows_per_second"),
             (read_later + F.lit(unread_now).cast("bigint")).alias("backlog_rows"),
             behind.try_cast("bigint").alias("max_offsets_behind"),
