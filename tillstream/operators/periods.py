@@ -21,20 +21,19 @@ class Periods:
     """A few ranges of microseconds that cover a batch's event times; None covers all time."""
 
     ranges: Sequence[tuple[int, int]] | None
-    has_nulls: bool
 
     @classmethod
     def covering(cls, rows: DataFrame, moment: str, margin: timedelta = timedelta()) -> "Periods":
-        """Cover every value of the column ``moment``, and ``margin`` to either side of it."""
-        hours = rows.select(slot_number(moment, HOUR)).distinct()
+        """Cover every time in the column ``moment``, and ``margin`` to either side of it."""
+        hours = rows.where(F.isnotnull(moment)).select(slot_number(moment, HOUR)).distinct()
         found = [row[0] for row in hours.take(MAX_HOURS)]
         if len(found) == MAX_HOURS:
-            return cls(None, True)
+            return cls(None)
         ranges = [
             (first * micros(HOUR) - micros(margin), (last + 1) * micros(HOUR) + micros(margin))
-            for first, last in _split_at_widest_gaps(sorted(set(found) - {None}))
+            for first, last in _split_at_widest_gaps(sorted(found))
         ]
-        return cls(ranges, None in found)
+        return cls(ranges)
 
     def overlap(self, start: str, end: str | None = None) -> Column:
         """Whether a row's time, or span of time, is covered. Parquet can skip data by this."""
@@ -45,7 +44,7 @@ class Periods:
             & (F.col(start) <= F.timestamp_micros(F.lit(high)))
             for low, high in self.ranges
         )
-        return reduce(operator.or_, conditions, F.isnull(start) & F.lit(self.has_nulls))
+        return reduce(operator.or_, conditions, F.lit(False))
 
 
 def _split_at_widest_gaps(hours: list[int]) -> list[tuple[int, int]]:
