@@ -31,6 +31,10 @@ DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate
 # "@" and "." as they are spoken in these languages.
 AT = "(?:at|arobase|arroba)"
 DOT = "(?:dot|point|punkt|punto)"
+
+# Common top-level domains that are not everyday English words as well.
+TOP_LEVEL = "(?:com|org|net|edu|gov|mil|int|info|biz|io|ai|co|uk|de|fr|es|eu|ca|au|ch|nl|ru|cn|jp)"
+
 DIGIT_NAME = f"(?:{'|'.join(DIGITS)})"
 OPENING, CLOSING = r"[\[({<]", r"[\])}>]"
 
@@ -97,7 +101,8 @@ def standard_transducers(glyphs: dict[str, str]) -> list[Transducer]:
 
     dot = marked(DOT, r"\.") + rf"|(?<=\w) (?:{DOT}|\.) (?=\w)"
     label = "[a-z0-9-]{1,63}"
-    spoken_at = rf"(?<=\w) (?:{AT}(?= (?:{label}\.)*{label}(?:{dot})[a-z]{{2}})|@) "
+    spoken_domain = rf"(?:{label}(?:\.|{dot})){{0,8}}{label}(?:{dot}){TOP_LEVEL}\b"
+    spoken_at = rf"(?<=\w) (?:{AT}(?= {spoken_domain})|@) "
     return [
         Transducer(re.compile(r"[^\x00-\x7f]"), lambda match: glyphs.get(match[0], match[0])),
         rule(
@@ -105,7 +110,7 @@ def standard_transducers(glyphs: dict[str, str]) -> list[Transducer]:
             lambda match: DIGITS.get(match[1].lower(), match[0]),
         ),
         rule(r"\bplus ?(?=[0-9])", lambda _: "+"),
-        # A bare "at" is ordinary prose unless a disguised dot follows it.
+        # A bare "at" is ordinary prose unless a disguised domain follows it.
         rule(f"{marked(AT, '@')}|{spoken_at}", lambda _: "@"),
         rule(dot, lambda _: "."),
     ]
