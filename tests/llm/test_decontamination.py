@@ -34,7 +34,8 @@ def test_copies_are_caught_with_any_parameters_but_look_alikes_are_not(spark):
         "Which planet has the tallest tower?": None,
         "True or false?": None,
     }
-    benchmark = frame(spark, enumerate([ORIGINAL, FIGURES, SHORT, "True or false?"]), BENCHMARK_SCHEMA)
+    items = [ORIGINAL, FIGURES, SHORT, "True or false?"]
+    benchmark = frame(spark, enumerate(items), BENCHMARK_SCHEMA)
     texts = [f"{prose(n)} {text} {prose(-n - 1)}" for n, text in enumerate(verdicts)]
     found = by_id(find_leaks(corpus(spark, texts), benchmark))
     for doc_id, (text, verdict) in enumerate(verdicts.items()):
@@ -43,7 +44,8 @@ def test_copies_are_caught_with_any_parameters_but_look_alikes_are_not(spark):
 
 
 def test_each_version_of_an_item_in_a_text_is_checked_by_itself(spark):
-    versions = [QUESTION.format(a, 1, "km", 2, "km", b, "km", a, b) for a, b in ("Al Bo".split(), "Cy Di".split())]
+    walkers = [("Al", "Bo"), ("Cy", "Di")]
+    versions = [QUESTION.format(a, 1, "km", 2, "km", b, "km", a, b) for a, b in walkers]
     benchmark = frame(spark, [(7, ORIGINAL)], BENCHMARK_SCHEMA)
     [found] = records(find_leaks(corpus(spark, ["\n".join(versions)]), benchmark))
     assert (found["item_ids"], found["coverage"]) == ([7], 1)

@@ -49,8 +49,8 @@ def test_an_empty_corpus_gives_empty_shards(spark, corpus_dirs):
     assert sharded.isEmpty() and sharded.columns[-3:] == ["size", "shard", "slot"]
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_unruly_rows_and_carries_other_columns(spark, corpus_dirs, unruly, name, stage):
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_takes_unruly_rows_and_carries_other_columns(spark, corpus_dirs, unruly, stage):
     result = stage(spark, unruly, corpus_dirs["odd"])
     assert sorted(result.columns) == sorted(unruly.columns)
     found = records(result.select("doc_id", "row", "kept"))

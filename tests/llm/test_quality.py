@@ -31,9 +31,10 @@ def test_coverage_equals_a_direct_count(spark):
     pieces = ["a ", "bb ", "é😀 ", "a\n", "\n", "\t"]
     texts = ["".join(random.choices(pieces, k=random.randrange(300))) for _ in range(200)]
     for doc_id, row in by_id(judge_repetition(corpus(spark, texts))).items():
-        assert row["line_coverage"] == pytest.approx(direct_line_coverage(texts[doc_id]))
+        text = texts[doc_id]
+        assert row["line_coverage"] == pytest.approx(direct_line_coverage(text))
         for length in RepetitionRules().max_coverage:
-            assert row[f"coverage_{length}"] == pytest.approx(direct_coverage(texts[doc_id], length))
+            assert row[f"coverage_{length}"] == pytest.approx(direct_coverage(text, length))
 
 
 def test_coverage_rejects_what_the_base_rules_let_through(spark):

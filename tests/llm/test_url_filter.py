@@ -41,7 +41,7 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
 
     rules = [(*address(3, 2), random.choice(["allow", "block"])) for _ in range(60)]
     addresses = [address(4, 3) for _ in range(3000)]
-    pages = frame(spark, [(n, f"x://{h.upper()}{p}?/x") for n, (h, p) in enumerate(addresses)], PAGE_SCHEMA)
+    pages = frame(spark, enumerate(f"x://{h.upper()}{p}?/x" for h, p in addresses), PAGE_SCHEMA)
     judged = judge_urls(pages.repartition(3), frame(spark, rules, RULE_SCHEMA))
     assert "Join" not in judged._jdf.queryExecution().executedPlan().toString()
     for row in records(judged):
@@ -58,7 +58,7 @@ def test_odd_rules_and_unruly_pages(spark):
     rules = [("Shop.Test", None, "block"), (None, "/", "block"), ("test", "/", None)]
     rows = [(1, "x://shop.test"), (1, "x://shop.test"), (None, "x://test/"), (2, None)]
     pages = frame(spark, rows, PAGE_SCHEMA).withColumns({"host": F.lit(1), "verdict": F.lit(2)})
-    judged = judge_urls(pages, frame(spark, rules, RULE_SCHEMA)).select("page_id", "rule", "verdict")
+    judged = judge_urls(pages, frame(spark, rules, RULE_SCHEMA)).drop("host", "path")
     blocked = (1, "shop.test", "block")
     assert judged.collect() == [blocked, blocked, (None, None, "allow"), (2, None, "allow")]
 

@@ -6,7 +6,8 @@ lines are counted by fingerprint, and only the repeated ones are fetched and com
 with their first occurrence. A confirmed match is then followed outwards, since a passage seldom
 begins or ends at a cut.
 
-Everything is a built-in DataFrame function. The texts are shuffled once, by document.
+Everything is a built-in DataFrame function. Texts are shuffled only by document, so a common
+passage cannot overload a task, and the comparison of a common chunk is salted.
 """
 
 from dataclasses import dataclass

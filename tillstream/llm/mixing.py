@@ -96,8 +96,9 @@ class Mix:
         return (
             computed_once(_fetch(documents, placed), "words", words)
             .withColumn("use", F.explode("uses"))
-            .groupBy("use.shard", "use.slot", "row.source")
-            .agg(F.flatten(F.sort_array(F.collect_list(piece))["words"]).alias("words"))
+            .select("use.shard", "use.slot", "row.source", piece.alias("piece"))
+            .groupBy("shard", "slot", "source")
+            .agg(F.flatten(F.sort_array(F.collect_list("piece"))["words"]).alias("words"))
         )
 
 
