@@ -8,7 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.payload_cases import CASES
-from tests.support import assert_same_rows, at, event, frame, message, messages_frame, records
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    message,
+    messages_frame,
+    payload,
+    records,
+)
 from tillstream.functions.times import instant
 from tillstream.operators.cleaning import clean_events, rejected_messages
 from tillstream.schema import EVENT_IDENTITY, EVENT_TYPES
@@ -55,6 +64,14 @@ def test_a_kept_message_is_typed(outcomes, name, changes):
     assert outcomes[0][name] == event(ingested_at=at(seconds=9), **changes)
 
 
+def test_a_numeric_id_keeps_its_spelling(spark):
+    numbers = ["1e2", "-0", "0.12345678901234567890123", "7.50"]
+    text = payload(event_id="?", product_id='1 "2" \\', note=[-1, float("-inf")])
+    messages = messages_frame(spark, [message(0, text.replace('"?"', n)) for n in numbers])
+    found = clean_events(messages).select("event_id", "product_id").collect()
+    assert found == [(number, '1 "2" \\') for number in numbers]
+
+
 def test_bytes_that_are_not_text_are_dropped_unchanged(spark):
     [row] = records(rejected_messages(messages_frame(spark, [message(0, b"\xff{}")])))
     assert (row["msg_value"], row["reasons"]) == (b"\xff{}", ["not_object"])

@@ -47,7 +47,9 @@ def test_time_functions_agree_with_python(spark, examples):
 def test_partial_and_impossible_times_are_null(spark):
     unreadable = ["2025", "2025-03", "12:00:00", "now", "", "2025-13-01", None]
     noon = ["2025-03-10T12:00", "2025-03-10T14:00+02", "2025-03-10 11:00-0100"]
-    expected = dict.fromkeys(unreadable) | dict.fromkeys(noon, NOON)
+    noon += ["20250310T120000Z", "20250310T1300+0100", "2025-03-10T12:00:00.0000009999"]
+    expected = dict.fromkeys([*unreadable, "2025-0310", "1741608000"]) | dict.fromkeys(noon, NOON)
+    expected["2025-03-10T12:00:00,5Z"] = at(milliseconds=500)
     assert_maps(spark, times.parse_event_time, "string", expected)
 
 

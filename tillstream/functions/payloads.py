@@ -19,6 +19,11 @@ _SEAL = secrets.randbits(62)
 # The field that Spark fills when a payload is broken or one of its fields is mistyped.
 _TROUBLE = "_unparsed_text"
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# From the last match on: strings and all else that is no number, and then the next number.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-I)*+)({JSON_NUMBER})'
+
 _READ_AS = {"string": "string", "integer": "int", "number": "double"}
 
 # The JSON type behind each type that Spark reports for a parsed variant.
@@ -63,6 +68,10 @@ def is_intact(text: Column, parsed: Column) -> Column:
 def field_value(text: Column, parsed: Column, field: Field) -> Column:
     """One typed field. A mistyped number is null; a mistyped string becomes its JSON text."""
     value = parsed[field.name]
+    if field.pattern:
+        # Spark spells a number anew, so the rare ids that begin like one are parsed again.
+        as_written = F.when(value.between("-", ":"), written_scalars(text, field.name)[field.name])
+        return F.coalesce(as_written, value)
     if field.json_type != "number":
         return value
     # Spark also reads the strings "NaN" and "Infinity" as doubles, so those rare values alone
@@ -72,6 +81,12 @@ def field_value(text: Column, parsed: Column, field: Field) -> Column:
     return F.when(quoted, None).otherwise(value)
 
 
+def written_scalars(text: Column, *names: str) -> Column:
+    """A struct of top-level fields: a string's content, or a number exactly as it was written."""
+    all_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.from_json(all_quoted, ", ".join(f"`{name}` string" for name in names), _LENIENT)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is a lenient JSON object."""
     return F.from_json(text, "map<string,string>", _LENIENT).isNotNull()
@@ -79,8 +94,12 @@ def is_json_object(text: Column) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """Whether the text is one lenient JSON value of any kind, with nothing after it."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _LENIENT)
-    return F.array_size(values).eqNullSafe(1)
+    return F.get(F.from_json(_sealed(text), "array<string>", _LENIENT), 1).eqNullSafe(str(_SEAL))
+
+
+def unquoted(text: Column) -> Column:
+    """The content of a text that is one JSON string, else null."""
+    return json_string(F.try_variant_get(_parse_sealed(text), "$[0]", "variant"))
 
 
 def json_members(text: Column) -> Column:
@@ -97,8 +116,12 @@ def json_member(text: Column, name: str) -> Column:
     return F.try_variant_get(_parse_sealed(text), f'$[0]["{name}"]', "variant")
 
 
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+
+
 def _parse_sealed(text: Column) -> Column:
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
+    sealed = F.try_parse_json(_sealed(text))
     whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "long") == _SEAL)
     return F.get(whole, 0)
 

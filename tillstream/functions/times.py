@@ -14,13 +14,12 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The parts of an ISO 8601 date-time.
-_DATE = r"\d{4}-\d\d-\d\d"
-_HOUR_MINUTE = r"\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+# The parts of an ISO 8601 date-time, with or without their separators.
+_DATE = r"(\d{4})(-?)(\d\d)\2(\d\d)"
+_CLOCK = r"(\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_8601 = rf"^({_DATE})(?:[T ]({_HOUR_MINUTE})({_SECONDS})?({_ZONE})?)?\z"
-_RFC_3339 = rf"^{_DATE}T{_HOUR_MINUTE}{_SECONDS}(?:Z|[+-]\d\d:\d\d)\z"
+_ISO_8601 = rf"^{_DATE}(?:[T ]{_CLOCK}({_ZONE})?)?\z"
+_RFC_3339 = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -77,12 +76,10 @@ def parse_event_time(text: Column) -> Column:
     A missing clock means midnight and a missing zone means UTC. The shape is checked first
     because a plain cast also accepts a bare year or a bare time of day.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_8601, group)
-        return F.when(found == "", default).otherwise(found)
-
-    filled_in = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    # The parts are set out in the usual form, and the gaps that absent ones leave are filled.
+    filled_in = F.regexp_replace(text, _ISO_8601, r"$1-$3-$4T$5:$7:$8.$9\0$10")
+    for gap, default in (("T::", "T00:00:"), (r":\.", ":00."), (r"\.\d+\z", "$0Z")):
+        filled_in = F.regexp_replace(filled_in, gap, default)
     complete = F.when(text.rlike(_RFC_3339), text).when(text.rlike(_ISO_8601), filled_in)
     return complete.try_cast("timestamp")
 
