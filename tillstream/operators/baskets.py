@@ -7,11 +7,12 @@ joins). The busiest account of all then proposes no pair, and the second busiest
 are in the result. Buyers who were left out are added to the counts by a lookup.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_purchase
-from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import join_lookup
 from tillstream.scratch import materialize
 from tillstream.session import shuffle_partitions
@@ -21,7 +22,7 @@ TILE_PRODUCTS = 256
 
 
 class Baskets:
-    """Who bought what, computed once for the questions below."""
+    """Who ``bought`` what, with the size of their basket, and the ``products``' buyers."""
 
     def __init__(self, events: DataFrame):
         purchases = events.where(is_purchase() & F.isnotnull("product_id"))
@@ -29,11 +30,11 @@ class Baskets:
         self._users = materialize(bought.groupBy("user_id").agg(F.count("*").alias("basket")))
         # One number both identifies a buyer and orders buyers by the size of their basket.
         buyer = F.shiftleft("basket", 32) + F.col("user_id")
-        self._bought = join_lookup(bought, self._users, ["user_id"], load="basket").select(
+        self.bought = join_lookup(bought, self._users, ["user_id"], load="basket").select(
             F.col("product_id").alias("product"), buyer.alias("buyer"), "basket"
         )
-        self._products = materialize(
-            self._bought.groupBy("product").agg(
+        self.products = materialize(
+            self.bought.groupBy("product").agg(
                 F.count("*").alias("buyers"), F.max("buyer").alias("busiest")
             )
         )
@@ -51,7 +52,7 @@ class Baskets:
         return (
             self._proposed_pairs()
             .withColumns(probe)
-            .join(self._bought, ["buyer", "product"], "left")
+            .join(self.bought, ["buyer", "product"], "left")
             .withColumn("both_buyers", both_buyers)
             .select("product_a", "product_b", "both_buyers", "buyers_a", "buyers_b")
             .where(F.col("both_buyers") >= 2)
@@ -63,47 +64,36 @@ class Baskets:
         lift = F.col("both_buyers") * float(self._users.count()) / by_chance
         return self.common_buyers().withColumn("lift", lift)
 
-    def families(self, one_in: int = 10) -> DataFrame:
-        """Group products that are linked, directly or not, by sharing a tenth of their buyers."""
-        most = F.greatest("buyers_a", "buyers_b")
-        links = (
-            self.common_buyers()
-            # Implied by the next condition, but this one applies before pairs are shuffled.
-            .where(F.least("buyers_a", "buyers_b") * one_in >= most)
-            .where(F.col("both_buyers") * one_in >= most)
-            .select(F.col("product_a").alias("source"), F.col("product_b").alias("target"))
-        )
-        members = connected_components(self._products.select(F.col("product").alias("node")), links)
-        sizes = materialize(members.groupBy("component").agg(F.count("*").alias("group_size")))
-        return join_lookup(members, sizes, ["component"], load="group_size").select(
-            F.col("node").alias("product_id"), F.col("component").alias("group_id"), "group_size"
-        )
-
     def _proposed_pairs(self) -> DataFrame:
         """Pairs with a common buyer who is the busiest of neither, and the ``count`` of those."""
-        tiles = F.ceil(F.col("basket") / TILE_PRODUCTS)
-        items = (
-            join_lookup(self._bought, self._products, ["product"], load="buyers")
-            .where(F.col("buyer") != F.col("busiest"))
-            .withColumn("own_tile", F.pmod(F.xxhash64("product"), tiles))
-            .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        )
-        meeting = ["buyer", "tile_a", "tile_b"]
+        items = join_lookup(self.bought, self.products, ["product"], load="buyers")
+        items = items.where(F.col("buyer") != F.col("busiest"))
         details = ("product", "buyers", "busiest")
-
-        def side(own: str, other: str) -> DataFrame:
-            # A fixed partition count: the join's output is far larger than its input suggests.
-            return items.select(
-                "buyer",
-                F.col("own_tile").alias(f"tile_{own}"),
-                F.col("other_tile").alias(f"tile_{other}"),
-                *(F.col(name).alias(f"{name}_{own}") for name in details),
-            ).repartition(shuffle_partitions(items.sparkSession), *meeting)
-
         return (
-            side("a", "b")
-            .join(side("b", "a"), meeting)
+            pair_by_buyer(items, items, ("basket", "basket"), details)
             .where(F.col("product_a") < F.col("product_b"))
             .groupBy(*(f"{name}_{suffix}" for name in details for suffix in "ab"))
             .count()
         )
+
+
+def pair_by_buyer(
+    first: DataFrame, second: DataFrame, sizes: tuple[str, str], details: Sequence[str]
+) -> DataFrame:
+    """Pair each buyer's rows of two tables. Their ``details`` get the suffixes "_a" and "_b".
+
+    Both tables have the two columns ``sizes``, which bound the buyer's rows in each.
+    """
+    meeting = ["buyer", "tile_a", "tile_b"]
+    tiles = {suffix: F.ceil(F.col(size) / TILE_PRODUCTS) for suffix, size in zip("ab", sizes)}
+
+    def side(items: DataFrame, own: str, other: str) -> DataFrame:
+        # A fixed partition count: the join's output is far larger than its input suggests.
+        return items.select(
+            "buyer",
+            F.pmod(F.xxhash64("product"), tiles[own]).alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), tiles[other] - 1)).alias(f"tile_{other}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in details),
+        ).repartition(shuffle_partitions(items.sparkSession), *meeting)
+
+    return side(first, "a", "b").join(side(second, "b", "a"), meeting)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import carts, trends
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.browsing import rank_products
+from tillstream.operators.families import product_families
 from tillstream.operators.products import best_sellers_by_day
 from tillstream.operators.sessions import sessionize
 from tillstream.sources.datasets import stored_events
@@ -57,7 +58,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products that share their buyers, for want of a category."""
-    return Baskets(stored_events(spark, data_dir)).families()
+    return product_families(Baskets(stored_events(spark, data_dir)))
 
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
