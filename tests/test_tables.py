@@ -3,22 +3,27 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import event, frame, records, run_sql, values, write_rows
+from tests.support import NAN, event, frame, records, run_sql, values, write_rows
+from tillstream.jobs.describe import describe_table
 from tillstream.plans import tables
 from tillstream.plans.dashboard_sql import KPIS
 from tillstream.plans.tables_sql import EVENTS_WITH_VERSION
 from tillstream.schema import STORED_COLUMNS
+from tillstream.sources import versioned
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.snapshots import Batch
-from tillstream.sources.tables import open_table, read_events
+from tillstream.sources.tables import find_table, open_table, read_events
 from tillstream.sources.versioned import UnknownVersion, VersionedTable
+from tillstream.storage import OwnedFolder
 
 
 def in_hours(hours):
@@ -104,6 +109,38 @@ def test_compaction_fills_files_up_to_the_target(spark, tmp_path):
     assert table.compact(target) is None
 
 
+def append_files(table, *sizes):
+    """Add a version with files of about these many kilobytes."""
+    ends = [0, *accumulate(125 * size for size in sizes)]
+    file = sum((F.col("id") >= end).cast("int") for end in ends[1:])
+    rows = table.spark.range(ends[-1]).repartitionById(len(sizes), file)
+    table.append(rows.select(F.xxhash64("id", F.lit(table.latest_version())).alias("id")))
+
+
+@pytest.mark.parametrize(
+    "versions", [[[160, 160, 160]], [[160], [160], [160]], [[385, 385, 385, 1, 1]], [[250], [99]]]
+)
+def test_compaction_leaves_no_two_files_that_fit_together(spark, tmp_path, versions):
+    table, target = VersionedTable(spark, str(tmp_path)), 400_000
+    for sizes in versions:
+        append_files(table, *sizes)
+    before = [ids(table.read(version)) for version in range(len(versions))]
+
+    assert table.compact(target).files < sum(map(len, versions))
+    sizes = sorted(Path.from_uri(file).stat().st_size for file in table.read().inputFiles())
+    assert sizes[-1] <= target and (len(sizes) == 1 or sizes[0] + sizes[1] > target)
+    assert table.compact(target) is None and table.latest_version() == len(versions)
+    assert [ids(table.read(version)) for version in range(len(versions))] == before
+
+
+def test_later_compactions_leave_full_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    append_files(table, *[190] * 6, 20)
+    table.compact(400_000)
+    append_files(table, 20)
+    assert sum(segment.files for segment in table.compact(400_000).removed) == 2
+
+
 def test_vacuum_removes_only_replaced_files_past_retention(table):
     replaced = data_files(table)
     table.compact()
@@ -118,7 +155,21 @@ def test_vacuum_removes_only_replaced_files_past_retention(table):
     assert [table.read(version).count() for version in (0, None)] == [10, 30]
 
 
-def test_vacuum_lists_but_never_removes_the_files_of_another_run(spark, table):
+def test_a_table_reopened_in_the_same_run_can_be_vacuumed(spark, table):
+    VersionedTable(spark, table.path).compact()
+    assert values(open_table(spark, table.path).vacuum(now=in_hours(169)), "deleted") == [True] * 6
+    assert len(data_files(table)) == 1
+
+
+def test_a_failed_delete_is_not_counted_and_is_tried_again(table):
+    table.compact()
+    with patch.object(OwnedFolder, "remove", return_value=False):
+        assert values(table.vacuum(now=in_hours(169)), "deleted") == [False] * 6
+    assert values(table.vacuum(now=in_hours(169)), "deleted") == [True] * 6
+
+
+def test_vacuum_lists_but_never_removes_the_files_of_another_run(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "_OWN", {})
     write_rows(f"{table.path}/data/segment=abandoned/part-0.parquet", [(99,)], "id bigint")
     later_run = VersionedTable(spark, table.path)
     later_run.compact()
@@ -192,6 +243,21 @@ def test_events_are_read_from_any_kind_of_table(spark, tmp_path):
         assert (tuple(found.columns), found.count()) == (STORED_COLUMNS, rows)
 
 
+def test_a_subfolder_named_data_hides_no_rows_but_uncommitted_ones_do_not_show(spark, tmp_path):
+    for file in ("plain/a.parquet", "plain/data/b.parquet", "new/data/segment=0/c.parquet"):
+        write_rows(tmp_path / file, [event()])
+    assert read_events(spark, str(tmp_path / "plain")).count() == 1
+    assert find_table(spark, str(tmp_path / "new")) is None
+
+
+def test_a_table_of_any_kind_is_described_by_its_path(spark, table, tmp_path):
+    table.compact()
+    assert describe_table(spark, table.path).collect() == [("versioned", "id", "bigint", 30, 0, 30)]
+    amounts = [(amount,) for amount in (0.0, -0.0, NAN, NAN, None)]
+    plain = write_rows(tmp_path / "plain.parquet", amounts, "`a.b` double")
+    assert describe_table(spark, plain).collect() == [("plain", "a.b", "double", 5, 1, 2)]
+
+
 def test_compacting_the_event_table_leaves_fewer_files(spark, data_dirs):
     counts = tables.table_compact(spark, data_dirs["odd"]).select("files_before", "files_after")
     [(before, after)] = counts.distinct().collect()

@@ -7,6 +7,8 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.java_gateway import JVMView
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -32,11 +34,8 @@ _AT_LAUNCH = {
 
 _TUNING_LOCK = threading.Lock()
 
-# What Delta Lake needs switched on. Its package must be on the class path as well.
-DELTA_SUPPORT = {
-    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
-    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
-}
+_DELTA_EXTENSION = "io.delta.sql.DeltaSparkSessionExtension"
+_DELTA_CATALOG = "org.apache.spark.sql.delta.catalog.DeltaCatalog"
 
 
 def build_session(
@@ -52,6 +51,27 @@ def build_session(
     return spark
 
 
+def has_delta_connector(jvm: JVMView) -> bool:
+    return jvm.org.apache.spark.util.Utils.classIsLoadable(_DELTA_EXTENSION)
+
+
+def connector_settings() -> dict[str, str]:
+    """The overrides that switch Delta Lake on, if its connector is on the class path.
+
+    A session must have them from its start, before any table can be looked at. This starts the
+    JVM, so its memory can then no longer be set.
+    """
+    SparkContext._ensure_initialized()
+    if not has_delta_connector(SparkContext._jvm):
+        return {}
+    given, catalog = SparkConf(), "spark.sql.catalog.spark_catalog"
+    extensions = [*given.get("spark.sql.extensions", "").split(","), _DELTA_EXTENSION]
+    return {
+        "spark.sql.extensions": ",".join(dict.fromkeys(filter(None, extensions))),
+        catalog: given.get(catalog, _DELTA_CATALOG),
+    }
+
+
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
     """Lend any session the tuning it lacks. A stream started meanwhile keeps its own copy."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
 from tillstream.scratch import cached
+from tillstream.session import has_delta_connector
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.snapshots import Batch
 from tillstream.storage import Storage
@@ -13,21 +14,40 @@ from tillstream.storage import Storage
 _TARGET_SIZE_SETTING = "spark.databricks.delta.optimize.maxFileSize"
 
 
+class MissingConnector(RuntimeError):
+    """A table needs a connector that is not on Spark's class path."""
+
+
+def is_delta_table(spark: SparkSession, path: str) -> bool:
+    return Storage(spark, path).exists(f"{path}/_delta_log")
+
+
 class DeltaTable:
     """The everyday operations of ``VersionedTable``, handed to the Delta connector."""
 
+    kind = "delta"
+
     def __init__(self, spark: SparkSession, path: str):
+        if not has_delta_connector(spark._jvm):
+            raise MissingConnector(
+                f"{path} is a Delta table, which only the Delta Lake connector can use: "
+                "start Spark with --packages io.delta:delta-spark_2.13:<version>"
+            )
         self.spark = spark
         self.path = path.rstrip("/")
         self._name = "delta.`{}`".format(self.path.replace("`", "``"))
         self._writers: set[str] = set()
 
     def exists(self) -> bool:
-        return Storage(self.spark, self.path).exists(f"{self.path}/_delta_log")
+        return is_delta_table(self.spark, self.path)
+
+    def latest_version(self) -> int:
+        return self.history(1).first()["version"]
 
     def read(self, version: int | None = None) -> DataFrame:
-        options = {} if version is None else {"versionAsOf": version}
-        return self.spark.read.load(self.path, format="delta", **options)
+        """The table as of ``version``, by default the current one. Later writes do not show."""
+        pinned = self.latest_version() if version is None else version
+        return self.spark.read.load(self.path, format="delta", versionAsOf=pinned)
 
     def history(self, limit: int = 10) -> DataFrame:
         return self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT {int(limit)}")

@@ -1,5 +1,6 @@
 """A versioned table with one current row per key."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
 from tillstream.sources.snapshots import Batch, Snapshot
-from tillstream.sources.versioned import ADDED_IN, VersionedTable, files_needed
+from tillstream.sources.versioned import ADDED_IN, VersionedTable
 
 DELETED = "is_deleted"
 _KEY_MARK = "is_key"
@@ -18,6 +19,13 @@ def key_columns(snapshot: Snapshot) -> list[str]:
     return [column["name"] for column in snapshot.columns if column["metadata"].get(_KEY_MARK)]
 
 
+def keyed_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in the form that a keyed table stores."""
+    if DELETED not in rows.columns:
+        rows = rows.withColumn(DELETED, F.lit(False))
+    return rows.select([F.col(c).alias(c, metadata={_KEY_MARK: c in keys}) for c in rows.columns])
+
+
 class KeyedTable(VersionedTable):
     """An upsert appends just the changed rows, and a read keeps the newest row of each key.
 
@@ -28,10 +36,7 @@ class KeyedTable(VersionedTable):
         self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
     ) -> Snapshot | None:
         """Insert or update one row per key. A true ``is_deleted`` removes the key instead."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        marked = (F.col(c).alias(c, metadata={_KEY_MARK: c in keys}) for c in rows.columns)
-        return self.append(rows.select(*marked), batch)
+        return self.append(keyed_by(rows, keys), batch)
 
     def read(
         self,
@@ -62,8 +67,9 @@ class KeyedTable(VersionedTable):
         newest = self._newest(super().read(current.version, with_added_in=True))
         types = dict(newest.dtypes)
         order = sorted(key_columns(current), key=lambda name: types[name] != "timestamp")
-        in_files = newest.repartitionByRange(files_needed(current.segments, target_bytes), *order)
-        return self._rewrite(current.segments, in_files.sortWithinPartitions(*order))
+        files = math.ceil(sum(segment.size_bytes for segment in current.segments) / target_bytes)
+        in_files = newest.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        return self._rewrite(current.segments, [in_files])
 
     def _newest(self, written: DataFrame) -> DataFrame:
         # A key has at most one row per version, so no key can be hot here.

@@ -1,9 +1,11 @@
 """Opening a table by its path alone."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schema import STORED_SCHEMA
-from tillstream.sources.delta import DeltaTable
+from tillstream.sources.delta import DeltaTable, is_delta_table
 from tillstream.sources.folders import empty_frame
 from tillstream.sources.keyed import KeyedTable, key_columns
 from tillstream.sources.versioned import VersionedTable
@@ -13,23 +15,48 @@ Table = VersionedTable | DeltaTable
 TABLE_FORMATS = ("parquet", "delta")
 
 
+@dataclass(frozen=True)
+class PlainTable:
+    """A Parquet file, or a folder of them. Subfolders count only if they are partitions."""
+
+    spark: SparkSession
+    path: str
+
+    kind = "plain"
+
+    def read(self) -> DataFrame:
+        """The columns of all its files, in the types they are stored in."""
+        return self.spark.read.parquet(self.path, mergeSchema=True)
+
+
 def open_table(spark: SparkSession, path: str, table_format: str | None = None) -> Table:
     """Open the table at ``path``. ``table_format`` chooses the kind of a table that is new."""
     if table_format not in (None, *TABLE_FORMATS):
         raise ValueError(f"the table format must be one of {', '.join(TABLE_FORMATS)}")
-    table, delta = VersionedTable(spark, path), DeltaTable(spark, path)
+    table = VersionedTable(spark, path)
     if table.exists():
         return KeyedTable(spark, path) if key_columns(table.snapshot()) else table
-    return delta if table_format == "delta" or delta.exists() else table
+    if table_format == "delta" or is_delta_table(spark, path):
+        return DeltaTable(spark, path)
+    return table
+
+
+def find_table(spark: SparkSession, path: str) -> Table | PlainTable | None:
+    """The table that ``path`` holds, of whatever kind; None if nothing was committed there."""
+    storage = Storage(spark, path)
+    if storage.is_file(path):
+        return PlainTable(spark, path)
+    if (table := open_table(spark, path)).exists():
+        return table
+    if not storage.exists(path):
+        return None
+    awaits_first_commit = storage.matches(f"{path}/data/segment=*") and not storage.data_files(path)
+    return None if awaits_first_commit else PlainTable(spark, path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """One fixed state of an event table of any kind, or of plain Parquet; empty if absent."""
-    storage = Storage(spark, path)
-    if not storage.is_file(path):
-        table = open_table(spark, path)
-        if table.exists():
-            return table.read()
-        if not storage.exists(path) or storage.exists(f"{path}/data"):
-            return empty_frame(spark, STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    table = find_table(spark, path)
+    if isinstance(table, PlainTable):
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
+    return table.read() if table else empty_frame(spark, STORED_SCHEMA)

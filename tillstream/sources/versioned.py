@@ -4,8 +4,8 @@ Spark writes each change to a new folder, ``data/segment=<name>``, and a note in
 then makes it visible. Nothing is overwritten, so readers never see half-written or doubled rows.
 """
 
-import math
-from collections.abc import Sequence
+import heapq
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -13,7 +13,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -27,6 +27,13 @@ from tillstream.storage import OwnedFolder, Storage, parquet_writer
 ADDED_IN = "added_in"
 _SEGMENT = "segment"
 
+# The most folders or files, at under 200 bytes each, whose names are broadcast.
+_BROADCAST_NAMES = 100_000
+
+# The folders that this run wrote, by segment, and when it replaced those of each table.
+_OWN: dict[str, OwnedFolder] = {}
+_REPLACED_AT: dict[str, dict[str, datetime]] = {}
+
 
 class UnknownVersion(LookupError):
     """The table does not have the version that was asked for."""
@@ -38,17 +45,21 @@ class VersionedTable:
     Methods that write return the new snapshot, or None if they changed nothing.
     """
 
+    kind = "versioned"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._data = f"{self.path}/data"
         self._storage = Storage(spark, self.path)
         self._snapshots = SnapshotFolder(spark, f"{self.path}/versions")
-        self._own: dict[str, OwnedFolder] = {}
-        self._replaced_at: dict[str, datetime] = {}
+        self._replaced_at = _REPLACED_AT.setdefault(self.path, {})
 
     def exists(self) -> bool:
-        return self._snapshots.latest_version() >= 0
+        return self.latest_version() >= 0
+
+    def latest_version(self) -> int:
+        return self._snapshots.latest_version()
 
     def snapshot(self) -> Snapshot:
         return self._snapshots.load(self._snapshots.latest_version())
@@ -115,10 +126,10 @@ class VersionedTable:
         A repeated ``batch`` is still computed, as a stream with state requires, and then discarded.
         """
         _widen(self.snapshot().columns, rows.schema)
-        segment = self._write(rows)
-        if skip_empty and segment is None:
+        written = self._write(rows)
+        if skip_empty and not written:
             return None
-        return self._commit("append", rows.schema, segment, batch=batch)
+        return self._commit("append", rows.schema, written, batch=batch)
 
     def append_each(self, parts: Sequence[DataFrame], rows_per_file: int | None = None) -> None:
         """Add each part as a version of its own, in order. They are written side by side."""
@@ -135,19 +146,32 @@ class VersionedTable:
         """Make ``rows`` the whole table, as one version."""
         return self._commit("replace", rows.schema, self._write(rows), batch=batch)
 
+    def keep_only(
+        self, state: Snapshot, wanted: Callable[[DataFrame], DataFrame]
+    ) -> Snapshot | None:
+        """Of the rows in ``state``, drop those that ``wanted`` leaves out. Later appends stay."""
+        rows = _with_added_in(self._scan(state, state.segments), state.segments)
+        return self._rewrite(state.segments, [wanted(rows)], "delete")
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot | None:
-        """Rewrite small files as few large ones. The replaced files stay until a vacuum.
+        """Merge files until no two fit the target together. The replaced ones stay until a vacuum.
 
-        Folders that are already well filled are left alone, so the cost follows what was
-        appended since the last compaction and not the size of the table.
+        Folders are rewritten whole. Those of mostly small files come first, and a well filled one
+        is touched only if it holds one of the two smallest files that are then left. So the cost
+        follows what was appended since the last compaction, and not the size of the table.
         """
-        current = self.snapshot()
-        small = [s for s in current.segments if s.size_bytes < target_bytes * max(1, s.files / 2)]
-        files = files_needed(small, target_bytes)
-        if sum(segment.files for segment in small) <= files:
-            return None
-        rows = _with_added_in(self._scan(current, small), small)
-        return self._rewrite(small, _merge_splits(rows, files))
+        compacted = None
+        while (current := self.snapshot()).files > 1:
+            chosen = [s for s in current.segments if 2 * s.size_bytes <= target_bytes * s.files]
+            if sum(segment.files for segment in chosen) < 2:
+                chosen = self._holding_a_fitting_pair(current.segments, target_bytes)
+            if not (merged := chosen and self._merge(current, chosen, target_bytes)):
+                break
+            compacted = merged
+            if merged.version > current.version + 1:
+                # Another writer is at work, and its files are for the next call.
+                break
+        return compacted
 
     def vacuum(
         self,
@@ -158,7 +182,7 @@ class VersionedTable:
     ) -> DataFrame:
         """List the files that have been unused for longer than the retention, and delete some.
 
-        Only files that this object both wrote and replaced are deleted; they have ``deleted``
+        Only files that this run both wrote and replaced are deleted; they have ``deleted``
         set. Files left by other runs are listed for the storage's own tools to remove.
         """
         if retention_hours < 0:
@@ -180,12 +204,16 @@ class VersionedTable:
         return due.withColumn("deleted", segment.isin(removed))
 
     def remove_replaced(self, cutoff: datetime) -> list[str]:
-        """Remove the folders that this object wrote and then replaced before ``cutoff``."""
+        """Remove what this run wrote and replaced before ``cutoff``, and name what is gone."""
         due = [name for name, since in list(self._replaced_at.items()) if since < cutoff]
-        for name in due:
-            self._own.pop(name).remove()
-            del self._replaced_at[name]
-        return due
+        gone = [name for name in due if (folder := _OWN.get(name)) and folder.remove()]
+        for name in gone:
+            self._replaced_at.pop(name, None)
+            _OWN.pop(name, None)
+        return gone
+
+    def _folder(self, segment: Segment) -> str:
+        return f"{self._data}/{_SEGMENT}={segment.name}"
 
     def _scan(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame:
         """Rows with their ``segment`` and, in rewritten files only, their ``added_in``."""
@@ -193,68 +221,119 @@ class VersionedTable:
         schema.add(ADDED_IN, "long").add(_SEGMENT, "string")
         if not segments:
             return empty_frame(self.spark, schema)
-        folders = [f"{self._data}/{_SEGMENT}={segment.name}" for segment in segments]
-        return self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
-
-    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> Segment | None:
-        """Write rows to a new folder that no version names yet; None if there are none."""
-        folder = OwnedFolder(self.spark, self._data, f"{_SEGMENT}=")
-        file_limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        parquet_writer(rows).options(**file_limit).parquet(folder.path)
-        # Only the files' footers are read for this.
-        row_count = self.spark.read.schema(rows.schema).parquet(folder.path).count()
-        if not row_count:
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*map(self._folder, segments))
+
+    def _holding_a_fitting_pair(self, segments: list[Segment], target_bytes: int) -> list[Segment]:
+        """The segments of the two smallest files, if these fit the target together."""
+        folders = list(map(self._folder, segments))
+        listing = self.spark.read.load(folders, format="binaryFile", basePath=self._data)
+        names, sizes = zip(*listing.select(_SEGMENT, "length").orderBy("length", _SEGMENT).take(2))
+        return [s for s in segments if s.name in names and sum(sizes) <= target_bytes]
+
+    def _merge(self, current: Snapshot, old: list[Segment], target_bytes: int) -> Snapshot | None:
+        """Pack the files of some segments into groups, and rewrite each group as one file."""
+        sizes = {}
+        for segment in old:
+            sizes |= self._storage.data_files(self._folder(segment))
+        groups = pack_files(sizes, target_bytes)
+        rows = self._scan(current, old)
+        if len(groups) == 1:
+            return self._rewrite(old, [_with_added_in(rows, old).coalesce(1)])
+
+        place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+        group_of = {name: number for number, group in enumerate(groups) for name in group}
+        rows = _with_added_in(rows.withColumns(place), old)
+        rows = _with_number(rows, "_file", "_group", group_of)
+
+        def in_files(wanted: Column, files: int) -> DataFrame:
+            grouped = rows.where(wanted).repartitionById(files, F.col("_group").cast("int"))
+            return grouped.sortWithinPartitions(ADDED_IN, *place).drop("_group", *place)
+
+        # The emptiest file gets a folder of its own, so that topping it up rewrites no other.
+        emptiest = F.col("_group") == 0
+        return self._rewrite(old, [in_files(~emptiest, len(groups) - 1), in_files(emptiest, 1)])
+
+    def _write(self, rows: DataFrame, rows_per_file: int | None = None) -> list[Segment]:
+        """Write rows to a new folder that no version names yet. No rows give no segment."""
+        folder, written = OwnedFolder(self.spark, self._data, f"{_SEGMENT}="), Observation()
+        file_limit = {} if rows_per_file is None else {"maxRecordsPerFile": rows_per_file}
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        parquet_writer(counted).options(**file_limit).parquet(folder.path)
+        if not (row_count := written.get["rows"]):
             folder.remove()
-            return None
-        self._own[folder.token] = folder
-        return Segment(folder.token, row_count, *self._storage.usage(folder.path))
+            return []
+        _OWN[folder.token] = folder
+        return [Segment(folder.token, row_count, *self._storage.usage(folder.path))]
 
-    def _rewrite(self, old: Sequence[Segment], rows: DataFrame) -> Snapshot | None:
-        """Swap segments for ``rows``, which were read from them along with ``added_in``."""
-        return self._commit("compact", rows.drop(ADDED_IN).schema, self._write(rows), rewritten=old)
+    def _rewrite(
+        self, old: Sequence[Segment], parts: Sequence[DataFrame], op_name: str = "compact"
+    ) -> Snapshot | None:
+        """Swap segments for rows read from them along with ``added_in``, a file per partition."""
+        written = [segment for rows in parts for segment in self._write(rows, rows_per_file=0)]
+        return self._commit(op_name, parts[0].drop(ADDED_IN).schema, written, rewritten=old)
 
     def _commit(
         self,
         op_name: str,
         schema: StructType,
-        segment: Segment | None,
+        written: Sequence[Segment],
         *,
         batch: Batch | None = None,
         rewritten: Sequence[Segment] = (),
     ) -> Snapshot | None:
-        """Publish a written segment, unless a repeat or another compaction made it needless."""
+        """Publish written segments, unless a repeat or another compaction made them needless."""
         while True:
             current = self.snapshot()
             if (batch and current.has_applied(batch)) or set(rewritten) - set(current.segments):
-                if segment:
-                    self._own.pop(segment.name).remove()
+                for segment in written:
+                    _OWN.pop(segment.name).remove()
                 return None
-            proposed = _next_snapshot(current, op_name, schema, segment, batch, rewritten)
+            proposed = _next_snapshot(current, op_name, schema, written, batch, rewritten)
             if self._snapshots.publish(proposed):
                 break
         for old in proposed.removed:
-            if old.name in self._own:
+            if old.name in _OWN:
                 self._replaced_at[old.name] = datetime.fromisoformat(proposed.committed_at)
         return proposed
 
 
-def _with_added_in(rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
-    """Fill in ``added_in`` for appended rows, which were written before their version was known.
+def pack_files(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
+    """Groups of files, emptiest first, of which no two fit the target together.
 
-    The lookup has one row per folder and is smaller than the note it came from.
+    A file joins the emptiest group if it fits there. That is mostly the newest, so files stay with
+    their neighbours in time, and time filters still skip most of a merged file.
     """
-    names = pa.array([segment.name for segment in segments], pa.string())
-    versions = pa.array([segment.last_version for segment in segments], pa.int64())
-    lookup = rows.sparkSession.createDataFrame(pa.table({_SEGMENT: names, "_version": versions}))
-    joined = rows.join(F.broadcast(lookup), _SEGMENT, "left")
+    groups: list[tuple[int, list[str]]] = []
+    for name, size in sizes.items():
+        fits = groups and groups[0][0] + size <= target_bytes
+        filled, names = heapq.heappop(groups) if fits else (0, [])
+        names.append(name)
+        heapq.heappush(groups, (filled + size, names))
+    return [names for _, names in sorted(groups)]
+
+
+def _with_added_in(rows: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+    """Fill in ``added_in`` for appended rows, which were written before their version was known."""
+    versions = {segment.name: segment.last_version for segment in segments}
+    joined = _with_number(rows, _SEGMENT, "_version", versions)
     return joined.withColumn(ADDED_IN, F.coalesce(ADDED_IN, "_version")).drop(_SEGMENT, "_version")
 
 
+def _with_number(rows: DataFrame, name: str, column: str, numbers: dict[str, int]) -> DataFrame:
+    """Add ``column``: the number of the folder or file in the column ``name``."""
+    schema = pa.schema({name: pa.string(), column: pa.int64()})
+    listed = pa.table([list(numbers), list(numbers.values())], schema=schema)
+    lookup = rows.sparkSession.createDataFrame(listed)
+    is_small = len(numbers) <= _BROADCAST_NAMES
+    return rows.join(F.broadcast(lookup) if is_small else lookup, name, "left")
+
+
 def _next_snapshot(
     current: Snapshot,
     op_name: str,
     schema: StructType,
-    segment: Segment | None,
+    written: Sequence[Segment],
     batch: Batch | None,
     rewritten: Sequence[Segment],
 ) -> Snapshot:
@@ -263,7 +342,7 @@ def _next_snapshot(
     removed = current.segments if replacing else list(rewritten)
     first = min((old.first_version for old in rewritten), default=version)
     last = max((old.last_version for old in rewritten), default=version)
-    added = [replace(segment, first_version=first, last_version=last)] if segment else []
+    added = [replace(segment, first_version=first, last_version=last) for segment in written]
     loses_rows = replacing or sum(s.rows for s in removed) > sum(s.rows for s in added)
     gone = set(removed)
     return Snapshot(
@@ -292,19 +371,3 @@ def _widen(columns: list[dict], incoming: StructType) -> list[dict]:
                 f"not {field.dataType.simpleString()}"
             )
     return list(merged.values())
-
-
-def files_needed(segments: Sequence[Segment], target_bytes: int) -> int:
-    return math.ceil(sum(segment.size_bytes for segment in segments) / target_bytes)
-
-
-def _merge_splits(rows: DataFrame, files: int) -> DataFrame:
-    """Give each output file as many of the scan's splits as fit it.
-
-    That takes no shuffle and keeps rows near their neighbours in time, so that time filters
-    still skip most of a file. Only splits that are themselves too large must be shuffled.
-    """
-    splits = rows.rdd.getNumPartitions()
-    if splits < files:
-        return rows.repartition(files)
-    return rows.coalesce(math.ceil(splits / (splits // files)))

@@ -51,6 +51,12 @@ class Storage:
         markers = int(self.exists(f"{folder}/_SUCCESS"))
         return summary.getFileCount() - markers, summary.getLength()
 
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The size of each data file directly inside a folder, by name."""
+        files = (entry for entry in self._files.listStatus(self._path(folder)) if entry.isFile())
+        sizes = sorted((file.getPath().getName(), file.getLen()) for file in files)
+        return {name: size for name, size in sizes if name[0] not in "._"}
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -102,9 +108,15 @@ class OwnedFolder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename something inside the folder."""
+        self.hand_over(name, self / new_name)
+
+    def hand_over(self, name: str, path: str) -> None:
+        """Move something out of the folder, to a path that must not exist yet."""
         storage = self._storage
-        if not storage._files.rename(storage._path(self / name), storage._path(self / new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        if not storage._files.rename(storage._path(self / name), storage._path(path)):
+            raise OSError(f"could not move {self / name} to {path}")
 
-    def remove(self) -> None:
+    def remove(self) -> bool:
+        """Return whether the folder is gone."""
         self._storage._files.delete(self._storage._path(self.path), True)
+        return not self._storage.exists(self.path)
