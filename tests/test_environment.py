@@ -1,19 +1,22 @@
 """Settings, the shared folder, and what is handed to the Kafka and Delta connectors."""
 
 import json
+from collections import defaultdict
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import NOON, frame, message, records, write_rows
 from tillstream.scratch import materialize, shared_folder, temporary_workspaces, workspace
-from tillstream.session import TUNING
+from tillstream.session import TUNING, connector_settings
 from tillstream.settings import MissingSetting, Settings
-from tillstream.sources.delta import DeltaTable
+from tillstream.sources.delta import DeltaTable, MissingConnector
 from tillstream.sources.folders import stream_files
 from tillstream.sources.snapshots import Batch
-from tillstream.sources.tables import open_table
+from tillstream.sources.tables import open_table, read_events
 from tillstream.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tillstream.storage import OwnedFolder
 from tillstream.streaming.batches import AVAILABLE_NOW, start_batches
@@ -84,12 +87,45 @@ def test_a_source_names_either_brokers_or_files(spark):
     assert expected.items() <= topic.read_options("latest").items()
 
 
-def test_kafka_is_read_from_the_saved_offsets_and_elsewhere_from_the_start(spark):
+def test_kafka_is_read_in_the_partitions_that_it_has_now(spark):
     session = MagicMock()
+    kafka = session._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda topic, number: number
+    client = kafka.clients.consumer.KafkaConsumer.return_value
+    client.beginningOffsets = lambda numbers: dict.fromkeys(numbers, 2**40 - 5)
+    client.endOffsets = lambda numbers: dict.fromkeys(numbers, 2**40 + 2)
+    topic = KafkaTopic(session, "one:9092", "shop")
     saved = frame(spark, [(1, 2**40)], "partition_id int, next_offset bigint")
-    KafkaTopic(session, "one:9092", "shop").read_from(saved)
-    start = json.loads(session.read.load.call_args.kwargs["startingOffsets"])
-    assert start == {"shop": {"0": -2, "1": 2**40, "2": -2}}
+
+    for count in (2, 5):
+        found = [MagicMock(**{"partition.return_value": number}) for number in range(count)]
+        client.partitionsFor.return_value = found
+        topic.read_from(saved)
+        options = session.read.load.call_args.kwargs
+        starts = dict.fromkeys(map(str, range(count)), -2) | {"1": 2**40}
+        assert json.loads(options["startingOffsets"]) == {"shop": starts}
+        assert json.loads(options["assign"]) == {"shop": list(range(count))}
+        assert topic.count_from({1: 2**40}) == 7 * (count - 1) + 2
+    assert "subscribe" not in options and client.close.call_count == 4
+
+
+def test_kafka_is_handed_each_key_in_order_and_a_hot_key_in_waves(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.topics.WAVE_MESSAGES", 100)
+    handed, senders = defaultdict(list), []
+
+    def send(writer, **options):
+        tasks = defaultdict(set)
+        for row in records(writer._df.withColumn("task", F.spark_partition_id())):
+            handed[row["key"]].append(int(row["value"]))
+            tasks[row["key"]].add(row["task"])
+        senders.append(max(map(len, tasks.values())))
+
+    monkeypatch.setattr(DataFrameWriter, "save", send)
+    rows = [(b"hot" if n % 2 else b"%d" % (n % 20), b"%d" % n, 1, n) for n in range(600)]
+    outgoing = frame(spark, rows, "msg_key binary, msg_value binary, run_id int, sequence_no int")
+    KafkaTopic(spark, "one:9092").write(outgoing.repartition(5))
+    assert senders == [1, 1, 1] and sum(map(len, handed.values())) == 600
+    assert all(numbers == sorted(numbers) for numbers in handed.values())
 
 
 def test_kafka_records_are_translated_both_ways(spark):
@@ -106,9 +142,27 @@ def test_kafka_records_are_translated_both_ways(spark):
     assert sent == {"key": b"k", "value": b"v", "headers": headers}
 
 
-def test_a_delta_table_is_recognised_by_its_log(spark, tmp_path):
+def test_a_delta_table_is_recognised_by_its_log_and_never_read_as_files(spark, tmp_path):
     (tmp_path / "_delta_log").mkdir()
-    assert isinstance(open_table(spark, str(tmp_path)), DeltaTable)
+    write_rows(tmp_path / "part-0.parquet", [])
+    with pytest.raises(MissingConnector, match="--packages"):
+        read_events(spark, str(tmp_path))
+    with patch("tillstream.sources.delta.has_delta_connector"):
+        assert isinstance(open_table(spark, str(tmp_path)), DeltaTable)
+
+
+def test_delta_is_switched_on_wherever_its_connector_is_present(spark):
+    assert connector_settings() == {}
+    with patch("tillstream.session.has_delta_connector"):
+        assert all("Delta" in value for value in connector_settings().values())
+        assert len(connector_settings()) == 2
+
+
+def test_a_delta_table_is_read_at_one_pinned_version():
+    session = MagicMock()
+    session.sql.return_value.first.return_value = {"version": 7}
+    DeltaTable(session, "/lake/events").read()
+    session.read.load.assert_called_once_with("/lake/events", format="delta", versionAsOf=7)
 
 
 def test_delta_gets_idempotent_appends_versions_and_upkeep():

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import (
     NOON,
+    at,
     event,
     frame,
     message,
@@ -21,7 +22,7 @@ from tillstream.operators.consuming import MAX_FILTERED_POSITIONS, messages_from
 from tillstream.operators.publishing import offer_payloads, offer_stored_events
 from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources.datasets import SCHEMAS
-from tillstream.sources.topics import FileTopic
+from tillstream.sources.topics import FileTopic, OffsetConflict
 
 
 @pytest.fixture
@@ -67,11 +68,35 @@ def test_invalid_stored_events_are_set_aside(spark, topic):
     assert topic.read().count() == 2
 
 
+def test_republished_events_get_positions_of_their_own_in_order_of_time(spark, topic):
+    events = [event(event_id=f"evt-{n // 3}", kafka_ts=at(seconds=n // 3)) for n in range(600)]
+    publish_valid(offer_stored_events(frame(spark, events).repartition(3), first_no=10), topic)
+    sent = records(topic.read().orderBy("msg_offset"))
+    assert [row["msg_offset"] for row in sent] == list(range(10, 610))
+    assert [json.loads(m["msg_value"])["event_id"] for m in sent] == [e["event_id"] for e in events]
+
+
+@pytest.mark.parametrize("numbers", [[3, 20], [10], [11, 11]])
+def test_messages_that_a_reader_would_miss_are_refused(spark, topic, tmp_path, numbers):
+    def publish(*draft_ids):
+        drafts = [draft(number, 1) for number in draft_ids]
+        publish_drafts(frame(spark, drafts, SCHEMAS["event_drafts"]), topic.path)
+
+    group = ReaderGroup(topic, "readers", str(tmp_path / "positions"))
+    publish(9, 10)
+    assert group.consume(str(tmp_path / "first")).count() == 2
+    with pytest.raises(OffsetConflict):
+        publish(*numbers)
+    publish(11)
+    assert values(group.consume(str(tmp_path / "second")), "msg_offset") == [11]
+    assert topic.read().count() == 3
+
+
 def test_inspection_flags_unreadable_messages_and_carries_on(spark, tmp_path):
     # Made-up values, most of them damaged on purpose.
     statuses = {None: "no_value", b"\xc3(": "bad_utf8"}
     statuses |= dict.fromkeys([" NaN ", "null", "[1]"], "json")
-    statuses |= dict.fromkeys(["", " ", "{", "ping", "1, 2"], "bad_json")
+    statuses |= dict.fromkeys(["", " ", "{", "ping", "1, 2", "404] not found"], "bad_json")
     rows = [message(offset, value) for offset, value in enumerate(statuses)]
     path = write_rows(tmp_path / "log.parquet", [*rows, message(0, topic="other")], MESSAGE_SCHEMA)
     assert values(inspect(spark, path).orderBy("msg_offset"), "status") == list(statuses.values())

@@ -22,6 +22,23 @@ def inspect(spark: SparkSession, source: str | None = None, topic: str | None =
     return inspect_messages(open_topic(spark, settings.source, settings.topic).read())
 
 
+def consume(
+    spark: SparkSession,
+    output_path: str,
+    positions_path: str,
+    source: str | None = None,
+    topic: str | None = None,
+    group_id: str | None = None,
+) -> DataFrame:
+    """Read what is new to a group, in whatever partitions the topic has now.
+
+    The source, the topic and the group default to the environment's.
+    """
+    settings = Settings.resolve(source=source, topic=topic, group_id=group_id)
+    opened = open_topic(spark, settings.source, settings.topic)
+    return ReaderGroup(opened, settings.group_id, positions_path).consume(output_path)
+
+
 class ReaderGroup:
     """A named reader of a topic, whose positions are kept in a table that groups can share."""
 

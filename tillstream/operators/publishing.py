@@ -11,6 +11,7 @@ from tillstream.functions.ids import MAX_KEY, format_id, integer_key
 from tillstream.functions.money import round_to_cents
 from tillstream.functions.payloads import encode_json, evaluate_once
 from tillstream.functions.times import format_iso_time
+from tillstream.operators.ordered import with_blocks, with_preceding
 from tillstream.operators.validation import validate_payloads, validate_records
 from tillstream.schema import EVENT_ID_PREFIX, PRODUCT_ID_PREFIX
 
@@ -49,10 +50,16 @@ def offer_payloads(payloads: DataFrame) -> DataFrame:
     return _offer(judged, text, F.col("payload_id"))
 
 
-def offer_stored_events(events: DataFrame, run_id: int = 0) -> DataFrame:
-    """Events are numbered by their first message time, so readers can restore that order."""
-    shaped = events.withColumns({"timestamp": format_iso_time("event_ts"), "run_id": F.lit(run_id)})
-    return _offer(validate_records(shaped), encode_json(), F.unix_micros("kafka_ts"))
+def offer_stored_events(events: DataFrame, run_id: int = 0, first_no: int = 0) -> DataFrame:
+    """Events are numbered from ``first_no`` in the order of their message times, repeats too."""
+    order = ["kafka_ts", F.xxhash64(*events.columns)]
+    in_blocks = with_blocks(events, F.coalesce(F.unix_micros("kafka_ts"), F.lit(-(2**63))))
+    counted = with_preceding(in_blocks, "_earlier", F.sum, F.lit(1).cast("bigint"), order=order)
+    shaped = counted.withColumns(
+        {"timestamp": format_iso_time("event_ts"), "run_id": F.lit(run_id)}
+    )
+    number = F.coalesce("_earlier", F.lit(0)) + first_no
+    return _offer(validate_records(shaped), encode_json(), number).drop("_earlier")
 
 
 def _offer(judged: DataFrame, text: Column, sequence_no: Column) -> DataFrame:

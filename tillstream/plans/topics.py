@@ -1,16 +1,25 @@
 """Looking into the message log: its contents, its partitions, its readers and its quality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.jobs.consume import ReaderGroup, inspect
+from tillstream.functions.times import instant
+from tillstream.jobs.consume import ReaderGroup, consume, inspect
 from tillstream.operators import quality, topic_health
 from tillstream.operators.consuming import reader_lag, saved_positions
 from tillstream.operators.skew import join_lookup
 from tillstream.schema import DEFAULT_TOPIC, POSITION_COLUMNS
-from tillstream.scratch import workspace
+from tillstream.scratch import materialize, workspace
 from tillstream.settings import DEFAULT_GROUP
 from tillstream.sources.datasets import load, recorded_topic, table_path
+from tillstream.sources.replay import Replay, in_log_order
+
+# When a reader of the growing topic makes each run but the last.
+EARLY_RUNS = (datetime(2025, 4, 3, 17, tzinfo=UTC), datetime(2025, 4, 9, 17, tzinfo=UTC))
 
 
 def inspect_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,31 @@ def consume_from_saved_offsets(
     return join_lookup(read.select(*POSITION_COLUMNS, "payload"), saved, ["partition_id"])
 
 
+def consume_growing_topic(
+    spark: SparkSession, data_dir: str, early_runs: Sequence[datetime] = EARLY_RUNS
+) -> DataFrame:
+    """Which run of a new reader group reads each message, as the topic gains partitions.
+
+    Each run finds a further equal share of the partitions, and the messages sent until then.
+    """
+    messages, runs = recorded_topic(spark, data_dir).read(), len(early_runs) + 1
+    sent_in = sum((F.col("msg_ts") >= instant(moment)).cast("int") for moment in early_runs)
+    earlier = F.row_number().over(Window.orderBy("partition_id")) - 1
+    added_in = F.floor(earlier * runs / F.count("*").over(Window.partitionBy()))
+    partitions = materialize(messages.groupBy("partition_id").count().withColumn("added", added_in))
+    placed = join_lookup(
+        in_log_order(messages, sent_in, runs), partitions, ["partition_id"], load="count"
+    )
+    folder, reads = workspace(spark, "consume"), []
+    with Replay(placed, F.greatest("instalment", "added"), runs, messages.columns) as replay:
+        for number in replay:
+            paths = folder / f"run_{number}", folder / "positions"
+            read = consume(spark, *paths, replay.inbox, DEFAULT_TOPIC, DEFAULT_GROUP)
+            run_no = F.lit(number + 1).alias("run_no")
+            reads.append(read.select(*POSITION_COLUMNS, run_no, "payload"))
+    return reduce(DataFrame.unionByName, reads)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader group is behind in each partition, and how many offsets it missed."""
     messages = load(spark, data_dir, "topic_messages")

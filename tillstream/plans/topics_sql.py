@@ -122,3 +122,17 @@ SELECT partition_id,
        count(*) AS messages, count(DISTINCT user_id) AS users
 FROM {PARSED_MESSAGES} WHERE kept GROUP BY ALL
 """
+
+MESSAGES_BY_RUN = f"""
+WITH partitions AS (
+    SELECT partition_id, row_number() OVER (ORDER BY partition_id) AS place, count(*) OVER () AS n,
+           max(msg_offset) FILTER (msg_ts < TIMESTAMPTZ '2025-04-03 17:00:00+00') AS first_end,
+           max(msg_offset) FILTER (msg_ts < TIMESTAMPTZ '2025-04-09 17:00:00+00') AS second_end
+    FROM {MESSAGES} GROUP BY partition_id
+)
+SELECT partition_id, msg_offset,
+       CASE WHEN place <= ceil(n / 3) AND msg_offset <= first_end THEN 1
+            WHEN place <= ceil(2 * n / 3) AND msg_offset <= second_end THEN 2 ELSE 3 END AS run_no,
+       payload
+FROM {MESSAGES} JOIN partitions USING (partition_id)
+"""

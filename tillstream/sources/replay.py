@@ -5,7 +5,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.scratch import workspace
+from tillstream.operators.consuming import PARTITION
+from tillstream.operators.skew import join_lookup
+from tillstream.scratch import materialize, workspace
 from tillstream.sources.folders import empty_frame, stream_files
 from tillstream.storage import Storage, parquet_writer
 
@@ -23,6 +25,20 @@ def equal_stretches(rows: DataFrame, moment: str, count: int) -> Column:
     return sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
+def in_log_order(messages: DataFrame, stretch: Column, count: int) -> DataFrame:
+    """Add ``instalment``: the least ``stretch`` of a message and those after it in its partition.
+
+    Message times follow offsets only roughly, but a log never shows an offset before a lower one.
+    """
+    ends = (F.max(F.when(stretch <= number, F.col("msg_offset"))) for number in range(count - 1))
+    limits = materialize(
+        messages.groupBy(*PARTITION).agg(F.array(*ends).alias("ends"), F.count("*").alias("rows"))
+    )
+    passed = F.filter("ends", lambda end: end.isNull() | (end < F.col("msg_offset")))
+    placed = join_lookup(messages, limits, PARTITION, load="rows")
+    return placed.select(*messages.columns, F.size(passed).alias("instalment"))
+
+
 class Replay:
     """All of a table's rows, unchanged, arriving in an inbox folder one instalment at a time.
 

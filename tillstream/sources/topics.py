@@ -5,21 +5,34 @@ columns ``msg_key``, ``msg_value``, ``run_id`` and ``sequence_no``, the sender's
 """
 
 import json
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.ids import count_ids, id_bits, id_word
 from tillstream.operators.consuming import end_positions, messages_from
 from tillstream.schema import DEFAULT_TOPIC, MESSAGE_SCHEMA
+from tillstream.scratch import materialize, save, workspace
 from tillstream.settings import DEFAULT_PARTITIONS
 from tillstream.sources.folders import stream_files
 from tillstream.sources.versioned import VersionedTable
-from tillstream.storage import Storage, parquet_writer
+from tillstream.storage import OwnedFolder, Storage
 
 Start = Literal["earliest", "latest"]
 
+# By default, a backlog is worked off in micro-batches of at most this size.
+BATCH_FILES = 10_000
+BATCH_MESSAGES = 100_000_000
+
+# About the most messages of one key that one task sorts and sends.
+WAVE_MESSAGES = 5_000_000
+
 # The offset by which the Kafka connector means a partition's first retained message.
 _EARLIEST_OFFSET = -2
 
@@ -35,6 +48,10 @@ _KAFKA_NAMES = {
 }
 
 
+class OffsetConflict(ValueError):
+    """Messages would share a position, or land where readers have already passed."""
+
+
 @dataclass(frozen=True)
 class FileTopic:
     """A topic recorded in a Parquet file or folder, possibly along with other topics.
@@ -58,9 +75,19 @@ class FileTopic:
         """The messages from each partition's ``next_offset`` on, or from its start without one."""
         return messages_from(self.read(), positions)
 
+    def end_offsets(self) -> dict[int, int]:
+        """For each partition, the offset that follows its last message."""
+        return dict(end_positions(self.read()).drop("topic").collect())
+
+    def count_from(self, offsets: Mapping[int, int]) -> int:
+        """How many messages a reader at these offsets has yet to read."""
+        positions = positions_frame(self.spark, offsets).withColumn("topic", F.lit(self.name))
+        return self.read_from(positions).count()
+
     def stream(self, checkpoint: str, start: Start) -> DataFrame:
         """Messages as they arrive. ``start`` matters only while the checkpoint is new."""
-        messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, self.batch_limit)
+        limit = self.batch_limit or BATCH_FILES
+        messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, limit)
         messages = messages.where(F.col("topic") == self.name)
         backlog_end = VersionedTable(self.spark, f"{checkpoint}/backlog_end")
         if start == "latest" and not backlog_end.exists():
@@ -69,7 +96,11 @@ class FileTopic:
         return messages_from(messages, backlog_end.read()) if backlog_end.exists() else messages
 
     def write(self, outgoing: DataFrame) -> None:
-        """Append messages. With no broker to assign offsets, ``sequence_no`` serves as one."""
+        """Append all the messages or none. There must be only one writer at a time.
+
+        With no broker to assign offsets, ``sequence_no`` serves as one. Numbers that repeat, or
+        that do not lie beyond the topic's end, are refused, since readers would miss them.
+        """
         messages = outgoing.select(
             "msg_key",
             "msg_value",
@@ -80,7 +111,25 @@ class FileTopic:
             F.lit(0).alias("ts_type"),
             F.col("run_id").cast("bigint"),
         )
-        parquet_writer(messages).mode("append").parquet(self.path)
+        is_new = not Storage(self.spark, self.path).exists(self.path)
+        end = None if is_new else max(self.end_offsets().values(), default=None)
+        # Readers skip names that start with an underscore.
+        with OwnedFolder(self.spark, self.path, "_unsent-") as unsent:
+            _check_offsets(save(messages, unsent / "messages"), end)
+            unsent.hand_over("messages", f"{self.path}/{unsent.token}")
+
+
+def _check_offsets(messages: DataFrame, end: int | None) -> None:
+    words = messages.groupBy(id_word("msg_offset")).agg(
+        F.count("*").alias("rows"),
+        id_bits("msg_offset").alias("bits"),
+        F.min("msg_offset").alias("first"),
+    )
+    rows, distinct, first = words.agg(F.sum("rows"), count_ids("bits"), F.min("first")).first()
+    if rows and distinct < rows:
+        raise OffsetConflict(f"{rows} messages have only {distinct} different numbers")
+    if rows and end is not None and first < end:
+        raise OffsetConflict(f"messages must be numbered from {end} on, not from {first}")
 
 
 @dataclass(frozen=True)
@@ -93,7 +142,6 @@ class KafkaTopic:
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
-    partitions: int = DEFAULT_PARTITIONS
     batch_limit: int | None = None
 
     def read_options(self, start: str) -> dict[str, str]:
@@ -112,37 +160,86 @@ class KafkaTopic:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options("earliest")))
 
     def read_from(self, positions: DataFrame) -> DataFrame:
-        """The messages from each partition's ``next_offset`` on, or from its start without one.
-
-        The connector needs every partition named, and fails if ``partitions`` is not their number.
-        """
-        offsets = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
-        offsets.update(positions.select("partition_id", "next_offset").collect())
+        """The messages from each partition's ``next_offset`` on, or from its start without one."""
+        saved = dict(positions.select("partition_id", "next_offset").collect())
+        offsets = {number: saved.get(number, _EARLIEST_OFFSET) for number in self._retained()}
         options = self.read_options(json.dumps({self.name: offsets}))
+        # Naming the partitions leaves one that is added meanwhile to the next read.
+        options["assign"] = json.dumps({options.pop("subscribe"): list(offsets)})
         return from_kafka(self.spark.read.load(format="kafka", **options))
 
+    def end_offsets(self) -> dict[int, int]:
+        """For each partition, the offset that follows its last message."""
+        return {number: held.stop for number, held in self._retained().items()}
+
+    def count_from(self, offsets: Mapping[int, int]) -> int:
+        """How many retained offsets a reader at these has yet to pass."""
+        return sum(
+            len(range(max(held.start, offsets.get(number, 0)), held.stop))
+            for number, held in self._retained().items()
+        )
+
     def stream(self, checkpoint: str, start: Start) -> DataFrame:
         """Messages as they arrive. The connector itself records its start in the checkpoint."""
         options = self.read_options(start)
-        if self.batch_limit:
-            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+        options["maxOffsetsPerTrigger"] = str(self.batch_limit or BATCH_MESSAGES)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def write(self, outgoing: DataFrame) -> None:
-        """Send messages at least once. A failed delivery fails the job."""
+        """Send each key's messages in order, at least once. A failed delivery fails the job."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        to_kafka(outgoing).write.format("kafka").options(**options).save()
+        with workspace(outgoing.sparkSession, "outgoing") as scratch:
+            sendable = outgoing.select("msg_key", "msg_value", "run_id", "sequence_no")
+            for wave in in_key_order(materialize(sendable, scratch)):
+                to_kafka(wave).write.save(format="kafka", **options)
+
+    def _retained(self) -> dict[int, range]:
+        """Ask the brokers which partitions the topic has now, and which offsets each holds."""
+        kafka = self.spark._jvm.org.apache.kafka
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer({"bootstrap.servers": self.brokers}, raw, raw)
+        try:
+            numbers = sorted(found.partition() for found in client.partitionsFor(self.name))
+            named = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            firsts, ends = client.beginningOffsets(named), client.endOffsets(named)
+            return {number: range(firsts[key], ends[key]) for number, key in zip(numbers, named)}
+        finally:
+            client.close()
 
 
 Topic = FileTopic | KafkaTopic
 
 
+def positions_frame(spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+    """A row of ``partition_id`` and ``next_offset`` for each entry."""
+    schema = pa.schema({"partition_id": pa.int32(), "next_offset": pa.int64()})
+    return spark.createDataFrame(pa.table([list(offsets), list(offsets.values())], schema=schema))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_NAMES.items()))
 
 
+def in_key_order(outgoing: DataFrame) -> Iterator[DataFrame]:
+    """Waves to send one after another. In each, one task has a key's messages, in order.
+
+    Order forbids sending one key from several tasks at once. So a hot key is instead spread over
+    time: each wave is a range of ``sequence_no`` that holds a bounded part of it.
+    """
+    hottest = outgoing.groupBy("msg_key").count().orderBy(F.desc("count")).first()
+    cuts = []
+    if hottest and (waves := math.ceil(hottest["count"] / WAVE_MESSAGES)) > 1:
+        shares = [wave / waves for wave in range(1, waves)]
+        own = outgoing.where(F.col("msg_key").eqNullSafe(hottest["msg_key"]))
+        cuts = own.agg(F.percentile_approx("sequence_no", shares, 100 * waves)).first()[0]
+    for after, last in pairwise([None, *cuts, None]):
+        wave = outgoing if after is None else outgoing.where(F.col("sequence_no") > after)
+        wave = wave if last is None else wave.where(F.col("sequence_no") <= last)
+        yield wave.repartition("msg_key").sortWithinPartitions("sequence_no")
+
+
 def to_kafka(outgoing: DataFrame) -> DataFrame:
-    """Kafka records. Tasks send in parallel, so headers carry the sender's run and order."""
+    """Kafka records. Keys are sent in parallel, so headers carry the sender's run and order."""
     headers = (
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("run_id", "sequence_no")
@@ -161,7 +258,10 @@ def open_topic(
     partitions: int = DEFAULT_PARTITIONS,
     batch_limit: int | None = None,
 ) -> Topic:
-    """``source`` is a path if it holds a slash, else a list of ``host:port`` brokers."""
+    """``source`` is a path if it holds a slash, else a list of ``host:port`` brokers.
+
+    Readers find a topic's partitions for themselves; ``partitions`` is for writing to a path.
+    """
     if "/" in source:
         return FileTopic(spark, source, name, partitions, batch_limit)
-    return KafkaTopic(spark, source, name, partitions, batch_limit)
+    return KafkaTopic(spark, source, name, batch_limit)
