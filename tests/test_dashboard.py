@@ -1,5 +1,7 @@
 """Panels, the dashboard job, the ordered export and plain folders."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.odd_tables import stored_events
@@ -7,6 +9,7 @@ from tests.support import (
     NAN,
     NOON,
     assert_same_rows,
+    at,
     event,
     frame,
     records,
@@ -68,6 +71,25 @@ def test_refreshes_add_up_across_restarts_and_compactions(spark, data_dirs, tmp_
     assert board.refresh().total_events == 1
 
 
+def test_a_refresh_writes_only_the_minutes_that_changed_and_survives_a_crash(spark, tmp_path):
+    def timeline_total():
+        return sum(values(board.panels().where("panel = 'minute'"), "figure"))
+
+    table = VersionedTable(spark, str(tmp_path / "events"))
+    board = Dashboard(spark, table.path, str(tmp_path / "board"))
+    table.append(frame(spark, [event(event_ts=at(minutes=minute)) for minute in range(500)]))
+    board.refresh()
+    table.append(frame(spark, [event(), event(event_ts=at(days=9))]))
+    with patch("tillstream.jobs.dashboard.merge_summaries", side_effect=OSError("lost")):
+        pytest.raises(OSError, board.refresh)
+    assert timeline_total() == 500
+
+    table.append(frame(spark, [event()]))
+    assert board.refresh().total_events == timeline_total() == 503
+    timeline = VersionedTable(spark, str(tmp_path / "board" / "timeline"))
+    assert values(timeline.history(), "records_added") == [1, 2, 500]
+
+
 def test_refreshes_during_writes_are_consistent(spark, data_dirs):
     refreshes = dashboard.dashboard_reads_during_writes(spark, data_dirs["odd"], seconds=0)
     log = records(refreshes.orderBy("refresh_no"))
@@ -79,7 +101,7 @@ def test_refreshes_during_writes_are_consistent(spark, data_dirs):
 def test_exported_files_are_in_order_and_can_be_paged(spark, data_dirs, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "events"))
     table.append(frame(spark, stored_events()))
-    export_in_display_order(table.read(), str(tmp_path))
+    export_in_display_order(table.read(), str(tmp_path), file_rows=100)
     expected = run_sql(data_dirs["odd"], dashboard_sql.EXPORT_NEWEST_FIRST).sort_by("place")
 
     files = sorted(tmp_path.glob("rows/*.parquet"))
@@ -90,7 +112,7 @@ def test_exported_files_are_in_order_and_can_be_paged(spark, data_dirs, tmp_path
 
 def test_an_export_splits_a_flood_of_equal_rows(spark, tmp_path):
     flood = write_rows(tmp_path / "flood.parquet", [event()] * 4000)
-    export_in_display_order(read_events(spark, flood), str(tmp_path))
+    export_in_display_order(read_events(spark, flood), str(tmp_path), file_rows=500)
     assert len(list(tmp_path.glob("rows/*.parquet"))) == 8
     assert sorted(values(read_export(spark, str(tmp_path)), "place")) == list(range(1, 4001))
 

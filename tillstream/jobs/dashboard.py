@@ -9,9 +9,20 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.summary import draw_panels, merge_summaries, summarize, summary_kpis
+from tillstream.jobs.rollup import MINUTE_KEYS, add_minute_counts
+from tillstream.operators.summary import (
+    draw_panels,
+    draw_timeline,
+    merge_summaries,
+    summarize,
+    summary_kpis,
+    summary_minutes,
+)
+from tillstream.scratch import cached
+from tillstream.sources.delta import DeltaTable
+from tillstream.sources.keyed import KeyedTable, keyed_by
 from tillstream.sources.snapshots import Batch
-from tillstream.sources.tables import read_events
+from tillstream.sources.tables import find_table, read_events
 from tillstream.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,6 +32,11 @@ REFRESH_SECONDS = 5
 # How long a front end may take over one set of panels.
 PANEL_RETENTION = timedelta(minutes=10)
 
+# The timeline is compacted when it has this many folders.
+TIMELINE_FOLDERS = 30
+
+_TIMELINE = "timeline"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -32,55 +48,75 @@ class Refresh:
 
 
 class Dashboard:
-    """Draws the panels of the event table at ``table_path`` into ``<folder>/panels``.
+    """Draws the panels of the event table at ``table_path`` into ``folder``.
 
-    All panels come from one state of the event table and are published together. For a
-    versioned table, a refresh reads only the rows added since the last one.
+    All panels come from one pinned state of the event table and are published together: the table
+    ``panels`` holds the small ones, and names the version of the table ``timeline`` that goes with
+    them. For a versioned Parquet table, a refresh reads only the rows added since the last one,
+    and writes only the minutes that these fall in.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, folder: str):
-        self._events = VersionedTable(spark, table_path)
+        self._spark, self._path = spark, table_path.rstrip("/")
         self._summary = VersionedTable(spark, f"{folder}/summary")
+        self._timeline = KeyedTable(spark, f"{folder}/{_TIMELINE}")
         self._panels = VersionedTable(spark, f"{folder}/panels")
         self._shown: Refresh | None = None
 
     def panels(self) -> DataFrame:
         """Rows of ``panel``, ``label``, ``moment`` and ``figure``, as of the last refresh."""
-        return self._panels.read()
+        shown = self._panels.snapshot()
+        small_panels = self._panels.read(shown.version)
+        return small_panels.union(draw_timeline(self._timeline.read(shown.batches[_TIMELINE])))
 
     def refresh(self) -> Refresh:
-        version = self._update_summary()
+        version = self._catch_up()
         if self._shown and version is not None and version == self._shown.table_version:
             return self._shown
-        summary = self._summary.read()
-        self._panels.replace(draw_panels(summary))
-        for table in (self._summary, self._panels):
+        if len(self._timeline.snapshot().segments) >= TIMELINE_FOLDERS:
+            self._timeline.compact()
+        summary, timeline = self._summary.read(), Batch(_TIMELINE, self._timeline.latest_version())
+        self._panels.replace(draw_panels(summary), timeline)
+        for table in (self._summary, self._timeline, self._panels):
             table.remove_replaced(datetime.now(UTC) - PANEL_RETENTION)
 
         figures = summary_kpis(summary).first()
         notice = None
         if not figures.has_purchases:
             notice = "no purchases" if figures.has_events else "no data"
-            log.warning("%s in %s yet", notice, self._events.path)
+            log.warning("%s in %s yet", notice, self._path)
         self._shown = Refresh(version, figures.total_events, notice)
         return self._shown
 
-    def _update_summary(self) -> int | None:
-        """Bring the stored summary up to date, and return the table's version if it has one."""
-        events = self._events
-        if not events.exists():
-            self._summary.replace(summarize(read_events(events.spark, events.path)))
+    def _catch_up(self) -> int | None:
+        """Bring summary and timeline up to date, and return the table's version if it has one."""
+        events = find_table(self._spark, self._path)
+        if not isinstance(events, VersionedTable | DeltaTable):
+            self._take_in(read_events(self._spark, self._path), None, afresh=True)
             return None
-        state = events.snapshot()
-        seen = self._summary.snapshot().batches.get(events.path, -1)
-        if seen < state.version:
-            if seen < state.base_version:
-                summary = summarize(events.read(state.version))
+        latest = events.latest_version()
+        # A refresh that was interrupted after writing the timeline is finished first.
+        for version in (self._seen_by(self._timeline), latest):
+            seen, batch = self._seen_by(self._summary), Batch(self._path, version)
+            if seen >= version:
+                continue
+            if isinstance(events, VersionedTable) and seen >= events.snapshot().base_version:
+                self._take_in(events.read(version, after=seen), batch, afresh=False)
+            else:
+                self._take_in(events.read(version), batch, afresh=True)
+        return latest
+
+    def _seen_by(self, table: VersionedTable) -> int:
+        return table.snapshot().batches.get(self._path, -1)
+
+    def _take_in(self, events: DataFrame, batch: Batch | None, afresh: bool) -> None:
+        with cached(summarize(events)) as news:
+            if afresh:
+                self._timeline.replace(keyed_by(summary_minutes(news), MINUTE_KEYS), batch)
+                self._summary.replace(merge_summaries(news), batch)
             else:
-                added = summarize(events.read(state.version, after=seen))
-                summary = merge_summaries(self._summary.read(), added)
-            self._summary.replace(summary, Batch(events.path, state.version))
-        return state.version
+                add_minute_counts(self._timeline, summary_minutes(news), batch)
+                self._summary.replace(merge_summaries(news, self._summary.read()), batch)
 
 
 def paced(seconds: float = REFRESH_SECONDS) -> Iterator[int]:

@@ -5,24 +5,27 @@
 through one task.
 """
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.panels import newest_first
+from tillstream.operators.skew import broadcast_if_small
 from tillstream.schema import DISPLAY_COLUMNS, STORED_SCHEMA
 from tillstream.scratch import save
-from tillstream.session import shuffle_partitions
 
 # Spark numbers its files with five digits, so more would not sort by name.
 MAX_FILES = 100_000
+FILE_ROWS = 4_000_000
 
 _INDEX_SCHEMA = "file_name string, first_place bigint, last_place bigint"
 
 
-def export_in_display_order(events: DataFrame, folder: str) -> None:
-    """Write the export to a new folder."""
-    files = min(shuffle_partitions(events.sparkSession), MAX_FILES)
+def export_in_display_order(events: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> None:
+    """Write the export to a new folder, in files of about ``file_rows`` rows."""
+    files = min(math.ceil(events.count() / file_rows) or 1, MAX_FILES)
     ordered = (
         events.select(*DISPLAY_COLUMNS, _origin(events).alias("origin"))
         .repartitionByRange(files, *newest_first(), "origin")
@@ -58,7 +61,7 @@ def read_export(spark: SparkSession, folder: str, places: range | None = None) -
         rows = rows.where(file_name.isin([row.file_name for row in index.where(on_page).collect()]))
     placed = (
         rows.select(*DISPLAY_COLUMNS, file_name, "_metadata.row_index")
-        .join(F.broadcast(index), "file_name")
+        .join(broadcast_if_small(index), "file_name")
         .select((F.col("first_place") + F.col("row_index")).alias("place"), *DISPLAY_COLUMNS)
     )
     if places is None:

@@ -1,18 +1,33 @@
-"""A stored per-minute summary that batches of events are folded into."""
+"""Stored per-minute summaries that batches of events are folded into."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import purchase_revenue
 from tillstream.operators.panels import minute_counts
+from tillstream.operators.periods import Periods
+from tillstream.scratch import cached
 from tillstream.sources.folders import with_utc_times
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.snapshots import Batch
 
-_KEYS = ["minute_start", "event_type"]
+MINUTE_KEYS = ["minute_start", "event_type"]
 _WRITER = "rollup"
 
 
+def add_minute_counts(timeline: KeyedTable, counts: DataFrame, batch: Batch | None) -> None:
+    """Add ``events`` per minute and type to a timeline. Only these minutes are read and written."""
+    if not timeline.exists():
+        timeline.upsert(counts, MINUTE_KEYS, batch)
+        return
+    with cached(counts):
+        touched = Periods.covering(counts, "minute_start").overlap("minute_start")
+        stored = timeline.read(narrow=lambda rows: rows.where(touched))
+        total = F.col("events") + F.coalesce("before", F.lit(0))
+        changed = counts.join(stored.withColumnRenamed("events", "before"), MINUTE_KEYS, "left")
+        timeline.upsert(changed.select(*MINUTE_KEYS, total.alias("events")), MINUTE_KEYS, batch)
+
+
 class MinuteRollup:
     """Events and revenue per minute and type. Earlier events are never read again."""
 
@@ -30,7 +45,7 @@ class MinuteRollup:
         if self._table.exists():
             rows = (
                 rows.unionByName(self._table.read())
-                .groupBy(*_KEYS)
+                .groupBy(*MINUTE_KEYS)
                 .agg(
                     F.sum("events").alias("events"),
                     F.sum("purchase_revenue").alias("purchase_revenue"),
@@ -39,7 +54,7 @@ class MinuteRollup:
                 )
                 .where(F.col("last_batch") == batch_no)
             )
-        return self._table.upsert(rows, _KEYS, batch) is not None
+        return self._table.upsert(rows, MINUTE_KEYS, batch) is not None
 
     def read(self) -> DataFrame:
         """The summary, with ``change_kind``: what the latest batch did to each row."""

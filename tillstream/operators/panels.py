@@ -16,6 +16,8 @@ from tillstream.schema import DISPLAY_COLUMNS
 HISTOGRAM_BINS = 30
 LATEST_ROWS = 50
 
+Edges = tuple[float | None, float | None]
+
 
 def kpi_parts(events: DataFrame) -> DataFrame:
     """The headline figures per word of the user bit set. Finish with ``fold_kpis``."""
@@ -89,12 +91,19 @@ def finite_purchases(events: DataFrame) -> DataFrame:
     return events.where(is_purchase() & is_finite(F.col("amount")))
 
 
-def bin_amounts(amounts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Sum ``purchases`` in equal bins from the least to the greatest ``amount``.
+def amount_range(amounts: DataFrame) -> Edges:
+    """The least and the greatest ``amount``; both are None without rows."""
+    return tuple(amounts.agg(F.min("amount"), F.max("amount")).first())
+
+
+def bin_amounts(
+    amounts: DataFrame, bins: int = HISTOGRAM_BINS, edges: Edges | None = None
+) -> DataFrame:
+    """Sum ``purchases`` in equal bins between the ``edges``, by default the ``amount_range``.
 
     The last bin is closed, empty bins are absent, and equal amounts make a single bin.
     """
-    least, greatest = amounts.agg(F.min("amount"), F.max("amount")).first()
+    least, greatest = edges or amount_range(amounts)
     low, span = (0.0, 0.0) if least is None else (least, greatest - least)
     position = F.floor((F.col("amount") - low) * bins / span) if span else F.lit(0)
     bin_no = F.col("bin_no")

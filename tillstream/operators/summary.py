@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.ids import id_bits, id_word
 from tillstream.functions.money import is_finite, is_purchase, purchase_revenue
 from tillstream.functions.times import MINUTE, floor_time
-from tillstream.operators.panels import bin_amounts, fold_kpis, latest_candidates, newest_events
+from tillstream.operators.panels import bin_amounts, fold_kpis, newest_events
 
 _TALLY_KEYS = ["minute_start", "event_type", "user_word", "price"]
 
@@ -41,14 +41,21 @@ def summarize(events: DataFrame) -> DataFrame:
         purchase_revenue(),
         F.max("ingested_at").alias("last_ingested"),
     )
-    return _with_latest(tallies, latest_candidates(events))
+    return _with_latest(tallies, events)
 
 
-def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The summary of the events of both."""
-    both = first.unionByName(second)
+def summary_minutes(summary: DataFrame) -> DataFrame:
+    """The timeline's ``events`` per minute and type."""
+    timed = _part(summary, "minute").where(F.isnotnull("minute_start"))
+    return timed.select("minute_start", "event_type", "events")
+
+
+def merge_summaries(*summaries: DataFrame) -> DataFrame:
+    """The summary of the events of all, with the minutes of each type added up into one row."""
+    no_minute = F.lit(None).cast("timestamp")
+    rows = reduce(DataFrame.unionByName, summaries).withColumn("minute_start", no_minute)
     tallies = (
-        both.where(F.col("part") != "latest")
+        rows.where(F.col("part") != "latest")
         .groupBy(*_TALLY_KEYS, "part")
         .agg(
             F.sum("events").alias("events"),
@@ -58,7 +65,7 @@ def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
             F.max("last_ingested").alias("last_ingested"),
         )
     )
-    return _with_latest(tallies, _part(both, "latest"))
+    return _with_latest(tallies, _part(rows, "latest"))
 
 
 def summary_kpis(summary: DataFrame) -> DataFrame:
@@ -66,24 +73,26 @@ def summary_kpis(summary: DataFrame) -> DataFrame:
 
 
 def draw_panels(summary: DataFrame) -> DataFrame:
-    """All panels as rows of ``panel``, ``label``, ``moment`` and ``figure``; none if empty."""
+    """All panels but the timeline, as rows of ``panel``, ``label``, ``moment`` and ``figure``."""
     minutes = _part(summary, "minute")
     prices = _part(summary, "amount").select(F.col("price").alias("amount"), "purchases").dropna()
     figures = ("total_events", "unique_users", "purchase_revenue")
     tiles = [F.struct(*_row("kpi", F.lit(name), figure=name)) for name in figures]
     tiles.append(F.struct(*_row("kpi", F.lit("last_ingested"), moment="last_ingested")))
     types = minutes.groupBy("event_type").agg(F.sum("events").alias("events"))
-    timeline = minutes.where(F.isnotnull("minute_start"))
     panels = [
         summary_kpis(summary).where("has_events").select(F.inline(F.array(*tiles))),
         types.select(_row("type", F.col("event_type"), figure="events")),
-        timeline.select(_row("minute", F.col("event_type"), "minute_start", "events")),
         bin_amounts(prices).select(_row("bin", F.col("bin_no"), figure="purchases")),
         _part(summary, "latest").select(_row("latest", F.col("event_id"), "event_ts", "amount")),
     ]
     return reduce(DataFrame.unionByName, panels)
 
 
+def draw_timeline(minutes: DataFrame) -> DataFrame:
+    return minutes.select(_row("minute", F.col("event_type"), "minute_start", "events"))
+
+
 def _part(summary: DataFrame, name: str) -> DataFrame:
     return summary.where(F.col("part") == name)
 
