@@ -32,10 +32,14 @@ def test_from_payloads_to_panels(spark, tmp_path, monkeypatch, result_of):
         offered = [(10 * run + number, run, text) for number, text in enumerate(texts)]
         outbox = write_rows(tmp_path / f"outbox-{run}.parquet", offered, SCHEMAS["outbox_payloads"])
         assert result_of("publish", "payloads", outbox).count() == 1 - run
-        main(["ingest", "--checkpoint", str(tmp_path / "checkpoint"), "--start", "earliest"], spark)
+        paths = [f"--{name}={tmp_path / name}" for name in ("checkpoint", "progress", "quarantine")]
+        main(["ingest", *paths, "--start", "earliest"], spark)
 
     assert values(result_of("inspect"), "status") == ["json", "json"]
     assert result_of("consume", tmp_path / "new", "--positions", tmp_path / "groups").count() == 2
+    assert values(result_of("progress", tmp_path / "progress"), "backlog_rows") == [0, 0]
+    assert set(values(result_of("describe"), "total_rows")) == {2}
+    assert values(result_of("repair", tmp_path / "quarantine"), "table_version") == [1]
     assert values(result_of("compact"), "files_removed") == [2]
     assert values(result_of("recover"), "op_name") == ["compact"]
     assert result_of("history").count() == 3
@@ -48,6 +52,8 @@ def test_from_payloads_to_panels(spark, tmp_path, monkeypatch, result_of):
     assert values(read_view(spark, str(tmp_path / "view")), "total_events") == [2]
     main(["export", str(tmp_path / "export")], spark)
     assert sorted(values(read_export(spark, str(tmp_path / "export")), "place")) == [1, 2]
+    assert result_of("publish", "events", tmp_path / "events").isEmpty()
+    assert sorted(values(result_of("inspect"), "msg_offset")) == [0, 10, 11, 12]
 
 
 def test_a_ready_made_query_is_printed(spark, data_dirs, capsys):

@@ -1,19 +1,23 @@
 """The ingest stream: settings, restarts, crashes, a lost checkpoint and progress."""
 
+import json
+import time
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import ABSENT, NAN, at, message, payload, records, run_sql, values, write_rows
-from tillstream.jobs.recover import merge_replay
-from tillstream.plans.ingest import IngestRun, stream_progress_report
+from tillstream.jobs.recover import merge_replay, recover_quarantined
+from tillstream.plans.ingest import IngestRun, stream_ingest_with_maintenance, stream_progress_report
 from tillstream.plans.ingest_sql import CLEAN_EVENTS, REJECTED_EVENTS
 from tillstream.schema import MESSAGE_SCHEMA
+from tillstream.sources.topics import FileTopic
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.ingest import ingest
-from tillstream.streaming.progress import progress_report
+from tillstream.streaming.progress import ProgressLog
 
 
 @pytest.fixture
@@ -113,37 +117,99 @@ def test_a_new_checkpoint_never_overwrites_or_hides_rows(run):
     assert stored_ids(run.table) == ["evt-1", "evt-1", "evt-2", "evt-4"]
 
 
-def test_ingest_can_keep_its_own_table_tidy(spark, run, monkeypatch):
+def test_ingest_keeps_its_table_tidy_without_waiting_for_that(spark, run, monkeypatch):
+    ingest_is_over, compact = Event(), VersionedTable.compact
+    monkeypatch.setattr(VersionedTable, "compact", lambda t: ingest_is_over.wait(60) and compact(t))
     monkeypatch.setenv("DELTA_RETENTION_HOURS", "0")
     for offset in range(4):
         send(run, message(offset))
     options = {"trigger": AVAILABLE_NOW, "start": "earliest", "batch_limit": 1, "upkeep_every": 2}
     query = ingest(spark, run.topic.path, None, run.table.path, run.checkpoint, **options)
     query.awaitTermination()
+    ingest_is_over.set()
 
-    assert values(run.table.history(), "op_name") == ["compact", "append", "append"] * 2
-    assert len(list(Path(run.table.path).glob("data/*/*.parquet"))) == 1
+    deadline = time.monotonic() + 60
+    while len(list(Path(run.table.path).glob("data/*"))) > 1:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert values(run.table.history(), "op_name") == ["compact"] + ["append"] * 4
     assert stored_ids(run.table) == ["evt-0", "evt-1", "evt-2", "evt-3"]
 
 
-def test_progress_accounts_for_every_message(spark, data_dirs):
+def test_the_life_cycle_really_compacts_and_vacuums(spark, data_dirs):
+    files = stream_ingest_with_maintenance(spark, data_dirs["sample"]).inputFiles()
+    table = VersionedTable(spark, files[0].rpartition("/data/")[0])
+    history = records(table.history())
+    assert [row["op_name"] for row in history] == ["append"] * 2 + ["compact"] + ["append"] * 2
+    assert history[2]["files_removed"] > 1 and table.files_on_disk().count() == len(files)
+
+
+def test_only_slips_of_form_are_repaired_and_only_once(spark, run, monkeypatch):
+    # Made-up payloads, each damaged on purpose.
+    repairable = [
+        json.dumps(payload(user_id="5.00")),
+        payload(user_id=5.0, nested={"user_id": "6"}),
+        payload(amount="25e-1"),
+        payload(event_type="  VIEW "),
+    ]
+    hopeless = [
+        json.dumps(json.dumps(payload())),
+        payload(user_id=" 5"),
+        payload(user_id="05"),
+        payload(user_id=5.5),
+        payload(user_id="?").replace('"?"', "5e0"),
+        payload(amount="NaN"),
+        payload(amount="-1"),
+        payload(event_type="\tview"),
+        payload(user_id="5")[:-1],
+        b"\xff",
+    ]
+    send(run, *(message(offset, text) for offset, text in enumerate(hopeless + repairable)))
+    quarantine = VersionedTable(spark, run.folder / "quarantine")
+    run.catch_up(quarantine=quarantine)
+    held = records(quarantine.read().orderBy("msg_offset"))
+
+    with monkeypatch.context() as crash:
+        crash.setattr(VersionedTable, "keep_only", lambda *arguments: None)
+        recover_quarantined(quarantine, run.table)
+    send(run, message(99, repairable[0]))
+    run.catch_up(quarantine=quarantine)
+    recover_quarantined(quarantine, run.table)
+    versions = run.table.latest_version(), quarantine.latest_version()
+    recover_quarantined(quarantine, run.table)
+
+    assert (run.table.latest_version(), quarantine.latest_version()) == versions
+    stored = run.table.read().select("user_id", "event_type", "amount").collect()
+    assert stored == [(5, "view", 2.5)] * (len(repairable) + 1)
+    assert records(quarantine.read().orderBy("msg_offset")) == held[: len(hopeless)]
+
+
+def test_progress_accounts_for_every_message(spark, data_dirs, session_setting):
+    session_setting("spark.sql.streaming.numRecentProgressUpdates", "2")
     odd = data_dirs["odd"]
     kept, dropped = (run_sql(odd, sql).num_rows for sql in (CLEAN_EVENTS, REJECTED_EVENTS))
     report = records(stream_progress_report(spark, odd, trigger="1 second").orderBy("batch_no"))
 
     assert [row["batch_no"] for row in report] == [0, 1, 2]
     assert sum(row["dropped_rows"] for row in report) == dropped
-    unread = kept + dropped
-    for row in report:
-        unread -= row["input_rows"]
-        assert row["backlog_rows"] == unread and row["duration_ms"] > 0
-    assert unread == 0
+    read = [row["input_rows"] for row in report]
+    assert sum(read) == kept + dropped and all(row["duration_ms"] > 0 for row in report)
+    assert [row["backlog_rows"] for row in report] == [*read[1:], 0]
 
 
-def test_a_micro_batch_keeps_up_if_it_fits_the_interval(spark, run):
-    send(run, message(1))
-    options = {"trigger": AVAILABLE_NOW, "start": "earliest"}
-    query = ingest(spark, run.topic.path, None, run.table.path, run.checkpoint, **options)
-    query.awaitTermination()
+def test_the_backlog_rises_while_input_outpaces_ingest(spark, run):
+    def send_two_more(batch):
+        for offset in range(2 * (batch.number < 3)):
+            send(run, message(2 * batch.number + offset + 1))
+            # Files are read in the order of their modification times.
+            time.sleep(0.05)
+
+    send(run, message(50, partition_id=1))
+    run.topic = FileTopic(spark, run.topic.path, batch_limit=1)
+    progress = ProgressLog(run.topic, run.folder / "progress")
+    for _ in range(3):
+        run.catch_up(start="latest", progress=progress, after_batch=send_two_more)
+
+    assert values(progress.report().orderBy("batch_no"), "backlog_rows") == [2, 3, 4, 3, 2, 1, 0]
     for interval, kept_up in (("1 millisecond", False), ("1 hour", True)):
-        assert values(progress_report(spark, query, interval), "kept_up") == [kept_up]
+        assert set(values(progress.report(interval), "kept_up")) == {kept_up}

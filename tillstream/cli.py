@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import consume, publish
 from tillstream.jobs.dashboard import REFRESH_SECONDS, Dashboard, paced
+from tillstream.jobs.describe import describe_table
 from tillstream.jobs.export import export_in_display_order
-from tillstream.jobs.recover import merge_replay
+from tillstream.jobs.recover import merge_replay, recover_quarantined
 from tillstream.operators import publishing
 from tillstream.operators.cleaning import clean_events
 from tillstream.operators.upkeep import TARGET_FILE_BYTES
 from tillstream.scratch import temporary_workspaces
-from tillstream.session import DELTA_SUPPORT, build_session
-from tillstream.settings import MissingSetting, Settings
+from tillstream.session import build_session, connector_settings
+from tillstream.settings import DEFAULT_TRIGGER, MissingSetting, Settings
 from tillstream.sources.datasets import SCHEMAS
+from tillstream.sources.delta import MissingConnector
 from tillstream.sources.tables import TABLE_FORMATS, Table, open_table, read_events
-from tillstream.sources.topics import Topic, open_topic
-from tillstream.sources.versioned import UnknownVersion
+from tillstream.sources.topics import OffsetConflict, Topic, open_topic
+from tillstream.sources.versioned import UnknownVersion, VersionedTable
 from tillstream.streaming import journeys, live
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.ingest import UPKEEP_EVERY, ingest
+from tillstream.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +49,9 @@ LIVE_VIEWS = {
     "cart-matches": journeys.live_cart_matches,
 }
 
+# Failures that a message explains better than a traceback does.
+MISTAKES = (FileNotFoundError, MissingConnector, MissingSetting, OffsetConflict, UnknownVersion)
+
 ON_INVALID = {
     "stop-run": publish.publish_until_invalid,
     "refuse-run": publish.publish_whole_runs,
@@ -66,11 +72,18 @@ def run_ingest(spark: SparkSession, settings: Settings, options: Namespace) -> N
         start=options.start,
         batch_limit=options.batch_limit,
         quarantine_path=options.quarantine,
+        progress_path=options.progress,
         drop_redeliveries=options.drop_redeliveries,
         upkeep_every=options.upkeep_every,
     ).awaitTermination()
 
 
+def run_progress(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """List the micro-batches that ingest recorded in a folder, newest first."""
+    report = ProgressLog(_topic(spark, settings), options.folder).report(options.interval)
+    return report.orderBy("started_at", ascending=False)
+
+
 def run_live(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Keep a live view of the topic's clean events current in a folder."""
     topic = open_topic(spark, settings.source, settings.topic, batch_limit=options.batch_limit)
@@ -80,6 +93,7 @@ def run_live(spark: SparkSession, settings: Settings, options: Namespace) -> Non
 
 def run_publish(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Validate and publish drafts, JSON payloads or stored events, and report the faults."""
+    topic = _topic(spark, settings)
     if options.kind == "drafts":
         drafts = spark.read.schema(SCHEMAS["event_drafts"]).parquet(options.path)
         offers = publishing.offer_drafts(drafts)
@@ -87,8 +101,9 @@ def run_publish(spark: SparkSession, settings: Settings, options: Namespace) ->
         payloads = spark.read.schema(SCHEMAS["outbox_payloads"]).parquet(options.path)
         offers = publishing.offer_payloads(payloads)
     else:
-        offers = publishing.offer_stored_events(read_events(spark, options.path))
-    return ON_INVALID[options.on_invalid](offers, _topic(spark, settings))
+        end = max(topic.end_offsets().values(), default=0)
+        offers = publishing.offer_stored_events(read_events(spark, options.path), first_no=end)
+    return ON_INVALID[options.on_invalid](offers, topic)
 
 
 def run_inspect(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
@@ -98,8 +113,9 @@ def run_inspect(spark: SparkSession, settings: Settings, options: Namespace) ->
 
 def run_consume(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """Write a reader group's unread messages to a new folder and save its positions."""
-    group = consume.ReaderGroup(_topic(spark, settings), settings.group_id, options.positions)
-    return group.consume(options.folder)
+    return consume.consume(
+        spark, options.folder, options.positions, settings.source, settings.topic, settings.group_id
+    )
 
 
 def run_dashboard(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
@@ -117,6 +133,11 @@ def run_read(spark: SparkSession, settings: Settings, options: Namespace) -> Dat
     return _table(spark, settings).read(options.version)
 
 
+def run_describe(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Report the kind of any table, its columns and what they hold."""
+    return describe_table(spark, settings.require("table_path"))
+
+
 def run_history(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
     """List the last operations on a table, newest first."""
     return _table(spark, settings).history(options.limit)
@@ -141,6 +162,15 @@ def run_recover(spark: SparkSession, settings: Settings, options: Namespace) ->
     return table.history(1)
 
 
+def run_repair(spark: SparkSession, settings: Settings, options: Namespace) -> DataFrame:
+    """Move repairable messages from a quarantine into the table, and show its last operation."""
+    table = _table(spark, settings)
+    if not isinstance(table, VersionedTable):
+        raise UnknownVersion(f"there is no versioned Parquet table at {table.path}")
+    recover_quarantined(VersionedTable(spark, options.quarantine), table)
+    return table.history(1)
+
+
 def run_export(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Write the whole event table to a new folder, newest first."""
     export_in_display_order(read_events(spark, settings.require("table_path")), options.folder)
@@ -198,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("ingest", run_ingest, topic, table, stream)
     option("--checkpoint", dest="checkpoint_path")
     option("--quarantine", help="keep dropped messages in a table at this path")
+    option("--progress", help="record each micro-batch's rows, time and backlog in this folder")
     option(
         "--drop-redeliveries",
         nargs="?",
@@ -214,6 +245,10 @@ def build_parser() -> argparse.ArgumentParser:
         help="compact and vacuum every N micro-batches (default %(default)s; 0 for never)",
     )
 
+    option = command("progress", run_progress, result)
+    option("folder")
+    option("--interval", default=DEFAULT_TRIGGER, help="the time that a micro-batch may take")
+
     option = command("live", run_live, topic, stream)
     option("view", choices=LIVE_VIEWS)
     option("folder")
@@ -236,6 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--times", type=int, help="stop after this many refreshes")
 
     command("read", run_read, table, result)("--version", type=int)
+    command("describe", run_describe, table, result)
     command("history", run_history, table, result)("--limit", type=int, default=10)
 
     option = command("compact", run_compact, table, result)
@@ -247,6 +283,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("recover", run_recover, topic, table, result)
     option("--before", type=_moment, help="replay only messages sent before this ISO 8601 time")
 
+    command("repair", run_repair, table, result)("quarantine")
+
     option = command("query", run_query, result)
     option("query", type=_ready_made_query)
     option("data_dir")
@@ -262,12 +300,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("tillstream").setLevel(logging.INFO)
-        connectors = DELTA_SUPPORT if settings.table_format == "delta" else None
-        spark = build_session(settings.app_name, settings.master, connectors)
+        spark = build_session(settings.app_name, settings.master, connector_settings())
     with temporary_workspaces():
         try:
             result = options.run(spark, settings, options)
-        except (MissingSetting, UnknownVersion) as problem:
+        except MISTAKES as problem:
             parser.error(str(problem))
         if result is not None and options.output:
             result.write.parquet(options.output)

@@ -1,15 +1,19 @@
-"""Recovering from a lost checkpoint by replaying the retained topic."""
+"""Recovering events that the table lacks, from the retained topic or from the quarantine."""
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import instant
-from tillstream.operators.cleaning import clean_events
+from tillstream.operators.cleaning import clean_events, kept_events
 from tillstream.operators.duplicates import missing_deliveries
 from tillstream.operators.periods import Periods
+from tillstream.operators.repair import repair_messages
+from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
+from tillstream.sources.versioned import VersionedTable
 
 
 def merge_replay(topic: Topic, table: Table, before: datetime | None = None) -> None:
@@ -25,3 +29,22 @@ def merge_replay(topic: Topic, table: Table, before: datetime | None = None) ->
     overlapping = table.read().where(Periods.covering(messages, "msg_ts").overlap("kafka_ts"))
     missing = missing_deliveries(clean_events(messages), overlapping)
     table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
+
+
+def recover_quarantined(quarantine: VersionedTable, table: VersionedTable) -> None:
+    """Move the quarantined messages that can be repaired into the event table, once.
+
+    The table notes up to which version of the quarantine it has been served, so a crash between
+    the two steps doubles nothing. Ingest may keep running. Other messages stay as they are.
+    """
+
+    def beyond_repair(messages: DataFrame) -> DataFrame:
+        return repair_messages(messages).where(~F.col("kept")).select(*messages.columns)
+
+    held = quarantine.snapshot()
+    if not held.rows or repair_messages(quarantine.read(held.version)).where("kept").isEmpty():
+        return
+    served = table.snapshot().batches.get(quarantine.path, -1)
+    repaired = repair_messages(quarantine.read(held.version, after=served))
+    table.append(kept_events(repaired), Batch(quarantine.path, held.version))
+    quarantine.keep_only(held, beyond_repair)

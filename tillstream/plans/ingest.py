@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import instant, utc_date
+from tillstream.jobs.recover import recover_quarantined
 from tillstream.operators import cleaning
-from tillstream.operators.consuming import PARTITION, end_positions
-from tillstream.operators.skew import join_lookup
 from tillstream.schema import DEFAULT_TOPIC, EVENT_IDENTITY, POSITION_COLUMNS
-from tillstream.scratch import materialize, workspace
+from tillstream.scratch import workspace
 from tillstream.settings import DEFAULT_RETENTION_HOURS, DEFAULT_TRIGGER
-from tillstream.sources.datasets import load, recorded_topic, table_path
-from tillstream.sources.replay import INSTALMENTS, Replay, equal_stretches
+from tillstream.sources.datasets import recorded_topic, table_path
+from tillstream.sources.replay import INSTALMENTS, Replay, equal_stretches, in_log_order
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import read_events
 from tillstream.sources.topics import FileTopic, Start
-from tillstream.sources.versioned import VersionedTable
+from tillstream.sources.versioned import ADDED_IN, VersionedTable
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.ingest import ingest, start_ingest
-from tillstream.streaming.progress import await_batches, progress_report
+from tillstream.streaming.progress import ProgressLog
 
 FIRST_START = datetime(2025, 4, 6, 17, tzinfo=UTC)
 
@@ -48,7 +47,7 @@ class IngestRun:
 
 
 def replay_messages(spark: SparkSession, data_dir: str, count: int = INSTALMENTS) -> Replay:
-    return Replay.in_order_of(load(spark, data_dir, "topic_messages"), "msg_ts", count)
+    return Replay.in_order_of(recorded_topic(spark, data_dir).read(), "msg_ts", count)
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +111,9 @@ def stream_start_latest(
     """
     messages = recorded_topic(spark, data_dir).read()
     before_start = F.col("msg_ts") < instant(first_start)
-    backlog_end = materialize(end_positions(messages.where(before_start)))
     later_lot = 1 + equal_stretches(messages.where(~before_start), "msg_ts", INSTALMENTS - 1)
-    instalment = F.when(F.col("msg_offset") < F.col("next_offset"), 0).otherwise(later_lot)
-    placed = join_lookup(messages, backlog_end, PARTITION, "left")
-    with Replay(placed, instalment, INSTALMENTS, messages.columns) as replay:
+    placed = in_log_order(messages, F.when(before_start, 0).otherwise(later_lot), INSTALMENTS)
+    with Replay(placed, F.col("instalment"), INSTALMENTS, messages.columns) as replay:
         run = IngestRun(spark, replay.inbox)
         for _ in replay:
             run.catch_up(start="latest")
@@ -139,6 +136,18 @@ def stream_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after two recoveries from its quarantine, with the ``recovered`` rows."""
+    run = IngestRun(spark, table_path(data_dir, "topic_messages"))
+    quarantine = VersionedTable(spark, run.folder / "quarantine")
+    run.catch_up(quarantine=quarantine)
+    ingested = run.table.latest_version()
+    for _ in range(2):
+        recover_quarantined(quarantine, run.table)
+    rows = run.table.read(with_added_in=True)
+    return rows.withColumn("recovered", F.col(ADDED_IN) > ingested).drop(ADDED_IN)
+
+
 def stream_ingest_with_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after ingest, a compaction, more ingest, a due vacuum and more ingest."""
     with replay_messages(spark, data_dir, count=4) as replay:
@@ -168,10 +177,15 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_report(
     spark: SparkSession, data_dir: str, trigger: str = DEFAULT_TRIGGER
 ) -> DataFrame:
-    """Per timed micro-batch: the rows read and dropped, the time taken and the backlog left."""
-    with replay_messages(spark, data_dir) as replay:
-        run = IngestRun(spark, replay.inbox)
-        arrivals = iter(replay)
+    """Per timed micro-batch: the rows read and dropped, the time taken and the backlog left.
+
+    Each instalment of the topic arrives while the micro-batch for the one before is running.
+    """
+    messages = recorded_topic(spark, data_dir).read()
+    placed = in_log_order(messages, equal_stretches(messages, "msg_ts", INSTALMENTS), INSTALMENTS)
+    with Replay(placed, F.col("instalment"), INSTALMENTS, messages.columns) as replay:
+        run, arrivals = IngestRun(spark, replay.inbox), iter(replay)
+        progress = ProgressLog(run.topic, run.folder / "progress")
         next(arrivals)
         query = start_ingest(
             run.topic,
@@ -179,10 +193,13 @@ def stream_progress_report(
             run.checkpoint,
             trigger=trigger,
             start="earliest",
+            progress=progress,
             after_batch=lambda _: next(arrivals, None),
         )
         try:
-            await_batches(query, INSTALMENTS)
+            while progress.recorded < INSTALMENTS:
+                if query.awaitTermination(0.1):
+                    break
         finally:
             query.stop()
-    return progress_report(spark, query, trigger, unread_now=0)
+    return progress.report(trigger)

@@ -1,6 +1,13 @@
 """DuckDB cross-checks for ``plans.ingest``. Processing times cannot be stated and are left out."""
 
-from tillstream.plans.common_sql import DELIVERY, IDENTITY, PARSED_MESSAGES, TYPES, utc_day
+from tillstream.plans.common_sql import (
+    DELIVERY,
+    IDENTITY,
+    PARSED_MESSAGES,
+    TYPES,
+    leniently_parsed,
+    utc_day,
+)
 
 CLEAN_EVENTS = f"SELECT partition_id, msg_offset, {DELIVERY} FROM {PARSED_MESSAGES} WHERE kept"
 
@@ -33,3 +40,28 @@ SELECT {utc_day("msg_ts")} AS msg_day, if(kept, 'stored', ({_REASONS})[1]) AS ou
        count(*) AS messages
 FROM {PARSED_MESSAGES} GROUP BY 1, 2
 """
+
+_UNWRAPPED = f"""(
+    SELECT kafka_ts,
+           if(try(json_type(payload)) = 'VARCHAR', try(payload ->> '$'), payload) AS payload
+    FROM {PARSED_MESSAGES} WHERE NOT kept
+)"""
+
+KEPT_AND_REPAIRED_EVENTS = rf"""
+WITH texts AS (
+    SELECT *, lenient_doc ->> '$.user_id' AS user_text, lenient_doc ->> '$.amount' AS amount_text
+    FROM {leniently_parsed(_UNWRAPPED)}
+), repaired AS (
+    SELECT * REPLACE (
+        try_cast(regexp_extract(user_text, '^(-?(0|[1-9]\d*))(\.0+)?$', 1) AS INTEGER) AS user_id,
+        coalesce(amount, try_cast(
+            regexp_extract(amount_text, '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DOUBLE
+        )) AS amount,
+        if(strlen(event_type) = length(event_type), lower(trim(event_type, ' ')), '') AS event_type
+    ) FROM texts
+)
+SELECT {DELIVERY}, false AS recovered FROM {PARSED_MESSAGES} WHERE kept
+UNION ALL
+SELECT {DELIVERY}, true FROM repaired
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IN {TYPES} AND amount >= 0
+"""

@@ -1,7 +1,8 @@
 """Running a stream through a function that writes each micro-batch exactly once."""
 
-from collections.abc import Callable
-from concurrent.futures import Future
+import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # In place of a trigger interval: work through what has arrived so far, then stop.
 AVAILABLE_NOW = "available-now"
 
@@ -52,3 +55,28 @@ def routine_upkeep(table: Table, batch: Batch, every: int, retention: timedelta)
         table.compact()
         if isinstance(table, VersionedTable):
             table.remove_replaced(datetime.now(UTC) - retention)
+
+
+class BackgroundUpkeep:
+    """``routine_upkeep`` in a thread of its own, so that no micro-batch waits for it.
+
+    Call it after each micro-batch. Turns that fall due while one is running merge into one. A
+    failed turn is logged, and the next makes up for it.
+    """
+
+    def __init__(self, tables: Sequence[Table], every: int, retention: timedelta):
+        self._tables, self._every, self._retention = tables, every, retention
+        self._worker = ThreadPoolExecutor(1, "upkeep")
+        self._latest_turn: Future[None] = Future()
+
+    def __call__(self, batch: Batch) -> None:
+        if (batch.number + 1) % self._every == 0:
+            self._latest_turn.cancel()
+            self._latest_turn = self._worker.submit(self._tidy, batch)
+
+    def _tidy(self, batch: Batch) -> None:
+        for table in self._tables:
+            try:
+                routine_upkeep(table, batch, self._every, self._retention)
+            except Exception:
+                log.exception("the upkeep of %s failed", table.path)

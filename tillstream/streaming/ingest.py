@@ -2,19 +2,22 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from contextlib import nullcontext
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.cleaning import events_or_rejections, kept_events, parse_messages
+from tillstream.schema import POSITION_COLUMNS, STORED_COLUMNS
 from tillstream.scratch import cached
 from tillstream.settings import DEFAULT_TRIGGER, Settings
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table, open_table
 from tillstream.sources.topics import Start, Topic, open_topic
-from tillstream.streaming.batches import routine_upkeep, start_batches
+from tillstream.streaming.batches import BackgroundUpkeep, start_batches
+from tillstream.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +40,15 @@ def ingest(
     start: Start = "latest",
     batch_limit: int | None = None,
     quarantine_path: str | None = None,
+    progress_path: str | None = None,
     drop_redeliveries: bool | str = False,
     upkeep_every: int = UPKEEP_EVERY,
 ) -> StreamingQuery:
     """Start ingest, taking whatever is not given from the environment (see ``Settings``).
 
-    Every ``upkeep_every`` micro-batches (never, for 0), the job compacts the table and removes the
-    files that it wrote and replaced, once they are past retention. See ``start_ingest`` for the
-    other options.
+    Every ``upkeep_every`` micro-batches (never, for 0), a second thread compacts the tables and
+    removes the files that this run wrote and replaced, once they are past retention. See
+    ``start_ingest`` for the other options.
     """
     settings = Settings.resolve(
         source=source,
@@ -58,18 +62,18 @@ def ingest(
     quarantine = None
     if quarantine_path:
         quarantine = open_table(spark, quarantine_path, settings.table_format)
-
-    def upkeep(batch: Batch) -> None:
-        for written in filter(None, (table, quarantine)):
-            routine_upkeep(written, batch, upkeep_every, timedelta(hours=settings.retention_hours))
-
+    opened = open_topic(spark, settings.source, settings.topic, batch_limit=batch_limit)
+    progress = ProgressLog(opened, progress_path) if progress_path else None
+    tables = [*filter(None, (table, quarantine)), *(progress.tables if progress else ())]
+    upkeep = BackgroundUpkeep(tables, upkeep_every, timedelta(hours=settings.retention_hours))
     return start_ingest(
-        open_topic(spark, settings.source, settings.topic, batch_limit=batch_limit),
+        opened,
         table,
         settings.require("checkpoint_path"),
         trigger=settings.trigger,
         start=start,
         quarantine=quarantine,
+        progress=progress,
         drop_redeliveries=drop_redeliveries,
         after_batch=upkeep if upkeep_every else None,
     )
@@ -84,6 +88,7 @@ def start_ingest(
     start: Start = "latest",
     keep: Sequence[str] = (),
     quarantine: Table | None = None,
+    progress: ProgressLog | None = None,
     drop_redeliveries: bool | str = False,
     after_batch: Callable[[Batch], object] | None = None,
 ) -> StreamingQuery:
@@ -91,28 +96,34 @@ def start_ingest(
 
     ``start`` says whether the very first run reads the backlog or skips it. ``keep`` names
     message columns to store as well. ``quarantine`` receives the dropped messages with their
-    reasons. ``drop_redeliveries`` stores each event only once, either ever or within an interval
-    such as ``"7 days"``. ``after_batch`` is called once a micro-batch is in the table, and again
-    if that micro-batch is repeated.
+    reasons, and ``progress`` the figures of each micro-batch. ``drop_redeliveries`` stores each
+    event only once, either ever or within an interval such as ``"7 days"``. ``after_batch`` is
+    called once a micro-batch is in the table, and again if that micro-batch is repeated.
     """
-    if keep and drop_redeliveries:
-        raise ValueError("an event that is stored once has no single message to keep columns of")
+    carried = list(dict.fromkeys([*keep, *(POSITION_COLUMNS if progress else ())]))
+    if carried and drop_redeliveries:
+        raise ValueError("an event that is stored once has no single message to keep or to count")
+    if progress and start == "latest":
+        progress.start_at_end()
     counts = (F.count("*").alias("received"), F.count_if(~F.col("kept")).alias("dropped"))
     parsed = parse_messages(topic.stream(checkpoint, start)).observe(METRICS, *counts)
-    stream = kept_events(parsed, keep) if quarantine is None else events_or_rejections(parsed, keep)
+    needs_dropped = quarantine or progress
+    stream = (events_or_rejections if needs_dropped else kept_events)(parsed, carried)
     if drop_redeliveries:
         stream = first_deliveries(stream, None if drop_redeliveries is True else drop_redeliveries)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        if quarantine is None:
-            table.append(rows, batch)
-        else:
-            with cached(rows):
-                table.append(rows.where(F.isnull("rejected")).drop("rejected"), batch)
-                quarantine.append(rows.where(F.isnotnull("rejected")).select("rejected.*"), batch)
-        log.info("micro-batch %d of %s is in %s", batch.number, topic.name, table.path)
-        if after_batch:
-            after_batch(batch)
+        started_at, dropped = datetime.now(UTC), F.isnotnull("rejected")
+        with cached(rows) if needs_dropped else nullcontext():
+            events = rows.where(~dropped).select(*keep, *STORED_COLUMNS) if needs_dropped else rows
+            table.append(events, batch)
+            if quarantine:
+                quarantine.append(rows.where(dropped).select("rejected.*"), batch)
+            log.info("micro-batch %d of %s is in %s", batch.number, topic.name, table.path)
+            if after_batch:
+                after_batch(batch)
+            if progress:
+                progress.record(rows.withColumn("dropped", dropped), batch, started_at)
 
     return start_batches(stream, write, checkpoint, trigger, "update")
 

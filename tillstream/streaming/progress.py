@@ -1,61 +1,71 @@
-"""Whether ingest keeps up, from the progress reports of its query."""
+"""Whether ingest keeps up: a table with one row for every micro-batch that it ever ran."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.times import instant
 from tillstream.settings import DEFAULT_TRIGGER
-from tillstream.streaming.ingest import METRICS
-
-_REPORT = (
-    "batchId bigint, timestamp timestamp, durationMs struct<triggerExecution bigint>, "
-    "sources array<struct<metrics map<string,string>>>, "
-    f"observedMetrics struct<{METRICS} struct<received bigint, dropped bigint>>"
-)
-
-
-def progress_report(
-    spark: SparkSession,
-    query: StreamingQuery,
-    interval: str = DEFAULT_TRIGGER,
-    unread_now: int | None = None,
-) -> DataFrame:
-    """One row per micro-batch that Spark still remembers (by default, the last hundred).
-
-    A micro-batch ``kept_up`` if it took no longer than the trigger's ``interval``.
-    ``unread_now`` is the number of messages that remain unread after the last of them. If it is
-    given, ``backlog_rows`` says how many of the messages known now were unread after each one.
-    ``max_offsets_behind`` is the Kafka source's own figure for its slowest partition.
+from tillstream.sources.snapshots import Batch
+from tillstream.sources.topics import Topic, positions_frame
+from tillstream.sources.versioned import VersionedTable
+
+
+class ProgressLog:
+    """Keeps the figures of each micro-batch, and the offsets reached, in ``folder``.
+
+    ``recorded`` counts the micro-batches that this object has noted.
     """
-    reports = pa.array([report.json for report in query.recentProgress], pa.string())
-    metrics = F.col(f"observedMetrics.{METRICS}")
-    duration = F.col("durationMs.triggerExecution")
-    in_time = duration * F.expr("interval 1 millisecond") <= F.expr(f"interval {interval}")
-    later = Window.orderBy("batchId").rowsBetween(1, Window.unboundedFollowing)
-    read_later = F.coalesce(F.sum(metrics["received"]).over(later), F.lit(0))
-    behind = F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"]
-    return (
-        spark.createDataFrame(pa.table({"report": reports}))
-        .select(F.inline(F.array(F.from_json("report", _REPORT))))
-        .where(metrics.isNotNull())
-        .select(
-            F.col("batchId").alias("batch_no"),
-            F.col("timestamp").alias("started_at"),
-            metrics["received"].alias("input_rows"),
-            metrics["dropped"].alias("dropped_rows"),
-            duration.alias("duration_ms"),
-            in_time.alias("kept_up"),
-            F.try_divide(metrics["received"] * 1000, duration).alias("rows_per_second"),
-            (read_later + F.lit(unread_now).cast("bigint")).alias("backlog_rows"),
-            behind.try_cast("bigint").alias("max_offsets_behind"),
+
+    def __init__(self, topic: Topic, folder: str):
+        self._topic = topic
+        self._batches = VersionedTable(topic.spark, f"{folder}/batches")
+        self._offsets = VersionedTable(topic.spark, f"{folder}/offsets")
+        self.tables = [self._batches, self._offsets]
+        self.recorded = 0
+
+    def start_at_end(self) -> None:
+        """Tell a new log that what the topic holds now will never be read, and is no backlog."""
+        if not self._offsets.exists():
+            self._save_offsets(self._topic.end_offsets())
+
+    def record(self, messages: DataFrame, batch: Batch, started_at: datetime) -> None:
+        """Note a finished micro-batch, given its messages' positions and which were ``dropped``."""
+        duration = datetime.now(UTC) - started_at
+        by_partition = messages.groupBy("partition_id").agg(
+            (F.max("msg_offset") + 1).alias("end"),
+            F.count("*").alias("rows"),
+            F.count_if("dropped").alias("dropped"),
         )
-    )
+        partitions = by_partition.collect()
+        offsets = dict(self._offsets.read().collect()) if self._offsets.exists() else {}
+        for partition, end, *_ in partitions:
+            offsets[partition] = max(end, offsets.get(partition, end))
+        figures = {
+            "input_rows": sum(read.rows for read in partitions),
+            "dropped_rows": sum(read.dropped for read in partitions),
+            "duration_ms": duration // timedelta(milliseconds=1),
+            "backlog_rows": self._topic.count_from(offsets),
+        }
+        row = self._topic.spark.range(1, numPartitions=1).select(
+            F.lit(batch.number).cast("bigint").alias("batch_no"),
+            instant(started_at).alias("started_at"),
+            *(F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()),
+        )
+        self._save_offsets(offsets, batch)
+        self._batches.append(row, batch)
+        self.recorded += 1
+
+    def report(self, interval: str = DEFAULT_TRIGGER) -> DataFrame:
+        """Each micro-batch's rows, duration and the messages that were waiting when it ended.
 
+        A micro-batch ``kept_up`` if it took no longer than the trigger's ``interval``.
+        """
+        duration = F.col("duration_ms")
+        in_time = duration * F.expr("interval 1 millisecond") <= F.expr(f"interval {interval}")
+        rate = F.try_divide(F.col("input_rows") * 1000, duration)
+        return self._batches.read().withColumns({"kept_up": in_time, "rows_per_second": rate})
 
-def await_batches(query: StreamingQuery, count: int) -> None:
-    """Block until the first ``count`` micro-batches are reported. Raises if the query fails."""
-    while not query.awaitTermination(0.1):
-        report = query.lastProgress
-        if report and report.batchId + bool(report.observedMetrics) >= count:
-            return
+    def _save_offsets(self, offsets: dict[int, int], batch: Batch | None = None) -> None:
+        self._offsets.replace(positions_frame(self._topic.spark, offsets).coalesce(1), batch)
