@@ -1,5 +1,6 @@
 """Live views equal their batch counterparts in any order of arrival, and across crashes."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from unittest.mock import patch
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import stored_events
 from tests.support import assert_same_rows, at, event, records, run_sql, values, write_rows
 from tillstream.plans import behaviour_sql, dashboard_sql, live_sql
-from tillstream.plans.live import stream_live_kpis
+from tillstream.plans import live as backfills
 from tillstream.schema import STORED_SCHEMA
 from tillstream.sources.folders import stream_files
+from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming import journeys, live, views
 from tillstream.streaming.batches import AVAILABLE_NOW
 
@@ -24,6 +26,7 @@ STATEMENTS = {
     live.live_minute_counts: dashboard_sql.EVENTS_PER_MINUTE,
     live.live_histogram: dashboard_sql.PURCHASE_HISTOGRAM,
     live.live_latest: dashboard_sql.NEWEST_EVENTS,
+    live.live_on_time_counts: live_sql.ON_TIME_COUNTS,
     live.live_sliding_revenue: live_sql.SLIDING_REVENUE,
     live.live_user_totals: live_sql.USER_TOTALS,
 }
@@ -75,12 +78,47 @@ def test_order_crashes_and_compaction_do_not_change_a_view(after_rough_runs, dat
     assert_same_rows(after_rough_runs[start].result(), run_sql(data_dirs["odd"], STATEMENTS[start]))
 
 
-def test_a_table_of_several_files_is_backfilled_without_a_copy(spark, data_dirs, tmp_path):
+def test_backfills_take_the_same_steps_for_one_file_and_for_many(spark, data_dirs, tmp_path):
     for part in range(4):
         write_rows(tmp_path / "stored_events.parquet" / f"{part}.parquet", stored_events()[part::4])
-    with patch("tillstream.plans.live.Replay", None):
-        figures = stream_live_kpis(spark, str(tmp_path))
-    assert_same_rows(figures, run_sql(data_dirs["odd"], dashboard_sql.KPIS))
+    queries = [query for name, query in vars(backfills).items() if name.startswith("stream_")]
+    runs, wait = [], views.LiveView.wait
+
+    def wait_and_note(view):
+        wait(view)
+        runs.append((view.query.id, *(report.batchId for report in view.query.recentProgress)))
+        return view
+
+    def compare_layouts(query):
+        assert_same_rows(query(spark, str(tmp_path)), query(spark, data_dirs["odd"]))
+
+    with patch.object(views.LiveView, "wait", wait_and_note), ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare_layouts, queries))
+    # A query keeps its id, and numbers on, only if it resumes from its checkpoint.
+    ids = {run[0] for run in runs}
+    assert len(ids) == 2 * len(queries) == 22
+    assert Counter(runs) == Counter((query_id, batch) for query_id in ids for batch in range(3))
+
+
+def test_the_headline_figures_touch_only_the_state_of_the_users_in_a_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.live_kpis)
+    feed.send(*(event(user_id=100 * user) for user in range(500)))
+    view = feed.send(event(user_id=0), event(user_id=1), event(user_id=1))
+    [state] = view.query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (501, 2)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert view.read().select("total_events", "unique_users").collect() == [(503, 501)]
+
+
+def test_the_histogram_reads_its_prices_only_when_an_edge_moves(spark, tmp_path):
+    feed = Feed(spark, tmp_path, live.live_histogram)
+    feed.send(event("purchase", amount=0.0), event("purchase", amount=30.0))
+    for amount, bins, moves in ((15.0, [0, 15, 29], False), (60.0, [0, 7, 15, 29], True)):
+        spy = patch.object(VersionedTable, "read", autospec=True, side_effect=VersionedTable.read)
+        with spy as read:
+            view = feed.send(event("purchase", amount=amount))
+        assert any(call.args[0].path.endswith("prices") for call in read.call_args_list) == moves
+        assert sorted(values(view.read(), "bin_no")) == bins
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
@@ -98,15 +136,17 @@ def test_a_late_cart_replaces_the_match_of_a_purchase(spark, tmp_path):
     assert values(feed.send(event("add_to_cart")).read(), "wait_us") == [0]
 
 
-def test_the_on_time_timeline_forgets_closed_minutes_and_loses_no_row(spark, tmp_path):
+def test_the_on_time_timeline_holds_no_state_and_loses_no_row_to_a_wrong_clock(spark, tmp_path):
     def sent(minutes, delay):
         return event(kafka_ts=at(minutes=minutes), event_ts=at(minutes=minutes - delay))
 
     feed = Feed(spark, tmp_path, live.live_on_time_counts)
     feed.send(*(sent(minute, 0) for minute in range(200)), sent(200, -10), sent(200, -9_000))
+    feed.send(sent(30 * 24 * 60, 0))
     view = feed.send(sent(200, 10), sent(200, 11), event(kafka_ts=at(hours=4), event_ts=None))
 
-    assert sum(values(view.read(), "events")) == 202
-    assert view.queries[0].lastProgress.stateOperators[0].numRowsTotal <= 21
+    assert sum(values(view.read(), "events")) == 203
+    assert not view.query.lastProgress.stateOperators
+    assert [segment.rows for segment in view.table.snapshot().added] == [1]
     set_aside = views.read_view(spark, str(tmp_path / "view" / "set_aside"))
     assert sorted(values(set_aside, "timing")) == ["early", "late", "timeless"]

@@ -1,7 +1,7 @@
 """Live views, backfilled from the event table.
 
-A table of several files is streamed where it lies. Any other arrives in instalments in the order
-of message time; the view is stopped after each and resumes from its checkpoint for the next.
+The table arrives in instalments in the order of message time. A view is stopped after each, and
+resumes from its checkpoint for the next.
 """
 
 from collections.abc import Callable
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schema import DISPLAY_COLUMNS, STORED_COLUMNS
 from tillstream.scratch import workspace
-from tillstream.sources.datasets import stored_events, table_path
-from tillstream.sources.folders import stream_files
-from tillstream.sources.replay import INSTALMENTS, Replay
+from tillstream.sources.datasets import stored_events
+from tillstream.sources.replay import Replay
 from tillstream.streaming import journeys, live
 from tillstream.streaming.batches import AVAILABLE_NOW
 from tillstream.streaming.views import LiveView
@@ -23,20 +22,9 @@ _ACTIVITY = ("user_id", "event_type", "amount", "event_ts")
 
 
 def _backfill(start: StartView, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Run a view that takes events in any order over all of them, in several micro-batches."""
-    events = stored_events(spark, data_dir)
-    files_per_batch = len(events.inputFiles()) // INSTALMENTS
-    if not files_per_batch:
-        return _backfill_in_order(start, events, *columns)
-    path = table_path(data_dir, "stored_events")
-    arrivals = stream_files(spark, path, events.schema, files_per_batch)
-    return start(arrivals, workspace(spark, "view").path, AVAILABLE_NOW).wait().read()
-
-
-def _backfill_in_order(start: StartView, events: DataFrame, *columns: str) -> DataFrame:
-    """Replay the events to a view by message time, staging only the columns that it reads."""
-    folder = workspace(events.sparkSession, "view")
-    with Replay.in_order_of(events, "kafka_ts", columns=columns) as replay:
+    """Replay the events to a view, staging only the columns that it reads."""
+    folder = workspace(spark, "view")
+    with Replay.in_order_of(stored_events(spark, data_dir), "kafka_ts", columns=columns) as replay:
         for _ in replay:
             view = start(replay.stream(), folder.path, AVAILABLE_NOW).wait()
     return view.read()
@@ -69,9 +57,8 @@ def stream_live_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_on_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timeline of on-time events, from a job that closes old minutes and can run forever."""
-    events = stored_events(spark, data_dir)
-    return _backfill_in_order(live.live_on_time_counts, events, *STORED_COLUMNS)
+    """The timeline of on-time events, from a job that holds no state and can run forever."""
+    return _backfill(live.live_on_time_counts, spark, data_dir, *STORED_COLUMNS)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The dashboard's panels and other aggregates as live views over a stream of clean events.
 
-Except in ``live_on_time_counts`` no event is too late, so each view equals its batch
-counterpart however the stream is ordered or split.
+No event arrives too late to count, so each view equals its batch counterpart however the stream
+is ordered or split.
 """
 
 from datetime import timedelta
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_purchase, purchase_revenue
 from tillstream.functions.times import HOUR, floor_time, micros, micros_between
+from tillstream.jobs.rollup import MINUTE_KEYS, add_minute_counts
 from tillstream.operators import panels
 from tillstream.operators.sketches import user_sketches, with_user_estimate
 from tillstream.schema import DISPLAY_COLUMNS
 from tillstream.scratch import cached
 from tillstream.settings import DEFAULT_TRIGGER
+from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.views import LiveView, replacing_view, start_view, upserting_view
@@ -24,12 +26,32 @@ ON_TIME_TOLERANCE = timedelta(minutes=10)
 
 
 def live_kpis(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER) -> LiveView:
-    """The headline figures. Users are counted exactly, in a bit set of 64 per row of state."""
+    """The headline figures. A micro-batch looks up only its own users, and adds to one row."""
+    table = VersionedTable(events.sparkSession, f"{folder}/result")
+    # The aggregate emits the users of a micro-batch, and the new ones have one processing time.
+    new_users = (
+        events.select("user_id", F.current_timestamp().alias("seen"))
+        .groupBy("user_id")
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .where("is_new")
+    )
+    activity = events.select("event_type", "amount", "ingested_at")
 
-    def finish(parts: DataFrame) -> DataFrame:
-        return panels.fold_kpis(parts).drop("has_events", "has_purchases")
+    def write(rows: DataFrame, batch: Batch) -> None:
+        figures = rows.agg(
+            F.count_if(F.isnull("is_new")).alias("total_events"),
+            F.count("user_id").alias("unique_users"),
+            purchase_revenue(),
+            F.max("ingested_at").alias("last_ingested"),
+        )
+        if table.exists():
+            *sums, latest = figures.columns
+            totals = [*(F.sum(name).alias(name) for name in sums), F.max(latest).alias(latest)]
+            figures = figures.unionByName(table.read()).coalesce(1).agg(*totals)
+        table.replace(figures, batch)
 
-    return replacing_view(panels.kpi_parts(events), finish, folder, trigger)
+    changes = activity.unionByName(new_users, allowMissingColumns=True)
+    return start_view(changes, [table], write, folder, trigger, "update")
 
 
 def live_type_counts(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER) -> LiveView:
@@ -43,19 +65,38 @@ def live_type_counts(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIG
 
 def live_minute_counts(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER) -> LiveView:
     """The timeline. A late event corrects its own minute, however old."""
-    keys = ["minute_start", "event_type"]
-    return upserting_view(panels.minute_counts(events), keys, folder, trigger)
+    return upserting_view(panels.minute_counts(events), MINUTE_KEYS, folder, trigger)
 
 
 def live_histogram(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER) -> LiveView:
-    """The purchase histogram. Its edges can move, so the state is one count per price."""
-    table = VersionedTable(events.sparkSession, f"{folder}/result")
+    """The purchase histogram. A micro-batch adds to the stored bins.
 
-    def write(amounts: DataFrame, batch: Batch) -> None:
-        with cached(amounts):
-            table.replace(panels.bin_amounts(amounts), batch)
+    The counts per price are kept as well, but are read only when a new extreme moves the edges.
+    """
+    bins, extremes, prices = (
+        VersionedTable(events.sparkSession, f"{folder}/{name}")
+        for name in ("result", "extremes", "prices")
+    )
 
-    return start_view(panels.amount_counts(events), [table], write, folder, trigger, "complete")
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(panels.amount_counts(rows)) as amounts:
+            known = tuple(extremes.read().first()) if extremes.exists() else ()
+            seen = [end for end in (*known, *panels.amount_range(amounts)) if end is not None]
+            edges = (min(seen, default=None), max(seen, default=None))
+            # The bins are written first, so a repeated micro-batch never bins its prices twice.
+            if edges == known:
+                added = panels.bin_amounts(amounts, edges=edges).unionByName(bins.read())
+                totals = added.groupBy("bin_no", "bin_low", "bin_high")
+                bins.replace(totals.agg(F.sum("purchases").alias("purchases")), batch)
+            else:
+                every = amounts.unionByName(prices.read()) if prices.exists() else amounts
+                bins.replace(panels.bin_amounts(every, edges=edges), batch)
+                row = "SELECT double(?) AS least, double(?) AS greatest"
+                extremes.replace(rows.sparkSession.sql(row, list(edges)), batch)
+            prices.append(amounts, batch)
+
+    needed = events.select("event_type", "amount")
+    return start_view(needed, [bins, extremes, prices], write, folder, trigger)
 
 
 def live_latest(events: DataFrame, folder: str, trigger: str = DEFAULT_TRIGGER) -> LiveView:
@@ -76,10 +117,11 @@ def live_on_time_counts(
     trigger: str = DEFAULT_TRIGGER,
     tolerance: timedelta = ON_TIME_TOLERANCE,
 ) -> LiveView:
-    """A timeline whose state stays bounded, for a stream that follows message time.
+    """A timeline of the events whose two times differ by at most ``tolerance``.
 
-    It counts events whose two times differ by at most ``tolerance``. The others go, with the
-    reason, to the view ``set_aside`` inside the folder.
+    The others go, with the reason, to the view ``set_aside`` inside the folder, so each row lands
+    in exactly one of the two. No running state is held: a micro-batch adds to the stored counts
+    of its own minutes. There is thus no watermark that a wrong clock could move.
     """
     delay = micros_between("event_ts", "kafka_ts")
     timing = (
@@ -87,21 +129,16 @@ def live_on_time_counts(
         .when(delay > micros(tolerance), "late")
         .when(delay < -micros(tolerance), "early")
     )
-    # One event may be ahead by the tolerance and the next behind by it, hence twice as much.
-    counts = (
-        events.where(timing.isNull())
-        .select("event_ts", "event_type")
-        .withWatermark("event_ts", f"{2 * micros(tolerance)} microseconds")
-        .groupBy(F.window("event_ts", "1 minute"), "event_type")
-        .agg(F.count("*").alias("events"))
-        .select(F.col("window.start").alias("minute_start"), "event_type", "events")
-    )
-    side_folder = f"{folder}/set_aside"
-    side_table = VersionedTable(events.sparkSession, f"{side_folder}/result")
-    off_time = events.withColumn("timing", timing).where(F.isnotnull("timing"))
-    side = start_view(off_time, [side_table], side_table.append, side_folder, trigger)
-    timeline = upserting_view(counts, ["minute_start", "event_type"], folder, trigger)
-    return LiveView(timeline.table, [*timeline.queries, *side.queries])
+    timeline = KeyedTable(events.sparkSession, f"{folder}/result")
+    set_aside = VersionedTable(events.sparkSession, f"{folder}/set_aside/result")
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            add_minute_counts(timeline, panels.minute_counts(rows.where("timing IS NULL")), batch)
+            set_aside.append(rows.where("timing IS NOT NULL"), batch)
+
+    judged = events.withColumn("timing", timing)
+    return start_view(judged, [timeline, set_aside], write, folder, trigger)
 
 
 def live_sliding_revenue(

@@ -25,29 +25,24 @@ VIEW_RETENTION = timedelta(hours=1)
 
 @dataclass(frozen=True)
 class LiveView:
-    """A view's table and the running queries that feed it."""
+    """A view's table and the running query that feeds it."""
 
     table: VersionedTable
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def wait(self) -> "LiveView":
-        """Block until the queries end. If one fails, the others are stopped."""
+        """Block until the query ends."""
         try:
-            while any(query.isActive for query in self.queries):
-                for query in self.queries:
-                    query.awaitTermination(1)
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
 def read_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +66,7 @@ def start_view(
             routine_upkeep(table, batch, UPKEEP_EVERY, VIEW_RETENTION)
 
     query = start_batches(stream, write_and_tidy, f"{folder}/checkpoint", trigger, output_mode)
-    return LiveView(tables[0], [query])
+    return LiveView(tables[0], query)
 
 
 def replacing_view(
