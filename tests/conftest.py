@@ -41,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
     """Data folders by name: two sizes of sample data, hand-built odd rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     for table, schema in SCHEMAS.items():

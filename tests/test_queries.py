@@ -34,6 +34,7 @@ STATEMENTS = {
     ingest.stream_ingest_restart: INGESTED_EVENTS,
     ingest.stream_start_latest: ingest_sql.EVENTS_AFTER_BACKLOG,
     ingest.stream_ingest_quarantine: ingest_sql.OUTCOMES_BY_DAY,
+    ingest.quarantine_recover: ingest_sql.KEPT_AND_REPAIRED_EVENTS,
     ingest.stream_ingest_with_maintenance: INGESTED_EVENTS,
     ingest.stream_drop_redeliveries: ingest_sql.DISTINCT_EVENTS,
     publishing.validate_events: publishing_sql.VALIDATE_EVENTS,
@@ -44,6 +45,7 @@ STATEMENTS = {
     publishing.publish_ingest_round_trip: publishing_sql.PUBLISH_INGEST_ROUND_TRIP,
     topics.inspect_topic: topics_sql.INSPECT_TOPIC,
     topics.consume_from_saved_offsets: topics_sql.CONSUME_FROM_SAVED_OFFSETS,
+    topics.consume_growing_topic: topics_sql.MESSAGES_BY_RUN,
     topics.consumer_lag: topics_sql.CONSUMER_LAG,
     topics.topic_delivery_report: topics_sql.TOPIC_DELIVERY_REPORT,
     topics.offset_gaps: topics_sql.OFFSET_GAPS,
@@ -111,6 +113,7 @@ UNSTATED_COLUMNS = {
     ingest.stream_ingest_restart: ["ingested_at"],
     ingest.stream_start_latest: ["ingested_at"],
     ingest.stream_ingest_with_maintenance: ["ingested_at"],
+    ingest.quarantine_recover: ["ingested_at"],
     ingest.stream_drop_redeliveries: ["kafka_ts"],
     tables.table_compact: ["files_before", "files_after"],
     tables.replay_merge: ["ingested_at"],
@@ -166,3 +169,14 @@ class TestEveryQuery:
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
 def test_result_is_the_same_with_salted_joins_and_no_broadcast(spark, data_dirs, hot_keys, query):
     assert_matches_sql(query(spark, data_dirs["odd"]).toArrow(), query, data_dirs["odd"])
+
+
+def test_an_event_that_is_stored_once_has_the_message_time_of_one_of_its_copies(spark, data_dirs):
+    stored = ingest.stream_drop_redeliveries(spark, data_dirs["odd"]).toArrow()
+    deliveries = run_sql(data_dirs["odd"], INGESTED_EVENTS).select(stored.column_names)
+    assert set(map(repr, stored.to_pylist())) < set(map(repr, deliveries.to_pylist()))
+
+
+def test_a_replay_leaves_old_rows_and_their_ingest_times_alone(spark, data_dirs):
+    old_rows = tables.replay_merge(spark, data_dirs["odd"]).where("NOT inserted").drop("inserted")
+    assert_same_rows(old_rows, run_sql(data_dirs["odd"], "SELECT * FROM stored_events"))
