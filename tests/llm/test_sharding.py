@@ -37,7 +37,7 @@ def test_bytes_are_balanced_even_when_one_text_makes_a_third_of_the_rows(spark):
 
 def test_ranges_that_a_poor_sample_left_overfull_are_cut_again(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_SAMPLES_PER_RANGE", 0.05)
-    keys = spark.range(20_000).selectExpr("shiftleft(id, 30) + 1 AS key", "1L AS size", "1L AS rows")
+    keys = spark.range(20_000).selectExpr("shiftleft(id, 30) + 1 key", "1L size", "1L rows")
     plan = plan_shards(keys, shards=1, ranges=100, tolerance=0)
     assert np.diff(plan.first_slots, append=20_000).max() <= 3 * 200
 

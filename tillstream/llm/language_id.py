@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.adam import Weights
-from tillstream.llm.corpus import WORD, computed_once, map_texts, uniform, whole_text
+from tillstream.llm.corpus import BATCH_BYTES, WORD, computed_once, map_texts, uniform, whole_text
 from tillstream.llm.crf import fit, label_words
 from tillstream.llm.words import Words, as_lists, run_starts
 
@@ -71,7 +71,9 @@ def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFram
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(tagger))
     rows = documents.select("doc_id", whole_text())
-    return map_texts(rows, lambda texts: _predict(texts, **shared.value), _PREDICTION)
+    # Each word takes memory for each language.
+    batch_bytes = BATCH_BYTES // (1 + len(tagger.languages) // 8)
+    return map_texts(rows, lambda texts: _predict(texts, **shared.value), _PREDICTION, batch_bytes)
 
 
 def _excerpts(labelled: DataFrame, counts: dict[str, int], each: int, length: int) -> pa.Table:

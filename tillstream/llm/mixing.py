@@ -9,7 +9,8 @@
 4. Slots are joined to the pieces of documents by block number.
 
 All of this is arithmetic on sizes with built-in functions. Chance comes from hashes, so reruns
-and retried tasks agree, and texts move only when they are asked for.
+and retried tasks agree, and texts move only when they are asked for. Only the table with one row
+per source passes through a single task, which suits up to some millions of sources.
 """
 
 import math

@@ -5,8 +5,8 @@ id. That shuffles the corpus, yet leaves equal texts, a *group*, next to each ot
 a size-weighted sample cut the keys into many small ranges. The ranges are then weighed exactly,
 overfull ones are sampled and cut again, and each shard takes a run of neighbouring ranges.
 
-The driver holds samples and totals for a fixed number of ranges, whatever the corpus's size. No
-task sorts more than one range at a time, so a few shards can still use many executors.
+The driver holds 16 sampled keys and a few totals per range: some 100 MB for 100 TB of text. No task
+numbers more than one range at a time, so a few shards can still use many executors.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ _MEMBER_BITS = 22
 _MEMBER_MASK = 2**_MEMBER_BITS - 1
 _SAMPLES_PER_RANGE = 16
 _OVERFULL = 3
+_RANGE_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,9 @@ def assign_shards(
     """The rows with all their columns, and with ``size``, ``shard`` and ``slot``.
 
     Slots number a shard's rows from 0 without gaps. Work is split into about ``ranges`` pieces,
-    and at least 32 for each shard. Equal texts share a shard unless that would move its end by
-    more than ``tolerance`` of its bytes. A single record is never cut, however long.
+    or as many more as give 32 to each shard and at most 256 MiB to each piece. Equal texts share a
+    shard unless that would move its end by more than ``tolerance`` of its bytes. A single record
+    is never cut, however long.
 
     A null text has size 1, like an empty one, and a null id is an id like any other. Rows that
     tie in id and text take neighbouring slots. Columns named like the new ones are replaced.
@@ -87,7 +89,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def plan_shards(records: DataFrame, shards: int, ranges: int, tolerance: float) -> ShardPlan:
     """Choose ranges and share them out, given the ``size`` and ``rows`` of each ``key``."""
     total, count = (value or 0 for value in records.agg(F.sum("size"), F.sum("rows")).first())
-    target = total / ranges
+    target = min(total / ranges, _RANGE_BYTES)
     starts, sizes, counts = np.zeros(1, np.int64), np.array([total]), np.array([count])
     overfull, attempt = counts > 1, 0
     while overfull.any():
