@@ -10,7 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import ABSENT, NAN, at, message, payload, records, run_sql, values, write_rows
 from tillstream.jobs.recover import merge_replay, recover_quarantined
-from tillstream.plans.ingest import IngestRun, stream_ingest_with_maintenance, stream_progress_report
+from tillstream.plans.ingest import (
+    IngestRun,
+    stream_ingest_with_maintenance,
+    stream_progress_report,
+)
 from tillstream.plans.ingest_sql import CLEAN_EVENTS, REJECTED_EVENTS
 from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources.topics import FileTopic
