@@ -11,7 +11,7 @@ import pytest
 from tests.llm.texts import by_id, corpus, odd_documents, prose, unruly_documents, words_of
 from tests.support import records
 from tillstream.llm import unigrams
-from tillstream.llm.attention import START, Network, Shape, Windows
+from tillstream.llm.attention import START, Network, Scorer, Shape, Windows
 from tillstream.llm.lm_scoring import Training, score_texts, train_language_model
 from tillstream.llm.subwords import Subwords, read_ranks
 from tillstream.llm.words import Words
@@ -36,11 +36,11 @@ def next_token_scores(weights, history):
     """The log probabilities after these inputs, with no windows, masks or batches."""
     seen = weights["embedding"][history]
     scores = seen @ (seen[-1] @ weights["match"]) / math.sqrt(TINY.width)
-    attention = np.exp(scores + weights["distance"][: len(history)][::-1])
+    attention = np.exp(scores - scores.max() + weights["distance"][: len(history)][::-1])
     mixed = seen[-1] + attention / attention.sum() @ seen @ weights["value"]
     state = mixed + np.maximum(mixed @ weights["expand"], 0) @ weights["contract"]
     logits = state @ weights["output"] + weights["prior"]
-    return logits - np.log(np.exp(logits).sum())
+    return logits - np.logaddexp.reduce(logits)
 
 
 def echoes(seed, faithful=True):
@@ -56,15 +56,17 @@ def model(spark):
     return train_language_model(corpus(spark, map(echoes, range(300))), training=training)
 
 
-def test_windows_score_each_token_once_from_earlier_tokens_of_its_own_text(network):
-    inputs, targets, lengths = random_texts([1, 3, 4, 11, 2, 250])
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_windows_score_each_token_once_from_earlier_tokens_of_its_own_text(network, scale):
+    network.weights["embedding"] *= scale
+    inputs, _, lengths = texts = random_texts([1, 3, 4, 11, 2, 250])
     lead, expected = TINY.context - TINY.stride + 1, []
     for text in np.split(inputs, np.cumsum(lengths)[:-1]):
         padded = [START] * lead + list(text)
         for place, token in enumerate(text):
             history = padded[place - place % TINY.stride : place + lead]
             expected.append(next_token_scores(network.weights, history)[token % TINY.outputs])
-    found = network.log_probabilities(Windows.over(inputs, targets, lengths, TINY))
+    found = Scorer(network.weights, TINY).log_probabilities(Windows.over(*texts, TINY))
     assert len(found) == len(inputs) and np.allclose(found, expected)
 
 
@@ -75,7 +77,7 @@ def test_gradients_equal_finite_differences(network):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
                 network.weights[name][cell] += step
-                losses.append(-network.log_probabilities(windows).mean())
+                losses.append(-Scorer(network.weights, TINY).log_probabilities(windows).mean())
             assert gradient[cell] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6), name
 
 
@@ -104,7 +106,8 @@ def test_attention_learns_what_only_an_earlier_word_tells(spark, model):
 
 def test_training_in_tasks_improves_on_the_start(spark):
     documents, unseen = corpus(spark, map(echoes, range(3000))), corpus(spark, [echoes("new")])
-    models = (train_language_model(documents, training=Training(9, 99, 3, share)) for share in (0, 1))
+    plans = (Training(start_steps=3, share=share) for share in (0, 1))
+    models = (train_language_model(documents, training=plan) for plan in plans)
     before, after = (score_texts(unseen, model).first().score for model in models)
     assert after > before + 5
 
@@ -115,7 +118,7 @@ def test_words_beyond_the_broadcast_ones_are_counted_exactly(spark, monkeypatch,
     counts = Counter(words_of(" ".join(texts[:10]))) + Counter({" ": 10})
     trained = unigrams.count_words(corpus(spark, texts[:10]))
     for row in records(unigrams.unigram_scores(corpus(spark, texts), trained)):
-        seen = np.array([counts[token] for token in [*words_of(texts[row["key_id"]]), " "]])
+        seen = np.array([counts[token] for token in [*words_of(texts[row["doc_id"]]), " "]])
         expected = np.log10((seen + 1) / (counts.total() + len(counts) + 1)).sum()
         assert (row["n_known"], row["base_score"]) == (sum(seen > 0), pytest.approx(expected))
 

@@ -19,7 +19,8 @@ from tillstream.llm.words import run_indices, run_starts
 # The input that stands before a text's first token and fills its first window.
 START = 0
 
-_WINDOWS_AT_ONCE = 64
+_WINDOWS_PER_STEP = 64
+_WINDOWS_SCORED_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -82,29 +83,67 @@ class Windows:
         return Windows(self.inputs[rows], self.targets[rows])
 
     def draw(self, random: np.random.Generator) -> "Windows":
-        return self[random.integers(len(self), size=_WINDOWS_AT_ONCE)]
+        return self[random.integers(len(self), size=_WINDOWS_PER_STEP)]
 
-    def batches(self) -> Iterable["Windows"]:
-        return (self[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(self), _WINDOWS_AT_ONCE))
+    def batches(self, size: int = _WINDOWS_PER_STEP) -> Iterable["Windows"]:
+        return (self[start : start + size] for start in range(0, len(self), size))
 
 
-class Network:
-    """Scores windows with the given weights, and trains these in place."""
+class Scorer:
+    """Scores windows with fixed weights.
+
+    A token's query and value depend on nothing but its id, so they are looked up in tables. Rows
+    stay grouped by window, because products of such small matrices run in the fastest cache.
+    """
 
     def __init__(self, weights: Weights, shape: Shape):
-        self.weights, self._shape = weights, shape
-        self._optimiser = Adam(weights)
-        queries = np.arange(shape.context - shape.stride, shape.context)
-        self._distances = queries[:, None] - np.arange(shape.context)
+        self._weights, self._stride = weights, shape.stride
+        self._queries = weights["embedding"] @ weights["match"] / shape.width**0.5
+        self._values = weights["embedding"] @ weights["value"]
+        self._mask = _causal_mask(weights, shape)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of every target, in the order of the texts."""
-        scores = []
-        for batch in windows.batches():
-            logits, targets = self._forward(batch.inputs)[-1], batch.targets.ravel()
-            chosen = logits[np.arange(len(targets)), targets]
-            scores.append((chosen - np.log(_row_sums(np.exp(logits, out=logits))))[targets >= 0])
-        return np.concatenate(scores)
+        scores = [self._score(batch) for batch in windows.batches(_WINDOWS_SCORED_AT_ONCE)]
+        return np.concatenate(scores)[windows.targets >= 0]
+
+    def _score(self, batch: Windows) -> np.ndarray:
+        # Finding the maxima of short rows is slow, and is needed only if an exponential overflows.
+        try:
+            with np.errstate(all="raise"):
+                return self._forward(batch, shifted=False)
+        except FloatingPointError:
+            return self._forward(batch, shifted=True)
+
+    def _forward(self, batch: Windows, shifted: bool) -> np.ndarray:
+        weights, own = self._weights, batch.inputs[:, -self._stride :]
+        keys = weights["embedding"].take(batch.inputs, axis=0)
+        attention = self._queries.take(own, axis=0) @ _transposed(keys).copy()
+        if shifted:
+            attention = np.where(self._mask > 0, attention, -np.inf)
+            attention -= attention.max(axis=-1, keepdims=True)
+        np.exp(attention, out=attention)
+        attention *= self._mask
+        state = attention @ self._values.take(batch.inputs, axis=0)
+        state /= _row_sums(attention)[..., None]
+        state += keys[:, -self._stride :]
+        hidden = state @ weights["expand"]
+        state += np.clip(hidden, 0, np.inf, out=hidden) @ weights["contract"]
+
+        logits = state @ weights["output"]
+        if shifted:
+            logits -= logits.max(axis=-1, keepdims=True)
+        rows = np.arange(0, logits.size, logits.shape[-1]).reshape(own.shape)
+        chosen = logits.take(rows + batch.targets) + weights["prior"].take(batch.targets)
+        return chosen - np.log(np.exp(logits, out=logits) @ np.exp(weights["prior"]))
+
+
+class Network:
+    """Trains the given weights in place."""
+
+    def __init__(self, weights: Weights, shape: Shape):
+        self.weights, self._shape = weights, shape
+        self._optimiser = Adam(weights)
 
     def learn(self, batch: Windows, rate: float) -> None:
         self._optimiser.step(self.gradients(batch), rate)
@@ -115,10 +154,10 @@ class Network:
         layers = self._forward(batch.inputs)
         seen, own, queries, attention, gathered, mixed, hidden, state, logits = layers
         targets = batch.targets.ravel()
-        d_logits = np.exp(logits)
-        d_logits /= _row_sums(d_logits)[:, None]
-        d_logits[np.arange(len(targets)), targets] -= 1
-        d_logits *= ((targets >= 0) / np.count_nonzero(targets >= 0))[:, None]
+        shares = ((targets >= 0) / np.count_nonzero(targets >= 0)).astype(logits.dtype)
+        d_logits = np.exp(logits, out=logits)
+        d_logits *= (shares / _row_sums(d_logits))[:, None]
+        d_logits[np.arange(len(targets)), targets] -= shares
 
         d_state = d_logits @ weights["output"].T
         d_hidden = d_state @ weights["contract"].T * (hidden > 0)
@@ -134,11 +173,12 @@ class Network:
         d_embedding = np.zeros_like(weights["embedding"])
         cells = batch.inputs[..., None] * shape.width + np.arange(shape.width)
         np.add.at(d_embedding.ravel(), cells.ravel(), d_seen.ravel())
-        visible = self._distances >= 0
+        distances = _distances(shape)
+        visible = distances >= 0
         return {
             "embedding": d_embedding,
             "match": own.T @ d_queries,
-            "distance": np.bincount(self._distances[visible], d_scores.sum(axis=0)[visible]),
+            "distance": np.bincount(distances[visible], d_scores.sum(axis=0)[visible]),
             "value": gathered.T @ d_mixed,
             "expand": mixed.T @ d_hidden,
             "contract": hidden.T @ d_state,
@@ -155,14 +195,13 @@ class Network:
         queries = queries.reshape(len(inputs), shape.stride, shape.width)
         attention = _bounded(queries @ _transposed(seen))
         np.exp(attention, out=attention)
-        # The causal mask: a position after the query gets no attention at all.
-        attention *= np.exp(weights["distance"])[self._distances] * (self._distances >= 0)
+        attention *= _causal_mask(weights, shape)
         attention /= _row_sums(attention)[..., None]
         gathered = (attention @ seen).reshape(own.shape)
         mixed = gathered @ weights["value"]
         mixed += own
         hidden = mixed @ weights["expand"]
-        np.maximum(hidden, 0, out=hidden)
+        np.clip(hidden, 0, np.inf, out=hidden)
         state = hidden @ weights["contract"]
         state += mixed
         logits = state @ weights["output"]
@@ -170,6 +209,18 @@ class Network:
         return seen, own, queries, attention, gathered, mixed, hidden, state, _bounded(logits)
 
 
+def _distances(shape: Shape) -> np.ndarray:
+    """How far each predicting position of a window lies after each of its positions."""
+    positions = np.arange(shape.context)
+    return positions[-shape.stride :, None] - positions
+
+
+def _causal_mask(weights: Weights, shape: Shape) -> np.ndarray:
+    """A factor on attention: none for a later position, and else the bias for its distance."""
+    distances = _distances(shape)
+    return np.exp(weights["distance"])[distances] * (distances >= 0)
+
+
 def _bounded(scores: np.ndarray) -> np.ndarray:
     """Keep exponentials finite. This costs far less than subtracting the maxima of short rows."""
     return np.clip(scores, -40, 40, out=scores)

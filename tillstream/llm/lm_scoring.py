@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.adam import Weights
-from tillstream.llm.attention import START, Network, Shape, Windows
-from tillstream.llm.corpus import ROW_KEY, map_texts, row_key, small_batches, uniform, whole_text
+from tillstream.llm.attention import START, Network, Scorer, Shape, Windows
+from tillstream.llm.corpus import small_batches, uniform, whole_text
 from tillstream.llm.subwords import Subwords, read_ranks
 from tillstream.llm.unigrams import WordCounts, count_words, unigram_scores
 from tillstream.llm.words import Words, run_sums
@@ -126,16 +126,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ranks, vocabulary, shape, weights = model.ranks, model.vocabulary, model.shape, model.weights
 
-    def score(texts: pa.Array) -> dict:
-        ids, lengths = _subwords(ranks).encode(_words_of(texts))
+    def score(words: Words) -> dict:
+        ids, lengths = _subwords(ranks).encode(words)
         windows = vocabulary.windows(ids, lengths, shape)
-        of_class = Network(weights, shape).log_probabilities(windows)
+        of_class = Scorer(weights, shape).log_probabilities(windows)
         totals = run_sums(of_class + vocabulary.log_shares[ids], lengths)
         return {"n_subwords": lengths, "score": totals / np.log(10)}
 
-    rows = documents.select(*row_key(), "doc_id", whole_text())
-    scored = map_texts(rows, score, "score double, n_subwords bigint")
-    return scored.join(unigram_scores(documents, model.words), ROW_KEY).drop(*ROW_KEY)
+    return unigram_scores(documents, model.words, score, ["score double", "n_subwords bigint"])
 
 
 def _words_of(texts: pa.Array) -> Words:

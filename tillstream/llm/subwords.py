@@ -13,8 +13,8 @@ from tillstream.llm.words import Words, run_indices, run_starts
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# Letters, digits and other marks merge separately. Bounded pieces keep merging linear in time.
-_PIECE = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
+# Runs of letters, of digits and of other marks are spelled separately.
+_PIECE = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -1,13 +1,14 @@
 """Exact word counts of a corpus, and the add-one unigram score that they give a text.
 
 A text's tokens are its words, with A to Z lower-cased, and then one end token. The vocabulary may
-be of any size. A fixed number of the commonest words is broadcast, which takes every hot key out
+be of any size. A bounded number of the commonest words is broadcast, which takes every hot key out
 of the join that looks up the rest.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import ROW_KEY, map_texts, row_key, small_batches, whole_text
+from tillstream.llm.corpus import map_texts, small_batches, whole_text
 from tillstream.llm.words import Words, as_lists
 from tillstream.scratch import materialize
 
 COMMON_WORDS = 2**18
 
 # Counting and looking up gain from large batches, in which more words recur.
-_BATCH_BYTES = 8 * 2**20
+_COUNT_BYTES = 8 * 2**20
+_LOOKUP_BYTES = 4 * 2**20
+
+_PRECISION = 1e14
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ def count_words(documents: DataFrame) -> WordCounts:
     """Count the tokens of every row. A null text has only its end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches, _COUNT_BYTES):
             words = Words.of(pc.ascii_lower(batch["text"]))
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
 
@@ -50,40 +54,57 @@ def count_words(documents: DataFrame) -> WordCounts:
     return WordCounts(table, texts, (words or 0) + texts, distinct + min(texts, 1))
 
 
-def unigram_scores(documents: DataFrame, counts: WordCounts) -> DataFrame:
-    """``n_tokens``, ``n_known`` and the log10 probability ``base_score`` for each ``ROW_KEY``."""
-    top = counts.table.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
-    common = documents.sparkSession.sparkContext.broadcast(top.combine_chunks())
+def unigram_scores(
+    documents: DataFrame,
+    counts: WordCounts,
+    measure: Callable[[Words], dict] = lambda words: {},
+    measured: Sequence[str] = (),
+) -> DataFrame:
+    """Each ``doc_id`` with ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
+
+    To save a pass over the texts, ``measure`` can compute the further columns ``measured``.
+    """
+    common = documents.sparkSession.sparkContext.broadcast(_commonest(counts.table))
 
     def look_up(texts: pa.Array) -> dict:
         words = Words.of(pc.ascii_lower(texts))
         entries = pc.index_in(words.vocabulary, common.value["word"])
         found = common.value["count"].take(entries).fill_null(0).to_numpy()
         is_rare = (found == 0)[words.ids]
-        return {
-            "n_words": words.counts,
-            "common_sum": words.total(np.log10(found + 1)[words.ids]),
+        return measure(words) | {
+            "n_tokens": words.counts + 1,
+            "n_known": words.total(~is_rare),
+            "base_score": words.total(np.log10(found + 1)[words.ids]),
             "rare": as_lists(words.vocabulary.take(words.ids[is_rare]), words.total(is_rare)),
         }
 
-    columns = "n_words bigint, common_sum double, rare array<string>"
-    rows = documents.select(*row_key(), whole_text())
-    texts = materialize(map_texts(rows, look_up, columns, _BATCH_BYTES).dropDuplicates(ROW_KEY))
+    columns = ["n_tokens bigint, n_known bigint, base_score double, rare array<string>", *measured]
+    rows = documents.select("doc_id", whole_text())
+    looked_up = map_texts(rows, look_up, ", ".join(columns), _LOOKUP_BYTES)
+    texts = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
     # Decimal sums do not depend on the order in which the terms arrive.
-    term = F.log10(F.col("count") + 1).cast("decimal(18, 15)")
+    term = (F.log10(F.col("count") + 1) * _PRECISION).cast("bigint").cast("decimal(18, 0)")
     rare = (
-        texts.select(*ROW_KEY, F.explode("rare").alias("word"))
+        texts.select("row", F.explode("rare").alias("word"))
         .join(counts.table, "word")
-        .groupBy(ROW_KEY)
-        .agg(F.count("*").alias("rare_known"), F.sum(term).cast("double").alias("rare_sum"))
+        .groupBy("row")
+        .agg(F.count("*").alias("rare_known"), (F.sum(term) / _PRECISION).alias("rare_sum"))
     )
-    tokens = F.col("n_words") + 1
-    known = F.col("n_words") - F.size("rare") + F.col("rare_known") + min(counts.texts, 1)
-    numerators = F.col("common_sum") + F.col("rare_sum") + math.log10(counts.texts + 1)
-    score = numerators - tokens * math.log10(counts.tokens + counts.distinct + 1)
+    known = F.col("n_known") + F.col("rare_known") + min(counts.texts, 1)
+    numerators = F.col("base_score") + F.col("rare_sum") + math.log10(counts.texts + 1)
+    score = numerators - F.col("n_tokens") * math.log10(counts.tokens + counts.distinct + 1)
     return (
-        texts.join(rare, ROW_KEY, "left")
+        texts.join(rare, "row", "left")
         .fillna(0, ["rare_known", "rare_sum"])
-        .withColumns({"n_tokens": tokens, "n_known": known, "base_score": score})
-        .select(*ROW_KEY, "n_tokens", "n_known", "base_score")
+        .withColumns({"n_known": known, "base_score": score})
+        .drop("row", "rare", "rare_known", "rare_sum")
     )
+
+
+def _commonest(counts: DataFrame) -> pa.Table:
+    """At most ``COMMON_WORDS`` words, chosen from a histogram so that no task ranks them all."""
+    level = F.floor(16 * F.log2("count")).alias("level")
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_many = (row.level for row, total in zip(histogram, totals) if total > COMMON_WORDS)
+    return counts.where(level > next(too_many, -1)).toArrow().combine_chunks()
