@@ -27,6 +27,8 @@ DISGUISED = {
     "four one one one 1111 1111 one one one one": "card",
     "𝟒𝟏𝟏𝟏\u00a0①①①①\u20131111 1111": "card",
     "plus one five five five, five five five, zero one zero zero": "phone",
+    "plus one triple five triple five oh one double oh": "phone",
+    "+1 (555) 555-Ol0O": "phone",
     "+49 null drei null 555 eins zwei drei": "phone",
 }
 

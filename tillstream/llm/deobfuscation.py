@@ -27,6 +27,8 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+DIGITS["oh"] = "0"
+REPEATS = {"double": 2, "triple": 3}
 
 # "@" and "." as they are spoken in these languages.
 AT = "(?:at|arobase|arroba)"
@@ -38,6 +40,12 @@ TOP_LEVEL = "(?:com|org|net|edu|gov|mil|int|info|biz|io|ai|co|uk|de|fr|es|eu|ca|
 DIGIT_NAME = f"(?:{'|'.join(DIGITS)})"
 OPENING, CLOSING = r"[\[({<]", r"[\])}>]"
 
+_SPOKEN_DIGITS = rf"(?:({'|'.join(REPEATS)})[ -])?({DIGIT_NAME})\b"
+
+# A number in which letters stand in for the digits that they resemble.
+_LETTERED_NUMBER = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
+_LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -61,7 +69,10 @@ class Rewrite:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each match of ``pattern`` by its ``output`` and copies all else."""
+    """Replaces each match of ``pattern`` by its ``output`` and copies all else.
+
+    An output as long as its match stands for it character by character, and so needs no edit.
+    """
 
     pattern: re.Pattern
     output: Callable[[re.Match], str]
@@ -71,7 +82,7 @@ class Transducer:
 
         def record(match: re.Match) -> str:
             output = self.output(match)
-            if output != match[0]:
+            if len(output) != len(match[0]):
                 start = match.start() + (edits[-1][1] - edits[-1][3] if edits else 0)
                 edits.append((start, start + len(output), *match.span()))
             return output
@@ -99,16 +110,17 @@ def standard_transducers(glyphs: dict[str, str]) -> list[Transducer]:
     def marked(word: str, sign: str) -> str:
         return rf" ?{OPENING} ?(?:{word}|{sign}) ?{CLOSING} ?|_{word}_"
 
+    one_for_one = {ord(char): plain for char, plain in glyphs.items() if len(plain) == 1}
+    resizing = "".join(char for char, plain in glyphs.items() if len(plain) != 1)
     dot = marked(DOT, r"\.") + rf"|(?<=\w) (?:{DOT}|\.) (?=\w)"
     label = "[a-z0-9-]{1,63}"
     spoken_domain = rf"(?:{label}(?:\.|{dot})){{0,8}}{label}(?:{dot}){TOP_LEVEL}\b"
     spoken_at = rf"(?<=\w) (?:{AT}(?= {spoken_domain})|@) "
     return [
-        Transducer(re.compile(r"[^\x00-\x7f]"), lambda match: glyphs.get(match[0], match[0])),
-        rule(
-            rf"\b({DIGIT_NAME})\b(?:,?[ -](?={DIGIT_NAME}\b))?",
-            lambda match: DIGITS.get(match[1].lower(), match[0]),
-        ),
+        Transducer(re.compile(r"[^\x00-\x7f].*"), lambda match: match[0].translate(one_for_one)),
+        Transducer(re.compile(rf"[^\x00-\x7f](?<=[{resizing}])"), lambda match: glyphs[match[0]]),
+        rule(rf"\b{_SPOKEN_DIGITS}(?:,?[ -](?={_SPOKEN_DIGITS}))?", _spoken_digits),
+        Transducer(_LETTERED_NUMBER, lambda match: match[0].translate(_LETTERS_AS_DIGITS)),
         rule(r"\bplus ?(?=[0-9])", lambda _: "+"),
         # A bare "at" is ordinary prose unless a disguised domain follows it.
         rule(f"{marked(AT, '@')}|{spoken_at}", lambda _: "@"),
@@ -116,12 +128,17 @@ def standard_transducers(glyphs: dict[str, str]) -> list[Transducer]:
     ]
 
 
+def _spoken_digits(match: re.Match) -> str:
+    repeat, name = (word.lower() for word in match.groups("")[:2])
+    return DIGITS[name] * REPEATS.get(repeat, 1) if name in DIGITS else match[0]
+
+
 def normalise(text: str, transducers: Sequence[Transducer]) -> list[Rewrite]:
     """The rewrites that changed something, in order. The last holds the normalised text."""
     rewrites = []
     for transducer in transducers:
         rewrite = transducer(text)
-        if rewrite.edits:
+        if rewrite.text != text:
             rewrites.append(rewrite)
             text = rewrite.text
     return rewrites
