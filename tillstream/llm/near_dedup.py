@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import ROW_KEY, map_texts, row_key, whole_text, without
+from tillstream.llm.private_shingles import count_private_shingles
 from tillstream.llm.setsketch import band_width, sketch
 from tillstream.llm.tiles import Similarity, confirm, screen, shingle_sets
-from tillstream.llm.words import as_lists, run_sums, scramble
+from tillstream.llm.words import run_sums, scramble
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import busiest_keys, join_lookup, repeat_rows, salted_join
 from tillstream.scratch import materialize, workspace
@@ -102,17 +103,6 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, describe, columns)
 
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """One row for each distinct ``shingle`` of each text."""
-
-    def listed(batch: pa.Array) -> dict:
-        shingles, sizes = shingle_sets(batch, shingle_words)
-        return {"shingle": as_lists(shingles.view("int64"), sizes)}
-
-    lists = map_texts(texts, listed, "shingle array<bigint>")
-    return lists.withColumn("shingle", F.explode("shingle"))
-
-
 class _Search:
     """The search for links among the nodes that share a bucket with another."""
 
@@ -186,7 +176,7 @@ class _Search:
         members = self._in_open_buckets(members)
         is_crowded = F.col("size") > BLOCK_NODES
         if not (crowded := members.where(is_crowded)).isEmpty():
-            needed = crowded.join(self._able_to_link(crowded), "node", "left_semi")
+            needed = crowded.join(self._excused(crowded), "node", "left_anti")
             members = self._in_open_buckets(members.where(~is_crowded).unionByName(needed))
 
         outer = F.ceil((F.col("size") - F.col("largest.count")) / BLOCK_NODES)
@@ -215,18 +205,13 @@ class _Search:
         )
         return self._store(join_lookup(members, self._store(buckets), ["bucket"], load="size"))
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """The nodes that share enough shingles with other components among these members."""
+    def _excused(self, members: DataFrame) -> DataFrame:
+        """The nodes that share too few shingles with the other components among these members."""
         nodes = members.select("node", "component").distinct().join(self._nodes, "node")
-        shingles = _shingles(nodes.drop("registers"), self._similarity.shingle_words)
-        is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-        shared = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), is_shared)
-        return (
-            join_lookup(shingles, self._store(shared.where("is_shared")), ["shingle"], load="uses")
-            .groupBy("node", "n_shingles")
-            .count()
-            .where(100 * F.col("count") >= self._similarity.percent * F.col("n_shingles"))
-        )
+        private = count_private_shingles(nodes, self._similarity.shingle_words)
+        spare = (100 - self._similarity.percent) * F.col("n_shingles")
+        excused = self._nodes.join(private, "node").where(100 * F.col("private") > spare)
+        return self._store(excused.select("node"))
 
     def _confirmed_links(self, seats: DataFrame) -> DataFrame:
         seats = self._store(seats)
