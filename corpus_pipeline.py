@@ -5,8 +5,13 @@ the table ``documents``. Results are stored between stages, so a lost executor c
 
 Every stage accepts an empty table, nulls in any column, texts of any length and further columns,
 which it carries along.
+
+    python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,9 @@ from tillstream.llm.mixing import plan_mix
 from tillstream.llm.near_dedup import drop_near_duplicates
 from tillstream.llm.quality import drop_repetitive
 from tillstream.llm.queries import SHARDS, cyclic_weights, read_table
-from tillstream.llm.sharding import assign_shards
-from tillstream.scratch import materialize
+from tillstream.llm.sharding import assign_shards, write_shards
+from tillstream.scratch import materialize, temporary_workspaces
+from tillstream.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write a folder for each shard, and remove the intermediate results."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    with temporary_workspaces():
+        write_shards(run(build_session("corpus-pipeline"), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -41,7 +41,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixed.dtypes == docs.dtypes and words == {"a": 15_000, "b": 6_000, "c": 3_000}
     assert_same_rows(sharded.select(docs.columns), mixed)
     assert set(values(sharded, "shard")) == set(range(8))
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), sharded)
+
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns), sharded)
 
 
 def test_an_empty_corpus_gives_empty_shards(spark, corpus_dirs):

@@ -82,7 +82,7 @@ def assign_shards(
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder for each shard. Its files, in order of name, hold rising slots."""
-    ordered = materialize(sharded).repartitionByRange("shard", "slot")
+    ordered = sharded.repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
