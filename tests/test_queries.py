@@ -172,9 +172,9 @@ def test_result_is_the_same_with_salted_joins_and_no_broadcast(spark, data_dirs,
 
 
 def test_an_event_that_is_stored_once_has_the_message_time_of_one_of_its_copies(spark, data_dirs):
-    stored = ingest.stream_drop_redeliveries(spark, data_dirs["odd"]).toArrow()
-    deliveries = run_sql(data_dirs["odd"], INGESTED_EVENTS).select(stored.column_names)
-    assert set(map(repr, stored.to_pylist())) < set(map(repr, deliveries.to_pylist()))
+    stored = ingest.stream_drop_redeliveries(spark, data_dirs["odd"])
+    deliveries = spark.createDataFrame(run_sql(data_dirs["odd"], INGESTED_EVENTS))
+    assert stored.subtract(deliveries.select(stored.columns)).isEmpty()
 
 
 def test_a_replay_leaves_old_rows_and_their_ingest_times_alone(spark, data_dirs):
