@@ -1,15 +1,17 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 1. One pass sketches every text. Documents with equal sets collapse into one *node*.
-2. Bands of sketch registers sort the nodes into buckets.
-3. Each node is compared with the most central node of each of its buckets. This settles even a
-   huge group of near copies in linear work.
-4. Buckets that still hold several components are cut into tiles, in which every pair of nodes
-   from different components is compared. No bucket is capped, so no link is lost.
+2. Bands of sketch registers sort the nodes into buckets. Buckets with the same most central node
+   overlap heavily, and are united into its *neighbourhood*.
+3. Each node is compared with the centres of its neighbourhoods. This settles most of even a huge
+   group of near copies in linear work.
+4. Neighbourhoods that still hold several components are cut into tiles, in which every pair of
+   nodes from different components is compared. Nothing is capped, so no link is lost.
 
 A comparison estimates similarity from the sketches and confirms it on the full sets. A common
 passage crowds buckets with nodes that are not near copies. Before step 4, those that have too many
 shingles of their own to reach the threshold with any other component are excused, which is exact.
+Nodes that narrowly miss a large group remain, and must be compared with all its members.
 """
 
 import pyarrow as pa
@@ -26,7 +28,7 @@ from tillstream.operators.skew import busiest_keys, join_lookup, repeat_rows, sa
 from tillstream.scratch import materialize, workspace
 from tillstream.storage import OwnedFolder
 
-# The mean number of nodes on one side of a full tile. A larger bucket counts as crowded.
+# The mean number of nodes on one side of a full tile. A larger neighbourhood is crowded.
 BLOCK_NODES = 128
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -124,8 +126,11 @@ class _Search:
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        stars = _components_of(self._confirmed_links(self._star_seats()))
-        more = self._confirmed_links(self._tile_seats(stars))
+        star_seats = self._store(self._star_seats())
+        stars = _components_of(self._confirmed_links(star_seats))
+        members = star_seats.where("is_right").drop("component").join(stars, "node", "left")
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        more = self._confirmed_links(self._store(self._tile_seats(members)))
         if more.isEmpty():
             return stars
         return _components_of(more.union(stars.select("node", "component")))
@@ -134,7 +139,7 @@ class _Search:
         return materialize(rows, self._scratch)
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Each node's ``buckets`` with their sizes, whose sum is its ``centrality``."""
+        """Each node's shared ``buckets``, and its ``centrality``: the sum of their sizes."""
         wanted = self._similarity
         width = band_width(wanted.registers, wanted.percent / 100, wanted.miss_rate)
         band = F.explode(F.sequence(F.lit(0), F.lit(wanted.registers // width - 1)))
@@ -145,39 +150,35 @@ class _Search:
         return (
             join_lookup(banded, shared, ["bucket"], load="count")
             .groupBy("node")
-            .agg(
-                F.collect_list(F.struct("bucket", "count")).alias("buckets"),
-                F.sum("count").alias("centrality"),
-            )
+            .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
         )
 
     def _star_seats(self) -> DataFrame:
-        """Tiles that seat a centre on the left and some nodes of its buckets on the right."""
-        members = self._members.select("node", "centrality", F.inline("buckets"))
-        centre = F.max(F.struct("centrality", "node")).alias("centre")
-        centres = self._store(members.groupBy("bucket", "count").agg(centre))
-        blocks = F.ceil(F.col("centre.centrality") / (4 * BLOCK_NODES))
-        tile = F.xxhash64("centre.node", F.pmod(F.xxhash64("node"), blocks)).alias("tile")
+        """Tiles that seat a ``centre`` on the left and part of its neighbourhood on the right."""
+        members = self._members.select("node", "centrality", F.explode("buckets").alias("bucket"))
+        centres = members.groupBy("bucket").agg(
+            F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("size")
+        )
+        blocks = F.ceil(F.col("best.centrality") / (4 * BLOCK_NODES))
         return (
-            join_lookup(members.select("bucket", "node"), centres, ["bucket"], load="count")
-            .where("node != centre.node")
-            .select(tile, F.posexplode(F.array("centre.node", "node")).alias("side", "node"))
+            join_lookup(members.drop("centrality"), self._store(centres), ["bucket"], load="size")
+            .where("node != best.node")
+            .select(
+                F.col("best.node").alias("centre"),
+                F.xxhash64("best.node", F.pmod(F.xxhash64("node"), blocks)).alias("tile"),
+                F.explode(F.array("best.node", "node")).alias("node"),
+            )
             .distinct()
-            .selectExpr("tile", "node", "node component", "side = 0 is_left", "side = 1 is_right")
+            .selectExpr("*", "node component", "node = centre is_left", "node != centre is_right")
         )
 
-    def _tile_seats(self, components: DataFrame) -> DataFrame:
-        """Tiles in which a bucket's outsiders meet each other and its largest component."""
-        members = (
-            self._members.join(components, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component"), F.inline("buckets"))
-            .where("count > 2")
-        )
-        members = self._in_open_buckets(members)
+    def _tile_seats(self, members: DataFrame) -> DataFrame:
+        """Tiles in which a neighbourhood's outsiders meet each other and its largest component."""
+        members = self._unsettled(members)
         is_crowded = F.col("size") > BLOCK_NODES
         if not (crowded := members.where(is_crowded)).isEmpty():
             needed = crowded.join(self._excused(crowded), "node", "left_anti")
-            members = self._in_open_buckets(members.where(~is_crowded).unionByName(needed))
+            members = self._unsettled(members.where(~is_crowded).unionByName(needed))
 
         outer = F.ceil((F.col("size") - F.col("largest.count")) / BLOCK_NODES)
         inner = F.ceil(F.col("largest.count") / BLOCK_NODES)
@@ -185,25 +186,25 @@ class _Search:
         own = F.when(is_outsider, F.pmod(chance, outer)).otherwise(outer + F.pmod(chance, inner))
         met = F.col("met") - 1
         return repeat_rows(members, outer + F.when(is_outsider, inner).otherwise(0), "met").select(
-            F.xxhash64("bucket", F.least(own, met), F.greatest(own, met)).alias("tile"),
+            F.xxhash64("centre", F.least(own, met), F.greatest(own, met)).alias("tile"),
             "node",
             "component",
             (own <= met).alias("is_left"),
             (own >= met).alias("is_right"),
         )
 
-    def _in_open_buckets(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several components, with their ``size`` and ``largest``."""
-        members = members.select("bucket", "node", "component")
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of neighbourhoods with several components, with ``size`` and ``largest``."""
+        members = members.select("centre", "node", "component")
         largest = F.max(F.struct("count", "component")).alias("largest")
-        buckets = (
-            members.groupBy("bucket", "component")
+        mixed = (
+            members.groupBy("centre", "component")
             .count()
-            .groupBy("bucket")
+            .groupBy("centre")
             .agg(F.sum("count").alias("size"), largest)
             .where("size > largest.count")
         )
-        return self._store(join_lookup(members, self._store(buckets), ["bucket"], load="size"))
+        return self._store(join_lookup(members, self._store(mixed), ["centre"], load="size"))
 
     def _excused(self, members: DataFrame) -> DataFrame:
         """The nodes that share too few shingles with the other components among these members."""
@@ -214,7 +215,6 @@ class _Search:
         return self._store(excused.select("node"))
 
     def _confirmed_links(self, seats: DataFrame) -> DataFrame:
-        seats = self._store(seats)
         busiest = self._store(busiest_keys(seats.groupBy("node").count(), ["node"]))
         plausible = screen(salted_join(seats, self._nodes.drop("text"), busiest), self._similarity)
         with_texts = salted_join(plausible, self._nodes.select("node", "text"), busiest)
