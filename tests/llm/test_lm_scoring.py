@@ -16,7 +16,7 @@ from tillstream.llm.lm_scoring import Training, score_texts, train_language_mode
 from tillstream.llm.subwords import Subwords, read_ranks
 from tillstream.llm.words import Words
 
-TINY = Shape(inputs=7, outputs=5, width=4, hidden=6, context=5, stride=3)
+TINY = Shape(inputs=7, groups=2, members=3, width=4, hidden=6, context=5, stride=3)
 COLOURS = "red green blue white black brown".split()
 
 
@@ -36,11 +36,15 @@ def next_token_scores(weights, history):
     """The log probabilities after these inputs, with no windows, masks or batches."""
     seen = weights["embedding"][history]
     scores = seen @ (seen[-1] @ weights["match"]) / math.sqrt(TINY.width)
-    attention = np.exp(scores - scores.max() + weights["distance"][: len(history)][::-1])
+    bias = weights["distance"][: len(seen)][::-1]
+    attention = np.exp2(scores - scores.max() + bias)
     mixed = seen[-1] + attention / attention.sum() @ seen @ weights["value"]
     state = mixed + np.maximum(mixed @ weights["expand"], 0) @ weights["contract"]
-    logits = state @ weights["output"] + weights["prior"]
-    return logits - np.logaddexp.reduce(logits)
+    groups, members = (
+        state @ weights[level] + weights[f"{level}_prior"] for level in ("group", "member")
+    )
+    of_groups = groups - np.logaddexp2.reduce(groups) - np.logaddexp2.reduce(members, axis=1)
+    return (members + of_groups[:, None]).ravel() * math.log(2)
 
 
 def echoes(seed, faithful=True):
@@ -58,7 +62,7 @@ def model(spark):
 
 @pytest.mark.parametrize("scale", [1, 1000])
 def test_windows_score_each_token_once_from_earlier_tokens_of_its_own_text(network, scale):
-    network.weights["embedding"] *= scale
+    network.weights["match"] *= scale
     inputs, _, lengths = texts = random_texts([1, 3, 4, 11, 2, 250])
     lead, expected = TINY.context - TINY.stride + 1, []
     for text in np.split(inputs, np.cumsum(lengths)[:-1]):
@@ -77,7 +81,8 @@ def test_gradients_equal_finite_differences(network):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
                 network.weights[name][cell] += step
-                losses.append(-Scorer(network.weights, TINY).log_probabilities(windows).mean())
+                scores = Scorer(network.weights, TINY).log_probabilities(windows)
+                losses.append(-scores.sum() / math.log(2))
             assert gradient[cell] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6), name
 
 

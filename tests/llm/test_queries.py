@@ -6,11 +6,16 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows
 from tillstream.llm import queries, queries_sql
+from tillstream.llm.subwords import Subwords, read_ranks
+from tillstream.llm.words import Words
 from tillstream.scratch import materialize
 from tillstream.sources.datasets import table_path
 
@@ -78,11 +83,12 @@ def test_held_out_languages_are_predicted(beside_documents):
     assert held_out.score.between(0, 1).all()
 
 
-def test_the_language_model_finds_junk_less_likely_than_prose(beside_documents, corpus_dirs):
-    labels = pq.read_table(table_path(corpus_dirs["sample"], "labels")).to_pandas()
-    scored = beside_documents(queries.language_model_scores).merge(labels)
-    means = (scored.score / scored.n_subwords).groupby(scored.quality).mean()
-    assert means[0] + 0.1 < means[1] < 0
+def test_context_makes_held_out_texts_likelier_than_subword_counts_alone(beside_documents):
+    held_out = beside_documents(queries.language_model_scores).query("held_out")
+    ids, _ = Subwords(read_ranks()).encode(Words.of(pc.ascii_lower(pa.array(list(held_out.text)))))
+    best_without_context = np.log10(np.bincount(ids)[ids] / len(ids)).sum()
+    assert held_out.n_subwords.sum() == len(ids)
+    assert 0.8 * best_without_context < held_out.score.sum() < 0
 
 
 def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(result, corpus_dirs):

@@ -1,13 +1,15 @@
 """A small causal self-attention network in numpy, with its gradients.
 
 One transformer block: embeddings, an attention head with a learned bias for each distance, a
-feed-forward layer and a softmax, joined by residual connections.
+feed-forward layer and a softmax, joined by residual connections. The softmax has two levels: it
+chooses a group of outputs and then a member, and so never has to compute the other groups.
 
 Texts are read through overlapping windows. A window has ``context`` positions but predicts only at
 its last ``stride``, and the next one starts ``stride`` later. So every token is scored exactly once
 and, unless its text has only just begun, sees over ``context - stride`` earlier tokens.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -19,8 +21,13 @@ from tillstream.llm.words import run_indices, run_starts
 # The input that stands before a text's first token and fills its first window.
 START = 0
 
+# Scores that enter a softmax are logarithms to base 2. Within this bound they cannot overflow.
+_SAFE_SCORE = 90
+
+_SOFTMAX_WEIGHTS = ("group", "group_prior", "member", "member_prior")
 _WINDOWS_PER_STEP = 64
-_WINDOWS_SCORED_AT_ONCE = 128
+_WINDOWS_IN_CACHE = 64
+_WINDOWS_SCORED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -28,12 +35,17 @@ class Shape:
     """The sizes of a network that reads ``inputs`` kinds of token and predicts ``outputs``."""
 
     inputs: int = 2048
-    outputs: int = 128
+    groups: int = 16
+    members: int = 32
     width: int = 32
     hidden: int = 64
     context: int = 32
     stride: int = 24
 
+    @property
+    def outputs(self) -> int:
+        return self.groups * self.members
+
     def initial_weights(self, random: np.random.Generator) -> Weights:
         square = (self.width, self.width)
         sizes = {
@@ -41,14 +53,16 @@ class Shape:
             "value": square,
             "expand": (self.width, self.hidden),
             "contract": (self.hidden, self.width),
-            "output": (self.width, self.outputs),
+            "group": (self.width, self.groups),
+            "member": (self.groups, self.width, self.members),
         }
         weights = {
-            name: random.normal(0, 0.5 / size[0] ** 0.5, size) for name, size in sizes.items()
+            name: random.normal(0, 0.5 / size[-2] ** 0.5, size) for name, size in sizes.items()
         }
         weights["embedding"] = random.normal(0, 0.3, (self.inputs, self.width))
-        weights["distance"] = -np.log1p(np.arange(self.context)) * 2
-        weights["prior"] = np.zeros(self.outputs)
+        weights["distance"] = -2 * np.log2(1 + np.arange(self.context))
+        weights["group_prior"] = np.zeros(self.groups)
+        weights["member_prior"] = np.zeros((self.groups, self.members))
         return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
@@ -92,50 +106,63 @@ class Windows:
 class Scorer:
     """Scores windows with fixed weights.
 
-    A token's query and value depend on nothing but its id, so they are looked up in tables. Rows
-    stay grouped by window, because products of such small matrices run in the fastest cache.
+    This is where a corpus's time goes. A token's query and value depend only on its id, and are
+    looked up. Products stay grouped by window, because such small ones are fastest, and are
+    written to the same few buffers, which stay in the processor's cache.
     """
 
     def __init__(self, weights: Weights, shape: Shape):
-        self._weights, self._stride = weights, shape.stride
-        self._queries = weights["embedding"] @ weights["match"] / shape.width**0.5
-        self._values = weights["embedding"] @ weights["value"]
-        self._mask = _causal_mask(weights, shape)
+        embedding, self._shape = weights["embedding"], shape
+        tables = {
+            "queries": embedding @ weights["match"] / shape.width**0.5,
+            "values": embedding @ weights["value"],
+            "mask": _causal_mask(weights, shape),
+        }
+        self._tables = {name: _aligned(table) for name, table in (weights | tables).items()}
+
+        def buffer(*size: int, windows: int = _WINDOWS_IN_CACHE) -> np.ndarray:
+            return _aligned(np.empty((windows, *size), embedding.dtype))
+
+        self._states = buffer(shape.stride, shape.width, windows=_WINDOWS_SCORED_AT_ONCE)
+        self._buffers = [
+            buffer(shape.context, shape.width),
+            buffer(shape.width, shape.context),
+            *(buffer(shape.stride, size) for size in (shape.width, shape.context, shape.hidden)),
+        ]
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of every target, in the order of the texts."""
         scores = [self._score(batch) for batch in windows.batches(_WINDOWS_SCORED_AT_ONCE)]
-        return np.concatenate(scores)[windows.targets >= 0]
+        return np.concatenate(scores)[windows.targets.ravel() >= 0]
 
     def _score(self, batch: Windows) -> np.ndarray:
-        # Finding the maxima of short rows is slow, and is needed only if an exponential overflows.
-        try:
-            with np.errstate(all="raise"):
-                return self._forward(batch, shifted=False)
-        except FloatingPointError:
-            return self._forward(batch, shifted=True)
-
-    def _forward(self, batch: Windows, shifted: bool) -> np.ndarray:
-        weights, own = self._weights, batch.inputs[:, -self._stride :]
-        keys = weights["embedding"].take(batch.inputs, axis=0)
-        attention = self._queries.take(own, axis=0) @ _transposed(keys).copy()
-        if shifted:
-            attention = np.where(self._mask > 0, attention, -np.inf)
-            attention -= attention.max(axis=-1, keepdims=True)
-        np.exp(attention, out=attention)
-        attention *= self._mask
-        state = attention @ self._values.take(batch.inputs, axis=0)
-        state /= _row_sums(attention)[..., None]
-        state += keys[:, -self._stride :]
-        hidden = state @ weights["expand"]
-        state += np.clip(hidden, 0, np.inf, out=hidden) @ weights["contract"]
-
-        logits = state @ weights["output"]
-        if shifted:
-            logits -= logits.max(axis=-1, keepdims=True)
-        rows = np.arange(0, logits.size, logits.shape[-1]).reshape(own.shape)
-        chosen = logits.take(rows + batch.targets) + weights["prior"].take(batch.targets)
-        return chosen - np.log(np.exp(logits, out=logits) @ np.exp(weights["prior"]))
+        tables, states = self._tables, self._states[: len(batch)]
+        for start in range(0, len(batch), _WINDOWS_IN_CACHE):
+            some = slice(start, start + _WINDOWS_IN_CACHE)
+            self._transform(batch.inputs[some], states[some])
+        groups, members = np.divmod(batch.targets.clip(0).ravel(), self._shape.members)
+        chances = _chances(states @ tables["group"], tables["group_prior"], groups)
+        states = states.reshape(len(groups), -1)
+        for group, rows in enumerate(_by_group(groups)):
+            logits = states.take(rows, axis=0) @ tables["member"][group]
+            chances[rows] *= _chances(logits, tables["member_prior"][group], members[rows])
+        return np.log(chances)
+
+    def _transform(self, inputs: np.ndarray, state: np.ndarray) -> None:
+        tables, stride = self._tables, self._shape.stride
+        seen, keys, own, attention, hidden = (buffer[: len(inputs)] for buffer in self._buffers)
+
+        def look_up(table: str, ids: np.ndarray, out: np.ndarray) -> np.ndarray:
+            return tables[table].take(ids, axis=0, out=out, mode="clip")
+
+        keys[...] = _transposed(look_up("embedding", inputs, seen))
+        np.matmul(look_up("queries", inputs[:, -stride:], own), keys, out=attention)
+        values = look_up("values", inputs, keys.reshape(seen.shape))
+        np.matmul(_softmax(attention, tables["mask"]), values, out=own)
+        own += seen[:, -stride:]
+        np.matmul(own, tables["expand"], out=hidden)
+        np.matmul(hidden.clip(0, np.inf, out=hidden), tables["contract"], out=state)
+        state += own
 
 
 class Network:
@@ -149,64 +176,90 @@ class Network:
         self._optimiser.step(self.gradients(batch), rate)
 
     def gradients(self, batch: Windows) -> Weights:
-        """The gradients of the mean negative log probability of the batch's targets."""
+        """The gradients of the bits that it takes to code the batch's targets."""
         weights, shape = self.weights, self._shape
-        layers = self._forward(batch.inputs)
-        seen, own, queries, attention, gathered, mixed, hidden, state, logits = layers
-        targets = batch.targets.ravel()
-        shares = ((targets >= 0) / np.count_nonzero(targets >= 0)).astype(logits.dtype)
-        d_logits = np.exp(logits, out=logits)
-        d_logits *= (shares / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(targets)), targets] -= shares
-
-        d_state = d_logits @ weights["output"].T
+        by_window = (len(batch), shape.stride, shape.width)
+        # With one head, the matrix "match" is both the query and the key projection.
+        seen = weights["embedding"].take(batch.inputs, axis=0)
+        own = seen[:, -shape.stride :].reshape(-1, shape.width)
+        queries = (own @ (weights["match"] / shape.width**0.5)).reshape(by_window)
+        attention = _softmax(queries @ _transposed(seen), _causal_mask(weights, shape))
+        gathered = (attention @ seen).reshape(own.shape)
+        mixed = own + gathered @ weights["value"]
+        hidden = (mixed @ weights["expand"]).clip(0, np.inf)
+        state = mixed + hidden @ weights["contract"]
+
+        d_state, of_softmax = self._softmax_gradients(state, batch.targets.ravel())
         d_hidden = d_state @ weights["contract"].T * (hidden > 0)
         d_mixed = d_state + d_hidden @ weights["expand"].T
-        d_gathered = (d_mixed @ weights["value"].T).reshape(queries.shape)
-        d_scores = d_gathered @ _transposed(seen) * attention
-        d_scores -= attention * _row_sums(d_scores)[..., None]
+        d_gathered = (d_mixed @ weights["value"].T).reshape(by_window)
+        d_scores = d_gathered @ _transposed(seen) * attention * math.log(2)
+        d_scores -= attention * _row_sums(d_scores)
         d_queries = (d_scores @ seen).reshape(own.shape) / shape.width**0.5
         d_seen = _transposed(attention) @ d_gathered + _transposed(d_scores) @ queries
-        d_own = d_mixed + d_queries @ weights["match"].T
-        d_seen[:, -shape.stride :] += d_own.reshape(queries.shape)
+        d_seen[:, -shape.stride :] += (d_mixed + d_queries @ weights["match"].T).reshape(by_window)
 
         d_embedding = np.zeros_like(weights["embedding"])
         cells = batch.inputs[..., None] * shape.width + np.arange(shape.width)
         np.add.at(d_embedding.ravel(), cells.ravel(), d_seen.ravel())
         distances = _distances(shape)
         visible = distances >= 0
-        return {
+        return of_softmax | {
             "embedding": d_embedding,
             "match": own.T @ d_queries,
             "distance": np.bincount(distances[visible], d_scores.sum(axis=0)[visible]),
             "value": gathered.T @ d_mixed,
             "expand": mixed.T @ d_hidden,
             "contract": hidden.T @ d_state,
-            "output": state.T @ d_logits,
-            "prior": d_logits.sum(axis=0),
         }
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The output of every layer. With one head, ``match`` is both query and key projection."""
-        weights, shape = self.weights, self._shape
-        seen = weights["embedding"].take(inputs, axis=0)
-        own = seen[:, -shape.stride :].reshape(-1, shape.width)
-        queries = own @ (weights["match"] / shape.width**0.5)
-        queries = queries.reshape(len(inputs), shape.stride, shape.width)
-        attention = _bounded(queries @ _transposed(seen))
-        np.exp(attention, out=attention)
-        attention *= _causal_mask(weights, shape)
-        attention /= _row_sums(attention)[..., None]
-        gathered = (attention @ seen).reshape(own.shape)
-        mixed = gathered @ weights["value"]
-        mixed += own
-        hidden = mixed @ weights["expand"]
-        np.clip(hidden, 0, np.inf, out=hidden)
-        state = hidden @ weights["contract"]
-        state += mixed
-        logits = state @ weights["output"]
-        logits += weights["prior"]
-        return seen, own, queries, attention, gathered, mixed, hidden, state, _bounded(logits)
+    def _softmax_gradients(
+        self, state: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, Weights]:
+        weights, real = self.weights, np.flatnonzero(targets >= 0)
+        groups, members = np.divmod(targets[real], self._shape.members)
+        choices = [("group", ..., real, groups)]
+        for group, inside in enumerate(_by_group(groups)):
+            choices.append(("member", group, real[inside], members[inside]))
+        d_state = np.zeros_like(state)
+        found = {name: np.zeros_like(weights[name]) for name in _SOFTMAX_WEIGHTS}
+        for level, part, rows, chosen in choices:
+            choosing, matrix, prior = state[rows], weights[level][part], f"{level}_prior"
+            d_logits = _softmax(choosing @ matrix, np.exp2(weights[prior][part]))
+            d_logits[np.arange(len(rows)), chosen] -= 1
+            found[level][part], found[prior][part] = choosing.T @ d_logits, d_logits.sum(axis=0)
+            d_state[rows] += d_logits @ matrix.T
+        return d_state, found
+
+
+def _by_group(groups: np.ndarray) -> list[np.ndarray]:
+    """The places at which group 0 occurs, those of group 1, and so on."""
+    places = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
+    return np.split(places, np.cumsum(np.bincount(groups))[:-1])
+
+
+def _chances(logits: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of logits, the softmax probability of its chosen column. It is never 0."""
+    prior_odds = np.exp2(prior)
+    odds = _exponentials(logits, prior_odds).reshape(-1, len(prior))
+    own = odds.take(np.arange(0, odds.size, len(prior)) + chosen).clip(np.finfo(np.float32).tiny)
+    return own.astype(np.float64) * prior_odds.take(chosen) / (odds @ prior_odds)
+
+
+def _softmax(scores: np.ndarray, prior_odds: np.ndarray) -> np.ndarray:
+    """Turn each row of scores, in place, into probabilities."""
+    odds = _exponentials(scores, prior_odds)
+    odds *= prior_odds
+    odds *= 1 / _row_sums(odds)
+    return odds
+
+
+def _exponentials(scores: np.ndarray, prior_odds: np.ndarray) -> np.ndarray:
+    """In place, and up to a factor per row. The maxima of short rows are slow to find."""
+    if scores.size and max(scores.max(), -scores.min()) > _SAFE_SCORE:
+        np.copyto(scores, -np.inf, where=prior_odds == 0)
+        scores -= scores.max(axis=-1, keepdims=True)
+    return np.exp2(scores, out=scores)
 
 
 def _distances(shape: Shape) -> np.ndarray:
@@ -218,18 +271,21 @@ def _distances(shape: Shape) -> np.ndarray:
 def _causal_mask(weights: Weights, shape: Shape) -> np.ndarray:
     """A factor on attention: none for a later position, and else the bias for its distance."""
     distances = _distances(shape)
-    return np.exp(weights["distance"])[distances] * (distances >= 0)
-
-
-def _bounded(scores: np.ndarray) -> np.ndarray:
-    """Keep exponentials finite. This costs far less than subtracting the maxima of short rows."""
-    return np.clip(scores, -40, 40, out=scores)
+    return np.exp2(weights["distance"])[distances] * (distances >= 0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     rows = values.reshape(-1, values.shape[-1])
-    return (rows @ np.ones(rows.shape[1], values.dtype)).reshape(values.shape[:-1])
+    return (rows @ np.ones(rows.shape[1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, where vector instructions load and store fastest."""
+    memory = np.empty(values.nbytes + 64, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype, memory, offset=-memory.ctypes.data % 64)
+    copy[...] = values
+    return copy

@@ -63,17 +63,19 @@ class Vocabulary:
         ranks = np.argsort(order)
         inputs = np.where(ranks < shape.inputs - 3, ranks + 3, START + 1 + opens_word)
 
-        bands = shape.outputs // 8
-        alone = shape.outputs - 2 * bands
-        mass = np.cumsum(counts[order[alone:]])
-        band = np.minimum(mass / mass[-1] * bands, bands - 1).astype(np.int64)
-        classes = ranks.copy()
-        classes[order[alone:]] = alone + 2 * band + opens_word[order[alone:]]
+        # Each kind has half the groups. The last of them splits the rare ids into equal masses.
+        classes, alone = np.zeros_like(ranks), shape.outputs // 2 - shape.members
+        for kind in (False, True):
+            common, rare = np.split(order[opens_word[order] == kind], [alone])
+            mass_before = (np.cumsum(counts[rare]) - counts[rare]) / counts[rare].sum()
+            classes[common] = np.arange(len(common))
+            classes[rare] = alone + mass_before * shape.members
+        classes += opens_word * (shape.outputs // 2)
         log_shares = np.log(counts / np.bincount(classes, counts)[classes])
         return cls(inputs.astype(np.int32), classes.astype(np.int32), log_shares)
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray, shape: Shape) -> Windows:
-        return Windows.over(self.inputs[ids], self.classes[ids], lengths, shape)
+        return Windows.over(self.inputs.take(ids), self.classes.take(ids), lengths, shape)
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         ids, lengths = _subwords(ranks).encode(words)
         windows = vocabulary.windows(ids, lengths, shape)
         of_class = Scorer(weights, shape).log_probabilities(windows)
-        totals = run_sums(of_class + vocabulary.log_shares[ids], lengths)
+        totals = run_sums(of_class + vocabulary.log_shares.take(ids), lengths)
         return {"n_subwords": lengths, "score": totals / np.log(10)}
 
     return unigram_scores(documents, model.words, score, ["score double", "n_subwords bigint"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import small_batches
 from tillstream.llm.tiles import shingle_sets
-from tillstream.llm.words import as_lists
+from tillstream.llm.words import packed_by_range
 
 # The mean number of shingles in a range, which one task holds at a time.
 RANGE_SHINGLES = 500_000
@@ -51,7 +51,6 @@ def _pack(nodes: pa.RecordBatch, shingle_words: int, ranges: int) -> pa.RecordBa
     distinct = np.unique_all(shingles := shingles.view(np.int64))
     common = (distinct.counts > _COMMON_USES)[distinct.inverse_indices]
     sent = np.union1d(np.flatnonzero(~common), distinct.indices)
-    sent = sent[np.argsort(shingles[sent] % ranges)]
     owners = np.repeat(np.arange(len(nodes)), sizes)[sent]
     uses = {
         "shingle": shingles[sent],
@@ -59,8 +58,7 @@ def _pack(nodes: pa.RecordBatch, shingle_words: int, ranges: int) -> pa.RecordBa
         "component": nodes["component"].take(owners),
         "common": common[sent],
     }
-    filled, lengths = np.unique_counts(shingles[sent] % ranges)
-    return pa.record_batch({"range": filled} | {k: as_lists(v, lengths) for k, v in uses.items()})
+    return packed_by_range(shingles[sent] % ranges, uses)
 
 
 def _count_private(packed: pa.Table) -> pa.Table:

@@ -46,6 +46,6 @@ class Subwords:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and how many each has. A distinct word is spelled once."""
         spellings, lengths = self.spell(words.vocabulary)
-        ids = spellings[run_indices(run_starts(lengths)[words.ids], lengths[words.ids])]
-        counts = words.total(lengths[words.ids])
+        starts, lengths = run_starts(lengths).take(words.ids), lengths.take(words.ids)
+        ids, counts = spellings.take(run_indices(starts, lengths)), words.total(lengths)
         return np.insert(ids, np.cumsum(counts), self.end), counts + 1

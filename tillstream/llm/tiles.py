@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     words = Words.of(pc.ascii_lower(texts))
     lengths = np.minimum(words.counts, shingle_words)[words.owners]
     starts = np.flatnonzero(words.remaining() >= lengths)
-    shingles = scramble(RollingHash(words.hashes()).of(starts, lengths[starts]))
+    shingles = scramble(RollingHash(words.hashes()[words.ids]).of(starts, lengths[starts]))
     owners = words.owners[starts]
     fresh = ~pd.Series(shingles ^ scramble(owners)).duplicated().to_numpy()
     return shingles[fresh], np.bincount(owners[fresh], minlength=len(texts))

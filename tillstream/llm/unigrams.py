@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import map_texts, small_batches, whole_text
-from tillstream.llm.words import Words, as_lists
+from tillstream.llm.words import Words, as_lists, packed_by_range
 from tillstream.scratch import materialize
+from tillstream.session import shuffle_partitions
 
 COMMON_WORDS = 2**18
 
@@ -26,7 +27,7 @@ COMMON_WORDS = 2**18
 _COUNT_BYTES = 8 * 2**20
 _LOOKUP_BYTES = 4 * 2**20
 
-_PRECISION = 1e14
+_RANGES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,23 @@ class WordCounts:
 
 def count_words(documents: DataFrame) -> WordCounts:
     """Count the tokens of every row. A null text has only its end."""
+    ranges = _RANGES_PER_TASK * shuffle_partitions(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _COUNT_BYTES):
             words = Words.of(pc.ascii_lower(batch["text"]))
-            yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
-
-    partial = documents.select(whole_text()).mapInArrow(count, "word string, count bigint")
-    table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+            counted = {"word": words.vocabulary, "count": np.bincount(words.ids)}
+            yield packed_by_range(words.hashes() % ranges, counted)
+
+    table = materialize(
+        documents.select(whole_text())
+        .mapInArrow(count, "range bigint, word array<string>, count array<bigint>")
+        .repartition("range")
+        .select("range", "count", F.posexplode("word").alias("place", "word"))
+        .groupBy("range", "word")
+        .agg(F.sum(F.get("count", "place")).alias("count"))
+        .drop("range")
+    )
     words, distinct = table.agg(F.sum("count"), F.count("*")).first()
     texts = documents.count()
     return WordCounts(table, texts, (words or 0) + texts, distinct + min(texts, 1))
@@ -82,13 +92,14 @@ def unigram_scores(
     rows = documents.select("doc_id", whole_text())
     looked_up = map_texts(rows, look_up, ", ".join(columns), _LOOKUP_BYTES)
     texts = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
-    # Decimal sums do not depend on the order in which the terms arrive.
-    term = (F.log10(F.col("count") + 1) * _PRECISION).cast("bigint").cast("decimal(18, 0)")
+    # Sorting by a hash first spares the join nearly all comparisons of words.
+    word_hash = F.xxhash64("word")
     rare = (
         texts.select("row", F.explode("rare").alias("word"))
-        .join(counts.table, "word")
+        .withColumn("hash", word_hash)
+        .join(counts.table.withColumn("hash", word_hash), ["hash", "word"])
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), (F.sum(term) / _PRECISION).alias("rare_sum"))
+        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
     )
     known = F.col("n_known") + F.col("rare_known") + min(counts.texts, 1)
     numerators = F.col("base_score") + F.col("rare_sum") + math.log10(counts.texts + 1)

@@ -40,10 +40,9 @@ class Words:
         return run_sums(values, self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word that, unlike ``ids``, is the same in every batch."""
+        """A 64-bit hash for each word of the vocabulary. It is the same in every batch."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashed[self.ids]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
 
 
 class RollingHash:
@@ -80,7 +79,9 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
 
 def run_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``start, start + 1, ...`` of every run, laid end to end."""
-    return np.repeat(starts - run_starts(lengths), lengths) + np.arange(lengths.sum())
+    indices = np.repeat(starts - run_starts(lengths), lengths)
+    indices += np.arange(len(indices))
+    return indices
 
 
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -95,3 +96,11 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """One Arrow list for each run of values."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def packed_by_range(ranges: np.ndarray, columns: dict) -> pa.RecordBatch:
+    """One row for each ``range`` with lists of its values, which shuffle far faster than rows."""
+    order = np.argsort(ranges)
+    filled, lengths = np.unique_counts(ranges)
+    lists = {name: as_lists(values.take(order), lengths) for name, values in columns.items()}
+    return pa.record_batch({"range": filled.astype(np.int64)} | lists)
