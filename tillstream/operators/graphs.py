@@ -18,7 +18,7 @@ from tillstream.operators.skew import (
     join_lookup,
     salted_join,
 )
-from tillstream.scratch import cached, materialize, workspace
+from tillstream.scratch import cached, materialize, storing, workspace
 from tillstream.session import shuffle_partitions
 from tillstream.storage import OwnedFolder
 
@@ -128,14 +128,6 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     few_nodes = fits_broadcast(nodes.select("node", F.col("node").alias("smallest")))
     with workspace(nodes.sparkSession, "components") as scratch:
-
-        def with_smallest(pairs: DataFrame, end: str) -> DataFrame:
-            """Add the ``smallest`` lesser neighbour of one end of each pair."""
-            found = pairs.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("smallest"))
-            if few_nodes:
-                return pairs.join(F.broadcast(found), end, "left")
-            return join_lookup(pairs, materialize(found, scratch), [end], "left")
-
         pairs = materialize(
             links.where(F.col("source") != F.col("target")).select(
                 F.greatest("source", "target").alias("node"),
@@ -143,9 +135,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             ),
             scratch,
         )
+        store = storing(scratch, pairs.count() // PIECE_ROWS)
+
+        def with_smallest(pairs: DataFrame, end: str) -> DataFrame:
+            """Add the ``smallest`` lesser neighbour of one end of each pair."""
+            found = pairs.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("smallest"))
+            if few_nodes:
+                return pairs.join(F.broadcast(found), end, "left")
+            return join_lookup(pairs, store(found), [end], "left")
+
         while not _are_stars(pairs):
             pairs = _large_star(with_smallest(pairs, "other"))
-            pairs = materialize(_small_star(with_smallest(pairs, "node")), scratch)
+            pairs = store(_small_star(with_smallest(pairs, "node")))
         component = F.coalesce("other", "node").alias("component")
         return materialize(nodes.join(pairs, "node", "left").select("node", component))
 

@@ -8,7 +8,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -63,6 +63,19 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
     return save(rows, folder / uuid.uuid4().hex)
 
 
+def storing(folder: OwnedFolder, tasks: int) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for many small steps, each of which needs at most ``tasks`` tasks.
+
+    It uses these or all cores, and not a task and a tiny file for every shuffle partition.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return materialize(rows.coalesce(max(tasks, cores)), folder)
+
+    return store
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     parquet_writer(rows).parquet(path)
