@@ -77,6 +77,8 @@ class FileTopic:
 
     def end_offsets(self) -> dict[int, int]:
         """For each partition, the offset that follows its last message."""
+        if not Storage(self.spark, self.path).exists(self.path):
+            return {}
         return dict(end_positions(self.read()).drop("topic").collect())
 
     def count_from(self, offsets: Mapping[int, int]) -> int:
@@ -111,8 +113,7 @@ class FileTopic:
             F.lit(0).alias("ts_type"),
             F.col("run_id").cast("bigint"),
         )
-        is_new = not Storage(self.spark, self.path).exists(self.path)
-        end = None if is_new else max(self.end_offsets().values(), default=None)
+        end = max(self.end_offsets().values(), default=None)
         # Readers skip names that start with an underscore.
         with OwnedFolder(self.spark, self.path, "_unsent-") as unsent:
             _check_offsets(save(messages, unsent / "messages"), end)
