@@ -4,7 +4,7 @@ The first level holds the listed keys. The second holds the other keys that the
 by mistake, the third the listed keys that the second lets through, and so on until a level makes
 no mistake (Larisch et al., 2017). A key is listed if it passes an odd number of levels.
 
-Executors set the bits and find the mistakes; only the bits come to the driver. Their number
+Executors set the bits and find the mistakes; only the bits are ever collected. Their number
 follows the list's length, and grows with no more than the logarithm of the universe's.
 """
 

@@ -5,7 +5,7 @@ id. That shuffles the corpus, yet leaves equal texts, a *group*, next to each ot
 a size-weighted sample cut the keys into many small ranges. The ranges are then weighed exactly,
 overfull ones are sampled and cut again, and each shard takes a run of neighbouring ranges.
 
-The driver holds 16 sampled keys and a few totals per range: some 100 MB for 100 TB of text. No task
+Planning holds 16 sampled keys and a few totals per range: some 100 MB for 100 TB of text. No task
 numbers more than one range at a time, so a few shards can still use many executors.
 """
 
