@@ -14,6 +14,8 @@ shingles of their own to reach the threshold with any other component are excuse
 Nodes that narrowly miss a large group remain, and must be compared with all its members.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +27,16 @@ from tillstream.llm.tiles import Similarity, confirm, screen, shingle_sets
 from tillstream.llm.words import run_sums, scramble
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import busiest_keys, join_lookup, repeat_rows, salted_join
-from tillstream.scratch import materialize, workspace
-from tillstream.storage import OwnedFolder
+from tillstream.scratch import materialize, storing, workspace
 
 # The mean number of nodes on one side of a full tile. A larger neighbourhood is crowded.
 BLOCK_NODES = 128
 
 _DIGEST = ["digest_high", "digest_low"]
 _BROADCAST_IDS = 4_000_000
+_TASK_DOCUMENTS = 10_000
+
+_Store = Callable[[DataFrame], DataFrame]
 
 
 def near_duplicate_classes(
@@ -58,6 +62,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(*row_key(), F.col("doc_id").cast("bigint").alias("node"), whole_text())
     with workspace(documents.sparkSession, "near-duplicates") as scratch:
         sketches = materialize(_sketches(texts, similarity), scratch)
+        store = storing(scratch, sketches.count() // _TASK_DOCUMENTS)
         version = F.row_number().over(Window.partitionBy("node").orderBy("key_hash"))
         linkable = (
             sketches.where("n_shingles > 0 AND node IS NOT NULL")
@@ -65,15 +70,14 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .where("version = 1")
         )
         first, rows = F.min("node").alias("node"), F.count("*").alias("rows")
-        sets = materialize(linkable.groupBy(_DIGEST).agg(first, rows), scratch)
+        sets = store(linkable.groupBy(_DIGEST).agg(first, rows))
         nodes = linkable.join(sets, "node", "left_semi")
-        components = _Search(nodes, texts, similarity, scratch).components()
+        components = _Search(nodes, texts, similarity, store).components()
 
-        grouped_sets = materialize(
+        grouped_sets = store(
             sets.join(components, "node", "left")
             .where("rows > 1 OR component < node")
-            .select(*_DIGEST, "rows", F.coalesce("component", "node").alias("component")),
-            scratch,
+            .select(*_DIGEST, "rows", F.coalesce("component", "node").alias("component"))
         )
         grouped = join_lookup(linkable.select("node", *_DIGEST), grouped_sets, _DIGEST, load="rows")
         component = F.coalesce("component", "node")
@@ -108,10 +112,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 class _Search:
     """The search for links among the nodes that share a bucket with another."""
 
-    def __init__(
-        self, nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: OwnedFolder
-    ):
-        self._similarity, self._scratch = similarity, scratch
+    def __init__(self, nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: _Store):
+        self._similarity, self._store = similarity, store
         self._members = self._store(self._shared_buckets(nodes))
         ids = self._members.select("node")
         ids = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
@@ -135,9 +137,6 @@ class _Search:
             return stars
         return _components_of(more.union(stars.select("node", "component")))
 
-    def _store(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, self._scratch)
-
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Each node's shared ``buckets``, and its ``centrality``: the sum of their sizes."""
         wanted = self._similarity
