@@ -1,6 +1,7 @@
 """Removing repeated chunks of lines."""
 
 from collections import Counter
+from itertools import takewhile
 from random import Random
 
 import xxhash
@@ -16,32 +17,34 @@ def lines(seed, count):
     return prose(seed, 5 * count, line_words=5).split("\n")
 
 
+def direct_chunks(own, chunking):
+    hashes = [int.from_bytes(xxhash.xxh64_digest(line, 42), signed=True) for line in own]
+
+    def rolling(end):
+        window = reversed(hashes[max(end - chunking.window, 0) : end])
+        return sum(value * 1_000_003**age for age, value in enumerate(window)) % (2**31 - 1)
+
+    cuts = [end for end in range(len(own)) if rolling(end) % chunking.mean_lines == 0] + [len(own)]
+    for start in cuts:
+        end = next((cut for cut in cuts if cut >= start + chunking.min_lines), start)
+        if sum(bool(line.strip()) for line in own[start:end]) >= chunking.min_lines:
+            yield start, end
+
+
 def direct_removals(texts, chunking):
     """The same rules, applied to one text after another with a dictionary of chunks."""
-    first_seen, removals = {}, []
+    first_seen = {}
     for own in (text.split("\n") for text in texts):
-        hashes = [int.from_bytes(xxhash.xxh64_digest(line, 42), signed=True) for line in own]
-        removed, start = set(), 0
-        for end in range(1, len(own) + 1):
-            window = reversed(hashes[max(end - chunking.window, 0) : end])
-            rolling = sum(h * 1_000_003**age for age, h in enumerate(window)) % (2**31 - 1)
-            if rolling % chunking.mean_lines and end < len(own):
+        removed = set()
+        for start, end in direct_chunks(own, chunking):
+            other, at = first_seen.setdefault(tuple(own[start:end]), (own, start))
+            if other is own and at == start:
                 continue
-            body = tuple(own[start:end])
-            if sum(bool(line.strip()) for line in body) >= chunking.min_lines:
-                other, at = first_seen.setdefault(body, (own, start))
-                if other is not own or at != start:
-                    removed.update(range(start, end))
-                    for edge, step in ((start - 1, -1), (end, 1)):
-                        for line in range(edge, edge + step * chunking.reach, step):
-                            twin = line - start + at
-                            inside = 0 <= line < len(own) and 0 <= twin < len(other)
-                            if not inside or own[line] != other[twin]:
-                                break
-                            removed.add(line)
-            start = end
-        removals.append(sorted(line + 1 for line in removed))
-    return removals
+            equal = dict(set(enumerate(own)) & set(enumerate(other, start - at)))
+            before = range(start - 1, start - 1 - chunking.reach, -1)
+            for outwards in (before, range(start, end + chunking.reach)):
+                removed.update(takewhile(equal.__contains__, outwards))
+        yield sorted(line + 1 for line in removed)
 
 
 def test_removals_equal_those_of_a_sequential_pass(spark):
@@ -64,6 +67,12 @@ def test_a_passage_goes_wherever_it_stands_and_however_common_it_is(spark, hot_k
     assert all(found[n] == "\n".join(sum(around[n], [])) for n in range(1, 40))
 
 
+def test_a_copy_of_any_text_of_several_lines_goes_whole(spark):
+    texts = ["\n".join(lines(seed, 2 + seed % 6)) for seed in range(60)]
+    found = by_id(remove_repeated_chunks(corpus(spark, texts * 2)), "text")
+    assert found == dict(enumerate(texts + [""] * 60))
+
+
 def test_single_lines_and_blank_lines_may_repeat(spark):
     texts = [f"{prose(2 * n)}\nHome\n{prose(2 * n + 1)}" + "\n" * 9 for n in range(30)]
     assert by_id(remove_repeated_chunks(corpus(spark, texts)), "text") == dict(enumerate(texts))

@@ -27,15 +27,16 @@ _HASH_MODULUS = 2**31 - 1
 class Chunking:
     """How lines are cut into chunks.
 
-    A hash of ``window`` lines ends a chunk once in ``mean_lines`` lines. Only a chunk with
-    ``min_lines`` lines that hold a word can be removed, and up to ``reach`` equal lines on either
+    A hash of ``window`` lines makes a cut once in ``mean_lines`` lines. A chunk runs from each cut
+    to the first that is ``min_lines`` or more lines later, so no cut depends on an earlier one. It
+    can be removed if that many of its lines hold a word, and up to ``reach`` equal lines on either
     side go with it. A repeated passage too short to hold such a chunk stays.
     """
 
     window: int = 2
-    mean_lines: int = 3
+    mean_lines: int = 2
     min_lines: int = 2
-    reach: int = 4
+    reach: int = 2
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -82,9 +83,11 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
             rolling = F.pmod(rolling * _HASH_BASE + line_hash, _HASH_MODULUS)
         return (rolling % chunking.mean_lines == 0) | (number == F.size("hashes"))
 
-    def chunk(end: Column, place: Column) -> Column:
+    def chunk(_: Column, place: Column) -> Column:
         start = F.coalesce(F.get("ends", place - 1), F.lit(0)) + 1
-        length = end - start + 1
+        lengths = (F.get("ends", place + ahead) - start + 1 for ahead in range(chunking.min_lines))
+        long_enough = (F.when(lines >= chunking.min_lines, lines) for lines in lengths)
+        length = F.coalesce(*long_enough, F.lit(0))
         worded = F.filter(F.slice("lines", start, length), lambda line: line.rlike(WORD))
         return F.struct(
             start.alias("start"),
