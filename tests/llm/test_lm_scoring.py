@@ -90,8 +90,9 @@ def test_subwords_spell_every_text_exactly():
     ranks = read_ranks()
     subwords, texts = Subwords(ranks), [row[1] or "" for row in odd_documents()]
     spelling = {rank: piece for piece, rank in ranks.items()} | {subwords.end: b"\n"}
-    ids, lengths = subwords.encode(Words.of(pa.array(texts)))
-    for text, own in zip(texts, np.split(ids, np.cumsum(lengths))):
+    parts = subwords.encode_in_parts(Words.of(pa.array(texts)), part_words=50)
+    ids, lengths = map(np.concatenate, zip(*parts))
+    for text, own in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
         expected = "".join(f" {word}" for word in words_of(text)) + "\n"
         assert b"".join(map(spelling.get, own)).decode() == expected
 

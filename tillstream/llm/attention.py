@@ -12,6 +12,7 @@ and, unless its text has only just begun, sees over ``context - stride`` earlier
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,10 +25,12 @@ START = 0
 # Scores that enter a softmax are logarithms to base 2. Within this bound they cannot overflow.
 _SAFE_SCORE = 90
 
+_LAYERS = ("match", "value", "expand", "contract")
 _SOFTMAX_WEIGHTS = ("group", "group_prior", "member", "member_prior")
 _WINDOWS_PER_STEP = 64
-_WINDOWS_IN_CACHE = 64
-_WINDOWS_SCORED_AT_ONCE = 512
+_WINDOWS_IN_CACHE = 128
+_WINDOWS_SCORED_AT_ONCE = 1024
+_BLOCK_ROWS = 48
 
 
 @dataclass(frozen=True)
@@ -137,16 +140,22 @@ class Scorer:
 
     def _score(self, batch: Windows) -> np.ndarray:
         tables, states = self._tables, self._states[: len(batch)]
+        targets, scores = batch.targets.clip(0), []
+        groups = targets // self._shape.members
+        members = targets - groups * self._shape.members
         for start in range(0, len(batch), _WINDOWS_IN_CACHE):
             some = slice(start, start + _WINDOWS_IN_CACHE)
             self._transform(batch.inputs[some], states[some])
-        groups, members = np.divmod(batch.targets.clip(0).ravel(), self._shape.members)
-        chances = _chances(states @ tables["group"], tables["group_prior"], groups)
-        states = states.reshape(len(groups), -1)
-        for group, rows in enumerate(_by_group(groups)):
-            logits = states.take(rows, axis=0) @ tables["member"][group]
-            chances[rows] *= _chances(logits, tables["member_prior"][group], members[rows])
-        return np.log(chances)
+            logits = _rows(states[some] @ tables["group"])
+            scores.append(_log_chances(logits, tables["group_prior"], groups[some].ravel()))
+        scores = np.concatenate(scores)
+        for group, rows in enumerate(_by_group(groups.ravel())):
+            # Rows are padded to whole blocks, again for the sake of small products.
+            blocks = np.resize(rows, (math.ceil(len(rows) / _BLOCK_ROWS), _BLOCK_ROWS))
+            logits = _rows(_rows(states).take(blocks, axis=0) @ tables["member"][group])
+            prior = tables["member_prior"][group]
+            scores[rows] += _log_chances(logits[: len(rows)], prior, members.take(rows))
+        return scores
 
     def _transform(self, inputs: np.ndarray, state: np.ndarray) -> None:
         tables, stride = self._tables, self._shape.stride
@@ -178,57 +187,61 @@ class Network:
     def gradients(self, batch: Windows) -> Weights:
         """The gradients of the bits that it takes to code the batch's targets."""
         weights, shape = self.weights, self._shape
-        by_window = (len(batch), shape.stride, shape.width)
+        back = {name: weights[name].T.copy() for name in _LAYERS}
         # With one head, the matrix "match" is both the query and the key projection.
         seen = weights["embedding"].take(batch.inputs, axis=0)
-        own = seen[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ (weights["match"] / shape.width**0.5)).reshape(by_window)
-        attention = _softmax(queries @ _transposed(seen), _causal_mask(weights, shape))
-        gathered = (attention @ seen).reshape(own.shape)
+        own, keys = seen[:, -shape.stride :].copy(), _transposed(seen).copy()
+        queries = own @ (weights["match"] / shape.width**0.5)
+        attention = _softmax(queries @ keys, _causal_mask(weights, shape))
+        gathered = attention @ seen
         mixed = own + gathered @ weights["value"]
         hidden = (mixed @ weights["expand"]).clip(0, np.inf)
         state = mixed + hidden @ weights["contract"]
 
-        d_state, of_softmax = self._softmax_gradients(state, batch.targets.ravel())
-        d_hidden = d_state @ weights["contract"].T * (hidden > 0)
-        d_mixed = d_state + d_hidden @ weights["expand"].T
-        d_gathered = (d_mixed @ weights["value"].T).reshape(by_window)
-        d_scores = d_gathered @ _transposed(seen) * attention * math.log(2)
+        d_state, of_softmax = self._softmax_gradients(_rows(state), batch.targets.ravel())
+        d_state = d_state.reshape(state.shape)
+        d_hidden = d_state @ back["contract"] * (hidden > 0)
+        d_mixed = d_state + d_hidden @ back["expand"]
+        d_gathered = d_mixed @ back["value"]
+        d_scores = d_gathered @ keys * attention * math.log(2)
         d_scores -= attention * _row_sums(d_scores)
-        d_queries = (d_scores @ seen).reshape(own.shape) / shape.width**0.5
+        d_queries = d_scores @ seen / shape.width**0.5
         d_seen = _transposed(attention) @ d_gathered + _transposed(d_scores) @ queries
-        d_seen[:, -shape.stride :] += (d_mixed + d_queries @ weights["match"].T).reshape(by_window)
+        d_seen[:, -shape.stride :] += d_mixed + d_queries @ back["match"]
 
         d_embedding = np.zeros_like(weights["embedding"])
         cells = batch.inputs[..., None] * shape.width + np.arange(shape.width)
         np.add.at(d_embedding.ravel(), cells.ravel(), d_seen.ravel())
         distances = _distances(shape)
         visible = distances >= 0
-        return of_softmax | {
-            "embedding": d_embedding,
-            "match": own.T @ d_queries,
-            "distance": np.bincount(distances[visible], d_scores.sum(axis=0)[visible]),
-            "value": gathered.T @ d_mixed,
-            "expand": mixed.T @ d_hidden,
-            "contract": hidden.T @ d_state,
-        }
+        d_distance = np.bincount(distances[visible], d_scores.sum(axis=0)[visible])
+        ends = zip(_LAYERS, (own, gathered, mixed, hidden), (d_queries, d_mixed, d_hidden, d_state))
+        of_layers = {name: _rows(given).T @ _rows(d_result) for name, given, d_result in ends}
+        return of_softmax | of_layers | {"embedding": d_embedding, "distance": d_distance}
 
     def _softmax_gradients(
         self, state: np.ndarray, targets: np.ndarray
     ) -> tuple[np.ndarray, Weights]:
         weights, real = self.weights, np.flatnonzero(targets >= 0)
-        groups, members = np.divmod(targets[real], self._shape.members)
-        choices = [("group", ..., real, groups)]
-        for group, inside in enumerate(_by_group(groups)):
-            choices.append(("member", group, real[inside], members[inside]))
-        d_state = np.zeros_like(state)
         found = {name: np.zeros_like(weights[name]) for name in _SOFTMAX_WEIGHTS}
-        for level, part, rows, chosen in choices:
-            choosing, matrix, prior = state[rows], weights[level][part], f"{level}_prior"
-            d_logits = _softmax(choosing @ matrix, np.exp2(weights[prior][part]))
-            d_logits[np.arange(len(rows)), chosen] -= 1
-            found[level][part], found[prior][part] = choosing.T @ d_logits, d_logits.sum(axis=0)
-            d_state[rows] += d_logits @ matrix.T
+        # In the order of their targets, the tokens of each group lie side by side.
+        rows = real[np.argsort(targets[real])]
+        choosing = state.take(rows, axis=0)
+        groups, members = np.divmod(targets[rows], self._shape.members)
+
+        def through(level: str, part: tuple, some: slice, chosen: np.ndarray) -> np.ndarray:
+            matrix, prior = weights[level][part], f"{level}_prior"
+            d_logits = _softmax(choosing[some] @ matrix, np.exp2(weights[prior][part]))
+            d_logits[np.arange(len(d_logits)), chosen[some]] -= 1
+            found[level][part] = choosing[some].T @ d_logits
+            found[prior][part] = np.ones(len(d_logits), state.dtype) @ d_logits
+            return d_logits @ matrix.T
+
+        d_choosing = through("group", (), slice(None), groups)
+        for group, ends in enumerate(pairwise([0, *np.cumsum(np.bincount(groups))])):
+            d_choosing[slice(*ends)] += through("member", (group,), slice(*ends), members)
+        d_state = np.zeros_like(state)
+        d_state[rows] = d_choosing
         return d_state, found
 
 
@@ -238,12 +251,12 @@ def _by_group(groups: np.ndarray) -> list[np.ndarray]:
     return np.split(places, np.cumsum(np.bincount(groups))[:-1])
 
 
-def _chances(logits: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each row of logits, the softmax probability of its chosen column. It is never 0."""
+def _log_chances(logits: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of logits, the log of the softmax of its chosen column. It is always finite."""
     prior_odds = np.exp2(prior)
-    odds = _exponentials(logits, prior_odds).reshape(-1, len(prior))
-    own = odds.take(np.arange(0, odds.size, len(prior)) + chosen).clip(np.finfo(np.float32).tiny)
-    return own.astype(np.float64) * prior_odds.take(chosen) / (odds @ prior_odds)
+    odds = _exponentials(logits, prior_odds)
+    own = odds.take(np.arange(0, odds.size, len(prior)) + chosen) * prior_odds.take(chosen)
+    return np.log(own / (odds @ prior_odds) + np.finfo(odds.dtype).tiny)
 
 
 def _softmax(scores: np.ndarray, prior_odds: np.ndarray) -> np.ndarray:
@@ -255,7 +268,10 @@ def _softmax(scores: np.ndarray, prior_odds: np.ndarray) -> np.ndarray:
 
 
 def _exponentials(scores: np.ndarray, prior_odds: np.ndarray) -> np.ndarray:
-    """In place, and up to a factor per row. The maxima of short rows are slow to find."""
+    """In place, and up to a factor per row.
+
+    The maxima of short rows are slow to find, so they are subtracted only where that is needed.
+    """
     if scores.size and max(scores.max(), -scores.min()) > _SAFE_SCORE:
         np.copyto(scores, -np.inf, where=prior_odds == 0)
         scores -= scores.max(axis=-1, keepdims=True)
@@ -274,9 +290,12 @@ def _causal_mask(weights: Weights, shape: Shape) -> np.ndarray:
     return np.exp2(weights["distance"])[distances] * (distances >= 0)
 
 
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    rows = values.reshape(-1, values.shape[-1])
-    return (rows @ np.ones(rows.shape[1], values.dtype)).reshape(*values.shape[:-1], 1)
+    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:

@@ -97,7 +97,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` of every row, repeated ones included; a null text counts as empty.
 
-    ``ranks_path`` names the subwords' rank file, which only the driver reads. Without rows, the
+    ``ranks_path`` names the subwords' rank file, which executors need not have. Without rows, the
     model keeps its initial weights.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
@@ -129,11 +129,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ranks, vocabulary, shape, weights = model.ranks, model.vocabulary, model.shape, model.weights
 
     def score(words: Words) -> dict:
-        ids, lengths = _subwords(ranks).encode(words)
-        windows = vocabulary.windows(ids, lengths, shape)
-        of_class = Scorer(weights, shape).log_probabilities(windows)
-        totals = run_sums(of_class + vocabulary.log_shares.take(ids), lengths)
-        return {"n_subwords": lengths, "score": totals / np.log(10)}
+        scorer, totals, counts = Scorer(weights, shape), [], []
+        for ids, lengths in _subwords(ranks).encode_in_parts(words):
+            of_class = scorer.log_probabilities(vocabulary.windows(ids, lengths, shape))
+            totals.append(run_sums(of_class + vocabulary.log_shares.take(ids), lengths))
+            counts.append(lengths)
+        return {"n_subwords": np.concatenate(counts), "score": np.concatenate(totals) / np.log(10)}
 
     return unigram_scores(documents, model.words, score, ["score double", "n_subwords bigint"])
 
@@ -210,7 +211,7 @@ def _as_cells(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def _sum_cells(cells: DataFrame, length: int) -> np.ndarray:
-    """Add up the tasks' vectors in a shuffle, so that the driver receives only one."""
+    """Add up the tasks' vectors in a shuffle, so that only one is collected."""
     summed = cells.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
     vector = np.zeros(length)
     vector[summed["index"].to_numpy()] = summed["value"].to_numpy()

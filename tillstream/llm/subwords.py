@@ -2,6 +2,7 @@
 
 import base64
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from tillstream.llm.words import Words, run_indices, run_starts
+from tillstream.llm.words import Words, run_indices, run_starts, run_sums
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -44,8 +45,18 @@ class Subwords:
         return ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, and how many each has. A distinct word is spelled once."""
-        spellings, lengths = self.spell(words.vocabulary)
-        starts, lengths = run_starts(lengths).take(words.ids), lengths.take(words.ids)
-        ids, counts = spellings.take(run_indices(starts, lengths)), words.total(lengths)
-        return np.insert(ids, np.cumsum(counts), self.end), counts + 1
+        """The ids of all the texts, end to end, and how many each has."""
+        return next(self.encode_in_parts(words, len(words.ids) + 1))
+
+    def encode_in_parts(
+        self, words: Words, part_words: int = 2**16
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode`` for a few texts at a time, in little memory. A word is spelled only once."""
+        spellings, sizes = self.spell(words.vocabulary)
+        starts, firsts = run_starts(sizes), run_starts(words.counts)
+        cuts = np.flatnonzero(np.diff(firsts // part_words)) + 1
+        for own, counts in zip(np.split(words.ids, firsts[cuts]), np.split(words.counts, cuts)):
+            lengths = sizes.take(own)
+            ids = spellings.take(run_indices(starts.take(own), lengths))
+            totals = run_sums(lengths, counts)
+            yield np.insert(ids, np.cumsum(totals), self.end), totals + 1
