@@ -20,6 +20,7 @@ from tests.support import (
 from tillstream.jobs.dashboard import Dashboard
 from tillstream.jobs.export import export_in_display_order, read_export
 from tillstream.operators import panels
+from tillstream.operators.summary import tally_events, with_recent_events
 from tillstream.plans import dashboard, dashboard_sql
 from tillstream.plans.ingest_sql import CLEAN_EVENTS
 from tillstream.sources.datasets import SCHEMAS
@@ -71,7 +72,16 @@ def test_refreshes_add_up_across_restarts_and_compactions(spark, data_dirs, tmp_
     assert board.refresh().total_events == 1
 
 
-def test_a_refresh_writes_only_the_minutes_that_changed_and_survives_a_crash(spark, tmp_path):
+@pytest.mark.parametrize(("minutes", "fetched"), [(500, 51), (17, 51), (16, 49)])
+def test_whole_events_are_fetched_only_from_the_newest_minutes(spark, minutes, fetched):
+    timed = [event(event_ts=at(minutes=minute)) for minute in range(minutes)] * 3
+    events = frame(spark, [*timed, event(event_ts=None)])
+    summary = with_recent_events(tally_events(events), events)
+    assert summary.where("part = 'latest'").count() == fetched
+
+
+@pytest.mark.parametrize("step", ["merge_summaries", "add_minute_counts"])
+def test_a_refresh_writes_only_the_minutes_that_changed_and_survives_a_crash(spark, tmp_path, step):
     def timeline_total():
         return sum(values(board.panels().where("panel = 'minute'"), "figure"))
 
@@ -80,7 +90,7 @@ def test_a_refresh_writes_only_the_minutes_that_changed_and_survives_a_crash(spa
     table.append(frame(spark, [event(event_ts=at(minutes=minute)) for minute in range(500)]))
     board.refresh()
     table.append(frame(spark, [event(), event(event_ts=at(days=9))]))
-    with patch("tillstream.jobs.dashboard.merge_summaries", side_effect=OSError("lost")):
+    with patch(f"tillstream.jobs.dashboard.{step}", side_effect=OSError("lost")):
         pytest.raises(OSError, board.refresh)
     assert timeline_total() == 500
 

@@ -14,11 +14,13 @@ from tillstream.operators.summary import (
     draw_panels,
     draw_timeline,
     merge_summaries,
-    summarize,
-    summary_kpis,
     summary_minutes,
+    summary_outline,
+    tally_events,
+    with_recent_events,
 )
 from tillstream.scratch import cached
+from tillstream.session import side_by_side
 from tillstream.sources.delta import DeltaTable
 from tillstream.sources.keyed import KeyedTable, keyed_by
 from tillstream.sources.snapshots import Batch
@@ -76,16 +78,16 @@ class Dashboard:
         if len(self._timeline.snapshot().segments) >= TIMELINE_FOLDERS:
             self._timeline.compact()
         summary, timeline = self._summary.read(), Batch(_TIMELINE, self._timeline.latest_version())
-        self._panels.replace(draw_panels(summary), timeline)
+        outline = summary_outline(summary)
+        self._panels.replace(draw_panels(summary, (outline.least, outline.greatest)), timeline)
         for table in (self._summary, self._timeline, self._panels):
             table.remove_replaced(datetime.now(UTC) - PANEL_RETENTION)
 
-        figures = summary_kpis(summary).first()
         notice = None
-        if not figures.has_purchases:
-            notice = "no purchases" if figures.has_events else "no data"
+        if not outline.purchases:
+            notice = "no purchases" if outline.events else "no data"
             log.warning("%s in %s yet", notice, self._path)
-        self._shown = Refresh(version, figures.total_events, notice)
+        self._shown = Refresh(version, outline.events, notice)
         return self._shown
 
     def _catch_up(self) -> int | None:
@@ -95,9 +97,9 @@ class Dashboard:
             self._take_in(read_events(self._spark, self._path), None, afresh=True)
             return None
         latest = events.latest_version()
-        # A refresh that was interrupted after writing the timeline is finished first.
-        for version in (self._seen_by(self._timeline), latest):
-            seen, batch = self._seen_by(self._summary), Batch(self._path, version)
+        # A refresh that was interrupted after writing one of the two tables is finished first.
+        for version in (max(self._versions_seen()), latest):
+            seen, batch = min(self._versions_seen()), Batch(self._path, version)
             if seen >= version:
                 continue
             if isinstance(events, VersionedTable) and seen >= events.snapshot().base_version:
@@ -106,17 +108,24 @@ class Dashboard:
                 self._take_in(events.read(version), batch, afresh=True)
         return latest
 
-    def _seen_by(self, table: VersionedTable) -> int:
-        return table.snapshot().batches.get(self._path, -1)
+    def _versions_seen(self) -> list[int]:
+        tables = (self._summary, self._timeline)
+        return [table.snapshot().batches.get(self._path, -1) for table in tables]
 
     def _take_in(self, events: DataFrame, batch: Batch | None, afresh: bool) -> None:
-        with cached(summarize(events)) as news:
+        def write_timeline() -> None:
             if afresh:
-                self._timeline.replace(keyed_by(summary_minutes(news), MINUTE_KEYS), batch)
-                self._summary.replace(merge_summaries(news), batch)
+                self._timeline.replace(keyed_by(summary_minutes(tallies), MINUTE_KEYS), batch)
             else:
-                add_minute_counts(self._timeline, summary_minutes(news), batch)
-                self._summary.replace(merge_summaries(news, self._summary.read()), batch)
+                add_minute_counts(self._timeline, summary_minutes(tallies), batch)
+
+        def write_summary() -> None:
+            news = with_recent_events(tallies, events)
+            earlier = [] if afresh else [self._summary.read()]
+            self._summary.replace(merge_summaries(news, *earlier), batch)
+
+        with cached(tally_events(events)) as tallies:
+            side_by_side(self._spark, write_timeline, write_summary)
 
 
 def paced(seconds: float = REFRESH_SECONDS) -> Iterator[int]:

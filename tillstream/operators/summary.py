@@ -6,20 +6,22 @@ follows the number of minutes, users and prices, not the number of events.
 """
 
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.functions.ids import id_bits, id_word
 from tillstream.functions.money import is_finite, is_purchase, purchase_revenue
 from tillstream.functions.times import MINUTE, floor_time
-from tillstream.operators.panels import bin_amounts, fold_kpis, newest_events
+from tillstream.operators.panels import LATEST_ROWS, Edges, bin_amounts, fold_kpis, newest_events
+from tillstream.schema import DISPLAY_COLUMNS
 
 _TALLY_KEYS = ["minute_start", "event_type", "user_word", "price"]
 
 
-def summarize(events: DataFrame) -> DataFrame:
-    """The summary of one fixed state of a stored table."""
+def tally_events(events: DataFrame) -> DataFrame:
+    """The three kinds of tallies, from one pass that reads no ids of events or products."""
     keyed = events.withColumns(
         {
             "minute_start": floor_time("event_ts", MINUTE),
@@ -33,7 +35,7 @@ def summarize(events: DataFrame) -> DataFrame:
         .otherwise("minute")
     )
     sets = [["minute_start", "event_type"], ["user_word"], ["price"]]
-    tallies = keyed.groupingSets(sets, *_TALLY_KEYS).agg(
+    return keyed.groupingSets(sets, *_TALLY_KEYS).agg(
         part.alias("part"),
         F.count("*").alias("events"),
         F.count_if(is_purchase()).alias("purchases"),
@@ -41,7 +43,6 @@ def summarize(events: DataFrame) -> DataFrame:
         purchase_revenue(),
         F.max("ingested_at").alias("last_ingested"),
     )
-    return _with_latest(tallies, events)
 
 
 def summary_minutes(summary: DataFrame) -> DataFrame:
@@ -50,6 +51,20 @@ def summary_minutes(summary: DataFrame) -> DataFrame:
     return timed.select("minute_start", "event_type", "events")
 
 
+def with_recent_events(tallies: DataFrame, events: DataFrame) -> DataFrame:
+    """Make a summary of the tallies of ``events``, by adding the events that can be the latest.
+
+    The tallies tell in which minutes those lie, so Parquet can skip the rest of the table.
+    """
+    minutes = summary_minutes(tallies).select(F.unix_micros("minute_start").alias("time"), "events")
+    newest = minutes.orderBy(F.desc("time")).take(LATEST_ROWS)
+    for minute, total in zip(newest, accumulate(row.events for row in newest)):
+        if total >= LATEST_ROWS:
+            events = events.where(F.col("event_ts") >= F.timestamp_micros(F.lit(minute.time)))
+            break
+    return _with_latest(tallies, events)
+
+
 def merge_summaries(*summaries: DataFrame) -> DataFrame:
     """The summary of the events of all, with the minutes of each type added up into one row."""
     no_minute = F.lit(None).cast("timestamp")
@@ -65,14 +80,21 @@ def merge_summaries(*summaries: DataFrame) -> DataFrame:
             F.max("last_ingested").alias("last_ingested"),
         )
     )
-    return _with_latest(tallies, _part(rows, "latest"))
+    return _with_latest(tallies, newest_events(_part(rows, "latest")))
+
+
+def summary_outline(summary: DataFrame) -> Row:
+    """The numbers of ``events`` and ``purchases``, and the ``least`` and ``greatest`` price."""
 
+    def total(name: str) -> Column:
+        counted_once = F.when(F.col("part") == "minute", F.col(name))
+        return F.coalesce(F.sum(counted_once), F.lit(0)).alias(name)
 
-def summary_kpis(summary: DataFrame) -> DataFrame:
-    return fold_kpis(_part(summary, "user"))
+    prices = F.min("price").alias("least"), F.max("price").alias("greatest")
+    return summary.agg(total("events"), total("purchases"), *prices).first()
 
 
-def draw_panels(summary: DataFrame) -> DataFrame:
+def draw_panels(summary: DataFrame, price_range: Edges) -> DataFrame:
     """All panels but the timeline, as rows of ``panel``, ``label``, ``moment`` and ``figure``."""
     minutes = _part(summary, "minute")
     prices = _part(summary, "amount").select(F.col("price").alias("amount"), "purchases").dropna()
@@ -80,10 +102,11 @@ def draw_panels(summary: DataFrame) -> DataFrame:
     tiles = [F.struct(*_row("kpi", F.lit(name), figure=name)) for name in figures]
     tiles.append(F.struct(*_row("kpi", F.lit("last_ingested"), moment="last_ingested")))
     types = minutes.groupBy("event_type").agg(F.sum("events").alias("events"))
+    bin_row = _row("bin", F.col("bin_no"), figure="purchases")
     panels = [
-        summary_kpis(summary).where("has_events").select(F.inline(F.array(*tiles))),
+        fold_kpis(_part(summary, "user")).where("has_events").select(F.inline(F.array(*tiles))),
         types.select(_row("type", F.col("event_type"), figure="events")),
-        bin_amounts(prices).select(_row("bin", F.col("bin_no"), figure="purchases")),
+        bin_amounts(prices, edges=price_range).select(bin_row),
         _part(summary, "latest").select(_row("latest", F.col("event_id"), "event_ts", "amount")),
     ]
     return reduce(DataFrame.unionByName, panels)
@@ -98,7 +121,7 @@ def _part(summary: DataFrame, name: str) -> DataFrame:
 
 
 def _with_latest(tallies: DataFrame, events: DataFrame) -> DataFrame:
-    latest = newest_events(events).drop("place").withColumn("part", F.lit("latest"))
+    latest = events.select(*DISPLAY_COLUMNS, F.lit("latest").alias("part"))
     return tallies.unionByName(latest, allowMissingColumns=True)
 
 

@@ -4,11 +4,12 @@ Results never depend on these settings, the time zone included, so any session w
 """
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from py4j.java_gateway import JVMView
-from pyspark import SparkConf, SparkContext
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -84,6 +85,13 @@ def tuned(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run Spark actions at once and return their results. All end before any error is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -73,6 +73,9 @@ class KeyedTable(VersionedTable):
 
     def _newest(self, written: DataFrame) -> DataFrame:
         # A key has at most one row per version, so no key can be hot here.
-        newest_first = Window.partitionBy(*key_columns(self.snapshot())).orderBy(F.desc(ADDED_IN))
+        current = self.snapshot()
+        if current.version == 0:
+            return written.where(~F.col(DELETED))
+        newest_first = Window.partitionBy(*key_columns(current)).orderBy(F.desc(ADDED_IN))
         ranked = written.withColumn("_rank", F.row_number().over(newest_first))
         return ranked.where((F.col("_rank") == 1) & ~F.col(DELETED)).drop("_rank")

@@ -6,19 +6,18 @@ then makes it visible. Nothing is overwritten, so readers never see half-written
 
 import heapq
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.operators.upkeep import TARGET_FILE_BYTES, due_files
 from tillstream.scratch import materialize
+from tillstream.session import side_by_side
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.folders import empty_frame
 from tillstream.sources.snapshots import Batch, Segment, Snapshot, SnapshotFolder
@@ -134,13 +133,9 @@ class VersionedTable:
     def append_each(self, parts: Sequence[DataFrame], rows_per_file: int | None = None) -> None:
         """Add each part as a version of its own, in order. They are written side by side."""
         reduce(_widen, (part.schema for part in parts), self.snapshot().columns)
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), part, rows_per_file)
-                for part in parts
-            ]
-        for part, write in zip(parts, writes):
-            self._commit("append", part.schema, write.result())
+        writes = (partial(self._write, part, rows_per_file) for part in parts)
+        for part, written in zip(parts, side_by_side(self.spark, *writes)):
+            self._commit("append", part.schema, written)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Make ``rows`` the whole table, as one version."""
