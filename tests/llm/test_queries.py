@@ -91,6 +91,11 @@ def test_context_makes_held_out_texts_likelier_than_subword_counts_alone(beside_
     assert 0.8 * best_without_context < held_out.score.sum() < 0
 
 
+def test_the_model_keeps_up_with_word_counts_although_it_must_spell_new_words(result):
+    held_out = result(queries.language_model_scores).to_pandas().query("held_out")
+    assert held_out.score.sum() > 1.01 * held_out.base_score.sum()
+
+
 def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(result, corpus_dirs):
     quoting = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     expected = set(run_sql(corpus_dirs["sample"], quoting)["doc_id"].to_pylist())

@@ -28,21 +28,26 @@ from tillstream.llm.words import Words, run_sums
 
 _CELLS = "index bigint, value double"
 _UNSEEN_COUNT = 0.01
-_START_RATE, _TASK_RATE = 0.02, 0.002
+_START_RATE, _TASK_RATE = 0.04, 0.002
+_WARM_UP_SHARE = 0.05
+_WEIGHT_DECAY = 0.1
+
+# A small sample would be learned by heart, so it gets fewer steps: these, and some five passes.
+_LEAST_STEPS, _STEPS_PER_WINDOW = 300, 0.08
 
 
 @dataclass(frozen=True)
 class Training:
     """How much the network is trained.
 
-    The start takes ``start_steps`` steps on excerpts of ``excerpt_chars`` characters from at most
-    ``start_texts`` texts. Tasks then learn from a random ``share`` of the texts, taken whole,
+    The start takes up to ``start_steps`` steps on excerpts of ``excerpt_chars`` characters from at
+    most ``start_texts`` texts. Tasks then learn from a random ``share`` of the texts, taken whole,
     so training grows with the corpus. At a share of 1 it costs about three times what scoring does.
     """
 
     start_texts: int = 2000
-    excerpt_chars: int = 1000
-    start_steps: int = 600
+    excerpt_chars: int = 4000
+    start_steps: int = 2400
     share: float = 1 / 16
     seed: int = 0
 
@@ -104,15 +109,9 @@ def train_language_model(
     subwords, words = Subwords(ranks.value), count_words(documents)
     counts = _count_subwords(words, ranks, subwords.end)
     vocabulary = Vocabulary.from_counts(counts, subwords.opens_word, shape)
-    random = np.random.default_rng(training.seed)
-    network = Network(shape.initial_weights(random), shape)
-
     sample = _words_of(_excerpts(documents, words.texts, training))
-    windows = vocabulary.windows(*subwords.encode(sample), shape)
-    for step in range(training.start_steps if len(windows) else 0):
-        rate = _START_RATE * (1 - step / training.start_steps)
-        network.learn(windows.draw(random), rate)
-    weights = _train_in_tasks(documents, ranks, vocabulary, shape, network.weights, training)
+    start = _train_start(vocabulary.windows(*subwords.encode(sample), shape), shape, training)
+    weights = _train_in_tasks(documents, ranks, vocabulary, shape, start, training)
     return LanguageModel(words, ranks, vocabulary, shape, weights)
 
 
@@ -173,6 +172,20 @@ def _excerpts(documents: DataFrame, count: int, training: Training) -> pa.Array:
     return excerpts.limit(training.start_texts).toArrow()["text"].combine_chunks()
 
 
+def _train_start(windows: Windows, shape: Shape, training: Training) -> Weights:
+    """The learning rate rises briefly and then falls to nothing. Weights decay, biases do not."""
+    random = np.random.default_rng(training.seed)
+    network = Network(shape.initial_weights(random), shape)
+    decaying = network.weights.keys() - {"distance", "group_prior", "member_prior"}
+    steps = min(training.start_steps, _LEAST_STEPS + int(_STEPS_PER_WINDOW * len(windows)))
+    for step in range(steps if len(windows) else 0):
+        rate = _START_RATE * min((step + 1) / _WARM_UP_SHARE, steps - step) / steps
+        network.learn(windows.draw(random), rate)
+        for name in decaying:
+            network.weights[name] *= 1 - rate * _WEIGHT_DECAY
+    return network.weights
+
+
 def _train_in_tasks(
     documents: DataFrame,
     ranks: Broadcast,
