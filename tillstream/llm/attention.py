@@ -28,7 +28,7 @@ _SAFE_SCORE = 90
 _LAYERS = ("match", "value", "expand", "contract")
 _SOFTMAX_WEIGHTS = ("group", "group_prior", "member", "member_prior")
 _WINDOWS_PER_STEP = 64
-_WINDOWS_IN_CACHE = 128
+_WINDOWS_IN_CACHE = 64
 _WINDOWS_SCORED_AT_ONCE = 1024
 _BLOCK_ROWS = 48
 
@@ -124,9 +124,10 @@ class Scorer:
         self._tables = {name: _aligned(table) for name, table in (weights | tables).items()}
 
         def buffer(*size: int, windows: int = _WINDOWS_IN_CACHE) -> np.ndarray:
-            return _aligned(np.empty((windows, *size), embedding.dtype))
+            return _aligned(np.zeros((windows, *size), embedding.dtype))
 
         self._states = buffer(shape.stride, shape.width, windows=_WINDOWS_SCORED_AT_ONCE)
+        self._zeros = buffer(shape.stride, shape.hidden)
         self._buffers = [
             buffer(shape.context, shape.width),
             buffer(shape.width, shape.context),
@@ -151,7 +152,8 @@ class Scorer:
         scores = np.concatenate(scores)
         for group, rows in enumerate(_by_group(groups.ravel())):
             # Rows are padded to whole blocks, again for the sake of small products.
-            blocks = np.resize(rows, (math.ceil(len(rows) / _BLOCK_ROWS), _BLOCK_ROWS))
+            padding = np.zeros(-len(rows) % _BLOCK_ROWS, rows.dtype)
+            blocks = np.concatenate([rows, padding]).reshape(-1, _BLOCK_ROWS)
             logits = _rows(_rows(states).take(blocks, axis=0) @ tables["member"][group])
             prior = tables["member_prior"][group]
             scores[rows] += _log_chances(logits[: len(rows)], prior, members.take(rows))
@@ -170,7 +172,8 @@ class Scorer:
         np.matmul(_softmax(attention, tables["mask"]), values, out=own)
         own += seen[:, -stride:]
         np.matmul(own, tables["expand"], out=hidden)
-        np.matmul(hidden.clip(0, np.inf, out=hidden), tables["contract"], out=state)
+        np.maximum(hidden, self._zeros[: len(inputs)], out=hidden)
+        np.matmul(hidden, tables["contract"], out=state)
         state += own
 
 
