@@ -27,8 +27,11 @@ def direct_chunks(own, chunking):
     cuts = [end for end in range(len(own)) if rolling(end) % chunking.mean_lines == 0] + [len(own)]
     for start in cuts:
         end = next((cut for cut in cuts if cut >= start + chunking.min_lines), start)
-        if sum(bool(line.strip()) for line in own[start:end]) >= chunking.min_lines:
+        if sum(bool(line.strip()) for line in own[start:end]) > chunking.min_lines:
             yield start, end
+    worded = [number for number, line in enumerate(own) if line.strip()]
+    for start, last in zip(worded, worded[chunking.min_lines - 1 :]):
+        yield start, last + 1
 
 
 def direct_removals(texts, chunking):
@@ -67,6 +70,21 @@ def test_a_passage_goes_wherever_it_stands_and_however_common_it_is(spark, hot_k
     assert all(found[n] == "\n".join(sum(around[n], [])) for n in range(1, 40))
 
 
+def test_short_passages_inside_other_text_always_go(spark):
+    passages = [lines(f"passage {n}", 2 + n % 7) for n in range(140)]
+    around = [(lines(f"before {n}", 1 + n % 3), lines(f"after {n}", 2)) for n in range(280)]
+    texts = ["\n".join(one + passage + two) for (one, two), passage in zip(around, passages * 2)]
+    rests = ["\n".join(one + two) for one, two in around[140:]]
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)), "text")
+    assert found == dict(enumerate(texts[:140] + rests))
+
+
+def test_a_run_of_one_line_shrinks_to_that_line(spark):
+    texts = ["\n".join(lines(seed, 1) * (3 + seed % 9)) for seed in range(40)]
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)), "text")
+    assert found == {seed: lines(seed, 1)[0] for seed in range(40)}
+
+
 def test_a_copy_of_any_text_of_several_lines_goes_whole(spark):
     texts = ["\n".join(lines(seed, 2 + seed % 6)) for seed in range(60)]
     found = by_id(remove_repeated_chunks(corpus(spark, texts * 2)), "text")

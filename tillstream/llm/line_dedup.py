@@ -6,6 +6,9 @@ lines are counted by fingerprint, and only the repeated ones are fetched and com
 with their first occurrence. A confirmed match is then followed outwards, since a passage seldom
 begins or ends at a cut.
 
+Cuts can lie far apart, so every worded line also starts a chunk of the least removable size. These
+find a repeated passage however the cuts fall.
+
 Everything is a built-in DataFrame function. Texts are shuffled only by document, so a common
 passage cannot overload a task, and the comparison of a common chunk is salted.
 """
@@ -29,8 +32,8 @@ class Chunking:
 
     A hash of ``window`` lines makes a cut once in ``mean_lines`` lines. A chunk runs from each cut
     to the first that is ``min_lines`` or more lines later, so no cut depends on an earlier one. It
-    can be removed if that many of its lines hold a word, and up to ``reach`` equal lines on either
-    side go with it. A repeated passage too short to hold such a chunk stays.
+    is counted if more than that many of its lines hold a word, and so is every run of exactly
+    ``min_lines`` worded lines. Up to ``reach`` equal lines on either side go with a repeated one.
     """
 
     window: int = 2
@@ -83,28 +86,33 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
             rolling = F.pmod(rolling * _HASH_BASE + line_hash, _HASH_MODULUS)
         return (rolling % chunking.mean_lines == 0) | (number == F.size("hashes"))
 
-    def chunk(_: Column, place: Column) -> Column:
+    def span(start: Column, length: Column) -> Column:
+        fingerprint = F.xxhash64(F.slice("hashes", start, length)).alias("fingerprint")
+        return F.struct(start.alias("start"), length.alias("length"), fingerprint)
+
+    def between_cuts(_: Column, place: Column) -> Column:
         start = F.coalesce(F.get("ends", place - 1), F.lit(0)) + 1
         lengths = (F.get("ends", place + ahead) - start + 1 for ahead in range(chunking.min_lines))
         long_enough = (F.when(lines >= chunking.min_lines, lines) for lines in lengths)
         length = F.coalesce(*long_enough, F.lit(0))
         worded = F.filter(F.slice("lines", start, length), lambda line: line.rlike(WORD))
-        return F.struct(
-            start.alias("start"),
-            length.alias("length"),
-            F.xxhash64(F.slice("hashes", start, length)).alias("fingerprint"),
-            F.size(worded).alias("worded"),
-        )
+        return F.when(F.size(worded) > chunking.min_lines, span(start, length))
+
+    def shortest(start: Column, place: Column) -> Column:
+        end = F.get("worded", place + chunking.min_lines - 1)
+        return F.when(end.isNotNull(), span(start, end - start + 1))
 
     hashed = computed_once(
         _with_lines(texts), "hashes", F.transform("lines", lambda line: F.xxhash64(line))
     )
-    ends = F.filter(F.sequence(F.lit(1), F.array_size("hashes")), ends_chunk)
+    numbers = F.sequence(F.lit(1), F.array_size("hashes"))
+    cut = computed_once(hashed, "ends", F.filter(numbers, ends_chunk))
+    worded = F.filter(numbers, lambda number: F.element_at("lines", number).rlike(WORD))
+    chunks = F.concat(F.transform("ends", between_cuts), F.transform("worded", shortest))
     return (
-        computed_once(hashed, "ends", ends)
-        .select(*ROW_KEY, F.inline(F.transform("ends", chunk)))
-        .where(F.col("worded") >= chunking.min_lines)
-        .drop("worded")
+        computed_once(cut, "worded", worded)
+        .select(*ROW_KEY, F.inline(chunks))
+        .where(F.col("start").isNotNull())
     )
 
 
