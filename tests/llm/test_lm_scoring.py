@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.texts import by_id, corpus, odd_documents, prose, unruly_documents, words_of
 from tests.support import records
-from tillstream.llm import unigrams
+from tillstream.llm import lm_scoring, unigrams
 from tillstream.llm.attention import START, Network, Scorer, Shape, Windows
 from tillstream.llm.lm_scoring import Training, score_texts, train_language_model
 from tillstream.llm.subwords import Subwords, read_ranks
@@ -118,6 +118,21 @@ def test_training_in_tasks_improves_on_the_start(spark):
     assert after > before + 5
 
 
+def test_the_network_learns_from_every_text_by_default(spark, monkeypatch):
+    learned = spark.sparkContext.accumulator(0)
+
+    class CountingNetwork(Network):
+        def learn(self, windows, rate):
+            learned.add(len(windows))
+            super().learn(windows, rate)
+
+    monkeypatch.setattr(lm_scoring, "Network", CountingNetwork)
+    texts = [prose(seed, 10 + seed) for seed in range(64)]
+    trained = train_language_model(corpus(spark, texts), training=Training(start_steps=0))
+    encoded = Subwords(read_ranks()).encode(Words.of(pa.array(texts)))
+    assert learned.value == len(trained.vocabulary.windows(*encoded, trained.shape))
+
+
 def test_words_beyond_the_broadcast_ones_are_counted_exactly(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(unigrams, "COMMON_WORDS", 5)
     texts = [prose(seed, 300) for seed in range(12)]

@@ -41,14 +41,14 @@ class Training:
     """How much the network is trained.
 
     The start takes up to ``start_steps`` steps on excerpts of ``excerpt_chars`` characters from at
-    most ``start_texts`` texts. Tasks then learn from a random ``share`` of the texts, taken whole,
-    so training grows with the corpus. At a share of 1 it costs about three times what scoring does.
+    most ``start_texts`` texts. Tasks then learn from every text, taken whole, which costs several
+    times what scoring does. A ``share`` below 1 gives them only that random part of the texts.
     """
 
     start_texts: int = 2000
     excerpt_chars: int = 4000
     start_steps: int = 2400
-    share: float = 1 / 16
+    share: float = 1.0
     seed: int = 0
 
 
