@@ -1,10 +1,10 @@
 """Removing repeated chunks of lines."""
 
 from collections import Counter
-from itertools import takewhile
+from itertools import combinations
 from random import Random
 
-import xxhash
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, corpus, prose, unruly_documents
@@ -17,41 +17,22 @@ def lines(seed, count):
     return prose(seed, 5 * count, line_words=5).split("\n")
 
 
-def direct_chunks(own, chunking):
-    hashes = [int.from_bytes(xxhash.xxh64_digest(line, 42), signed=True) for line in own]
-
-    def rolling(end):
-        window = reversed(hashes[max(end - chunking.window, 0) : end])
-        return sum(value * 1_000_003**age for age, value in enumerate(window)) % (2**31 - 1)
-
-    cuts = [end for end in range(len(own)) if rolling(end) % chunking.mean_lines == 0] + [len(own)]
-    for start in cuts:
-        end = next((cut for cut in cuts if cut >= start + chunking.min_lines), start)
-        if sum(bool(line.strip()) for line in own[start:end]) > chunking.min_lines:
-            yield start, end
-    worded = [number for number, line in enumerate(own) if line.strip()]
-    for start, last in zip(worded, worded[chunking.min_lines - 1 :]):
-        yield start, last + 1
-
-
 def direct_removals(texts, chunking):
-    """The same rules, applied to one text after another with a dictionary of chunks."""
-    first_seen = {}
+    """The lines of every run that was seen before, trying all runs of one text after another."""
+    seen = set()
     for own in (text.split("\n") for text in texts):
         removed = set()
-        for start, end in direct_chunks(own, chunking):
-            other, at = first_seen.setdefault(tuple(own[start:end]), (own, start))
-            if other is own and at == start:
-                continue
-            equal = dict(set(enumerate(own)) & set(enumerate(other, start - at)))
-            before = range(start - 1, start - 1 - chunking.reach, -1)
-            for outwards in (before, range(start, end + chunking.reach)):
-                removed.update(takewhile(equal.__contains__, outwards))
+        for start, end in combinations(range(len(own) + 1), 2):
+            run = tuple(own[start:end])
+            if run in seen and sum(bool(line.strip()) for line in run) >= chunking.min_lines:
+                removed.update(range(start, end))
+            seen.add(run)
         yield sorted(line + 1 for line in removed)
 
 
-def test_removals_equal_those_of_a_sequential_pass(spark):
-    random, chunking = Random(0), Chunking()
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(mean_lines=5, min_lines=3)])
+def test_removals_equal_those_of_a_sequential_pass(spark, chunking):
+    random = Random(0)
     passages = [lines(seed, random.randint(1, 9)) for seed in range(30)] + [[""], [" ", ""]]
     texts = ["\n".join(sum(random.choices(passages, k=5), [])) for _ in range(150)]
     found = by_id(remove_repeated_chunks(corpus(spark, texts), chunking))
@@ -65,7 +46,7 @@ def test_a_passage_goes_wherever_it_stands_and_however_common_it_is(spark, hot_k
     passage = lines("passage", 20)
     around = [(lines(f"before {n}", n + 1), lines(f"after {n}", 3)) for n in range(40)]
     texts = ["\n".join(before + passage + after) for before, after in around]
-    found = by_id(remove_repeated_chunks(corpus(spark, texts), Chunking(reach=10)), "text")
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)), "text")
     assert found[0] == texts[0]
     assert all(found[n] == "\n".join(sum(around[n], [])) for n in range(1, 40))
 
@@ -85,6 +66,18 @@ def test_a_run_of_one_line_shrinks_to_that_line(spark):
     assert found == {seed: lines(seed, 1)[0] for seed in range(40)}
 
 
+def test_a_match_is_followed_until_the_lines_differ(spark):
+    passage = lines("passage", 4)
+    padded = [""] * 9 + passage + [" "] * 9
+    texts = [passage, ["one", "", *padded, " ", "two"], ["three", "\t", *padded, "\t", "four"]]
+    texts = ["\n".join(own) for own in texts]
+    documents = corpus(spark, texts)
+    found = by_id(remove_repeated_chunks(documents.union(documents)), "text")
+    assert found[0] == texts[0]
+    assert found[1].split("\n") == ["one", *[""] * 10, *[" "] * 10, "two"]
+    assert found[2].split("\n") == ["three", "\t", "\t", "four"]
+
+
 def test_a_copy_of_any_text_of_several_lines_goes_whole(spark):
     texts = ["\n".join(lines(seed, 2 + seed % 6)) for seed in range(60)]
     found = by_id(remove_repeated_chunks(corpus(spark, texts * 2)), "text")

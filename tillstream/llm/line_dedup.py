@@ -3,11 +3,12 @@
 A rolling hash over the last few line hashes decides whether a chunk ends after a line. The cuts
 thus depend on nearby lines only, and a passage is cut alike wherever it stands. Chunks of several
 lines are counted by fingerprint, and only the repeated ones are fetched and compared byte by byte
-with their first occurrence. A confirmed match is then followed outwards, since a passage seldom
-begins or ends at a cut.
+with their first occurrence.
 
-Cuts can lie far apart, so every worded line also starts a chunk of the least removable size. These
-find a repeated passage however the cuts fall.
+Cuts can lie far apart, and a passage seldom begins or ends at one. So every worded line also starts
+a chunk of the least removable size, which is counted alone and with any number of the blank lines
+beside it. These cover a repeated passage to its very ends however the cuts fall, and are fetched
+only where no longer repeated chunk holds them.
 
 Everything is a built-in DataFrame function. Texts are shuffled only by document, so a common
 passage cannot overload a task, and the comparison of a common chunk is salted.
@@ -15,7 +16,7 @@ passage cannot overload a task, and the comparison of a common chunk is salted.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import ROW_KEY, WORD, computed_once, row_key
@@ -25,6 +26,8 @@ from tillstream.scratch import materialize
 _HASH_BASE = 1_000_003
 _HASH_MODULUS = 2**31 - 1
 
+_CHUNK = [*ROW_KEY, "start", "length", "fingerprint"]
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -33,33 +36,34 @@ class Chunking:
     A hash of ``window`` lines makes a cut once in ``mean_lines`` lines. A chunk runs from each cut
     to the first that is ``min_lines`` or more lines later, so no cut depends on an earlier one. It
     is counted if more than that many of its lines hold a word, and so is every run of exactly
-    ``min_lines`` worded lines. Up to ``reach`` equal lines on either side go with a repeated one.
+    ``min_lines`` worded lines. Only ``min_lines`` decides what is removed.
     """
 
     window: int = 2
     mean_lines: int = 2
     min_lines: int = 2
-    reach: int = 2
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each ``doc_id`` with its remaining ``text``, its ``n_lines`` and its ``removed_lines``.
 
-    Lines end at a line feed and are numbered from 1. A chunk stays where it first occurs, by id
-    and then by line, and goes everywhere else, also later in the same text. Null ids come last,
-    and a hash of the text breaks ties between equal ids. Rows equal in id and text are one
-    document: they remove nothing from each other, and each is returned. A null text stays null
-    and has no lines. Other columns are not read.
+    Lines end at a line feed and are numbered from 1. A line goes if it lies in a run of lines, at
+    least ``min_lines`` of them with a word, that also starts earlier: by id and then by line, so
+    also in the same text. Null ids come last, and a hash of the text breaks ties between equal ids.
+    Rows equal in id and text are one document: they remove nothing from each other, and each is
+    returned. A null text stays null and has no lines. Other columns are not read.
     """
     texts = documents.select(*row_key(), "doc_id", "text")
-    chunks = materialize(_chunks(texts, chunking))
-    first = F.min(F.struct(*ROW_KEY, "start")).alias("first")
+    plain = materialize(_chunks(texts, chunking))
+    chunks = plain.select(_CHUNK).unionByName(materialize(_widened(plain)))
+    place = F.struct(*ROW_KEY, "start", "length")
+    first = F.min(place).alias("first")
     repeated = materialize(
         chunks.groupBy("fingerprint").agg(first, F.count("*").alias("count")).where("count > 1")
     )
     occurrences = join_lookup(chunks, repeated, ["fingerprint"], load="count")
-    excerpts = _excerpts(texts, occurrences, chunking.reach)
-    removals = _confirmed_lines(excerpts, busiest_keys(repeated, ["fingerprint"]))
+    copies = materialize(_outermost(occurrences.where(place != F.col("first"))))
+    removals = _confirmed_lines(_excerpts(texts, copies), busiest_keys(repeated, ["fingerprint"]))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(1), F.size("lines")), "removed_lines")
@@ -77,7 +81,10 @@ def _with_lines(texts: DataFrame) -> DataFrame:
 
 
 def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The ``start``, ``length`` and ``fingerprint`` of every chunk that could be removed."""
+    """The ``start``, ``length`` and ``fingerprint`` of every chunk that could be removed.
+
+    The shortest have the hashes of the blank lines ``before`` and ``after`` them, nearest first.
+    """
 
     def ends_chunk(number: Column) -> Column:
         rolling = F.lit(0).cast("bigint")
@@ -86,9 +93,14 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
             rolling = F.pmod(rolling * _HASH_BASE + line_hash, _HASH_MODULUS)
         return (rolling % chunking.mean_lines == 0) | (number == F.size("hashes"))
 
-    def span(start: Column, length: Column) -> Column:
-        fingerprint = F.xxhash64(F.slice("hashes", start, length)).alias("fingerprint")
-        return F.struct(start.alias("start"), length.alias("length"), fingerprint)
+    def span(start: Column, length: Column, lead: Column | int, tail: Column | int) -> Column:
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            F.xxhash64(F.slice("hashes", start, length)).alias("fingerprint"),
+            F.reverse(F.slice("hashes", start - lead, lead)).alias("before"),
+            F.slice("hashes", start + length, tail).alias("after"),
+        )
 
     def between_cuts(_: Column, place: Column) -> Column:
         start = F.coalesce(F.get("ends", place - 1), F.lit(0)) + 1
@@ -96,11 +108,14 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
         long_enough = (F.when(lines >= chunking.min_lines, lines) for lines in lengths)
         length = F.coalesce(*long_enough, F.lit(0))
         worded = F.filter(F.slice("lines", start, length), lambda line: line.rlike(WORD))
-        return F.when(F.size(worded) > chunking.min_lines, span(start, length))
+        return F.when(F.size(worded) > chunking.min_lines, span(start, length, 0, 0))
 
     def shortest(start: Column, place: Column) -> Column:
         end = F.get("worded", place + chunking.min_lines - 1)
-        return F.when(end.isNotNull(), span(start, end - start + 1))
+        previous = F.coalesce(F.get("worded", place - 1), F.lit(0))
+        following = F.coalesce(F.get("worded", place + chunking.min_lines), F.size("hashes") + 1)
+        lead, tail = start - previous - 1, following - end - 1
+        return F.when(end.isNotNull(), span(start, end - start + 1, lead, tail))
 
     hashed = computed_once(
         _with_lines(texts), "hashes", F.transform("lines", lambda line: F.xxhash64(line))
@@ -116,45 +131,62 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _excerpts(texts: DataFrame, occurrences: DataFrame, reach: int) -> DataFrame:
-    """Each occurrence's ``body``, and the lines ``before`` and ``after`` it, nearest first."""
-    is_first = (F.struct(*ROW_KEY, "start") == F.col("first")).alias("is_first")
-    wanted = occurrences.groupBy(ROW_KEY).agg(
-        F.collect_set(F.struct("fingerprint", "start", "length", is_first)).alias("chunks")
+def _widened(chunks: DataFrame) -> DataFrame:
+    """Each chunk with one, two and so on up to all of the blank lines on one of its sides."""
+    sides = F.explode(F.create_map(F.lit(True), "before", F.lit(False), "after"))
+    blanks = (
+        chunks.select(*_CHUNK, sides.alias("is_before", "hashes"))
+        .select(*_CHUNK, "is_before", F.posexplode("hashes").alias("place", "hash"))
+        .distinct()
+    )
+    outwards = Window.partitionBy(*ROW_KEY, "start", "is_before").orderBy("place")
+    running_hash = F.bit_xor(F.xxhash64("is_before", "place", "hash")).over(outwards)
+    added = F.col("place") + 1
+    return blanks.select(
+        *ROW_KEY,
+        (F.col("start") - F.when(F.col("is_before"), added).otherwise(0)).alias("start"),
+        (F.col("length") + added).alias("length"),
+        F.xxhash64("fingerprint", running_hash).alias("fingerprint"),
+    )
+
+
+def _outermost(copies: DataFrame) -> DataFrame:
+    """The copies that lie inside no other copy in their document."""
+    end = F.col("start") + F.col("length")
+    in_order = Window.partitionBy(ROW_KEY).orderBy("start", F.desc("length"), "fingerprint")
+    covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        copies.withColumn("covered", F.coalesce(covered, F.lit(0)))
+        .where(end > F.col("covered"))
+        .select(*_CHUNK, "first")
     )
-    start, length = F.col("start"), F.col("length")
-    lead = F.least(start - 1, F.lit(reach))
+
+
+def _excerpts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``body`` of each copy, and of each first occurrence that a copy is compared with."""
+    firsts = copies.select("first.*", "fingerprint", F.lit(True).alias("is_first")).distinct()
+    wanted = (
+        copies.select(*_CHUNK, F.lit(False).alias("is_first"))
+        .unionByName(firsts)
+        .groupBy(ROW_KEY)
+        .agg(F.collect_list(F.struct("fingerprint", "start", "length", "is_first")).alias("chunks"))
+    )
+    body = F.slice("lines", F.col("start"), F.col("length")).alias("body")
     return materialize(
         _with_lines(texts.join(wanted, ROW_KEY))
         .select(*ROW_KEY, "lines", F.inline("chunks"))
-        .select(
-            *ROW_KEY,
-            "fingerprint",
-            "start",
-            "is_first",
-            F.reverse(F.slice("lines", start - lead, lead)).alias("before"),
-            F.slice("lines", start, length).alias("body"),
-            F.slice("lines", start + length, reach).alias("after"),
-        )
+        .select(*ROW_KEY, "fingerprint", "start", "is_first", body)
     )
 
 
 def _confirmed_lines(excerpts: DataFrame, busiest: DataFrame) -> DataFrame:
     """The ``removed_lines`` of each document that has any."""
-
-    def equal_lines(side: str) -> Column:
-        same = F.zip_with(side, f"original.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
-    originals = excerpts.where("is_first").select(
-        "fingerprint", F.struct("before", "body", "after").alias("original")
-    )
+    originals = excerpts.where("is_first").select("fingerprint", F.col("body").alias("original"))
     copies = excerpts.where(~F.col("is_first"))
-    last = F.col("start") + F.size("body") - 1
-    numbers = F.sequence(F.col("start") - equal_lines("before"), last + equal_lines("after"))
+    numbers = F.sequence("start", F.col("start") + F.size("body") - 1)
     return (
-        salted_join(copies, originals.dropDuplicates(["fingerprint"]), busiest)
-        .where(F.col("body") == F.col("original.body"))
+        salted_join(copies, originals, busiest)
+        .where(F.col("body") == F.col("original"))
         .select(*ROW_KEY, F.explode(numbers).alias("number"))
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
