@@ -1,5 +1,6 @@
 """PageRank and connected components against direct solutions."""
 
+import re
 from itertools import pairwise
 from random import Random
 
@@ -10,6 +11,7 @@ from tests.support import frame, records, run_sql
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.plans.behaviour import product_rank
 from tillstream.plans.behaviour_sql import BROWSING_STEPS
+from tillstream.scratch import materialize
 
 
 def solved_page_rank(nodes, links):
@@ -49,6 +51,25 @@ def test_page_rank_with_a_hub_a_cycle_and_dead_ends_and_no_broadcast(spark, hot_
     assert total_error(scores, solved_page_rank(nodes, links)) < 1e-9
 
 
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch, capsys):
+    def explained(rows, folder=None):
+        # Only a plan that has run shows the joins that Spark chose on the way.
+        rows.collect()
+        rows.explain("formatted")
+        return materialize(rows, folder)
+
+    monkeypatch.setattr("tillstream.operators.graphs.materialize", explained)
+    nodes, links = [0, 1, 2, 3], [(0, 1, 1), (0, 2, 3), (1, 2, 1)]
+    scores = page_rank(
+        frame(spark, [(node,) for node in nodes], "node int"),
+        frame(spark, links, "source int, target int, weight int"),
+    )
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert not re.findall(r"BroadcastExchange\nInput .*\bx\d*#", plans)
+    assert total_error(scores, solved_page_rank(nodes, links)) < 1e-9
+
+
 @pytest.mark.parametrize("salted", [False, True])
 def test_components_of_a_long_chain_a_star_and_loners(spark, request, salted):
     if salted:

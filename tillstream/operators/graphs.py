@@ -16,15 +16,18 @@ from tillstream.operators.skew import (
     busiest_keys,
     fits_broadcast,
     join_lookup,
-    salted_join,
+    with_every_salt,
+    with_salt,
 )
 from tillstream.scratch import cached, materialize, storing, workspace
-from tillstream.session import shuffle_partitions
 from tillstream.storage import OwnedFolder
 
 # Walk steps between two extrapolations.
 _STEPS = 8
 
+# A task sums its links by target before they are shuffled, so large tasks shuffle least.
+_LINKS_PER_TASK = 2_000_000
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
@@ -35,15 +38,17 @@ def page_rank(
     in which nodes without outgoing links need no special care. Every few steps the iterates are
     combined to cancel their slowest errors (reduced rank extrapolation), which takes several
     times fewer passes over the links than stepping alone.
+
+    Scores stay on the executors. Only a few sums are collected for each extrapolation.
     """
     with (
         workspace(nodes.sparkSession, "page-rank") as scratch,
-        _joining(nodes, _flows(nodes, links, damping), scratch) as join_flows,
+        _stepping(_flows(nodes, links, damping), scratch) as take_step,
     ):
-        estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("x0"))
+        estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("x"))
         previous_change, extrapolating = float("inf"), True
         while True:
-            iterates = materialize(_walk(estimate, join_flows), scratch)
+            iterates = materialize(_walk(estimate, take_step), scratch)
             total, last_change, weights = _assess(iterates)
             if 2 * last_change * damping / (1 - damping) <= tolerance * total:
                 score = F.try_divide(F.col(f"x{_STEPS}"), F.lit(total))
@@ -53,13 +58,13 @@ def page_rank(
             previous_change = last_change
             blend = sum(F.col(f"x{step + 1}") * weight for step, weight in enumerate(weights))
             best = blend if extrapolating else F.col(f"x{_STEPS}")
-            estimate = iterates.select("node", best.alias("x0"))
+            estimate = iterates.select("node", best.alias("x"))
 
 
 def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Each link's ``share`` of its source's score, plus a shareless link from each node to itself.
 
-    The latter keep unlinked nodes in the walk and carry a node's earlier iterates along.
+    The latter keep unlinked nodes in the walk.
     """
     outflow = materialize(
         links.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
@@ -72,33 +77,42 @@ def _flows(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
 
 
 @contextmanager
-def _joining(
-    nodes: DataFrame, flows: DataFrame, scratch: OwnedFolder
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Prepare the flows once, and give a function that joins them to their sources' scores."""
-    stored = materialize(flows, scratch)
-    if fits_broadcast(nodes.select("*", *(F.lit(step) for step in range(_STEPS)))):
-        # No step then shuffles. A hub cannot swamp its task: it has at most one link per node.
-        tasks = min(shuffle_partitions(nodes.sparkSession), 1 + stored.count() // PIECE_ROWS)
-        with cached(stored.repartition(tasks, "target")) as by_target:
-            yield lambda scores: by_target.join(F.broadcast(scores), "source")
-    else:
-        hubs = materialize(busiest_keys(stored.groupBy("source").count(), ["source"]), scratch)
-        yield lambda scores: salted_join(stored, scores, hubs)
-
-
-def _walk(estimate: DataFrame, join_flows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the columns ``x1``, ``x2`` and so on: the estimate ``x0`` after each further step."""
-    for step in range(_STEPS):
-        scores = estimate.withColumnRenamed("node", "source")
-        carried = (f"max(x{i}) FILTER (WHERE share IS NULL) AS x{i}" for i in range(step + 1))
-        stepped = f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"
-        estimate = (
-            join_flows(scores)
+def _stepping(flows: DataFrame, scratch: OwnedFolder) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare the flows once, and give a function that takes each node's ``x`` one step further.
+
+    The flows stay in place, sorted by source and with hubs split over tasks. Scores are shuffled
+    to them however few they are, since a broadcast would collect them all again at every step.
+    """
+    stored, keys = materialize(flows, scratch), ["source", "_salt"]
+    hubs = materialize(busiest_keys(stored.groupBy("source").count(), ["source"]), scratch)
+    count, cores = stored.count(), flows.sparkSession.sparkContext.defaultParallelism
+    waves = 1 + count // (cores * _LINKS_PER_TASK)
+    tasks = min(waves * cores, 1 + count // PIECE_ROWS)
+    by_source = with_salt(stored, hubs).repartition(tasks, *keys).sortWithinPartitions(keys)
+    store = storing(scratch, tasks)
+
+    def take_step(estimate: DataFrame) -> DataFrame:
+        scores = with_every_salt(estimate.withColumnRenamed("node", "source"), hubs)
+        return store(
+            by_source.join(scores.hint("merge"), keys)
             .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, (*carried, stepped)))
+            .agg(F.expr("1 + coalesce(sum(share * x), 0) AS x"))
         )
-    return estimate
+
+    with cached(by_source):
+        # Spark knows how cached rows are laid out only once they have been computed.
+        by_source.count()
+        yield take_step
+
+
+def _walk(estimate: DataFrame, take_step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node's estimate as ``x0``, and after each further step as ``x1``, ``x2`` and so on."""
+    stacked = estimate.withColumn("step", F.lit(0))
+    for step in range(_STEPS):
+        estimate = take_step(estimate)
+        stacked = stacked.unionByName(estimate.withColumn("step", F.lit(step + 1)))
+    iterates = (f"max(x) FILTER (WHERE step = {step}) AS x{step}" for step in range(_STEPS + 1))
+    return stacked.groupBy("node").agg(*map(F.expr, iterates))
 
 
 def _assess(iterates: DataFrame) -> tuple[float, float, list[float]]:

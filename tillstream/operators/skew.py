@@ -87,16 +87,25 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, busiest: DataFrame, how: JoinType = "inner"
 ) -> DataFrame:
     """Spread the rows of the ``busiest_keys`` over tasks, repeating only their lookup rows."""
-    keys = busiest.drop("_salts").columns
-    busiest = F.broadcast(busiest)
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(busiest, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
-    repeated = lookup.join(busiest, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    keys = [*busiest.drop("_salts").columns, "_salt"]
+    return with_salt(rows, busiest).join(with_every_salt(lookup, busiest), keys, how).drop("_salt")
+
+
+def with_salt(rows: DataFrame, busiest: DataFrame) -> DataFrame:
+    """Add ``_salt``: the piece of its key that a row falls in, if the key is split, and else 0."""
+    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))
+    return _with_salt_count(rows, busiest).select(*rows.columns, salt.alias("_salt"))
+
+
+def with_every_salt(lookup: DataFrame, busiest: DataFrame) -> DataFrame:
+    """Repeat each row for every ``_salt`` that ``with_salt`` can give its key."""
+    salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _with_salt_count(lookup, busiest).select(*lookup.columns, salt.alias("_salt"))
+
+
+def _with_salt_count(rows: DataFrame, busiest: DataFrame) -> DataFrame:
+    counted = rows.join(F.broadcast(busiest), busiest.drop("_salts").columns, "left")
+    return counted.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
