@@ -1,6 +1,7 @@
 """The attention model against token-by-token arithmetic, and what it learns from a corpus."""
 
 import math
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -86,6 +87,30 @@ def test_gradients_equal_finite_differences(network):
             assert gradient[cell] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6), name
 
 
+@pytest.mark.parametrize("width", [5, 6])
+def test_gradients_of_a_batch_are_the_sum_of_those_of_its_windows(width):
+    shape = Shape(inputs=7, groups=4, members=2, width=width, hidden=6, context=5, stride=3)
+    network = Network(shape.initial_weights(np.random.default_rng(0)), shape)
+    windows = Windows.over(*random_texts([1, 4, 38]), shape)
+    singly = [network.gradients(one) for one in windows.batches(1)]
+    for name, gradient in network.gradients(windows).items():
+        assert np.allclose(gradient, sum(found[name] for found in singly), atol=1e-5), name
+
+
+def test_a_training_step_reuses_its_arrays():
+    shape, random = Shape(), np.random.default_rng(0)
+    network = Network(shape.initial_weights(random), shape)
+    ids = random.integers(shape.outputs, size=5000)
+    batch = Windows.over(ids, ids, np.array([len(ids)]), shape).draw(random)
+    tracemalloc.start()
+    try:
+        network.learn(batch, 0.01)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 2**20
+
+
 def test_subwords_spell_every_text_exactly():
     ranks = read_ranks()
     subwords, texts = Subwords(ranks), [row[1] or "" for row in odd_documents()]

@@ -19,6 +19,12 @@ class Adam:
         rate *= (1 - self._square_decay**self._steps) ** 0.5 / (1 - self._decay**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
-            mean += (1 - self._decay) * (gradient - mean)
-            square += (1 - self._square_decay) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            # The two temporary arrays are reused, so that they stay in the processor's cache.
+            change = gradient - mean
+            mean += np.multiply(change, 1 - self._decay, out=change)
+            np.subtract(np.multiply(gradient, gradient, out=change), square, out=change)
+            square += np.multiply(change, 1 - self._square_decay, out=change)
+            root = np.sqrt(square, out=change.astype(square.dtype, copy=False))
+            root += 1e-8
+            step = rate * mean
+            self._weights[name] -= np.divide(step, root, out=step)

@@ -25,9 +25,8 @@ START = 0
 # Scores that enter a softmax are logarithms to base 2. Within this bound they cannot overflow.
 _SAFE_SCORE = 90
 
-_LAYERS = ("match", "value", "expand", "contract")
-_SOFTMAX_WEIGHTS = ("group", "group_prior", "member", "member_prior")
 _WINDOWS_PER_STEP = 64
+_WINDOWS_PER_PRODUCT = 8
 _WINDOWS_IN_CACHE = 64
 _WINDOWS_SCORED_AT_ONCE = 1024
 _BLOCK_ROWS = 48
@@ -109,9 +108,9 @@ class Windows:
 class Scorer:
     """Scores windows with fixed weights.
 
-    This is where a corpus's time goes. A token's query and value depend only on its id, and are
-    looked up. Products stay grouped by window, because such small ones are fastest, and are
-    written to the same few buffers, which stay in the processor's cache.
+    A token's query and value depend only on its id, and are looked up. Products cover a few
+    windows at most, because such small ones are fastest, and are written to the same few buffers,
+    which stay in the processor's cache.
     """
 
     def __init__(self, weights: Weights, shape: Shape):
@@ -147,7 +146,7 @@ class Scorer:
         for start in range(0, len(batch), _WINDOWS_IN_CACHE):
             some = slice(start, start + _WINDOWS_IN_CACHE)
             self._transform(batch.inputs[some], states[some])
-            logits = _rows(states[some] @ tables["group"])
+            logits = _rows(_times(states[some], tables["group"]))
             scores.append(_log_chances(logits, tables["group_prior"], groups[some].ravel()))
         scores = np.concatenate(scores)
         for group, rows in enumerate(_by_group(groups.ravel())):
@@ -171,18 +170,26 @@ class Scorer:
         values = look_up("values", inputs, keys.reshape(seen.shape))
         np.matmul(_softmax(attention, tables["mask"]), values, out=own)
         own += seen[:, -stride:]
-        np.matmul(own, tables["expand"], out=hidden)
+        _times(own, tables["expand"], out=hidden)
         np.maximum(hidden, self._zeros[: len(inputs)], out=hidden)
-        np.matmul(hidden, tables["contract"], out=state)
+        _times(hidden, tables["contract"], out=state)
         state += own
 
 
 class Network:
-    """Trains the given weights in place."""
+    """Trains the given weights in place.
+
+    A step's arrays together are larger than the processor's cache. So each gradient is taken as
+    soon as its factors are there, and results overwrite arrays that are no longer needed.
+    """
 
     def __init__(self, weights: Weights, shape: Shape):
         self.weights, self._shape = weights, shape
         self._optimiser = Adam(weights)
+        self._embedding_sums = _RowAdder(weights["embedding"])
+        self._visible = _distances(shape) >= 0
+        self._visible_distances = _distances(shape)[self._visible]
+        self._zeros = np.zeros((shape.stride, shape.hidden), weights["expand"].dtype)
 
     def learn(self, batch: Windows, rate: float) -> None:
         self._optimiser.step(self.gradients(batch), rate)
@@ -190,62 +197,127 @@ class Network:
     def gradients(self, batch: Windows) -> Weights:
         """The gradients of the bits that it takes to code the batch's targets."""
         weights, shape = self.weights, self._shape
-        back = {name: weights[name].T.copy() for name in _LAYERS}
         # With one head, the matrix "match" is both the query and the key projection.
         seen = weights["embedding"].take(batch.inputs, axis=0)
         own, keys = seen[:, -shape.stride :].copy(), _transposed(seen).copy()
-        queries = own @ (weights["match"] / shape.width**0.5)
+        queries = _times(own, weights["match"] / shape.width**0.5)
         attention = _softmax(queries @ keys, _causal_mask(weights, shape))
         gathered = attention @ seen
-        mixed = own + gathered @ weights["value"]
-        hidden = (mixed @ weights["expand"]).clip(0, np.inf)
-        state = mixed + hidden @ weights["contract"]
-
-        d_state, of_softmax = self._softmax_gradients(_rows(state), batch.targets.ravel())
-        d_state = d_state.reshape(state.shape)
-        d_hidden = d_state @ back["contract"] * (hidden > 0)
-        d_mixed = d_state + d_hidden @ back["expand"]
-        d_gathered = d_mixed @ back["value"]
-        d_scores = d_gathered @ keys * attention * math.log(2)
-        d_scores -= attention * _row_sums(d_scores)
-        d_queries = d_scores @ seen / shape.width**0.5
-        d_seen = _transposed(attention) @ d_gathered + _transposed(d_scores) @ queries
-        d_seen[:, -shape.stride :] += d_mixed + d_queries @ back["match"]
-
-        d_embedding = np.zeros_like(weights["embedding"])
-        cells = batch.inputs[..., None] * shape.width + np.arange(shape.width)
-        np.add.at(d_embedding.ravel(), cells.ravel(), d_seen.ravel())
-        distances = _distances(shape)
-        visible = distances >= 0
-        d_distance = np.bincount(distances[visible], d_scores.sum(axis=0)[visible])
-        ends = zip(_LAYERS, (own, gathered, mixed, hidden), (d_queries, d_mixed, d_hidden, d_state))
-        of_layers = {name: _rows(given).T @ _rows(d_result) for name, given, d_result in ends}
-        return of_softmax | of_layers | {"embedding": d_embedding, "distance": d_distance}
+        mixed = _times(gathered, weights["value"])
+        mixed += own
+
+        d_mixed, found = self._feed_forward_gradients(mixed, batch.targets)
+        found["value"] = _rows(gathered).T @ _rows(d_mixed)
+        d_gathered = _times(d_mixed, weights["value"].T, out=gathered)
+        d_scores = np.matmul(d_gathered, keys)
+        d_seen = np.matmul(_transposed(attention), d_gathered, out=keys.reshape(seen.shape))
+        d_scores *= attention
+        d_scores *= math.log(2)
+        d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
+        by_place = d_scores.sum(axis=0)[self._visible]
+        found["distance"] = np.bincount(self._visible_distances, by_place)
+        d_queries = np.matmul(d_scores, seen, out=d_gathered)
+        d_queries /= shape.width**0.5
+        d_seen += np.matmul(_transposed(d_scores), queries, out=seen)
+        found["match"] = _rows(own).T @ _rows(d_queries)
+        d_mixed += _times(d_queries, weights["match"].T, out=own)
+        d_seen[:, -shape.stride :] += d_mixed
+        return found | {"embedding": self._embedding_sums.of(d_seen, batch.inputs)}
+
+    def _feed_forward_gradients(
+        self, mixed: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, Weights]:
+        expand, contract = self.weights["expand"], self.weights["contract"]
+        hidden = _times(mixed, expand)
+        np.maximum(hidden, self._zeros, out=hidden)
+        is_active = hidden > 0
+        state = _times(hidden, contract)
+        state += mixed
+
+        d_state, found = self._softmax_gradients(state, targets.ravel())
+        found["contract"] = _rows(hidden).T @ _rows(d_state)
+        d_hidden = _times(d_state, contract.T, out=hidden)
+        d_hidden *= is_active
+        found["expand"] = _rows(mixed).T @ _rows(d_hidden)
+        d_state += _times(d_hidden, expand.T, out=mixed)
+        return d_state, found
 
     def _softmax_gradients(
         self, state: np.ndarray, targets: np.ndarray
     ) -> tuple[np.ndarray, Weights]:
-        weights, real = self.weights, np.flatnonzero(targets >= 0)
-        found = {name: np.zeros_like(weights[name]) for name in _SOFTMAX_WEIGHTS}
+        """The gradient of ``state``, written over it, and those of both levels' weights."""
+        weights, shape, real = self.weights, self._shape, np.flatnonzero(targets >= 0)
         # In the order of their targets, the tokens of each group lie side by side.
         rows = real[np.argsort(targets[real])]
-        choosing = state.take(rows, axis=0)
-        groups, members = np.divmod(targets[rows], self._shape.members)
-
-        def through(level: str, part: tuple, some: slice, chosen: np.ndarray) -> np.ndarray:
-            matrix, prior = weights[level][part], f"{level}_prior"
-            d_logits = _softmax(choosing[some] @ matrix, np.exp2(weights[prior][part]))
-            d_logits[np.arange(len(d_logits)), chosen[some]] -= 1
-            found[level][part] = choosing[some].T @ d_logits
-            found[prior][part] = np.ones(len(d_logits), state.dtype) @ d_logits
-            return d_logits @ matrix.T
-
-        d_choosing = through("group", (), slice(None), groups)
-        for group, ends in enumerate(pairwise([0, *np.cumsum(np.bincount(groups))])):
-            d_choosing[slice(*ends)] += through("member", (group,), slice(*ends), members)
-        d_state = np.zeros_like(state)
-        d_state[rows] = d_choosing
-        return d_state, found
+        choosing = _rows(state).take(rows, axis=0)
+        groups, members = np.divmod(targets[rows], shape.members)
+        ends = np.cumsum(np.bincount(groups, minlength=shape.groups)).tolist()
+        parts = [slice(*both) for both in pairwise([0, *ends])]
+        ones = np.ones(len(rows), state.dtype)
+
+        prior_odds = np.exp2(weights["group_prior"])
+        d_logits = _errors(choosing @ weights["group"], prior_odds, groups, [slice(None)])
+        found = {"group": choosing.T @ d_logits, "group_prior": ones @ d_logits}
+        d_choosing = d_logits @ weights["group"].T
+
+        # Only the products differ between groups, so all their members share one softmax call.
+        logits = np.empty((len(rows), shape.members), state.dtype)
+        for some, matrix in zip(parts, weights["member"]):
+            np.matmul(choosing[some], matrix, out=logits[some])
+        prior_odds = np.exp2(weights["member_prior"]).take(groups, axis=0)
+        d_logits = _errors(logits, prior_odds, members, parts)
+        d_member, d_prior = (np.empty_like(weights[name]) for name in ("member", "member_prior"))
+        for group, some in enumerate(parts):
+            given, errors = choosing[some], d_logits[some]
+            np.matmul(given.T, errors, out=d_member[group])
+            np.matmul(ones[some], errors, out=d_prior[group])
+            np.matmul(errors, weights["member"][group].T, out=given)
+        d_choosing += choosing
+
+        _rows(state)[targets < 0] = 0
+        _rows(state)[rows] = d_choosing
+        return state, found | {"member": d_member, "member_prior": d_prior}
+
+
+class _RowAdder:
+    """Sums rows by their ids into a table like the given one.
+
+    The cost lies in the number of cells, so two neighbours are added as one complex number.
+    """
+
+    def __init__(self, table: np.ndarray):
+        paired = np.result_type(table, np.complex64)
+        self._like = table.view(table.dtype if table.shape[1] % 2 else paired)
+        self._cells = np.arange(self._like.size).reshape(self._like.shape)
+
+    def of(self, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        sums, cells = np.zeros_like(self._like), self._cells.take(ids, axis=0)
+        np.add.at(sums.ravel(), cells.ravel(), rows.view(sums.dtype).ravel())
+        return sums.view(rows.dtype)
+
+
+def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``values @ matrix`` for a stack of windows, a few of which share each product."""
+    if out is None:
+        out = np.empty((*values.shape[:-1], matrix.shape[1]), values.dtype)
+    rows = math.gcd(len(values), _WINDOWS_PER_PRODUCT) * values.shape[1]
+    blocks, results = (array.reshape(-1, rows, array.shape[-1]) for array in (values, out))
+    np.matmul(blocks, np.ascontiguousarray(matrix), out=results)
+    return out
+
+
+def _errors(
+    logits: np.ndarray, prior_odds: np.ndarray, chosen: np.ndarray, parts: list[slice]
+) -> np.ndarray:
+    """In place: each row's softmax less one in its chosen column, the gradient of its bits.
+
+    Each of the ``parts`` is summed alone, so that its rounding does not depend on the others.
+    """
+    errors, ones = _exponentials(logits, prior_odds), np.ones(logits.shape[1], logits.dtype)
+    errors *= prior_odds
+    errors *= 1 / np.concatenate([errors[some] @ ones for some in parts])[:, None]
+    errors.ravel()[np.arange(0, errors.size, len(ones)) + chosen] -= 1
+    return errors
 
 
 def _by_group(groups: np.ndarray) -> list[np.ndarray]:
