@@ -1,6 +1,8 @@
 """The attention model against token-by-token arithmetic, and what it learns from a corpus."""
 
 import math
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 from random import Random
@@ -8,6 +10,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.texts import by_id, corpus, odd_documents, prose, unruly_documents, words_of
 from tests.support import records
@@ -111,6 +114,59 @@ def test_a_training_step_reuses_its_arrays():
     assert peak < 4 * 2**20
 
 
+def test_training_steps_allocate_no_array_for_a_whole_batch():
+    shape, random = Shape(), np.random.default_rng(0)
+    network = Network(shape.initial_weights(random), shape)
+    ids = random.integers(shape.outputs, size=5000)
+    windows = Windows.over(ids, ids, np.array([len(ids)]), shape)
+    embedded = network.weights["embedding"][windows.draw(random).inputs]
+    tracemalloc.start()
+    try:
+        for batch in windows.batches():
+            network.learn(batch, 0.01)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < embedded.nbytes
+
+
+def test_a_large_batch_gives_what_its_windows_give_alone():
+    shape, random = Shape(), np.random.default_rng(0)
+    weights = {name: value.astype(float) for name, value in shape.initial_weights(random).items()}
+    network, scorer = Network(weights, shape), Scorer(weights, shape)
+    # Most targets fall into the first group, and the last groups get none.
+    ids = random.zipf(1.5, 9000) % (shape.outputs // 2)
+    windows = Windows.over(ids, ids, np.array([1, 3999, 5000]), shape)
+    singly = [scorer.log_probabilities(one) for one in windows.batches(1)]
+    assert np.allclose(scorer.log_probabilities(windows), np.concatenate(singly))
+    parts = [network.gradients(some) for some in windows.batches(7)]
+    for name, gradient in network.gradients(windows).items():
+        assert np.allclose(gradient, sum(found[name] for found in parts)), name
+
+
+def test_the_network_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['tillstream'] = None; pickle.load(sys.stdin.buffer)"
+    carried = cloudpickle.dumps((Network, Scorer))
+    subprocess.run([sys.executable, "-c", script], input=carried, check=True, timeout=120)
+
+
+@pytest.mark.parametrize(("limit", "spellings"), [(1, 3), (2**20, 1)])
+def test_batches_share_spellings_and_keep_their_own_texts(monkeypatch, limit, spellings):
+    texts = [["Red green", ""], ["red"], [""], ["blue\nred", "green", "blue"]]
+    batches = [pa.record_batch({"text": some}) for some in texts]
+    subwords, spelled = Subwords(read_ranks()), Counter()
+    expected = [subwords.encode(lm_scoring._words_of(batch["text"])) for batch in batches]
+
+    def spell(words):
+        spelled.update(words.to_pylist())
+        return Subwords.spell(subwords, words)
+
+    monkeypatch.setattr(subwords, "spell", spell)
+    monkeypatch.setattr(lm_scoring, "_SPELLING_BYTES", limit)
+    np.testing.assert_equal(list(lm_scoring._encode_each(iter(batches), subwords)), expected)
+    assert spelled["red"] == spellings
+
+
 def test_subwords_spell_every_text_exactly():
     ranks = read_ranks()
     subwords, texts = Subwords(ranks), [row[1] or "" for row in odd_documents()]

@@ -2,17 +2,25 @@
 
 import numpy as np
 
+from tillstream.llm.dense import Workspace, aligned
+
 Weights = dict[str, np.ndarray]
 
 
 class Adam:
     """Changes ``weights`` in place, so as to lower the loss whose gradients it is given."""
 
-    def __init__(self, weights: Weights, decay: float = 0.9, square_decay: float = 0.99):
+    def __init__(
+        self,
+        weights: Weights,
+        decay: float = 0.9,
+        square_decay: float = 0.99,
+        workspace: Workspace | None = None,
+    ):
         self._weights, self._decay, self._square_decay = weights, decay, square_decay
-        self._means = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._steps = 0
+        self._means = {name: aligned(np.zeros_like(value)) for name, value in weights.items()}
+        self._squares = {name: aligned(np.zeros_like(value)) for name, value in weights.items()}
+        self._space, self._steps = workspace or Workspace(), 0
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
@@ -20,11 +28,13 @@ class Adam:
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             # The two temporary arrays are reused, so that they stay in the processor's cache.
-            change = gradient - mean
-            mean += np.multiply(change, 1 - self._decay, out=change)
-            np.subtract(np.multiply(gradient, gradient, out=change), square, out=change)
-            square += np.multiply(change, 1 - self._square_decay, out=change)
-            root = np.sqrt(square, out=change.astype(square.dtype, copy=False))
-            root += 1e-8
-            step = rate * mean
-            self._weights[name] -= np.divide(step, root, out=step)
+            with self._space as space:
+                change = space.empty(mean.shape, np.result_type(gradient, mean))
+                np.subtract(gradient, mean, out=change)
+                mean += np.multiply(change, 1 - self._decay, out=change)
+                np.subtract(np.square(gradient, out=change), square, out=change)
+                square += np.multiply(change, 1 - self._square_decay, out=change)
+                root = np.sqrt(square, out=change.astype(square.dtype, copy=False))
+                root += 1e-8
+                step = np.multiply(mean, rate, out=space.like(mean))
+                self._weights[name] -= np.divide(step, root, out=step)

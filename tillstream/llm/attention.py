@@ -17,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 
 from tillstream.llm.adam import Adam, Weights
+from tillstream.llm.dense import Workspace, aligned, outer_sum, times_transposed
 from tillstream.llm.words import run_indices, run_starts
 
 # The input that stands before a text's first token and fills its first window.
@@ -30,6 +31,7 @@ _WINDOWS_PER_PRODUCT = 8
 _WINDOWS_IN_CACHE = 64
 _WINDOWS_SCORED_AT_ONCE = 1024
 _BLOCK_ROWS = 48
+_WORKSPACE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -118,20 +120,11 @@ class Scorer:
         tables = {
             "queries": embedding @ weights["match"] / shape.width**0.5,
             "values": embedding @ weights["value"],
-            "mask": _causal_mask(weights, shape),
+            "mask": _causal_mask(weights, _distances(shape)),
         }
-        self._tables = {name: _aligned(table) for name, table in (weights | tables).items()}
-
-        def buffer(*size: int, windows: int = _WINDOWS_IN_CACHE) -> np.ndarray:
-            return _aligned(np.zeros((windows, *size), embedding.dtype))
-
-        self._states = buffer(shape.stride, shape.width, windows=_WINDOWS_SCORED_AT_ONCE)
-        self._zeros = buffer(shape.stride, shape.hidden)
-        self._buffers = [
-            buffer(shape.context, shape.width),
-            buffer(shape.width, shape.context),
-            *(buffer(shape.stride, size) for size in (shape.width, shape.context, shape.hidden)),
-        ]
+        self._tables = {name: aligned(table) for name, table in (weights | tables).items()}
+        self._zeros = _zero_windows(shape, embedding.dtype)
+        self._space = Workspace(_WORKSPACE_BYTES)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of every target, in the order of the texts."""
@@ -139,191 +132,253 @@ class Scorer:
         return np.concatenate(scores)[windows.targets.ravel() >= 0]
 
     def _score(self, batch: Windows) -> np.ndarray:
-        tables, states = self._tables, self._states[: len(batch)]
-        targets, scores = batch.targets.clip(0), []
-        groups = targets // self._shape.members
-        members = targets - groups * self._shape.members
-        for start in range(0, len(batch), _WINDOWS_IN_CACHE):
-            some = slice(start, start + _WINDOWS_IN_CACHE)
-            self._transform(batch.inputs[some], states[some])
-            logits = _rows(_times(states[some], tables["group"]))
-            scores.append(_log_chances(logits, tables["group_prior"], groups[some].ravel()))
-        scores = np.concatenate(scores)
-        for group, rows in enumerate(_by_group(groups.ravel())):
-            # Rows are padded to whole blocks, again for the sake of small products.
-            padding = np.zeros(-len(rows) % _BLOCK_ROWS, rows.dtype)
-            blocks = np.concatenate([rows, padding]).reshape(-1, _BLOCK_ROWS)
-            logits = _rows(_rows(states).take(blocks, axis=0) @ tables["member"][group])
-            prior = tables["member_prior"][group]
-            scores[rows] += _log_chances(logits[: len(rows)], prior, members.take(rows))
+        tables, shape = self._tables, self._shape
+        inputs, targets, scores = batch.inputs.astype(np.intp), batch.targets.clip(0), []
+        groups = targets // shape.members
+        members = targets - groups * shape.members
+        with self._space as space:
+            states = space.empty((*targets.shape, shape.width), tables["embedding"].dtype)
+            for start in range(0, len(batch), _WINDOWS_IN_CACHE):
+                some = slice(start, start + _WINDOWS_IN_CACHE)
+                self._transform(inputs[some], states[some])
+                scores.append(
+                    self._choose(states[some], tables["group"], tables["group_prior"], groups[some])
+                )
+            scores = np.concatenate(scores)
+            for group, rows in _by_group(groups.ravel(), _WINDOWS_IN_CACHE * shape.stride):
+                # Rows are padded to whole blocks, again for the sake of small products.
+                padding = np.zeros(-len(rows) % _BLOCK_ROWS, rows.dtype)
+                blocks = np.concatenate([rows, padding]).reshape(-1, _BLOCK_ROWS)
+                matrix, prior = tables["member"][group], tables["member_prior"][group]
+                with space:
+                    choosing = space.rows(_rows(states), blocks)
+                    scores[rows] += self._choose(choosing, matrix, prior, members.take(rows))
         return scores
 
-    def _transform(self, inputs: np.ndarray, state: np.ndarray) -> None:
-        tables, stride = self._tables, self._shape.stride
-        seen, keys, own, attention, hidden = (buffer[: len(inputs)] for buffer in self._buffers)
-
-        def look_up(table: str, ids: np.ndarray, out: np.ndarray) -> np.ndarray:
-            return tables[table].take(ids, axis=0, out=out, mode="clip")
+    def _choose(
+        self, states: np.ndarray, matrix: np.ndarray, prior: np.ndarray, chosen: np.ndarray
+    ) -> np.ndarray:
+        """The log of each choice's chance in one softmax. Further states are only padding."""
+        with self._space as space:
+            logits = space.empty((*states.shape[:-1], len(prior)), states.dtype)
+            _times(states, matrix, out=logits)
+            return _log_chances(_rows(logits)[: chosen.size], prior, chosen.ravel())
 
-        keys[...] = _transposed(look_up("embedding", inputs, seen))
-        np.matmul(look_up("queries", inputs[:, -stride:], own), keys, out=attention)
-        values = look_up("values", inputs, keys.reshape(seen.shape))
-        np.matmul(_softmax(attention, tables["mask"]), values, out=own)
-        own += seen[:, -stride:]
-        _times(own, tables["expand"], out=hidden)
-        np.maximum(hidden, self._zeros[: len(inputs)], out=hidden)
-        _times(hidden, tables["contract"], out=state)
-        state += own
+    def _transform(self, inputs: np.ndarray, state: np.ndarray) -> None:
+        tables, shape = self._tables, self._shape
+        with self._space as space:
+            own = space.rows(tables["queries"], inputs[:, -shape.stride :])
+            with space:
+                seen = space.rows(tables["embedding"], inputs)
+                attention = space.empty((*own.shape[:-1], shape.context), own.dtype)
+                with space:
+                    np.matmul(own, space.copy(_transposed(seen)), out=attention)
+                _softmax(attention, tables["mask"])
+                np.matmul(attention, space.rows(tables["values"], inputs), out=own)
+                own += seen[:, -shape.stride :]
+            hidden = space.empty((*own.shape[:-1], shape.hidden), own.dtype)
+            _rectify(_times(own, tables["expand"], out=hidden), self._zeros)
+            _times(hidden, tables["contract"], out=state)
+            state += own
 
 
 class Network:
-    """Trains the given weights in place.
+    """Trains the given dict of weights in place, after putting aligned copies into it.
 
     A step's arrays together are larger than the processor's cache. So each gradient is taken as
-    soon as its factors are there, and results overwrite arrays that are no longer needed.
+    soon as its factors are there, results overwrite arrays that are no longer needed, and all steps
+    share one workspace.
     """
 
     def __init__(self, weights: Weights, shape: Shape):
-        self.weights, self._shape = weights, shape
-        self._optimiser = Adam(weights)
-        self._embedding_sums = _RowAdder(weights["embedding"])
-        self._visible = _distances(shape) >= 0
-        self._visible_distances = _distances(shape)[self._visible]
-        self._zeros = np.zeros((shape.stride, shape.hidden), weights["expand"].dtype)
+        self.weights, self._shape, self._space = weights, shape, Workspace(_WORKSPACE_BYTES)
+        # The optimiser gets one vector. Only the distances' gradient, of doubles, is kept apart.
+        dense = {name: value for name, value in weights.items() if name != "distance"}
+        (vector, views), (self._gradient, self._found) = _packed(dense), _packed(dense)
+        weights.update(views)
+        packed = {"dense": vector, "distance": weights["distance"]}
+        self._optimiser = Adam(packed, workspace=self._space)
+        self._embedding_sums = _RowAdder(self._found["embedding"])
+        self._distances = _distances(shape)
+        self._visible = self._distances >= 0
+        self._visible_distances = self._distances[self._visible]
+        self._zeros = _zero_windows(shape, vector.dtype)
 
     def learn(self, batch: Windows, rate: float) -> None:
-        self._optimiser.step(self.gradients(batch), rate)
+        self._find_gradients(batch)
+        self._optimiser.step({"dense": self._gradient, "distance": self._found["distance"]}, rate)
 
     def gradients(self, batch: Windows) -> Weights:
         """The gradients of the bits that it takes to code the batch's targets."""
-        weights, shape = self.weights, self._shape
-        # With one head, the matrix "match" is both the query and the key projection.
-        seen = weights["embedding"].take(batch.inputs, axis=0)
-        own, keys = seen[:, -shape.stride :].copy(), _transposed(seen).copy()
-        queries = _times(own, weights["match"] / shape.width**0.5)
-        attention = _softmax(queries @ keys, _causal_mask(weights, shape))
-        gathered = attention @ seen
-        mixed = _times(gathered, weights["value"])
-        mixed += own
-
-        d_mixed, found = self._feed_forward_gradients(mixed, batch.targets)
-        found["value"] = _rows(gathered).T @ _rows(d_mixed)
-        d_gathered = _times(d_mixed, weights["value"].T, out=gathered)
-        d_scores = np.matmul(d_gathered, keys)
-        d_seen = np.matmul(_transposed(attention), d_gathered, out=keys.reshape(seen.shape))
-        d_scores *= attention
-        d_scores *= math.log(2)
-        d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
-        by_place = d_scores.sum(axis=0)[self._visible]
-        found["distance"] = np.bincount(self._visible_distances, by_place)
-        d_queries = np.matmul(d_scores, seen, out=d_gathered)
-        d_queries /= shape.width**0.5
-        d_seen += np.matmul(_transposed(d_scores), queries, out=seen)
-        found["match"] = _rows(own).T @ _rows(d_queries)
-        d_mixed += _times(d_queries, weights["match"].T, out=own)
-        d_seen[:, -shape.stride :] += d_mixed
-        return found | {"embedding": self._embedding_sums.of(d_seen, batch.inputs)}
+        self._find_gradients(batch)
+        return {name: gradient.copy() for name, gradient in self._found.items()}
+
+    def _find_gradients(self, batch: Windows) -> None:
+        weights, shape, found = self.weights, self._shape, self._found
+        embedding, inputs = weights["embedding"], batch.inputs.astype(np.intp)
+        with self._space as space:
+            keys = space.empty((len(batch), shape.width, shape.context), embedding.dtype)
+            attention = space.empty((len(batch), shape.stride, shape.context), embedding.dtype)
+            states = (len(batch), shape.stride, shape.width)
+            queries, gathered, mixed, d_mixed = space.empty((4, *states), embedding.dtype)
+            with space:
+                seen = space.rows(embedding, inputs)
+                keys[...], mixed[...] = _transposed(seen), seen[:, -shape.stride :]
+                # With one head, the matrix "match" is both the query and the key projection.
+                _times(mixed, space.copy(weights["match"] / shape.width**0.5), out=queries)
+                np.matmul(queries, keys, out=attention)
+                _softmax(attention, _causal_mask(weights, self._distances))
+                np.matmul(attention, seen, out=gathered)
+                mixed += _times(gathered, weights["value"], out=d_mixed)
+
+            self._feed_forward_gradients(mixed, batch.targets, out=d_mixed)
+            outer_sum(_rows(gathered), _rows(d_mixed), out=found["value"])
+            d_gathered = _times(d_mixed, space.copy(weights["value"].T), out=gathered)
+            d_scores = np.matmul(d_gathered, keys, out=space.like(attention))
+            d_seen = keys.reshape(len(batch), shape.context, shape.width)
+            np.matmul(_transposed(attention), d_gathered, out=d_seen)
+            d_scores *= attention
+            d_scores *= math.log(2)
+            d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
+            by_place = d_scores.sum(axis=0)[self._visible]
+            found["distance"] = np.bincount(self._visible_distances, by_place)
+
+            # Looking the inputs up again costs less than keeping them in the cache.
+            with space:
+                seen, own = space.rows(embedding, inputs), mixed
+                own[...] = seen[:, -shape.stride :]
+                d_queries = np.matmul(d_scores, seen, out=d_gathered)
+                d_queries /= shape.width**0.5
+                d_seen += np.matmul(_transposed(d_scores), queries, out=seen)
+            outer_sum(_rows(own), _rows(d_queries), out=found["match"])
+            d_mixed += _times(d_queries, space.copy(weights["match"].T), out=own)
+            d_seen[:, -shape.stride :] += d_mixed
+            self._embedding_sums.fill(d_seen, inputs, space)
 
     def _feed_forward_gradients(
-        self, mixed: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, Weights]:
-        expand, contract = self.weights["expand"], self.weights["contract"]
-        hidden = _times(mixed, expand)
-        np.maximum(hidden, self._zeros, out=hidden)
-        is_active = hidden > 0
-        state = _times(hidden, contract)
-        state += mixed
-
-        d_state, found = self._softmax_gradients(state, targets.ravel())
-        found["contract"] = _rows(hidden).T @ _rows(d_state)
-        d_hidden = _times(d_state, contract.T, out=hidden)
-        d_hidden *= is_active
-        found["expand"] = _rows(mixed).T @ _rows(d_hidden)
-        d_state += _times(d_hidden, expand.T, out=mixed)
-        return d_state, found
-
-    def _softmax_gradients(
-        self, state: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, Weights]:
-        """The gradient of ``state``, written over it, and those of both levels' weights."""
-        weights, shape, real = self.weights, self._shape, np.flatnonzero(targets >= 0)
+        self, mixed: np.ndarray, targets: np.ndarray, out: np.ndarray
+    ) -> None:
+        """Find the gradients of the later weights, and that of ``mixed``, which is overwritten."""
+        expand, contract, found = self.weights["expand"], self.weights["contract"], self._found
+        with self._space as space:
+            hidden = space.empty((*mixed.shape[:-1], self._shape.hidden), mixed.dtype)
+            _rectify(_times(mixed, expand, out=hidden), self._zeros)
+            state = _times(hidden, contract, out=out)
+            state += mixed
+
+            d_state = self._softmax_gradients(state, targets.ravel())
+            outer_sum(_rows(hidden), _rows(d_state), out=found["contract"])
+            is_active = np.greater(hidden, 0, out=space.empty(hidden.shape, np.dtype(bool)))
+            d_hidden = _times(d_state, space.copy(contract.T), out=hidden)
+            d_hidden *= is_active
+            outer_sum(_rows(mixed), _rows(d_hidden), out=found["expand"])
+            d_state += _times(d_hidden, space.copy(expand.T), out=mixed)
+
+    def _softmax_gradients(self, state: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Find the gradients of both levels' weights, and write that of ``state`` over it."""
+        weights, shape, found = self.weights, self._shape, self._found
+        (real,), (padding,) = (targets >= 0).nonzero(), (targets < 0).nonzero()
         # In the order of their targets, the tokens of each group lie side by side.
-        rows = real[np.argsort(targets[real])]
-        choosing = _rows(state).take(rows, axis=0)
-        groups, members = np.divmod(targets[rows], shape.members)
-        ends = np.cumsum(np.bincount(groups, minlength=shape.groups)).tolist()
+        rows = real[targets[real].argsort()]
+        ordered = targets[rows]
+        groups = ordered // shape.members
+        members = ordered - groups * shape.members
+        ends = np.bincount(groups, minlength=shape.groups).cumsum().tolist()
         parts = [slice(*both) for both in pairwise([0, *ends])]
         ones = np.ones(len(rows), state.dtype)
 
-        prior_odds = np.exp2(weights["group_prior"])
-        d_logits = _errors(choosing @ weights["group"], prior_odds, groups, [slice(None)])
-        found = {"group": choosing.T @ d_logits, "group_prior": ones @ d_logits}
-        d_choosing = d_logits @ weights["group"].T
-
-        # Only the products differ between groups, so all their members share one softmax call.
-        logits = np.empty((len(rows), shape.members), state.dtype)
-        for some, matrix in zip(parts, weights["member"]):
-            np.matmul(choosing[some], matrix, out=logits[some])
-        prior_odds = np.exp2(weights["member_prior"]).take(groups, axis=0)
-        d_logits = _errors(logits, prior_odds, members, parts)
-        d_member, d_prior = (np.empty_like(weights[name]) for name in ("member", "member_prior"))
-        for group, some in enumerate(parts):
-            given, errors = choosing[some], d_logits[some]
-            np.matmul(given.T, errors, out=d_member[group])
-            np.matmul(ones[some], errors, out=d_prior[group])
-            np.matmul(errors, weights["member"][group].T, out=given)
-        d_choosing += choosing
-
-        _rows(state)[targets < 0] = 0
-        _rows(state)[rows] = d_choosing
-        return state, found | {"member": d_member, "member_prior": d_prior}
+        with self._space as space:
+            choosing = space.rows(_rows(state), rows)
+            d_groups = space.empty((len(rows), shape.groups), state.dtype)
+            np.matmul(choosing, weights["group"], out=d_groups)
+            _errors(d_groups, np.exp2(weights["group_prior"]), groups, [d_groups])
+            outer_sum(choosing, d_groups, out=found["group"])
+            np.matmul(ones, d_groups, out=found["group_prior"])
+
+            # Only the products differ between groups, so all their members share one softmax call.
+            logits = space.empty((len(rows), shape.members), state.dtype)
+            given, errors = [choosing[some] for some in parts], [logits[some] for some in parts]
+            for own, matrix, result in zip(given, weights["member"], errors):
+                own.dot(matrix, result)
+            with space:
+                prior_odds = space.rows(np.exp2(weights["member_prior"]), groups)
+                _errors(logits, prior_odds, members, errors)
+            transposed = space.copy(_transposed(weights["member"]))
+            for group, (own, error) in enumerate(zip(given, errors)):
+                outer_sum(own, error, out=found["member"][group])
+                ones[: len(own)].dot(error, found["member_prior"][group])
+                times_transposed(error, weights["member"][group], transposed[group], out=own)
+            transposed, spare = space.copy(weights["group"].T), _rows(state)[: len(rows)]
+            choosing += times_transposed(d_groups, weights["group"], transposed, out=spare)
+
+            _rows(state)[padding] = 0
+            _whole_rows(state).put(rows, _whole_rows(choosing))
+        return state
 
 
 class _RowAdder:
-    """Sums rows by their ids into a table like the given one.
+    """Sums rows by their ids into the given table.
 
     The cost lies in the number of cells, so two neighbours are added as one complex number.
     """
 
     def __init__(self, table: np.ndarray):
         paired = np.result_type(table, np.complex64)
-        self._like = table.view(table.dtype if table.shape[1] % 2 else paired)
-        self._cells = np.arange(self._like.size).reshape(self._like.shape)
+        self._sums = table.view(table.dtype if table.shape[1] % 2 else paired)
+        self._cells = np.arange(self._sums.size).reshape(self._sums.shape)
+
+    def fill(self, rows: np.ndarray, ids: np.ndarray, space: Workspace) -> None:
+        self._sums.view(np.uint8).fill(0)
+        cells = space.rows(self._cells, ids)
+        np.add.at(self._sums.ravel(), cells.ravel(), rows.view(self._sums.dtype).ravel())
 
-    def of(self, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        sums, cells = np.zeros_like(self._like), self._cells.take(ids, axis=0)
-        np.add.at(sums.ravel(), cells.ravel(), rows.view(sums.dtype).ravel())
-        return sums.view(rows.dtype)
 
+def _packed(arrays: Weights) -> tuple[np.ndarray, Weights]:
+    """A vector that holds copies of all the arrays, and each one's view of it."""
+    vector = aligned(np.concatenate([value.ravel() for value in arrays.values()]))
+    parts = np.split(vector, np.cumsum([value.size for value in arrays.values()]))
+    return vector, {name: part.reshape(arrays[name].shape) for name, part in zip(arrays, parts)}
 
-def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+
+def _times(values: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
     """``values @ matrix`` for a stack of windows, a few of which share each product."""
-    if out is None:
-        out = np.empty((*values.shape[:-1], matrix.shape[1]), values.dtype)
     rows = math.gcd(len(values), _WINDOWS_PER_PRODUCT) * values.shape[1]
-    blocks, results = (array.reshape(-1, rows, array.shape[-1]) for array in (values, out))
-    np.matmul(blocks, np.ascontiguousarray(matrix), out=results)
+    inner, columns = matrix.shape
+    np.matmul(values.reshape(-1, rows, inner), matrix, out=out.reshape(-1, rows, columns))
     return out
 
 
+def _zero_windows(shape: Shape, dtype: np.dtype) -> np.ndarray:
+    return aligned(np.zeros((_WINDOWS_PER_PRODUCT, shape.stride, shape.hidden), dtype))
+
+
+def _rectify(hidden: np.ndarray, zeros: np.ndarray) -> None:
+    """In place. A few windows of zeros are faster to compare with than a single zero."""
+    some = zeros[: math.gcd(len(hidden), len(zeros))]
+    blocks = hidden.reshape(-1, *some.shape)
+    np.maximum(blocks, some, out=blocks)
+
+
 def _errors(
-    logits: np.ndarray, prior_odds: np.ndarray, chosen: np.ndarray, parts: list[slice]
-) -> np.ndarray:
+    logits: np.ndarray, prior_odds: np.ndarray, chosen: np.ndarray, parts: list[np.ndarray]
+) -> None:
     """In place: each row's softmax less one in its chosen column, the gradient of its bits.
 
-    Each of the ``parts`` is summed alone, so that its rounding does not depend on the others.
+    The ``parts`` are views of the logits' rows. Each is summed alone, so that its rounding does not
+    depend on the others.
     """
     errors, ones = _exponentials(logits, prior_odds), np.ones(logits.shape[1], logits.dtype)
     errors *= prior_odds
-    errors *= 1 / np.concatenate([errors[some] @ ones for some in parts])[:, None]
-    errors.ravel()[np.arange(0, errors.size, len(ones)) + chosen] -= 1
-    return errors
+    errors *= 1 / np.concatenate([part.dot(ones) for part in parts])[:, None]
+    np.subtract.at(errors.ravel(), np.arange(0, errors.size, len(ones)) + chosen, ones[0])
 
 
-def _by_group(groups: np.ndarray) -> list[np.ndarray]:
-    """The places at which group 0 occurs, those of group 1, and so on."""
+def _by_group(groups: np.ndarray, most: int) -> Iterable[tuple[int, np.ndarray]]:
+    """Each group with the places at which it occurs, at most ``most`` of them at a time."""
     places = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
-    return np.split(places, np.cumsum(np.bincount(groups))[:-1])
+    for group, own in enumerate(np.split(places, np.cumsum(np.bincount(groups))[:-1])):
+        for start in range(0, len(own), most):
+            yield group, own[start : start + most]
 
 
 def _log_chances(logits: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -359,9 +414,8 @@ def _distances(shape: Shape) -> np.ndarray:
     return positions[-shape.stride :, None] - positions
 
 
-def _causal_mask(weights: Weights, shape: Shape) -> np.ndarray:
+def _causal_mask(weights: Weights, distances: np.ndarray) -> np.ndarray:
     """A factor on attention: none for a later position, and else the bias for its distance."""
-    distances = _distances(shape)
     return np.exp2(weights["distance"])[distances] * (distances >= 0)
 
 
@@ -369,17 +423,14 @@ def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def _whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view in which each row is a single item, and so is moved in one piece."""
+    return values.view((np.void, values.shape[-1] * values.itemsize))
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
-
-
-def _aligned(values: np.ndarray) -> np.ndarray:
-    """A copy that starts on a cache line, where vector instructions load and store fastest."""
-    memory = np.empty(values.nbytes + 64, np.uint8)
-    copy = np.ndarray(values.shape, values.dtype, memory, offset=-memory.ctypes.data % 64)
-    copy[...] = values
-    return copy

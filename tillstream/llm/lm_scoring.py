@@ -32,6 +32,9 @@ _START_RATE, _TASK_RATE = 0.04, 0.002
 _WARM_UP_SHARE = 0.05
 _WEIGHT_DECAY = 0.1
 
+# Spelling gains from much text at once, in which more words recur.
+_SPELLING_BYTES = 6 * 2**20
+
 # A small sample would be learned by heart, so it gets fewer steps: these, and some five passes.
 _LEAST_STEPS, _STEPS_PER_WINDOW = 300, 0.08
 
@@ -149,6 +152,19 @@ def _subwords(ranks: Broadcast) -> Subwords:
     return ranks.subwords
 
 
+def _encode_each(
+    batches: Iterator[pa.RecordBatch], subwords: Subwords
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each batch's ids and lengths. A word that neighbouring batches share is spelled only once."""
+    for first in batches:
+        texts, size = [first["text"]], first.nbytes
+        while size < _SPELLING_BYTES and (batch := next(batches, None)) is not None:
+            texts.append(batch["text"])
+            size += batch.nbytes
+        cuts = np.cumsum([len(some) for some in texts])[:-1]
+        yield from subwords.encode_between(_words_of(pa.concat_arrays(texts)), cuts)
+
+
 def _count_subwords(words: WordCounts, ranks: Broadcast, end: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(end + 1)
@@ -199,8 +215,8 @@ def _train_in_tasks(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network({name: value.copy() for name, value in start.items()}, shape)
         random, seen = np.random.default_rng(training.seed), 0
-        for batch in small_batches(batches):
-            windows = vocabulary.windows(*_subwords(ranks).encode(_words_of(batch["text"])), shape)
+        for ids, lengths in _encode_each(small_batches(batches), _subwords(ranks)):
+            windows = vocabulary.windows(ids, lengths, shape)
             for some in windows[random.permutation(len(windows))].batches():
                 network.learn(some, _TASK_RATE)
             seen += len(windows)

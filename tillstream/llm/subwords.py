@@ -31,10 +31,11 @@ class Subwords:
     """Spells each word with a space before it. The id ``end``, the last of all, closes a text."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.end = max(ranks.values()) + 1
+        # No word holds this special token. Without any, tiktoken's search stops at every byte.
         self._encoding = tiktoken.Encoding(
-            "subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+            "subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={"\n": self.end}
         )
-        self.end = max(ranks.values()) + 1
         self.opens_word = np.zeros(self.end + 1, bool)
         self.opens_word[[rank for subword, rank in ranks.items() if subword[:1] == b" "]] = True
 
@@ -52,9 +53,15 @@ class Subwords:
         self, words: Words, part_words: int = 2**16
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``encode`` for a few texts at a time, in little memory. A word is spelled only once."""
+        cuts = np.flatnonzero(np.diff(run_starts(words.counts) // part_words)) + 1
+        return self.encode_between(words, cuts)
+
+    def encode_between(
+        self, words: Words, cuts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode_in_parts``, with a new part at each text whose number is among the ``cuts``."""
         spellings, sizes = self.spell(words.vocabulary)
         starts, firsts = run_starts(sizes), run_starts(words.counts)
-        cuts = np.flatnonzero(np.diff(firsts // part_words)) + 1
         for own, counts in zip(np.split(words.ids, firsts[cuts]), np.split(words.counts, cuts)):
             lengths = sizes.take(own)
             ids = spellings.take(run_indices(starts.take(own), lengths))
