@@ -15,6 +15,7 @@ from tillstream.jobs.rollup import MinuteRollup
 from tillstream.operators import upkeep
 from tillstream.operators.panels import kpis
 from tillstream.scratch import materialize, workspace
+from tillstream.session import tuned
 from tillstream.settings import DEFAULT_RETENTION_HOURS
 from tillstream.sources.datasets import SCHEMAS, load, recorded_topic, stored_events, table_path
 from tillstream.sources.folders import stream_files, with_utc_times
@@ -114,7 +115,9 @@ def table_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the topic was replayed into it twice, with the ``inserted`` rows."""
     table = VersionedTable(spark, workspace(spark, "table").path)
-    original = table.append(stored_events(spark, data_dir))
+    # Only a tuned session stores times with the statistics by which a replay skips older rows.
+    with tuned(spark):
+        original = table.append(stored_events(spark, data_dir))
     for _ in range(2):
         merge_replay(recorded_topic(spark, data_dir), table)
     rows = table.read(with_added_in=True)
