@@ -1,21 +1,68 @@
-"""Replaying a topic into the event table. All events, broken ones too, are made up for the tests."""
+"""Replaying a topic into the event table. Events and broken payloads are made up for the tests."""
 
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
-from tests.support import at, event, message, write_rows
+from tests.support import NAN, assert_same_rows, at, event, frame, message, payload, write_rows
 from tillstream.plans.tables import replay_merge
 from tillstream.schema import MESSAGE_SCHEMA, STORED_COLUMNS
 from tillstream.sources.datasets import table_path
+from tillstream.sources.topics import FileTopic
 
 
-def test_old_rows_can_be_skipped_by_their_time_in_any_session(spark, tmp_path):
-    write_rows(table_path(tmp_path, "stored_events"), [event(kafka_ts=at(days=-20))] * 2)
-    write_rows(table_path(tmp_path, "topic_messages"), [message(1)], MESSAGE_SCHEMA)
-    files = replay_merge(spark.newSession(), str(tmp_path)).inputFiles()
+@pytest.fixture
+def replay(spark, tmp_path):
+    def run(stored, messages, session=spark):
+        write_rows(table_path(tmp_path, "stored_events"), stored)
+        write_rows(table_path(tmp_path, "topic_messages"), messages, MESSAGE_SCHEMA)
+        return replay_merge(session, str(tmp_path))
 
-    footers = (pq.read_metadata(urlparse(file).path) for file in files)
+    return run
+
+
+def assert_inserted(table, expected):
+    inserted = table.where("inserted").drop("inserted", "ingested_at")
+    assert_same_rows(inserted, frame(table.sparkSession, expected).drop("ingested_at"))
+
+
+def test_old_rows_can_be_skipped_by_their_time_in_any_session(spark, replay):
+    table = replay([event(kafka_ts=at(days=-20))] * 2, [message(1)], spark.newSession())
+    footers = (pq.read_metadata(urlparse(file).path) for file in table.inputFiles())
     [old] = (footer.row_group(0) for footer in footers if footer.num_rows == 2)
     times = old.column(STORED_COLUMNS.index("kafka_ts"))
     assert times.is_stats_set and times.statistics.max == at(days=-20)
+
+
+def test_every_message_is_read_once_for_both_replays(spark, replay, monkeypatch):
+    reads, read = spark.sparkContext.accumulator(0), FileTopic.read
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(FileTopic, "read", lambda t: read(t).mapInArrow(counted, MESSAGE_SCHEMA))
+    table = replay([event(event_id="evt-1")], [message(1), message(2), message(3)])
+    assert_inserted(table, [event(event_id="evt-2"), event(event_id="evt-3")])
+    assert reads.value == 3
+
+
+def test_copies_with_nulls_and_nan_are_counted_like_any_others(replay):
+    odd = event(product_id=None, amount=NAN, event_ts=None)
+    texts = [payload(product_id=None, amount=NAN, timestamp="never")] * 3
+    texts += [payload(), payload(event_id=""), payload(event_id=None), "{", "", None]
+    table = replay([odd, event(), event()], [message(n, text) for n, text in enumerate(texts)])
+    assert_inserted(table, [odd, odd, event(event_id="")])
+    assert table.count() == 6
+
+
+def test_a_message_without_a_time_matches_no_row_in_either_replay(replay):
+    table = replay([event(kafka_ts=None)], [message(7, msg_ts=None), message(1)])
+    assert_inserted(table, [event(kafka_ts=None)] * 2 + [event(event_id="evt-1")])
+
+
+@pytest.mark.parametrize("messages", [[], [message(1, "{")]], ids=["empty", "broken"])
+def test_a_topic_without_events_inserts_nothing(replay, messages):
+    assert_inserted(replay([event()], messages), [])

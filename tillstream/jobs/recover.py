@@ -7,28 +7,37 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import instant
 from tillstream.operators.cleaning import clean_events, kept_events
-from tillstream.operators.duplicates import missing_deliveries
+from tillstream.operators.duplicates import DELIVERY, missing_deliveries
 from tillstream.operators.periods import Periods
 from tillstream.operators.repair import repair_messages
+from tillstream.scratch import materialize, workspace
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
 from tillstream.sources.versioned import VersionedTable
 
 
-def merge_replay(topic: Topic, table: Table, before: datetime | None = None) -> None:
+def merge_replay(
+    topic: Topic, table: Table, before: datetime | None = None, *, times: int = 1
+) -> None:
     """Insert, as one version, the topic's events that the table lacks, if there are any.
 
     Only the part of the table that overlaps the topic in message time is compared. A message that
     ingest has yet to read would be stored by both jobs. So restart ingest first, and replay the
     messages sent ``before`` a moment that it has since passed.
+
+    The topic is read and cleaned once. Its events are replayed ``times`` times, each time against
+    the table as it then stands.
     """
     messages = topic.read()
     if before:
         messages = messages.where(F.col("msg_ts") < instant(before))
-    overlapping = table.read().where(Periods.covering(messages, "msg_ts").overlap("kafka_ts"))
-    missing = missing_deliveries(clean_events(messages), overlapping)
-    table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
+    with workspace(messages.sparkSession, "replay") as scratch:
+        events = materialize(clean_events(messages).select(*DELIVERY), scratch)
+        overlaps = Periods.covering(events, "kafka_ts").overlap("kafka_ts")
+        for _ in range(times):
+            missing = missing_deliveries(events, table.read().where(overlaps))
+            table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
 
 
 def recover_quarantined(quarantine: VersionedTable, table: VersionedTable) -> None:

@@ -118,8 +118,7 @@ def replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only a tuned session stores times with the statistics by which a replay skips older rows.
     with tuned(spark):
         original = table.append(stored_events(spark, data_dir))
-    for _ in range(2):
-        merge_replay(recorded_topic(spark, data_dir), table)
+    merge_replay(recorded_topic(spark, data_dir), table, times=2)
     rows = table.read(with_added_in=True)
     return rows.withColumn("inserted", F.col(ADDED_IN) > original.version).drop(ADDED_IN)
 
