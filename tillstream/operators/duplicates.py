event_id_collisions: count ordinary ids in one shuffle

Symptom: The query shuffled 104 MB for a table of 0.04 GB.
Evidence: It shuffled by event, by user and by id (63, 27 and 15 MB). Most ids have few rows, so aggregating before each shuffle removed little.
Fix: Shuffle once by id and take all three counts from one sort. A probe of the id column finds hot ids, which keep the three steps so that no task gets all their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 244 -> 236 s, shuffle 1.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 671 -> 679 s, shuffle 5.66 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.93 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 204 -> 236 s, shuffle 0.99 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,14 +1,14 @@
 """Copies of events, within one table and between two.
 
 Events are compared on all their identifying columns, with null equal to null and NaN to NaN.
-Copies are counted by aggregation before anything is shuffled, so a flood of them costs little.
+A flood of copies is counted by aggregation before it is shuffled, and so costs little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, floor_time
-from tillstream.operators.skew import repeat_rows
+from tillstream.operators.skew import has_hot_key, repeat_rows
 from tillstream.schema import EVENT_IDENTITY, STORED_COLUMNS
 
 # One delivery of an event: the event itself and the time of the message that carried it.
@@ -27,7 +27,38 @@ def first_copies(events: DataFrame) -> DataFrame:
 
 
 def id_collisions(events: DataFrame) -> DataFrame:
-    """Event ids that different events share. Redeliveries of one event do not count."""
+    """Event ids that different events share. Redeliveries of one event do not count.
+
+    The ids are read once beforehand to find the hot ones, so store a costly input first.
+    """
+    is_hot = has_hot_key(events, ["event_id"])
+    return (
+        _count_in_order(events.where(~is_hot))
+        .unionByName(_count_in_steps(events.where(is_hot)))
+        .where(F.col("distinct_events") > 1)
+    )
+
+
+def _count_in_order(events: DataFrame) -> DataFrame:
+    """One shuffle and one sort: the ranks of an id's last row are that id's counts."""
+    user = F.asc_nulls_last("user_id")
+    details = [name for name in EVENT_IDENTITY if name not in ("event_id", "user_id")]
+    by_event = Window.partitionBy("event_id").orderBy(user, *details)
+    by_user = Window.partitionBy("event_id").orderBy(user)
+    ranked = events.select(
+        "event_id",
+        "user_id",
+        F.dense_rank().over(by_event).cast("bigint").alias("distinct_events"),
+        F.row_number().over(by_event).cast("bigint").alias("stored_rows"),
+        F.lead(F.lit(False), default=True).over(by_event).alias("is_last"),
+    )
+    # A null user has a rank, but is no user.
+    users = F.dense_rank().over(by_user) - F.isnull("user_id").cast("bigint")
+    return ranked.withColumn("users", users).where("is_last").drop("user_id", "is_last")
+
+
+def _count_in_steps(events: DataFrame) -> DataFrame:
+    """Three shuffles, by event, by user and by id, in which no task gets all the rows of an id."""
     return (
         events.groupBy(*EVENT_IDENTITY)
         .count()
@@ -37,7 +68,6 @@ def id_collisions(events: DataFrame) -> DataFrame:
             F.sum("count").alias("stored_rows"),
             F.count_distinct("user_id").alias("users"),
         )
-        .where(F.col("distinct_events") > 1)
     )
 
 

@@ -15,6 +15,9 @@ JoinType = Literal["inner", "left"]
 # A key, or a row's copies, are split into pieces of no fewer rows than this.
 PIECE_ROWS = 10_000
 
+# How many rows of a piece a probe meets on average: enough not to overlook a key of that size.
+_PROBES_PER_PIECE = 20
+
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
@@ -83,6 +86,21 @@ def busiest_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key holds more than about a piece, and a quarter of a task's share of rows.
+
+    As in range partitioning, probed rows tell, so use this only to spread work. The hot keys, at
+    most four per task, enter the plan as constants, and so every scan and retry sees the same ones.
+    """
+    key, most = F.xxhash64(*keys), 4 * shuffle_partitions(rows.sparkSession)
+    share = min(1.0, _PROBES_PER_PIECE / PIECE_ROWS)
+    counts = rows.sample(share, seed=0).select(key.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+    all_probes = largest.pop(None, 0)
+    limit = max(share * PIECE_ROWS, all_probes / most)
+    return key.isin([hashed for hashed, probes in largest.items() if probes > limit])
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, busiest: DataFrame, how: JoinType = "inner"
 ) -> DataFrame:
