@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NAN, assert_same_rows, at, event, frame, message, payload, write_rows
+from tillstream.operators.periods import MAX_HOURS
 from tillstream.plans.tables import replay_merge
 from tillstream.schema import MESSAGE_SCHEMA, STORED_COLUMNS
 from tillstream.sources.datasets import table_path
 from tillstream.sources.topics import FileTopic
+from tillstream.sources.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -22,6 +24,19 @@ def replay(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def appended_plans(monkeypatch, capsys):
+    plans, append = [], VersionedTable.append
+
+    def explained(table, rows, **options):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return append(table, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "append", explained)
+    return plans
+
+
 def assert_inserted(table, expected):
     inserted = table.where("inserted").drop("inserted", "ingested_at")
     assert_same_rows(inserted, frame(table.sparkSession, expected).drop("ingested_at"))
@@ -49,6 +64,17 @@ def test_every_message_is_read_once_for_both_replays(spark, replay, monkeypatch)
     assert reads.value == 3
 
 
+def test_each_replay_compares_topic_and_table_once(replay, appended_plans):
+    replay([event()], [message(1), message(7)])
+    assert [plan.count("Exchange") for plan in appended_plans] == [0, 1, 1]
+
+
+def test_a_flood_of_missing_copies_is_still_spread_over_tasks(replay, appended_plans, hot_keys):
+    table = replay([event()], [message(n, payload()) for n in range(12)])
+    assert_inserted(table, [event()] * 11)
+    assert "hashpartitioning(_piece" in appended_plans[1]
+
+
 def test_copies_with_nulls_and_nan_are_counted_like_any_others(replay):
     odd = event(product_id=None, amount=NAN, event_ts=None)
     texts = [payload(product_id=None, amount=NAN, timestamp="never")] * 3
@@ -61,6 +87,14 @@ def test_copies_with_nulls_and_nan_are_counted_like_any_others(replay):
 def test_a_message_without_a_time_matches_no_row_in_either_replay(replay):
     table = replay([event(kafka_ts=None)], [message(7, msg_ts=None), message(1)])
     assert_inserted(table, [event(kafka_ts=None)] * 2 + [event(event_id="evt-1")])
+    assert_inserted(replay([event()], [message(7, msg_ts=None)]), [event(kafka_ts=None)] * 2)
+
+
+def test_a_topic_of_very_many_hours_is_compared_in_all_of_them(replay):
+    moments = [at(hours=hour) for hour in range(MAX_HOURS + 1)]
+    messages = [message(n, payload(), msg_ts=moment) for n, moment in enumerate(moments)]
+    table = replay([event(kafka_ts=moment) for moment in moments[1:]], messages)
+    assert_inserted(table, [event()])
 
 
 @pytest.mark.parametrize("messages", [[], [message(1, "{")]], ids=["empty", "broken"])

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import event, frame, records, values
+from tests.support import assert_same_rows, event, frame, records, values
 from tillstream.operators import ordered, skew
 from tillstream.operators.baskets import TILE_PRODUCTS, Baskets
 from tillstream.operators.upkeep import TARGET_FILE_BYTES, group_small_files
@@ -48,6 +48,12 @@ def test_a_row_with_very_many_copies_is_expanded_by_several_tasks(spark):
     assert largest_task_share(copies) < 0.5
 
 
+def test_a_bound_on_the_copies_never_changes_them(spark):
+    rows = frame(spark, [(n,) for n in (None, -1, 0, 1, 2, skew.PIECE_ROWS + 1)], "n int")
+    bounded = skew.repeat_rows(rows, F.col("n"), "copy", at_most=2)
+    assert_same_rows(bounded, skew.repeat_rows(rows, F.col("n"), "copy"))
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     amounts = Random(0).choices(range(-5, 50), k=2000)
     rows = frame(spark, list(enumerate(amounts)), "position int, amount int")

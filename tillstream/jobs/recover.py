@@ -1,16 +1,18 @@
 """Recovering events that the table lacks, from the retained topic or from the quarantine."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import instant
+from tillstream.functions.times import HOUR, floor_time, instant
 from tillstream.operators.cleaning import clean_events, kept_events
 from tillstream.operators.duplicates import DELIVERY, missing_deliveries
 from tillstream.operators.periods import Periods
 from tillstream.operators.repair import repair_messages
 from tillstream.scratch import materialize, workspace
+from tillstream.session import shuffle_partitions
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
@@ -34,12 +36,26 @@ def merge_replay(
         messages = messages.where(F.col("msg_ts") < instant(before))
     with workspace(messages.sparkSession, "replay") as scratch:
         events = materialize(clean_events(messages).select(*DELIVERY), scratch)
-        overlaps = Periods.covering(events, "kafka_ts").overlap("kafka_ts")
+        periods, most_copies = _periods_and_most_copies(events)
         for _ in range(times):
-            missing = missing_deliveries(events, table.read().where(overlaps))
+            overlapping = table.read().where(periods.overlap("kafka_ts"))
+            missing = missing_deliveries(events, overlapping, most_copies)
             table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
 
 
+def _periods_and_most_copies(events: DataFrame) -> tuple[Periods, float]:
+    """From one pass: the periods of the message times, and a bound on any delivery's copies.
+
+    Each hour is cut into parts by message time. A delivery's copies all fall in the same part.
+    """
+    part = F.pmod(F.xxhash64("kafka_ts"), 4 * shuffle_partitions(events.sparkSession))
+    parts = events.groupBy(floor_time("kafka_ts", HOUR).alias("hour"), part).count()
+    fullest = Observation()
+    periods = Periods.covering(parts.observe(fullest, F.max("count").alias("events")), "hour")
+    # Spark drops a plan that turns out to be empty, and with it what was observed.
+    return periods, math.inf if periods.ranges == [] else fullest.get["events"]
+
+
 def recover_quarantined(quarantine: VersionedTable, table: VersionedTable) -> None:
     """Move the quarantined messages that can be repaired into the event table, once.
 

@@ -4,6 +4,8 @@ Events are compared on all their identifying columns, with null equal to null an
 A flood of copies is counted by aggregation before it is shuffled, and so costs little.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +98,13 @@ def reconcile_by_hour(topic_events: DataFrame, table_events: DataFrame) -> DataF
     )
 
 
-def missing_deliveries(topic_events: DataFrame, table_events: DataFrame) -> DataFrame:
-    """One row for every copy that the topic has and the table lacks, without ``ingested_at``."""
+def missing_deliveries(
+    topic_events: DataFrame, table_events: DataFrame, most_copies: float = math.inf
+) -> DataFrame:
+    """One row for every copy that the topic has and the table lacks, without ``ingested_at``.
+
+    ``most_copies`` is a bound on a delivery's copies in the topic. It only saves work.
+    """
     counts = delivery_counts(topic_events, table_events)
-    return repeat_rows(counts, F.col("in_topic") - F.col("in_table"), "copy").select(*DELIVERY)
+    lacking = F.col("in_topic") - F.col("in_table")
+    return repeat_rows(counts, lacking, "copy", at_most=most_copies).select(*DELIVERY)

@@ -1,5 +1,6 @@
 """Joins and expansions that stay parallel when one key holds much of the data."""
 
+import math
 import re
 from collections.abc import Sequence
 from typing import Literal
@@ -126,13 +127,17 @@ def _with_salt_count(rows: DataFrame, busiest: DataFrame) -> DataFrame:
     return counted.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
-def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, index: str, at_most: float = math.inf) -> DataFrame:
     """Repeat each row ``times`` times, numbering its copies from 1 in the column ``index``.
 
-    A row with very many copies is cut into pieces that different tasks expand.
+    A row with very many copies is cut into pieces that different tasks expand. That takes a second
+    pass over ``rows``, unless ``at_most``, a known bound on ``times``, rules such rows out.
     """
     counted = rows.withColumn("_times", times.cast("bigint"))
     total = F.col("_times")
+    if at_most <= PIECE_ROWS:
+        numbers = F.sequence(F.lit(1), total)
+        return counted.where(total > 0).select(*rows.columns, F.explode(numbers).alias(index))
     few = counted.where(total.between(1, PIECE_ROWS)).withColumn("_piece", F.lit(0))
     many = (
         counted.where(total > PIECE_ROWS)
