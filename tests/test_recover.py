@@ -1,11 +1,14 @@
 """Replaying a topic into the event table. Events and broken payloads are made up for the tests."""
 
+from os.path import getsize
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, at, event, frame, message, payload, write_rows
+from tillstream.jobs import recover
 from tillstream.operators.periods import MAX_HOURS
 from tillstream.plans.tables import replay_merge
 from tillstream.schema import MESSAGE_SCHEMA, STORED_COLUMNS
@@ -64,6 +67,27 @@ def test_every_message_is_read_once_for_both_replays(spark, replay, monkeypatch)
     assert reads.value == 3
 
 
+def test_cleaned_events_fill_no_fewer_tasks_than_their_messages(spark, tmp_path, monkeypatch):
+    session, tasks, missing_deliveries = spark.newSession(), [], recover.missing_deliveries
+
+    def recorded(events, *others):
+        tasks.append(events.select(F.spark_partition_id()).distinct().count())
+        return missing_deliveries(events, *others)
+
+    for number in range(4):
+        messages = [message(5000 * number + n) for n in range(5000)]
+        file = write_rows(tmp_path / "topic" / f"{number}.parquet", messages, MESSAGE_SCHEMA)
+    session.conf.set("spark.sql.files.maxPartitionBytes", getsize(file))
+    session.conf.set("spark.sql.files.openCostInBytes", getsize(file) // 4)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    table = VersionedTable(session, str(tmp_path / "table"))
+    table.append(frame(session, [event()]))
+
+    monkeypatch.setattr(recover, "missing_deliveries", recorded)
+    recover.merge_replay(FileTopic(session, str(tmp_path / "topic")), table)
+    assert tasks == [4]
+
+
 def test_each_replay_compares_topic_and_table_once(replay, appended_plans):
     replay([event()], [message(1), message(7)])
     assert [plan.count("Exchange") for plan in appended_plans] == [0, 1, 1]

@@ -11,12 +11,13 @@ from tillstream.operators.cleaning import clean_events, kept_events
 from tillstream.operators.duplicates import DELIVERY, missing_deliveries
 from tillstream.operators.periods import Periods
 from tillstream.operators.repair import repair_messages
-from tillstream.scratch import materialize, workspace
+from tillstream.scratch import workspace
 from tillstream.session import shuffle_partitions
 from tillstream.sources.snapshots import Batch
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
 from tillstream.sources.versioned import VersionedTable
+from tillstream.storage import parquet_writer
 
 
 def merge_replay(
@@ -35,7 +36,7 @@ def merge_replay(
     if before:
         messages = messages.where(F.col("msg_ts") < instant(before))
     with workspace(messages.sparkSession, "replay") as scratch:
-        events = materialize(clean_events(messages).select(*DELIVERY), scratch)
+        events = _save_uncompressed(clean_events(messages).select(*DELIVERY), scratch.path)
         periods, most_copies = _periods_and_most_copies(events)
         for _ in range(times):
             overlapping = table.read().where(periods.overlap("kafka_ts"))
@@ -43,6 +44,12 @@ def merge_replay(
             table.append(missing.withColumn("ingested_at", F.current_timestamp()), skip_empty=True)
 
 
+def _save_uncompressed(events: DataFrame, path: str) -> DataFrame:
+    """Spark fills tasks by bytes, so compressed events would give each more to hold in memory."""
+    parquet_writer(events).parquet(path, compression="none")
+    return events.sparkSession.read.schema(events.schema).parquet(path)
+
+
 def _periods_and_most_copies(events: DataFrame) -> tuple[Periods, float]:
     """From one pass: the periods of the message times, and a bound on any delivery's copies.
 
